@@ -21,10 +21,15 @@ def line_records(lines: DataFrame) -> DataFrame:
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
-    """``upload_id``, ``record_no`` and ``raw`` for each ``payload``, whatever its layout.
+    """``upload_id``, ``record_no`` and ``raw`` for each ``payload``, whatever its layout."""
+    return payload_records(uploads, "upload_id", "payload")
+
+
+def payload_records(payloads: DataFrame, source: str, content: str) -> DataFrame:
+    """``source``, ``record_no`` and ``raw`` for the bytes in the column ``content``.
 
     Payloads differ in size by orders of magnitude, so their records are dealt out over all tasks
     before the far more costly checking.
     """
-    records = split_into_records(uploads.selectExpr("upload_id", f"{decode_utf8('payload')} AS text"), "text")
-    return records.repartition("upload_id", F.expr(f"record_no div {RECORDS_PER_LOT}"))
+    records = split_into_records(payloads.selectExpr(source, f"{decode_utf8(content)} AS text"), "text")
+    return records.repartition(source, F.expr(f"record_no div {RECORDS_PER_LOT}"))

@@ -16,7 +16,7 @@ from eventsieve.schema import EVENT_KEY
 _QUOTES = "\"'“”‘’"
 _STRING = r'"[^"\\\n]*(?:\\.[^"\\\n]*)*+"(?![\w])'
 _MISQUOTED = r"['“‘](?:[^'”’\\\n]|\\.)*+['”’](?![\w])"
-_BARE = r"[\w.:+-]++(?=\s*[,}\n])"
+_BARE = r"[\w.:+-]++(?=\s*[,}\n]|\s+[\"'])"
 _FLAT_ARRAY = rf'\[(?:{_STRING}|[^"\[\]{{}}])*+\]'
 
 

@@ -9,20 +9,20 @@ from eventsieve.functions.iso8601 import USUAL_TIME, cast_usual_time, is_blank,
 from eventsieve.functions.json_values import as_user_id, json_type, value_text
 from eventsieve.functions.sql import let, one_of, quote
 from eventsieve.schema import EVENT_KEY
-from eventsieve.session import settings
 
 # How many characters of an unreadable record the audit shows.
 EVIDENCE_LENGTH = 300
 
-JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
-
 _UNREADABLE = (schema.BAD_JSON, *schema.MISSING_KEY.values())
 
 
 def select_with_json(records: DataFrame, *columns: str) -> DataFrame:
-    """``selectExpr`` in which ``try_parse_json`` accepts a repeated key and keeps its last value."""
-    with settings(records.sparkSession, JSON_SETTINGS):
-        return records.selectExpr(*columns)
+    """``selectExpr`` in which ``try_parse_json`` accepts a repeated key and keeps its last value.
+
+    The setting for this has to stay on, since Spark reads it again whenever it copies the plan.
+    """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return records.selectExpr(*columns)
 
 
 def check_records(records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from eventsieve.operators.diagnosis import diagnose
 from eventsieve.operators.ordered import over
 from eventsieve.operators.validation import select_with_json
 from eventsieve.schema import EVENT_KEY
-from eventsieve.sources.scratch import materialize
+from eventsieve.sources.scratch import checkpoint, materialize
 
 SKIP_RATE_LIMIT = 0.1
 
@@ -47,9 +47,8 @@ def hourly_skip_rates(checked: DataFrame, limit: float = SKIP_RATE_LIMIT) -> Dat
 def top_time_failures(checked: DataFrame, samples: int = 5) -> DataFrame:
     """For each way in which times fail, its most frequent raw values and its total."""
     failures = checked.where(one_of("reason", schema.TIME_REASONS))
-    values = failures.groupBy("reason", *exprs("coalesce(event_time_text, 'None') AS raw_value")).agg(
-        *exprs("count(*) AS value_count")
-    )
+    values = failures.groupBy("reason", *exprs("coalesce(event_time_text, 'None') AS raw_value"))
+    values = checkpoint(values.agg(*exprs("count(*) AS value_count")))
     totals = values.groupBy("reason").agg(*exprs("sum(value_count) AS reason_count"))
     # A rank limit is applied in every task before the shuffle, so the window sees only a few rows of each.
     ranked = values.selectExpr("*", f"row_number() {over(('reason',), 'value_count DESC, raw_value')} AS rank")

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventsieve.functions.splitting import decode_utf8
 from eventsieve.operators.records import split_into_records
+from eventsieve.sources.large_files import read_in_blocks
 
 FILE_BLOCK = ("file_path", "block")
 
+# A file up to this size is read by one task.
+LARGE_FILE_BYTES = 32 << 20
+
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -24,20 +28,18 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return split_into_records(lines, "text").selectExpr(*FILE_BLOCK, "monotonically_increasing_id() AS record_no", "raw")
 
 
-def read_json_objects(spark: SparkSession, path: str) -> DataFrame:
-    """Records of files in any layout: lines, arrays, pretty-printed or concatenated objects."""
+def read_json_objects(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """Records of files in any layout and of any size: lines, arrays, pretty-printed or concatenated objects."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return whole_file_records(files).selectExpr("file_path", "0L AS block", "record_no", "raw")
+    blocks = files.where(f"_metadata.file_size <= {large_file_bytes}").selectExpr("_metadata.file_path", "0L AS block", "content")
+    if not files.where(f"_metadata.file_size > {large_file_bytes}").isEmpty():
+        blocks = blocks.unionByName(read_in_blocks(spark, path, large_file_bytes))
+    return split_into_records(blocks.selectExpr(*FILE_BLOCK, f"{decode_utf8('content')} AS text"), "text")
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream with one row for each file that appears in ``folder``."""
+    """A stream of ``path`` and ``content`` for each file, of up to 2 GB, that appears in ``folder``."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     # A file that is moved in keeps its old modification time, and must not be ignored for that.
     reader = reader.options(recursiveFileLookup="true", maxFileAge="36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(folder)
-
-
-def whole_file_records(files: DataFrame) -> DataFrame:
-    """``file_path``, ``record_no`` and ``raw`` for rows of Spark's ``binaryFile`` source."""
-    return split_into_records(files.selectExpr("path AS file_path", f"{decode_utf8('content')} AS text"), "text")

@@ -78,6 +78,8 @@ class Store:
         """Add rows to some tables and replace others, all at once, and record ``step`` as applied."""
         add, replace = dict(add or {}), dict(replace or {})
         number = self._number + 1
+        if filesystem.exists(self.spark, self._manifest_path(number)):
+            raise FileExistsError(f"Another job has written to {self.root} since it was opened")
         for table in [table for table in add if table.key and len(self._parts(table)) >= MAX_KEYED_PARTS]:
             rows = add.pop(table).selectExpr(*table.columns, f"{number} AS commit")
             replace[table] = _newest_per_key(self._scan(table).unionByName(rows), table)

@@ -11,16 +11,28 @@ from eventsieve.functions.clock import MICROS, micros_between
 from eventsieve.operators.dedup import IS_COMPLETE
 from eventsieve.schema import EVENT_KEY
 from eventsieve.session import settings
+from eventsieve.sources.filesystem import qualified
 from eventsieve.sources.store import Store
 
 # A trigger is given as the arguments of DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# State grows with traffic, so it is kept off the heap unless the session has chosen otherwise.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# Settings for new streams, unless the session has chosen otherwise.
+_DEFAULTS = {
+    # State grows with traffic, so it is kept off the heap and only its changes are saved.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No output waits for the watermark, so a batch without rows would have nothing to write.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+# On a mounted folder a plain rename is atomic, and Spark's default starts several processes for each.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
 }
 
 
@@ -103,5 +115,6 @@ def start_committing(
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoints: str, trigger: Trigger) -> StreamingQuery:
-    with settings(spark, {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}):
+    defaults = _DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if qualified(spark, checkpoints).startswith("file:") else {})
+    with settings(spark, {key: spark.conf.get(key, default) for key, default in defaults.items()}):
         return writer.option("checkpointLocation", checkpoints).trigger(**trigger).start()

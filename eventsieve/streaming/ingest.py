@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from eventsieve import schema
 from eventsieve.jobs.history import event_table, with_is_new
 from eventsieve.operators.counters import tally_events
-from eventsieve.operators.records import line_records
+from eventsieve.operators.records import line_records, payload_records
 from eventsieve.operators.sessions import extend_sessions
 from eventsieve.operators.validation import check_records, skipped_records, valid_events, without_valid_text
-from eventsieve.sources.files import watch_files, whole_file_records
+from eventsieve.sources.files import watch_files
 from eventsieve.sources.scratch import cached
 from eventsieve.sources.store import Store, Table
 from eventsieve.streaming.base import UNTIL_CAUGHT_UP, StreamJob, Trigger, start_committing
@@ -36,14 +36,14 @@ def start_file_sessions(
 
     def apply_batch(files: DataFrame, store: Store) -> None:
         with (
-            cached(without_valid_text(check_records(whole_file_records(files)))) as checked,
+            cached(without_valid_text(check_records(payload_records(files, "path", "content")))) as checked,
             cached(with_is_new(valid_events(checked).distinct(), store, EVENTS).where("is_new")) as new_events,
         ):
             store.commit(
                 add={
                     EVENTS: new_events,
                     SESSIONS: extend_sessions(store.read(SESSIONS), new_events),
-                    FILE_QUARANTINE: skipped_records(checked, "file_path", "record_no").hint("rebalance"),
+                    FILE_QUARANTINE: skipped_records(checked, "path AS file_path", "record_no"),
                 }
             )
 
