@@ -11,9 +11,10 @@ from eventsieve.jobs import archive, clean_events, dashboard, event_merge, sessi
 from eventsieve.jobs.csv_export import clean_and_summarize
 from eventsieve.jobs.run import LAYOUTS, process_uploads
 from eventsieve.session import build_session
+from eventsieve.sources.files import watch_table
 from eventsieve.sources.store import Store
 from eventsieve.streaming import ingest, journeys, windows
-from eventsieve.streaming.base import UNTIL_CAUGHT_UP, watch_table
+from eventsieve.streaming.base import UNTIL_CAUGHT_UP
 
 
 def _refresh_dashboard(store: Store, uploads: DataFrame) -> None:

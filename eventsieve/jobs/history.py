@@ -18,11 +18,13 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", f"{utc_date('event_time')} AS event_date")
 
 
-def with_is_new(events: DataFrame, store: Store, table: Table) -> DataFrame:
+def with_is_new(events: DataFrame, store: Store, table: Table, few: bool = False) -> DataFrame:
     """Add ``event_date``, and ``is_new``, which is false for the events that ``table`` holds.
 
     Only the dates that occur in ``events`` are read from the table, however long its history.
     Finding them takes a pass over ``events``, which should therefore be cheap to compute.
+    With ``few``, the table is first narrowed to the events themselves. If they are small enough to
+    broadcast, which Spark decides by their size, the table is then scanned but never shuffled.
     """
     dated = with_event_date(events)
     if not store.has_table(table):
@@ -30,4 +32,6 @@ def with_is_new(events: DataFrame, store: Store, table: Table) -> DataFrame:
     days = events.where("event_time IS NOT NULL").selectExpr(slot("event_time", DAY)).distinct().collect()
     on_those_days = f"unix_date(event_date) IN ({', '.join(str(day) for (day,) in days) or 'NULL'})"
     stored = store.read(table).where(on_those_days).selectExpr(*EVENT_KEY, "true AS stored")
+    if few:
+        stored = stored.join(events, list(EVENT_KEY), "left_semi")
     return dated.join(stored, list(EVENT_KEY), "left").selectExpr(*dated.columns, "stored IS NULL AS is_new")

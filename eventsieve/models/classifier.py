@@ -31,7 +31,7 @@ def train_and_score(training: DataFrame, users: DataFrame, features: Sequence[st
         return users.selectExpr("*", "0.5D AS score")
     examples = _with_features(training, features).selectExpr("features", "double(label) AS label")
     # The penalty keeps the fit steady when examples are few or some labels are wrong.
-    LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(examples).write().overwrite().save(model_path)
+    LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(examples).save(model_path)
     return score(users, features, model_path)
 
 
@@ -54,7 +54,7 @@ def report_quality(scored: DataFrame, path: str) -> dict:
         )
         .first()
     )
-    local_frame(scored.sparkSession, [quality], QUALITY).write.mode("overwrite").json(path)
+    local_frame(scored.sparkSession, [quality], QUALITY).write.json(path)
     log.info("Quality in %s: %s", path, quality.asDict())
     return quality.asDict()
 

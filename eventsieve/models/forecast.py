@@ -47,7 +47,7 @@ def report_errors(forecasts: DataFrame, path: str) -> dict:
     errors = forecasts.selectExpr(
         "sum(pow(actual - forecast, 2)) AS squared_error", "sum(pow(actual - flat_mean, 2)) AS flat_mean_squared_error"
     )
-    errors.write.mode("overwrite").json(path)
+    errors.write.json(path)
     report = errors.first().asDict()
     log.info("Forecast errors in %s: %s", path, report)
     return report

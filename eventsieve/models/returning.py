@@ -33,7 +33,7 @@ _FEATURES = {
 def predict_returns(events: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     """Score each user who has distinct ``events`` before ``cutoff``; later ones only give ``returned``.
 
-    The model and its quality on the week after the cutoff are saved in ``folder``.
+    The model and its quality on the week after the cutoff are saved in a new ``folder``.
     """
     since = micros_between(instant(cutoff), "event_time")
     day = f"({since} - pmod({since}, {DAY * MICROS})) div {DAY * MICROS} AS day"

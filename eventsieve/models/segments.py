@@ -17,7 +17,7 @@ def segment_users(events: DataFrame, centres_path: str, segments: int = 4, min_e
     """The type shares and ``segment``, from 1, of each user with at least ``min_events`` distinct events.
 
     K-means can settle in a poor optimum, so the best of several ``starts`` is kept. The segments'
-    centres and sizes are written to ``centres_path``.
+    centres and sizes are written to ``centres_path``, which must be new.
     """
     shares = events.groupBy("user_id").agg(*exprs("count(*) AS size", *(f"{share} AS {name}" for name, share in TYPE_SHARES.items())))
     users = checkpoint(shares.where(f"size >= {min_events}").drop("size"))
@@ -32,5 +32,5 @@ def segment_users(events: DataFrame, centres_path: str, segments: int = 4, min_e
         assigned = best.transform(users.select("*", point)).selectExpr(*users.columns, "prediction + 1L AS segment")
 
     centres = assigned.groupBy("segment").agg(*exprs("count(*) AS users", *(f"avg({name}) AS {name}" for name in TYPE_SHARES)))
-    centres.write.mode("overwrite").parquet(centres_path)
+    centres.write.parquet(centres_path)
     return assigned

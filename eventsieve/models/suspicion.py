@@ -12,7 +12,7 @@ from eventsieve.sources.scratch import checkpoint
 
 
 def score_suspicion(events: DataFrame, verdicts: DataFrame, test_from: datetime, folder: str) -> DataFrame:
-    """Score every user of the distinct ``events``; the model and its quality are saved in ``folder``.
+    """Score every user of the distinct ``events``; the model and its quality are saved in a new ``folder``.
 
     A user's label is their latest decided verdict. Those given before ``test_from`` train the model,
     and the others only measure it.

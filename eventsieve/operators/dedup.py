@@ -9,6 +9,7 @@ from eventsieve.functions.clock import MICROS
 from eventsieve.functions.sql import exprs
 from eventsieve.operators.ordered import SLICE_SECONDS, TIME_SLICE, with_run_number
 from eventsieve.schema import EVENT_KEY
+from eventsieve.sources.scratch import materialize
 
 IS_COMPLETE = "(" + " AND ".join(f"{key} IS NOT NULL" for key in EVENT_KEY) + ")"
 
@@ -63,7 +64,7 @@ def collapse_bursts(events: DataFrame, gap_seconds: float = 1) -> DataFrame:
         return numbered.groupBy(*keys, "run_no").agg(*totals).drop("run_no")
 
     singles = events.selectExpr(*EVENT_KEY, "event_time AS last_time", "1 AS fired", f"{TIME_SLICE} AS slice")
-    runs = merged(singles, *series, "slice")
+    runs = materialize(merged(singles, *series, "slice"))
     width, gap = SLICE_SECONDS * MICROS, round(gap_seconds * MICROS)
     at_border = f"""(unix_micros(event_time) - {gap} < slice * {width}
         OR unix_micros(last_time) + {gap} >= (slice + 1) * {width})"""

@@ -37,7 +37,7 @@ def _event_pattern() -> str:
     value = f"({_STRING}|{_MISQUOTED}|{_BARE}|{_FLAT_ARRAY}|{_nested_object()})"
     members = "|".join(_key(name) + value for name in EVENT_KEY)
     any_key = _key(f"(?:{'|'.join(EVENT_KEY)})")
-    return rf"(?={any_key})(?:{members}|{_STRING}|:[ \t]*{_nested_object()}|[^{{}}])++"
+    return rf"(?={any_key})(?:{members}|{_STRING}|:[ \t]*{_nested_object()}|[^{{}}])++\}}?"
 
 
 def damaged_records(checked: DataFrame, *carry: str) -> DataFrame:

@@ -115,7 +115,7 @@ GROUP BY user_id, purchase_time"""
 
 def frequent_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered patterns of two to four event types that at least one visit in fifty contains."""
-    return frequent_sequences(distinct_events(event_log(spark, data_dir)))
+    return frequent_sequences(event_log(spark, data_dir))
 
 
 FREQUENT_EVENT_SEQUENCES_SQL = f"""{WITH_VISITS}, found (user_id, session_no, steps, done_at) AS (

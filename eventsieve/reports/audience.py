@@ -7,7 +7,7 @@ from eventsieve.functions.sql import exprs
 from eventsieve.operators.dedup import IS_COMPLETE
 from eventsieve.operators.ordered import over, with_next
 from eventsieve.operators.ranks import exact_median
-from eventsieve.sources.scratch import checkpoint
+from eventsieve.sources.scratch import checkpoint, materialize
 
 EVENT_DATE = f"{utc_date('event_time')} AS event_date"
 
@@ -70,7 +70,8 @@ def profile_users(events: DataFrame) -> DataFrame:
     types = events.groupBy("user_id", "event_type").count().groupBy("user_id")
     mix = types.agg(*exprs("count(*) AS distinct_types", "min(struct(-count, event_type)).event_type AS top_type"))
 
-    pauses = with_next(events, "event_time", "next_time", order="event_time, event_type").where("next_time IS NOT NULL")
-    pace = exact_median(pauses, ["user_id"], micros_between("event_time", "next_time"), "median")
+    linked = with_next(events, "event_time", "next_time", order="event_time, event_type").where("next_time IS NOT NULL")
+    pauses = materialize(linked.selectExpr("user_id", f"{micros_between('event_time', 'next_time')} AS pause"))
+    pace = exact_median(pauses, ["user_id"], "pause", "median")
     profiles = activity.join(mix, "user_id").join(pace, "user_id", "left")
     return profiles.selectExpr("* EXCEPT (median)", f"median / {MICROS} AS median_gap_seconds")

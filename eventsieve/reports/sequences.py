@@ -10,9 +10,11 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 
 from eventsieve.functions.sql import exprs
+from eventsieve.operators.dedup import IS_COMPLETE
 from eventsieve.operators.ordered import TIME_SLICE, with_running
 from eventsieve.operators.visits import VISIT_KEY, visit_cells, with_cell
-from eventsieve.sources.scratch import materialize
+from eventsieve.schema import EVENT_KEY
+from eventsieve.sources.scratch import checkpoint, materialize
 
 # Visits with more events than this are reduced before they are gathered into an array.
 LONG_VISIT = 10_000
@@ -20,11 +22,13 @@ LONG_VISIT = 10_000
 _VISIT_EVENT = (*VISIT_KEY, "event_time", "event_type")
 
 
-def frequent_sequences(events: DataFrame, min_support: float = 0.02, max_length: int = 4, long_visit: int = LONG_VISIT) -> DataFrame:
+def frequent_sequences(rows: DataFrame, min_support: float = 0.02, max_length: int = 4, long_visit: int = LONG_VISIT) -> DataFrame:
     """The patterns of two or more types that at least ``min_support`` of all visits contain.
 
     A visit contains a pattern if it has events of those types at strictly rising times.
+    Duplicates in ``rows`` change nothing and need not be removed first.
     """
+    events = rows.where(IS_COMPLETE).select(*EVENT_KEY)
     cells = visit_cells(events).selectExpr("cell", *VISIT_KEY, "sum(event_count) OVER (PARTITION BY user_id, session_no) AS size")
     cells = materialize(cells)
     visits, longest = cells.selectExpr("count(DISTINCT user_id, session_no)", "coalesce(max(size), 0)").first()
@@ -35,7 +39,7 @@ def frequent_sequences(events: DataFrame, min_support: float = 0.02, max_length:
         tagged = _with_long_visits_reduced(materialize(tagged), long_visit, min_visits, max_length)
 
     miner = PrefixSpan(minSupport=(min_visits - 0.5) / max(visits, 1), maxPatternLength=max_length)
-    found = miner.findFrequentSequentialPatterns(_as_sequences(tagged))
+    found = miner.findFrequentSequentialPatterns(checkpoint(_as_sequences(tagged)))
     patterns = found.where("size(sequence) >= 2 AND size(flatten(sequence)) = size(sequence)").selectExpr(
         *(f"get(flatten(sequence), {step}) AS step_{step + 1}" for step in range(max_length)),
         "freq AS sessions",
@@ -46,7 +50,7 @@ def frequent_sequences(events: DataFrame, min_support: float = 0.02, max_length:
 
 def _as_sequences(tagged: DataFrame) -> DataFrame:
     """Each visit as a list of steps, each of which holds the types of one instant."""
-    gathered = tagged.groupBy(*VISIT_KEY).agg(*exprs("sort_array(collect_list(struct(event_time, event_type))) AS events"))
+    gathered = tagged.groupBy(*VISIT_KEY).agg(*exprs("sort_array(collect_set(struct(event_time, event_type))) AS events"))
     return gathered.selectExpr(
         "events",
         "filter(sequence(0, size(events)), at -> NOT get(events, at).event_time <=> get(events, at - 1).event_time) AS cuts",
@@ -61,7 +65,7 @@ def _with_long_visits_reduced(tagged: DataFrame, long_visit: int, min_visits: in
     """
     types = tagged.groupBy("event_type").agg(*exprs("count(DISTINCT user_id, session_no) AS visits"))
     long = tagged.where(f"size > {long_visit}").join(types.where(f"visits >= {min_visits}"), "event_type", "left_semi")
-    long = materialize(long.select(*_VISIT_EVENT))
+    long = materialize(long.select(*_VISIT_EVENT).distinct())
 
     first = exprs("min(event_time) AS event_time")
     kept = long.groupBy(*VISIT_KEY, "event_type").agg(*first)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventsieve.sources.filesystem import holds_only
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -18,10 +20,14 @@ def write_csv(rows: DataFrame, path: str, order_by: str, single_file: bool = Fal
     Null and empty text both become an empty field. ``single_file`` writes one part from one task,
     which suits only results of a size that a person would download.
     """
+    if not holds_only(rows.sparkSession, path, "{part-*.csv,_SUCCESS,_temporary,.*.crc}"):
+        raise FileExistsError(f"{path} holds something other than an earlier CSV output, so it is not replaced")
     ordered = rows.repartition(1).sortWithinPartitions(order_by) if single_file else rows.orderBy(order_by)
     ordered.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote. Values may span lines, and an empty field is null."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine="true", mode="FAILFAST").csv(path)
+    # Left at its default, the last option would make the parser drop NUL characters.
+    options = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+    return spark.read.schema(schema).options(**options).csv(path)

@@ -1,4 +1,4 @@
-"""Records from JSON event files.
+"""Records from JSON event files, and streams of watched folders.
 
 Both readers return ``file_path``, ``block``, ``record_no`` and ``raw``. Ordering by the first three
 gives the input order, and ``record_no`` has no gaps within a block. As everywhere in Spark, files
@@ -39,7 +39,17 @@ def read_json_objects(spark: SparkSession, path: str, large_file_bytes: int = LA
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of ``path`` and ``content`` for each file, of up to 2 GB, that appears in ``folder``."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    return _watch(spark, folder, "binaryFile", _BINARY_FILE, files_per_batch)
+
+
+def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the rows of the Parquet files that appear in ``folder``."""
+    return _watch(spark, folder, "parquet", schema, files_per_batch)
+
+
+def _watch(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int | None) -> DataFrame:
     # A file that is moved in keeps its old modification time, and must not be ignored for that.
-    reader = reader.options(recursiveFileLookup="true", maxFileAge="36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(folder)
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(folder, file_format, schema)

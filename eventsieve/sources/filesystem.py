@@ -22,6 +22,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def holds_only(spark: SparkSession, path: str, names: str) -> bool:
+    """Whether ``path`` is absent, or a folder whose entries all match the glob ``names``."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return True
+    if not system.getFileStatus(location).isDirectory():
+        return False
+    matching = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(names))
+    return len(matching) == len(system.listStatus(location))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -1,14 +1,15 @@
 """Parquet tables that change together or not at all.
 
-A job's step writes new folders, ``<table>/commit=<n>``, and then one small manifest that lists the
+A job's step writes new folders, ``<table>/commit=<id>``, and then one small manifest that lists the
 folders of every table. Readers follow the newest manifest, so a step that stops halfway is never
-seen and can simply be run again. A store has one writer at a time.
+seen and can simply be run again. Nothing is ever overwritten or deleted.
 """
 
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +17,12 @@ from eventsieve.session import run_together
 from eventsieve.sources import filesystem
 from eventsieve.sources.scratch import local_frame
 
-# A table with a key is rewritten as one folder when it would have more than this many.
-MAX_KEYED_PARTS = 32
+# So many additions to a table are merged into one folder, so many of those into the next, and so on.
+# A stream can then commit for years and leave readers only a few dozen folders to list.
+FOLDERS_PER_MERGE = 16
+
+# A table's folders, oldest first, each with the number of merges that it has been through.
+_Folders = dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -31,21 +36,22 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The names in the schema."""
         return [field.split()[0] for field in self.schema.split(",")]
 
 
 class Store:
     """The tables under ``root``, as of the newest commit when the store was opened or last written.
 
-    A stream opens it with the number of its current micro-batch, which the next commit records.
+    A stream opens it with the number of its current micro-``batch``, which the next commit records.
     """
 
     def __init__(self, spark: SparkSession, root: str, batch: int | None = None):
         self.spark = spark
-        self._batch = batch
         self.root = root.rstrip("/")
+        self._batch = batch
         self._number = self._newest_commit()
-        self._manifest = {"parts": {}, "steps": [], "batch": -1}
+        self._manifest = {"folders": {}, "steps": [], "batch": -1}
         if self._number:
             self._manifest = json.loads(filesystem.read_text(spark, self._manifest_path(self._number)))
 
@@ -60,14 +66,13 @@ class Store:
 
     def has_table(self, table: Table) -> bool:
         """Whether any commit has written ``table``."""
-        return bool(self._parts(table))
+        return bool(self._folders(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        rows = self._scan(table)
-        if table.key and len(self._parts(table)) > 1:
-            rows = _newest_per_key(rows, table)
-        return rows.selectExpr(*table.columns)
+        folders = self._folders(table)
+        rows = self._scan(table, folders)
+        return (_current(rows, table) if len(folders) > 1 else rows).selectExpr(*table.columns)
 
     def commit(
         self,
@@ -75,46 +80,54 @@ class Store:
         replace: Mapping[Table, DataFrame] | None = None,
         step: str | None = None,
     ) -> None:
-        """Add rows to some tables and replace others, all at once, and record ``step`` as applied."""
-        add, replace = dict(add or {}), dict(replace or {})
+        """Add rows to some tables and replace others, all at once, and record ``step`` as applied.
+
+        Raises ``FileExistsError``, and changes nothing, if another job has committed meanwhile.
+        """
         number = self._number + 1
-        if filesystem.exists(self.spark, self._manifest_path(number)):
-            raise FileExistsError(f"Another job has written to {self.root} since it was opened")
-        for table in [table for table in add if table.key and len(self._parts(table)) >= MAX_KEYED_PARTS]:
-            rows = add.pop(table).selectExpr(*table.columns, f"{number} AS commit")
-            replace[table] = _newest_per_key(self._scan(table).unionByName(rows), table)
-        run_together(self.spark, *(partial(self._write, table, rows, number) for table, rows in (add | replace).items()))
-
-        parts = {table.name: [*self._parts(table), number] for table in add} | {table.name: [number] for table in replace}
+        commit = f"{number:010d}-{uuid4().hex[:8]}"
+        contents = dict(replace or {})
+        folders = {table.name: {commit: 0} for table in contents}
+        for table, rows in (add or {}).items():
+            contents[table], folders[table.name] = self._added(table, rows, commit)
+        run_together(self.spark, *(partial(self._write, table, rows, commit) for table, rows in contents.items()))
+
         manifest = {
-            "parts": self._manifest["parts"] | parts,
+            "folders": self._manifest["folders"] | folders,
             "steps": self._manifest["steps"] + ([step] if step else []),
             "batch": self.last_batch if self._batch is None else self._batch,
         }
         filesystem.publish_text(self.spark, self._manifest_path(number), json.dumps(manifest))
         self._number, self._manifest = number, manifest
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many commits have added to as one folder."""
-        self.commit(replace={table: self.read(table).hint("rebalance")})
-
-    def _parts(self, table: Table) -> list[int]:
-        return self._manifest["parts"].get(table.name, [])
-
-    def _scan(self, table: Table) -> DataFrame:
-        schema = f"{table.schema}, commit INT"
-        if not self.has_table(table):
+    def _added(self, table: Table, rows: DataFrame, commit: str) -> tuple[DataFrame, _Folders]:
+        """What to write in order to add ``rows``, and the table's folders afterwards."""
+        kept, merged, merges = dict(self._folders(table)), {}, 0
+        while list(kept.values()).count(merges) >= FOLDERS_PER_MERGE - 1:
+            merged |= {name: kept.pop(name) for name in list(kept) if kept[name] == merges}
+            merges += 1
+        if merged:
+            labelled = rows.selectExpr(*table.columns, f"'{commit}' AS commit")
+            rows = _current(self._scan(table, merged).unionByName(labelled), table)
+        return rows, kept | {commit: merges}
+
+    def _folders(self, table: Table) -> _Folders:
+        return self._manifest["folders"].get(table.name, {})
+
+    def _scan(self, table: Table, folders: _Folders) -> DataFrame:
+        schema = f"{table.schema}, commit STRING"
+        if not folders:
             return local_frame(self.spark, [], schema)
-        folder = f"{self.root}/{table.name}"
-        paths = [f"{folder}/commit={number}" for number in self._parts(table)]
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+        base = f"{self.root}/{table.name}"
+        paths = (f"{base}/commit={commit}" for commit in folders)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
 
-    def _write(self, table: Table, rows: DataFrame, number: int) -> None:
+    def _write(self, table: Table, rows: DataFrame, commit: str) -> None:
         rows = rows.selectExpr(*table.columns)
         if table.partition_by:
             # Rebalancing gives few files per folder, yet splits a partition that is too large for one task.
             rows = rows.hint("rebalance", table.partition_by)
-        rows.write.parquet(f"{self.root}/{table.name}/commit={number}", "overwrite", table.partition_by)
+        rows.write.parquet(f"{self.root}/{table.name}/commit={commit}", partitionBy=table.partition_by)
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}.json"
@@ -130,6 +143,9 @@ class Store:
         return newest
 
 
-def _newest_per_key(rows: DataFrame, table: Table) -> DataFrame:
+def _current(rows: DataFrame, table: Table) -> DataFrame:
+    """Leave out the rows that a later commit has replaced."""
+    if not table.key:
+        return rows
     age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY commit DESC)"
-    return rows.selectExpr("*", f"{age} AS age").where("age = 1")
+    return rows.selectExpr("*", f"{age} AS _age").where("_age = 1")

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: sources, the on-time rule and an exactly-once sink."""
+"""What all streaming jobs share: the on-time rule and an exactly-once sink."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -56,12 +56,6 @@ class StreamJob:
             query.stop()
 
 
-def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of the Parquet files that appear in ``folder``."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
-
-
 def is_on_time(tolerance_seconds: int) -> str:
     """Whether a row is complete and was received within the tolerance of its own time, either way."""
     return f"({IS_COMPLETE} AND abs({micros_between('event_time', 'received_at')}) <= {tolerance_seconds * MICROS})"
@@ -115,6 +109,10 @@ def start_committing(
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoints: str, trigger: Trigger) -> StreamingQuery:
-    defaults = _DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if qualified(spark, checkpoints).startswith("file:") else {})
+    # Left alone, Spark starts one task for every file of a batch merely to look up its size.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    defaults = _DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    if qualified(spark, checkpoints).startswith("file:"):
+        defaults |= _MOUNTED_FOLDER_DEFAULTS
     with settings(spark, {key: spark.conf.get(key, default) for key, default in defaults.items()}):
         return writer.option("checkpointLocation", checkpoints).trigger(**trigger).start()

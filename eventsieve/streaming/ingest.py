@@ -37,12 +37,13 @@ def start_file_sessions(
     def apply_batch(files: DataFrame, store: Store) -> None:
         with (
             cached(without_valid_text(check_records(payload_records(files, "path", "content")))) as checked,
-            cached(with_is_new(valid_events(checked).distinct(), store, EVENTS).where("is_new")) as new_events,
+            cached(with_is_new(valid_events(checked).distinct(), store, EVENTS, few=True).where("is_new")) as new_events,
         ):
+            affected = store.read(SESSIONS).join(new_events, "user_id", "left_semi")
             store.commit(
                 add={
                     EVENTS: new_events,
-                    SESSIONS: extend_sessions(store.read(SESSIONS), new_events),
+                    SESSIONS: extend_sessions(affected, new_events),
                     FILE_QUARANTINE: skipped_records(checked, "path AS file_path", "record_no"),
                 }
             )
@@ -66,7 +67,7 @@ def start_counters(lines: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_
     def apply_batch(batch: DataFrame, store: Store) -> None:
         with (
             cached(tally_events(check_records(line_records(batch)))) as tallies,
-            cached(with_is_new(tallies.where("user_id IS NOT NULL"), store, EVENTS)) as events,
+            cached(with_is_new(tallies.where("user_id IS NOT NULL"), store, EVENTS, few=True)) as events,
         ):
             new_users = events.select("user_id").distinct().join(store.read(USERS), "user_id", "left_anti")
             gains = (

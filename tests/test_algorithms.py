@@ -7,7 +7,6 @@ import pytest
 
 from eventsieve import schema
 from eventsieve.operators.components import connected_components
-from eventsieve.operators.dedup import distinct_events
 from eventsieve.operators.numbering import with_position
 from eventsieve.operators.ranks import values_at_ranks
 from eventsieve.operators.trend import count_trend, fill_gaps, pivot_trend, user_chart
@@ -48,7 +47,7 @@ def test_components_of_long_shuffled_chains_and_a_hub(spark):
 
 
 def test_reducing_long_visits_changes_no_pattern(spark, odd_dir):
-    found = frequent_sequences(distinct_events(tables.event_log(spark, odd_dir)), long_visit=3)
+    found = frequent_sequences(tables.event_log(spark, odd_dir), long_visit=3)
     assert_same_rows(found, run_sql(odd_dir, visits.FREQUENT_EVENT_SEQUENCES_SQL)[1])
 
 

@@ -80,6 +80,14 @@ def test_outputs_may_not_overlap_the_input(spark, tmp_path, paths):
         clean_and_summarize(spark, *(str(tmp_path / path) for path in paths))
 
 
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path), "id")
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_any_text_survives_the_csv(spark, tmp_path):
     chance = random.Random(0)
 

@@ -103,8 +103,8 @@ def test_segments_are_close_to_the_best_clustering(spark, sample_dir):
 def test_four_distinct_mixes_fill_four_segments(spark, tmp_path):
     clicks = [0] * 50 + [1, 2, 20]
     events = [(user, at(seconds=step), "click" if step < count else "view") for user, count in enumerate(clicks) for step in range(20)]
-    segment_users(local_frame(spark, events, schema.EVENT), str(tmp_path))
-    assert sorted(row.users for row in spark.read.parquet(str(tmp_path)).collect()) == [1, 1, 1, 50]
+    segment_users(local_frame(spark, events, schema.EVENT), f"{tmp_path}/centres")
+    assert sorted(row.users for row in spark.read.parquet(f"{tmp_path}/centres").collect()) == [1, 1, 1, 50]
 
 
 def test_the_gap_mixture_is_as_likely_as_a_fit_to_every_gap(spark, data_dir):

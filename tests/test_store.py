@@ -18,17 +18,16 @@ def pairs(spark, *values):
     return local_frame(spark, values, PAIRS)
 
 
-def test_adding_upserting_and_compacting(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_KEYED_PARTS", 2)
+def test_adding_and_upserting_across_merges(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
     assert_same_rows(store.read(LOG), [])
-    additions = [[("a", 1), (None, 1)], [("a", 2), ("b", 2)], [(None, 3)], [("b", 4)]]
+    additions = [[("a", 1), (None, 1)], [("a", 2), ("b", 2)], [(None, 3)], [], [("b", 4)]]
     for values in additions:
         store.commit(add={LOG: pairs(spark, *values), LATEST: pairs(spark, *values)})
-    store.compact(LOG)
     reopened = Store(spark, store.root)
     assert_same_rows(reopened.read(LATEST), [("a", 2), (None, 3), ("b", 4)])
     assert_same_rows(reopened.read(LOG), sum(additions, []))
-    assert all("commit=5" in path for path in reopened.read(LOG).inputFiles())
+    assert len({path.rpartition("/")[0] for path in reopened.read(LOG).inputFiles()}) == 2
 
 
 def test_a_stopped_commit_is_never_seen(spark, store, stop_before_commit):

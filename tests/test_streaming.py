@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventsieve import Store, schema
+from eventsieve.sources.files import watch_table
 from eventsieve.streaming import ingest, journeys, windows
-from eventsieve.streaming.base import watch_table
 from tests import brute_force
 from tests.brute_force import floor_time, grouped, line_records, skipped, valid
 from tests.support import SCHEMAS, assert_same_rows, at, read_table, write_parquet
