@@ -10,6 +10,7 @@ from eventsieve import schema
 from eventsieve.jobs import archive, clean_events, dashboard, event_merge, session_table, upload_ingest
 from eventsieve.jobs.csv_export import clean_and_summarize
 from eventsieve.jobs.run import LAYOUTS, process_uploads
+from eventsieve.plans.catalog import MODULES, queries_in
 from eventsieve.session import build_session
 from eventsieve.sources.files import watch_table
 from eventsieve.sources.store import Store
@@ -63,7 +64,9 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     sessions = command("sessions", _sessions, "--input", "--sessions", "--skipped")
-    sessions.add_argument("--layout", choices=LAYOUTS, default="objects", help="'lines' for JSON Lines; 'objects' takes any layout")
+    sessions.add_argument(
+        "--layout", choices=LAYOUTS, default="objects", help="'lines' for JSON Lines; 'objects' takes any layout"
+    )
     sessions.add_argument("--single-file", action="store_true", help="write each CSV as one part file")
     for name, (job, _) in _TABLE_JOBS.items():
         command(name, _table_job, "--input", "--store", described_by=job)
@@ -74,6 +77,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=["sessions", *_TABLE_STREAMS])
     stream.add_argument("--every", help="keep running with this interval, such as '1 minute'; else stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
+    query = command("query", _query, "--tables")
+    query.add_argument("name", choices=sorted(queries_in(*MODULES)), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
     return parser
 
 
@@ -109,3 +115,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         start, columns = _TABLE_STREAMS[args.job]
         start(watch_table(spark, args.input, columns, args.files_per_batch), args.store, trigger).wait()
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    result = queries_in(*MODULES)[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)

@@ -6,8 +6,9 @@ from eventsieve import schema
 from eventsieve.functions.splitting import decode_utf8
 from eventsieve.sources.store import Store, Table
 
-# The archive has all columns of the uploads, so any job can be replayed from it.
-ARCHIVE = Table("archive", f"{schema.UPLOADS}, byte_count BIGINT, sha256 STRING, original_text STRING, valid_utf8 BOOLEAN")
+ARCHIVE = Table(
+    "archive", f"{schema.UPLOADS}, byte_count BIGINT, sha256 STRING, original_text STRING, valid_utf8 BOOLEAN"
+)
 
 
 def archive_uploads(store: Store, uploads: DataFrame) -> None:
@@ -21,3 +22,10 @@ def archive_uploads(store: Store, uploads: DataFrame) -> None:
         "is_valid_utf8(string(payload)) AS valid_utf8",
     )
     store.commit(add={ARCHIVE: described})
+
+
+def restore_uploads(store: Store) -> DataFrame:
+    """The archived uploads as input for any job. Reading a payload that no longer has its digest fails."""
+    damaged = "raise_error('The archived payload of upload ' || upload_id || ' is damaged')"
+    payload = f"IF(sha2(payload, 256) <=> sha256, payload, {damaged}) AS payload"
+    return store.read(ARCHIVE).selectExpr("upload_id", "file_name", "uploaded_at", payload)

@@ -40,7 +40,11 @@ def merge_load(store: Store, load: DataFrame, load_week: date) -> None:
         return
     label = f"DATE '{load_week}' AS load_week"
     rejected = load.where(f"NOT {IS_COMPLETE}").selectExpr(label, "*")
-    events = load.where(IS_COMPLETE).groupBy(*EVENT_KEY).agg(*exprs("min(event_index) AS event_index", "count(*) AS copies"))
+    events = (
+        load.where(IS_COMPLETE)
+        .groupBy(*EVENT_KEY)
+        .agg(*exprs("min(event_index) AS event_index", "count(*) AS copies"))
+    )
     with cached(with_is_new(events, store, EVENTS)) as events:
         tallies = (
             events.selectExpr("IF(is_new, 'new', 'known') AS kind", "copies")

@@ -14,7 +14,8 @@ EVENTS = event_table("upload_id BIGINT")
 QUARANTINE = Table("quarantine", f"upload_id BIGINT, {schema.SKIPPED}")
 LEDGER = Table(
     "ledger",
-    "upload_id BIGINT, status STRING, repeat_of BIGINT, records BIGINT, skipped BIGINT, new_events BIGINT, sha256 STRING",
+    "upload_id BIGINT, status STRING, repeat_of BIGINT,"
+    " records BIGINT, skipped BIGINT, new_events BIGINT, sha256 STRING",
 )
 
 
@@ -26,7 +27,9 @@ def ingest_uploads(store: Store, uploads: DataFrame, commits: int = 1) -> None:
     """
     pending = _pending(store, uploads.select("upload_id"), "true")
     shares = f"array({', '.join(f'{part / commits}D' for part in range(1, commits + 1))})"
-    first, last, borders = pending.selectExpr("min(upload_id)", "max(upload_id)", f"percentile_approx(upload_id, {shares})").first()
+    first, last, borders = pending.selectExpr(
+        "min(upload_id)", "max(upload_id)", f"percentile_approx(upload_id, {shares})"
+    ).first()
     if first is None:
         return
     for border in sorted({*(border for border in borders[:-1] if first <= border < last), last}):
@@ -35,7 +38,9 @@ def ingest_uploads(store: Store, uploads: DataFrame, commits: int = 1) -> None:
 
 
 def _pending(store: Store, uploads: DataFrame, id_range: str) -> DataFrame:
-    return uploads.where(id_range).join(store.read(LEDGER).where(id_range).select("upload_id"), "upload_id", "left_anti")
+    return uploads.where(id_range).join(
+        store.read(LEDGER).where(id_range).select("upload_id"), "upload_id", "left_anti"
+    )
 
 
 def _ingest(store: Store, uploads: DataFrame) -> None:
@@ -52,7 +57,9 @@ def _ingest(store: Store, uploads: DataFrame) -> None:
 
 def _statuses(uploads: DataFrame, ledger: DataFrame) -> DataFrame:
     """Tell empty files and repeats from new ones by their digest, so that only new ones are parsed."""
-    digests = materialize(uploads.selectExpr("upload_id", "IF(octet_length(payload) > 0, sha2(payload, 256), NULL) AS sha256"))
+    digests = materialize(
+        uploads.selectExpr("upload_id", "IF(octet_length(payload) > 0, sha2(payload, 256), NULL) AS sha256")
+    )
     holders = digests.selectExpr("sha256", "upload_id", "bigint(NULL) AS loaded_id").unionByName(
         ledger.where("status = 'loaded'").selectExpr("sha256", "upload_id", "upload_id AS loaded_id")
     )

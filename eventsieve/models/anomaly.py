@@ -38,7 +38,9 @@ def rank_anomalies(events: DataFrame) -> DataFrame:
     deviations = []
     for name, found in zip(TRAITS, deciles, strict=True):
         low, median, high = found or (0, 0, 0)
-        deviations.append(f"({name} - {median}D) / {max((high - low) / _DECILE_SPAN, _MIN_SPREAD)}D * {trust} AS {name}")
+        deviations.append(
+            f"({name} - {median}D) / {max((high - low) / _DECILE_SPAN, _MIN_SPREAD)}D * {trust} AS {name}"
+        )
 
     standout = ", ".join(f"struct(abs({name}) AS size, '{name}' AS trait, {name} AS deviation)" for name in TRAITS)
     aspects = [f"{aspect}_score" for aspect in ASPECTS]
@@ -50,7 +52,13 @@ def rank_anomalies(events: DataFrame) -> DataFrame:
         f"greatest({standout}) AS top",
     )
     return with_position(scored, ["-score", "user_id"]).selectExpr(
-        "position", "user_id", "event_count", "score", *aspects, "top.trait AS top_trait", "top.deviation AS top_deviation"
+        "position",
+        "user_id",
+        "event_count",
+        "score",
+        *aspects,
+        "top.trait AS top_trait",
+        "top.deviation AS top_deviation",
     )
 
 

@@ -20,7 +20,11 @@ log = logging.getLogger(__name__)
 
 
 def forecast_hours(
-    events: DataFrame, cutoff: datetime, types: Sequence[str] = MAIN_TYPES, history_weeks: int = 4, horizon_days: int = 7
+    events: DataFrame,
+    cutoff: datetime,
+    types: Sequence[str] = MAIN_TYPES,
+    history_weeks: int = 4,
+    horizon_days: int = 7,
 ) -> DataFrame:
     """``actual`` and ``forecast`` counts of distinct events for each type and hour from ``cutoff``, a whole hour."""
     start, end = instant(cutoff - timedelta(weeks=history_weeks)), instant(cutoff + timedelta(days=horizon_days))
@@ -39,7 +43,9 @@ def forecast_hours(
         "weekday >= 5 AS weekend",
         f"pmod({slot('hour_start', HOUR)}, 24) AS hour",
     )
-    return checkpoint(_with_forecast(hours).where("known IS NULL").select(*grid.columns, "actual", "forecast", "flat_mean"))
+    return checkpoint(
+        _with_forecast(hours).where("known IS NULL").select(*grid.columns, "actual", "forecast", "flat_mean")
+    )
 
 
 def report_errors(forecasts: DataFrame, path: str) -> dict:

@@ -42,12 +42,16 @@ def fit_gap_mixture(events: DataFrame) -> DataFrame:
 def _best_fit(means: np.ndarray, variances: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Start from cuts at several quantiles and from narrow bands around them, and keep the likeliest fit."""
     pivots = np.unique(means[np.searchsorted(shares.cumsum(), _START_QUANTILES)])
-    starts = [inside for pivot in pivots for inside in (means <= pivot, means >= pivot, abs(means - pivot) <= 2 * MIN_STDDEV)]
+    starts = [
+        inside for pivot in pivots for inside in (means <= pivot, means >= pivot, abs(means - pivot) <= 2 * MIN_STDDEV)
+    ]
     fits = (_maximize_likelihood(means, variances, shares, np.clip(inside, 1e-9, 1 - 1e-9)) for inside in starts)
     return max(fits, key=lambda fit: fit[0])[1]
 
 
-def _maximize_likelihood(means: np.ndarray, variances: np.ndarray, shares: np.ndarray, in_first: np.ndarray) -> tuple[float, np.ndarray]:
+def _maximize_likelihood(
+    means: np.ndarray, variances: np.ndarray, shares: np.ndarray, in_first: np.ndarray
+) -> tuple[float, np.ndarray]:
     """Expectation-maximisation. Returns the mean log-likelihood, less a constant, and the parameters."""
     membership, likelihood = np.stack([in_first, 1 - in_first]), -np.inf
     for _ in range(_MAX_ITERATIONS):

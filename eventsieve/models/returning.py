@@ -38,7 +38,9 @@ def predict_returns(events: DataFrame, cutoff: datetime, folder: str) -> DataFra
     since = micros_between(instant(cutoff), "event_time")
     day = f"({since} - pmod({since}, {DAY * MICROS})) div {DAY * MICROS} AS day"
     days = events.groupBy("user_id", *exprs(day)).count()
-    viewed = days.selectExpr("*", f"explode(array(-{HORIZON_DAYS}, 0)) AS as_of").selectExpr("*", "IF(day < as_of, as_of - day, NULL) AS age")
+    viewed = days.selectExpr("*", f"explode(array(-{HORIZON_DAYS}, 0)) AS as_of").selectExpr(
+        "*", "IF(day < as_of, as_of - day, NULL) AS age"
+    )
     standing = viewed.groupBy("user_id", "as_of").agg(
         *exprs(
             "sum(IF(age IS NULL, 0, count)) AS events_before",

@@ -13,24 +13,33 @@ from eventsieve.session import run_together
 from eventsieve.sources.scratch import checkpoint
 
 
-def segment_users(events: DataFrame, centres_path: str, segments: int = 4, min_events: int = 10, starts: int = 3) -> DataFrame:
+def segment_users(
+    events: DataFrame, centres_path: str, segments: int = 4, min_events: int = 10, starts: int = 3
+) -> DataFrame:
     """The type shares and ``segment``, from 1, of each user with at least ``min_events`` distinct events.
 
     K-means can settle in a poor optimum, so the best of several ``starts`` is kept. The segments'
     centres and sizes are written to ``centres_path``, which must be new.
     """
-    shares = events.groupBy("user_id").agg(*exprs("count(*) AS size", *(f"{share} AS {name}" for name, share in TYPE_SHARES.items())))
+    shares = events.groupBy("user_id").agg(
+        *exprs("count(*) AS size", *(f"{share} AS {name}" for name, share in TYPE_SHARES.items()))
+    )
     users = checkpoint(shares.where(f"size >= {min_events}").drop("size"))
     if users.isEmpty():
         assigned = users.selectExpr("*", "1L AS segment")
     else:
         point = array_to_vector(F.array(*TYPE_SHARES)).alias("features")
         mixes = checkpoint(users.groupBy(*TYPE_SHARES).count().select(point, "count"))
-        attempts = (KMeans(k=segments, weightCol="count", seed=seed, initSteps=3, maxIter=60, tol=5e-4) for seed in range(starts))
+        attempts = (
+            KMeans(k=segments, weightCol="count", seed=seed, initSteps=3, maxIter=60, tol=5e-4)
+            for seed in range(starts)
+        )
         models = run_together(users.sparkSession, *(partial(attempt.fit, mixes) for attempt in attempts))
         best = min(models, key=lambda model: model.summary.trainingCost)
         assigned = best.transform(users.select("*", point)).selectExpr(*users.columns, "prediction + 1L AS segment")
 
-    centres = assigned.groupBy("segment").agg(*exprs("count(*) AS users", *(f"avg({name}) AS {name}" for name in TYPE_SHARES)))
+    centres = assigned.groupBy("segment").agg(
+        *exprs("count(*) AS users", *(f"avg({name}) AS {name}" for name in TYPE_SHARES))
+    )
     centres.write.parquet(centres_path)
     return assigned

@@ -19,7 +19,10 @@ def score_suspicion(events: DataFrame, verdicts: DataFrame, test_from: datetime,
     """
     latest = verdicts.where("suspicious IS NOT NULL").groupBy("user_id")
     latest = latest.agg(*exprs("max(struct(reviewed_at, review_id, suspicious)) AS verdict"))
-    split = f"CASE WHEN verdict IS NULL THEN 'unlabelled' WHEN verdict.reviewed_at < {instant(test_from)} THEN 'train' ELSE 'test' END"
+    split = f"""CASE
+        WHEN verdict IS NULL THEN 'unlabelled'
+        WHEN verdict.reviewed_at < {instant(test_from)} THEN 'train'
+        ELSE 'test' END"""
     users = user_traits(events).join(latest, "user_id", "left")
     users = checkpoint(users.selectExpr("* EXCEPT (verdict)", f"{split} AS split", "verdict.suspicious AS label"))
 

@@ -24,7 +24,11 @@ def blocks_needed(events: DataFrame) -> int:
 
 def build_filter(events: DataFrame, blocks: int) -> DataFrame:
     """The filter of ``events``. Blocks without an event have no row."""
-    return _with_bits(events, blocks).groupBy("block").agg(*exprs(*(f"bit_or(bits_{word}) AS {word}" for word in _WORDS)))
+    return (
+        _with_bits(events, blocks)
+        .groupBy("block")
+        .agg(*exprs(*(f"bit_or(bits_{word}) AS {word}" for word in _WORDS)))
+    )
 
 
 def probe_filter(events: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:

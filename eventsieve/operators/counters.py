@@ -45,7 +45,9 @@ def count_reasons(checked: DataFrame, *by: str) -> DataFrame:
     """Skipped records per reason, with a ``position`` from the most frequent to the least."""
     counts = checked.where("reason IS NOT NULL").groupBy(*by, "reason").count()
     # There are eight reasons, so the list of a group is tiny.
-    ranking = counts.groupBy(*by).agg(*exprs("sort_array(collect_list(struct(-count AS rank, reason, count))) AS ranking"))
+    ranking = counts.groupBy(*by).agg(
+        *exprs("sort_array(collect_list(struct(-count AS rank, reason, count))) AS ranking")
+    )
     return ranking.selectExpr(*by, "posexplode(ranking) AS (place, entry)").selectExpr(
         *by, "entry.reason", "entry.count", "place + 1L AS position"
     )

@@ -100,12 +100,15 @@ def _fault() -> str:
             WHEN raw RLIKE {look_alike} THEN '{key} is misspelled'
             WHEN contains(raw, '"{key}"') THEN '{key} is not at the top level'
             ELSE '{key} is absent' END"""
-        place = f"""coalesce(nullif(regexp_instr(raw, {look_alike}), 0), nullif(instr(raw, '"{key}"'), 0), length(raw))"""
+        place = f"""coalesce(
+            nullif(regexp_instr(raw, {look_alike}), 0), nullif(instr(raw, '"{key}"'), 0), length(raw))"""
         faults[reason] = fault(diagnosis, f'the top-level key "{key}"', place)
 
     time, iso = value_position("event_time"), "an ISO-8601 string such as 2025-03-04T05:06:07Z"
     good = well_formed_length("event_time_text")
-    shapes = " ".join(f"WHEN event_time_text RLIKE {quote(shape)} THEN '{text}'" for shape, text in _TIME_FAULTS.items())
+    shapes = " ".join(
+        f"WHEN event_time_text RLIKE {quote(shape)} THEN '{text}'" for shape, text in _TIME_FAULTS.items()
+    )
     not_iso = f"""CASE {shapes}
         WHEN {good} = 0 THEN 'event_time does not start with a date'
         WHEN {good} = length(event_time_text) THEN 'event_time names an impossible date'

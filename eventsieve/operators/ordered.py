@@ -36,7 +36,9 @@ def with_next(events: DataFrame, value: str, name: str, order: str = "event_time
         "* EXCEPT (_slice)", f"lead({value}) {in_slice} AS _next", f"lag(false, 1, true) {in_slice} AS _first"
     )
     inner = sliced.where("_next IS NOT NULL").selectExpr("*", f"_next AS {name}")
-    borders = sliced.where("_first OR _next IS NULL").selectExpr("*", f"lead({value}) {over(('user_id',), order)} AS {name}")
+    borders = sliced.where("_first OR _next IS NULL").selectExpr(
+        "*", f"lead({value}) {over(('user_id',), order)} AS {name}"
+    )
     return inner.unionByName(borders.where("_next IS NULL")).drop("_next", "_first")
 
 
@@ -47,7 +49,9 @@ def with_gap_seconds(events: DataFrame) -> DataFrame:
     return linked.selectExpr("* EXCEPT (next_time)", f"{gap} AS gap_seconds")
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], slice_no: str, order: str, **running: tuple[str, str]) -> DataFrame:
+def with_running(
+    rows: DataFrame, keys: Sequence[str], slice_no: str, order: str, **running: tuple[str, str]
+) -> DataFrame:
     """Add running aggregates per key, each up to and including the current row.
 
     Each is given as ``name=(function, value)`` with ``sum``, ``min`` or ``max``. ``slice_no`` is an
@@ -65,7 +69,9 @@ def with_running(rows: DataFrame, keys: Sequence[str], slice_no: str, order: str
     return sliced.selectExpr("*", *local).join(earlier, group, "left").selectExpr(*rows.columns, *combined)
 
 
-def with_run_number(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap_seconds: float, name: str) -> DataFrame:
+def with_run_number(
+    spans: DataFrame, keys: Sequence[str], start: str, end: str, gap_seconds: float, name: str
+) -> DataFrame:
     """Number each key's runs of spans from 1. A pause of more than ``gap_seconds`` ends a run.
 
     Spans may overlap. One task sees all spans of a key, so they must be summaries of periods, whose

@@ -66,7 +66,9 @@ def salvage_events(damaged: DataFrame) -> DataFrame:
         for group, name in enumerate(EVENT_KEY, start=1)
     )
     # A lost brace can turn most of a file into one record, so the pieces are spread out again.
-    rebuilt = pieces.hint("rebalance").selectExpr(*carry, "place", f"'{{' || concat_ws(',', {', '.join(members)}) || '}}' AS raw")
+    rebuilt = pieces.hint("rebalance").selectExpr(
+        *carry, "place", f"'{{' || concat_ws(',', {', '.join(members)}) || '}}' AS raw"
+    )
     return valid_events(check_records(rebuilt), *carry, "place + 1L AS piece_no")
 
 

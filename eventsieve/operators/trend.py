@@ -55,7 +55,9 @@ def fill_gaps(counts: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFr
     )
 
 
-def pivot_trend(events: DataFrame, types: Iterable[str] | None = None, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def pivot_trend(
+    events: DataFrame, types: Iterable[str] | None = None, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
     """One row per bucket within some type's span, and one zero-filled column per type, in name order.
 
     Types that are not listed are ignored altogether. Without a list, all types in ``events`` are used.
@@ -77,7 +79,9 @@ def chart_matrix(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Dat
     Every type gets a row for every bucket that lies within some type's span.
     """
     counts = checkpoint(count_trend(events, bucket_seconds))
-    spans = counts.groupBy("event_type").agg(*exprs("min(bucket_start) AS first_bucket", "max(bucket_start) AS last_bucket"))
+    spans = counts.groupBy("event_type").agg(
+        *exprs("min(bucket_start) AS first_bucket", "max(bucket_start) AS last_bucket")
+    )
     periods = spans.select("event_type", _covered_periods(spans, bucket_seconds).scalar().alias("periods"))
     grid = expand_spans(periods.selectExpr("event_type", "inline(periods)"), bucket_seconds)
     return grid.join(counts, ["bucket_start", "event_type"], "left").selectExpr(
@@ -87,7 +91,9 @@ def chart_matrix(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Dat
 
 def user_chart(events: DataFrame, user_id: int | None, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """``chart_matrix`` of one user, or of all for ``None``, labelled with that ``user_id``."""
-    return chart_matrix(for_user(events, user_id), bucket_seconds).select(F.lit(user_id).cast("long").alias("user_id"), "*")
+    return chart_matrix(for_user(events, user_id), bucket_seconds).select(
+        F.lit(user_id).cast("long").alias("user_id"), "*"
+    )
 
 
 def _covered_periods(spans: DataFrame, bucket_seconds: int) -> DataFrame:

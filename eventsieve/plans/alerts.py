@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventsieve.operators.dedup import distinct_events
+from eventsieve.plans.inputs import logged_events
 from eventsieve.plans.shared_sql import WITH_EVENTS, WITH_TREND
 from eventsieve.plans.trends import trend_gap_filled
 from eventsieve.reports import alerts
-from eventsieve.sources.tables import allowed_event_types, event_log
+from eventsieve.sources.tables import allowed_event_types
 
 
 def unknown_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event types that are not on the allowlist, with their counts."""
-    return alerts.unknown_types(distinct_events(event_log(spark, data_dir)), allowed_event_types(spark, data_dir))
+    return alerts.unknown_types(logged_events(spark, data_dir), allowed_event_types(spark, data_dir))
 
 
 UNKNOWN_EVENT_TYPES_SQL = f"""{WITH_EVENTS}
@@ -20,9 +20,29 @@ SELECT event_type, count(*) AS event_count, count(DISTINCT user_id) AS users, mi
 FROM events ANTI JOIN allowed_event_types USING (event_type) GROUP BY event_type"""
 
 
+def event_type_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown event types that look like slips of allowed ones, with the type that was probably meant."""
+    events = logged_events(spark, data_dir)
+    return alerts.suggest_type_corrections(events, allowed_event_types(spark, data_dir))
+
+
+EVENT_TYPE_CORRECTIONS_SQL = rf"""{WITH_EVENTS}, types AS (
+    SELECT event_type, count(*) AS event_count FROM events ANTI JOIN allowed_event_types USING (event_type) GROUP BY 1
+    UNION ALL
+    SELECT event_type, NULL FROM allowed_event_types
+), spelled AS (
+    SELECT *, [word[:n] || word[n + 2:] FOR n IN range(len(word) + 1)] AS variants
+    FROM (SELECT *, lower(regexp_replace(event_type, '[^\pL\pN]', '', 'g')) AS word FROM types) WHERE word != ''
+)
+SELECT seen.event_type, allowed.event_type AS meant, seen.word != allowed.word AS is_typo, seen.event_count
+FROM spelled seen JOIN spelled allowed ON list_has_any(seen.variants, allowed.variants)
+WHERE seen.event_count IS NOT NULL AND allowed.event_count IS NULL
+QUALIFY row_number() OVER (PARTITION BY seen.event_type ORDER BY is_typo, meant) = 1"""
+
+
 def user_activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a user produced far more events than is usual for that user."""
-    return alerts.daily_spikes(distinct_events(event_log(spark, data_dir)))
+    return alerts.daily_spikes(logged_events(spark, data_dir))
 
 
 USER_ACTIVITY_SPIKES_SQL = f"""{WITH_EVENTS}, days AS (
@@ -35,12 +55,14 @@ QUALIFY event_count >= 20 AND event_count > median_count + 5 * greatest(mad, 1)"
 
 def user_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's busiest 60 seconds, flagged where they hold more events than a person produces."""
-    return alerts.peak_rates(distinct_events(event_log(spark, data_dir)))
+    return alerts.peak_rates(logged_events(spark, data_dir))
 
 
 USER_PEAK_RATES_SQL = f"""{WITH_EVENTS}, windows AS (
     SELECT user_id, count(*) OVER ahead AS peak_events, event_time AS peak_start FROM events
-    WINDOW ahead AS (PARTITION BY user_id ORDER BY epoch_us(event_time) RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING)
+    WINDOW ahead AS (
+        PARTITION BY user_id ORDER BY epoch_us(event_time) RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING
+    )
 )
 SELECT *, peak_events > 30 AS too_fast FROM windows
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY peak_events DESC, peak_start) = 1"""
@@ -53,13 +75,14 @@ def trend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TREND_ANOMALIES_SQL = f"""{WITH_TREND}
 SELECT *, avg(event_count) OVER baseline AS baseline_mean, stddev_pop(event_count) OVER baseline AS baseline_stddev
-FROM filled WINDOW baseline AS (PARTITION BY event_type ORDER BY bucket_start ROWS BETWEEN 288 PRECEDING AND 1 PRECEDING)
+FROM filled
+WINDOW baseline AS (PARTITION BY event_type ORDER BY bucket_start ROWS BETWEEN 288 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER baseline = 288 AND event_count >= 5 AND event_count > baseline_mean + 4 * baseline_stddev"""
 
 
 def extreme_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users with extreme event counts, peeled off in turns so that the largest hide no others."""
-    return alerts.peel_extreme_users(distinct_events(event_log(spark, data_dir)))
+    return alerts.peel_extreme_users(logged_events(spark, data_dir))
 
 
 EXTREME_USERS_SQL = f"""{WITH_EVENTS}, users AS (

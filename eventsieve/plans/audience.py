@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventsieve.operators.dedup import distinct_events
 from eventsieve.operators.records import upload_records
 from eventsieve.operators.validation import check_records, valid_events
+from eventsieve.plans.inputs import logged_events
 from eventsieve.plans.shared_sql import WITH_EVENTS
 from eventsieve.reports import audience, overlaps
 from eventsieve.sources.tables import event_log, uploads
@@ -37,7 +37,8 @@ RETENTION_COHORTS_SQL = f"""{WITH_EVENTS}, weeks AS (
 ), members AS (
     SELECT user_id, min(monday) AS cohort_week FROM weeks GROUP BY user_id
 ), grid AS (
-    SELECT *, unnest(generate_series(0, ((SELECT max(monday) FROM weeks) - cohort_week) // 7)) AS week_offset FROM members
+    SELECT *, unnest(generate_series(0, ((SELECT max(monday) FROM weeks) - cohort_week) // 7)) AS week_offset
+    FROM members
 )
 SELECT cohort_week, week_offset, count(*) AS cohort_size, count(monday) AS active_users,
        count(monday) / count(*) AS retention
@@ -47,7 +48,7 @@ GROUP BY cohort_week, week_offset"""
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events, active days, longest streak, usual event type and pace."""
-    return audience.profile_users(distinct_events(event_log(spark, data_dir)))
+    return audience.profile_users(logged_events(spark, data_dir))
 
 
 USER_PROFILES_SQL = f"""{WITH_EVENTS}, placed AS (
@@ -66,14 +67,15 @@ FROM measured GROUP BY user_id"""
 
 def mirrored_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that log identical days, which deduplication per user cannot see."""
-    return overlaps.group_mirrored_users(distinct_events(event_log(spark, data_dir)))
+    return overlaps.group_mirrored_users(logged_events(spark, data_dir))
 
 
 MIRRORED_USER_GROUPS_SQL = f"""{WITH_EVENTS}, days AS (
     SELECT user_id, event_date, list((event_time, event_type) ORDER BY event_time, event_type) AS content
     FROM events GROUP BY user_id, event_date HAVING count(*) >= 5
 ), links AS (
-    SELECT a.user_id, b.user_id AS other, a.event_date FROM days a JOIN days b USING (content) WHERE a.user_id != b.user_id
+    SELECT a.user_id, b.user_id AS other, a.event_date
+    FROM days a JOIN days b USING (content) WHERE a.user_id != b.user_id
 ), reachable (user_id, other) AS (
     SELECT user_id, other FROM links
     UNION

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventsieve.functions.clock import instant
 from eventsieve.jobs import summaries
-from eventsieve.operators.dedup import distinct_events
 from eventsieve.operators.visits import visits
+from eventsieve.plans.inputs import logged_events
 from eventsieve.reports.sketches import estimate_heavy_users, estimate_users
 from eventsieve.reports.visit_metrics import approximate_lengths
 from eventsieve.sources.scratch import new_workspace
@@ -31,7 +31,7 @@ def approx_rolling_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily percentiles of visit length, in seconds and in events."""
-    return approximate_lengths(visits(distinct_events(event_log(spark, data_dir))))
+    return approximate_lengths(visits(logged_events(spark, data_dir)))
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:

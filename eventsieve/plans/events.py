@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventsieve.operators.dedup import audit_duplicates, collapse_bursts, distinct_events, keep_first
+from eventsieve.operators.dedup import audit_duplicates, collapse_bursts, keep_first
 from eventsieve.operators.sessions import summarize_users
 from eventsieve.operators.timeline import busiest_user, timeline, user_list
+from eventsieve.plans.inputs import logged_events
 from eventsieve.plans.shared_sql import WITH_BUSIEST_USER, WITH_EVENTS
 from eventsieve.reports.arrivals import daily_lag_profile, out_of_order
 from eventsieve.sources.tables import event_log
@@ -22,7 +23,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id, event_time, event_type ORDER BY
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first time, last time and number of distinct events, in user order."""
-    return summarize_users(distinct_events(event_log(spark, data_dir))).orderBy("user_id")
+    return summarize_users(logged_events(spark, data_dir)).orderBy("user_id")
 
 
 SESSION_SUMMARY_SQL = f"""{WITH_EVENTS}
@@ -75,7 +76,7 @@ FROM complete GROUP BY user_id, event_time, event_type HAVING count(*) > 1"""
 
 def collapse_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse events of one user and type that fired within a second of each other."""
-    return collapse_bursts(distinct_events(event_log(spark, data_dir)))
+    return collapse_bursts(logged_events(spark, data_dir))
 
 
 COLLAPSE_NEAR_DUPLICATES_SQL = f"""{WITH_EVENTS}, marked AS (

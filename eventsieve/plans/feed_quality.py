@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventsieve.operators.records import line_records, upload_records
 from eventsieve.operators.validation import check_records, valid_events
-from eventsieve.plans.records import checked_lines
+from eventsieve.plans.inputs import checked_lines
 from eventsieve.reports import feed_quality
 from eventsieve.sources import tables
 
@@ -19,6 +19,11 @@ def top_timestamp_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.top_time_failures(checked_lines(spark, data_dir))
 
 
+def time_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats in which each producer writes times, since when, and how many of each cannot be parsed."""
+    return feed_quality.profile_time_formats(checked_lines(spark, data_dir))
+
+
 def producer_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of over two hours in which a producer was silent or sent only bad records."""
     return feed_quality.find_outages(checked_lines(spark, data_dir), tables.event_lines(spark, data_dir))

@@ -10,43 +10,45 @@ from eventsieve.models.gap_mixture import fit_gap_mixture
 from eventsieve.models.returning import predict_returns
 from eventsieve.models.segments import segment_users
 from eventsieve.models.suspicion import score_suspicion
-from eventsieve.operators.dedup import distinct_events
+from eventsieve.plans.inputs import logged_events
 from eventsieve.sources.scratch import new_workspace
-from eventsieve.sources.tables import event_log, user_reviews
+from eventsieve.sources.tables import user_reviews
 
 # Events and verdicts from these instants on are held out, to measure the models.
 EVENTS_HELD_OUT_FROM = datetime(2025, 3, 31, tzinfo=UTC)
 VERDICTS_HELD_OUT_FROM = datetime(2025, 4, 9, tzinfo=UTC)
 
 
-def suspicious_user_model(spark: SparkSession, data_dir: str, test_from: datetime = VERDICTS_HELD_OUT_FROM) -> DataFrame:
+def suspicious_user_model(
+    spark: SparkSession, data_dir: str, test_from: datetime = VERDICTS_HELD_OUT_FROM
+) -> DataFrame:
     """Learn from analysts' verdicts which activity marks a scripted account, and score every user."""
-    events = distinct_events(event_log(spark, data_dir))
+    events = logged_events(spark, data_dir)
     return score_suspicion(events, user_reviews(spark, data_dir), test_from, new_workspace(spark, "suspicion"))
 
 
 def return_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = EVENTS_HELD_OUT_FROM) -> DataFrame:
     """Predict from each user's history whether they will be active in the week after ``cutoff``."""
-    return predict_returns(distinct_events(event_log(spark, data_dir)), cutoff, new_workspace(spark, "returning"))
+    return predict_returns(logged_events(spark, data_dir), cutoff, new_workspace(spark, "returning"))
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster users into four segments by their mix of event types."""
-    return segment_users(distinct_events(event_log(spark, data_dir)), new_workspace(spark, "segment-centres"))
+    return segment_users(logged_events(spark, data_dir), new_workspace(spark, "segment-centres"))
 
 
 def trend_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = EVENTS_HELD_OUT_FROM) -> DataFrame:
     """Forecast each main event type by the hour for the week after ``cutoff``, as a baseline for alerts."""
-    forecasts = forecast_hours(distinct_events(event_log(spark, data_dir)), cutoff)
+    forecasts = forecast_hours(logged_events(spark, data_dir), cutoff)
     report_errors(forecasts, new_workspace(spark, "forecast-errors"))
     return forecasts.drop("flat_mean")
 
 
 def session_gap_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what pauses within and between visits look like, to choose an inactivity timeout."""
-    return fit_gap_mixture(distinct_events(event_log(spark, data_dir)))
+    return fit_gap_mixture(logged_events(spark, data_dir))
 
 
 def user_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank users by how unusual their volume, rhythm and mix of events are, without labels."""
-    return rank_anomalies(distinct_events(event_log(spark, data_dir)))
+    return rank_anomalies(logged_events(spark, data_dir))

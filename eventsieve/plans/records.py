@@ -6,17 +6,12 @@ from eventsieve.jobs.run import process_lines
 from eventsieve.operators.counters import count_reasons, run_counters
 from eventsieve.operators.numbering import with_position
 from eventsieve.operators.records import line_records, upload_records
-from eventsieve.operators.validation import check_records
+from eventsieve.plans.inputs import checked_lines
 from eventsieve.reports.feed_quality import counted_diagnoses, time_verdicts
 from eventsieve.reports.recovery import salvage_feeds
 from eventsieve.sources import tables
 
 
-def checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the line feed with its verdict; the start of most reports on the feed."""
-    return check_records(line_records(tables.on_all_cores(tables.event_lines(spark, data_dir))))
-
-
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut uploads of any layout into records, numbered within each upload and across all."""
     numbered = with_position(upload_records(tables.uploads(spark, data_dir)), ["upload_id", "record_no"], "event_index")

@@ -3,16 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventsieve import schema
-from eventsieve.jobs import archive, clean_events, dashboard, event_merge, session_table, trend_restatement, upload_ingest
+from eventsieve.jobs import (
+    archive,
+    clean_events,
+    dashboard,
+    event_merge,
+    session_table,
+    trend_restatement,
+    upload_ingest,
+)
 from eventsieve.jobs.csv_export import write_skipped_csv
 from eventsieve.jobs.run import process_uploads
+from eventsieve.plans import events
 from eventsieve.plans.shared_sql import WITH_EVENTS
 from eventsieve.sources import tables
-from eventsieve.sources.csv import read_csv
+from eventsieve.sources.csv import read_csv, write_csv
 from eventsieve.sources.scratch import new_workspace
 from eventsieve.sources.store import Store
 
 
+def sessions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the per-user sessions of the typed event log as CSV, and return them as read back."""
+    path = new_workspace(spark, "sessions")
+    write_csv(events.session_summary(spark, data_dir), path, "user_id")
+    return read_csv(spark, path, schema.SESSIONS)
+
+
+SESSIONS_CSV_SQL = events.SESSION_SUMMARY_SQL
+
+
 def skipped_audit_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads' skipped records with number, reason and evidence, as read back from the audit CSV."""
     path = new_workspace(spark, "skipped-audit")
@@ -41,6 +60,13 @@ def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(archive.ARCHIVE).drop("uploaded_at", "payload")
 
 
+def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the uploads, and rebuild the per-user sessions from the verified archive alone."""
+    store = Store(spark, new_workspace(spark, "archive"))
+    archive.archive_uploads(store, tables.uploads(spark, data_dir))
+    return process_uploads(archive.restore_uploads(store)).sessions
+
+
 def clean_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the line feed as clean events by date and a quarantine, and return the events."""
     store = Store(spark, new_workspace(spark, "clean-events"))

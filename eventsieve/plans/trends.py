@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventsieve.operators.dedup import distinct_events
 from eventsieve.operators.timeline import busiest_user
-from eventsieve.operators.trend import count_trend, fill_gaps, pivot_trend, user_chart
+from eventsieve.operators.trend import chart_matrix, count_trend, fill_gaps, pivot_trend, user_chart
+from eventsieve.plans.inputs import logged_events
 from eventsieve.plans.shared_sql import WITH_BUSIEST_USER, WITH_TREND
 from eventsieve.schema import MAIN_TYPES
 from eventsieve.sources.tables import event_log
@@ -12,7 +13,7 @@ from eventsieve.sources.tables import event_log
 
 def trend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events per type and occupied five-minute bucket."""
-    return count_trend(distinct_events(event_log(spark, data_dir)))
+    return count_trend(logged_events(spark, data_dir))
 
 
 TREND_COUNTS_SQL = f"{WITH_TREND} SELECT * FROM counts"
@@ -28,7 +29,7 @@ TREND_GAP_FILLED_SQL = f"{WITH_TREND} SELECT * FROM filled"
 
 def trend_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend as a matrix with one zero-filled column per main event type."""
-    return pivot_trend(distinct_events(event_log(spark, data_dir)), MAIN_TYPES)
+    return pivot_trend(logged_events(spark, data_dir), MAIN_TYPES)
 
 
 TREND_PIVOT_SQL = f"""{WITH_TREND}
@@ -55,3 +56,16 @@ USER_TREND_SQL = f"""{WITH_BUSIEST_USER}, spans AS (
 )
 SELECT user_id, bucket_start, event_type, count(event_time) AS event_count
 FROM grid LEFT JOIN own USING (user_id, bucket_start, event_type) GROUP BY ALL"""
+
+
+def trend_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full chart of all users and all types, in long form: what a dashboard shows before any filter."""
+    return chart_matrix(logged_events(spark, data_dir))
+
+
+TREND_CHART_SQL = f"""{WITH_TREND}, chart AS (
+    SELECT event_type, unnest((SELECT list(DISTINCT bucket_start) FROM filled)) AS bucket_start
+    FROM (SELECT DISTINCT event_type FROM counts)
+)
+SELECT bucket_start, event_type, coalesce(event_count, 0) AS event_count
+FROM chart LEFT JOIN counts USING (bucket_start, event_type)"""

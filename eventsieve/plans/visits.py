@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventsieve.operators.dedup import distinct_events, keep_first
+from eventsieve.operators.dedup import keep_first
 from eventsieve.operators.visits import visits, visits_with_entry_and_exit
+from eventsieve.plans.inputs import logged_events
 from eventsieve.plans.shared_sql import WITH_EVENTS, WITH_VISITS
 from eventsieve.reports import journeys, visit_metrics
 from eventsieve.reports.reach import goal_reach
@@ -21,7 +22,7 @@ INACTIVITY_SESSIONS_SQL = f"{WITH_VISITS} SELECT * FROM visits"
 
 def daily_session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: how many visits, by how many users, how long, and how many end after one event."""
-    return visit_metrics.daily_metrics(visits(distinct_events(event_log(spark, data_dir))))
+    return visit_metrics.daily_metrics(visits(logged_events(spark, data_dir)))
 
 
 DAILY_SESSION_METRICS_SQL = f"""{WITH_VISITS}
@@ -34,7 +35,7 @@ FROM visits GROUP BY 1"""
 
 def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits under way in each five-minute bucket, and their peak at any one instant."""
-    return visit_metrics.concurrency(visits(distinct_events(event_log(spark, data_dir))))
+    return visit_metrics.concurrency(visits(logged_events(spark, data_dir)))
 
 
 CONCURRENT_SESSIONS_SQL = f"""{WITH_VISITS}, buckets AS (
@@ -98,7 +99,7 @@ def purchase_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each purchase to the same user's latest click in the 24 hours before it."""
-    return journeys.last_click_attribution(distinct_events(event_log(spark, data_dir)))
+    return journeys.last_click_attribution(logged_events(spark, data_dir))
 
 
 PURCHASE_LAST_CLICK_SQL = f"""{WITH_EVENTS}, purchases AS (

@@ -18,15 +18,50 @@ def unknown_types(events: DataFrame, allowlist: DataFrame) -> DataFrame:
     per_user = events.groupBy("event_type", "user_id").agg(
         *exprs("count(*) AS event_count", "min(event_time) AS first_seen", "max(event_time) AS last_seen")
     )
-    totals = ("sum(event_count) AS event_count", "count(*) AS users", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen")
+    totals = (
+        "sum(event_count) AS event_count",
+        "count(*) AS users",
+        "min(first_seen) AS first_seen",
+        "max(last_seen) AS last_seen",
+    )
     types = checkpoint(per_user.groupBy("event_type").agg(*exprs(*totals)))
     unknown = types.join(allowlist.select("event_type"), "event_type", "left_anti")
     return unknown.withColumn("share", unknown.event_count / types.selectExpr("sum(event_count)").scalar())
 
 
+def suggest_type_corrections(events: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """For each unknown type that nearly is an allowed one, the type that was probably ``meant``.
+
+    Types are compared as lower-case letters and digits. They are near if they are equal after at
+    most one deletion from each, which covers a missing, extra, wrong or swapped letter. The
+    deletions serve as join keys, so types are never compared in pairs.
+    """
+    letters = r"lower(regexp_replace(event_type, '[^\\p{L}\\p{N}]', ''))"
+    allowed = allowlist.selectExpr("event_type AS meant", f"{letters} AS meant_letters").where("meant_letters != ''")
+    unknown = (
+        events.groupBy("event_type")
+        .agg(*exprs("count(*) AS event_count"))
+        .join(allowlist.select("event_type"), "event_type", "left_anti")
+        .withColumn("longest", allowed.selectExpr("max(length(meant_letters))").scalar())
+        .selectExpr("*", f"{letters} AS letters")
+        .where("letters != '' AND length(letters) <= longest + 1")
+    )
+
+    def with_deletions(types: DataFrame, word: str) -> DataFrame:
+        shortened = f"place -> concat(left({word}, place), substring({word}, place + 2))"
+        return types.selectExpr("*", f"explode(transform(sequence(0, length({word})), {shortened})) AS variant")
+
+    near = with_deletions(unknown, "letters").join(with_deletions(allowed, "meant_letters"), "variant")
+    closest = "min(struct(letters != meant_letters AS is_typo, meant)) AS closest"
+    best = near.groupBy("event_type", "event_count").agg(*exprs(closest))
+    return best.selectExpr("event_type", "closest.meant", "closest.is_typo", "event_count")
+
+
 def daily_spikes(events: DataFrame, min_events: int = 20, deviations: float = 5) -> DataFrame:
     """Days on which a user's count is far above their own median, in median absolute deviations."""
-    days = events.groupBy("user_id", *exprs(f"{utc_date('event_time')} AS event_date")).agg(*exprs("count(*) AS event_count"))
+    days = events.groupBy("user_id", *exprs(f"{utc_date('event_time')} AS event_date")).agg(
+        *exprs("count(*) AS event_count")
+    )
     # These windows hold one row per day of a user.
     user = "OVER (PARTITION BY user_id)"
     return (
@@ -54,7 +89,9 @@ def peak_rates(events: DataFrame, window_seconds: int = MINUTE, human_limit: int
     def count_up_to(bound: str) -> str:
         return f"count(*) {over(('user_id', 'slice'), 'moment', f'RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}')}"
 
-    counted = sliced.selectExpr("*", f"{count_up_to(f'{window - 1} FOLLOWING')} - {count_up_to('1 PRECEDING')} AS in_window")
+    counted = sliced.selectExpr(
+        "*", f"{count_up_to(f'{window - 1} FOLLOWING')} - {count_up_to('1 PRECEDING')} AS in_window"
+    )
     earliest = counted.where("lent = 0").groupBy("user_id", "in_window").agg(*exprs("min(moment) AS moment"))
     return earliest.groupBy("user_id").agg(
         *exprs(
@@ -65,7 +102,9 @@ def peak_rates(events: DataFrame, window_seconds: int = MINUTE, human_limit: int
     )
 
 
-def trend_surges(filled: DataFrame, baseline: int = DAY // BUCKET_SECONDS, min_events: int = 5, deviations: int = 4) -> DataFrame:
+def trend_surges(
+    filled: DataFrame, baseline: int = DAY // BUCKET_SECONDS, min_events: int = 5, deviations: int = 4
+) -> DataFrame:
     """Buckets of a gap-filled trend that stand far above the ``baseline`` buckets before them.
 
     The test is made on exact integers, so rounding never decides a bucket that lies on the limit.
@@ -73,7 +112,9 @@ def trend_surges(filled: DataFrame, baseline: int = DAY // BUCKET_SECONDS, min_e
     so_far, in_order = over(("event_type",), "bucket_start", BEFORE_THIS_ROW), over(("event_type",), "bucket_start")
     count = "cast(event_count AS DECIMAL(38))"
     running = filled.selectExpr(
-        "*", f"coalesce(sum({count}) {so_far}, 0) AS sum_before", f"coalesce(sum({count} * {count}) {so_far}, 0) AS squares_before"
+        "*",
+        f"coalesce(sum({count}) {so_far}, 0) AS sum_before",
+        f"coalesce(sum({count} * {count}) {so_far}, 0) AS squares_before",
     )
     moments = running.selectExpr(
         *filled.columns,
@@ -81,9 +122,13 @@ def trend_surges(filled: DataFrame, baseline: int = DAY // BUCKET_SECONDS, min_e
         f"squares_before - lag(squares_before, {baseline}) {in_order} AS squares",
     )
     excess, spread = f"({baseline} * {count} - total)", f"({baseline} * squares - total * total)"
-    surges = moments.where(f"event_count >= {min_events} AND {excess} > 0 AND {excess} * {excess} > {deviations**2} * {spread}")
+    surges = moments.where(
+        f"event_count >= {min_events} AND {excess} > 0 AND {excess} * {excess} > {deviations**2} * {spread}"
+    )
     return surges.selectExpr(
-        *filled.columns, f"double(total) / {baseline} AS baseline_mean", f"sqrt({spread}) / {baseline} AS baseline_stddev"
+        *filled.columns,
+        f"double(total) / {baseline} AS baseline_mean",
+        f"sqrt({spread}) / {baseline} AS baseline_stddev",
     )
 
 
@@ -95,7 +140,9 @@ def peel_extreme_users(events: DataFrame, deviations: int = 4) -> DataFrame:
     """
     users = checkpoint(events.groupBy("user_id").agg(*exprs("count(*) AS event_count")))
     histogram = sorted(map(tuple, users.groupBy("event_count").count().collect()))
-    removals = local_frame(events.sparkSession, _peel(histogram, deviations), "event_count BIGINT, round_no BIGINT, threshold DOUBLE")
+    removals = local_frame(
+        events.sparkSession, _peel(histogram, deviations), "event_count BIGINT, round_no BIGINT, threshold DOUBLE"
+    )
     return users.join(removals, "event_count").selectExpr("user_id", *removals.columns)
 
 

@@ -15,7 +15,9 @@ from eventsieve.schema import EVENT_KEY
 _INDEX_SLICES_PER_CORE = 4
 
 
-def daily_lag_profile(log: DataFrame, percentiles: tuple[int, ...] = (50, 95, 99), late_seconds: int = HOUR) -> DataFrame:
+def daily_lag_profile(
+    log: DataFrame, percentiles: tuple[int, ...] = (50, 95, 99), late_seconds: int = HOUR
+) -> DataFrame:
     """Per day of arrival, exact percentiles of the lag between an event and its first copy's arrival."""
     lags = first_arrivals(log).selectExpr(
         f"{utc_date('arrival')} AS received_date", f"{micros_between('event_time', 'arrival')} AS lag"

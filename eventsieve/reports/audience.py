@@ -31,7 +31,9 @@ def rolling_active_users(rows: DataFrame, windows: tuple[int, ...] = (1, 7, 28))
         f"least(datediff(lead(event_date) {history}, event_date), {max(windows)}) AS stands_for",
         f"lag(event_date) {history} IS NULL AS is_new",
     )
-    tallies = checkpoint(linked.groupBy("event_date", "stands_for").agg(*exprs("count(*) AS users", "count_if(is_new) AS new")))
+    tallies = checkpoint(
+        linked.groupBy("event_date", "stands_for").agg(*exprs("count(*) AS users", "count_if(is_new) AS new"))
+    )
     sums = {f"users_{days}d": f"IF(age < {days}, users, 0)" for days in windows} | {"new_users": "IF(age = 0, new, 0)"}
     counted = (
         tallies.selectExpr("*", "explode(sequence(0, stands_for - 1)) AS age")
@@ -48,7 +50,9 @@ def weekly_retention(rows: DataFrame) -> DataFrame:
     active = checkpoint(placed.groupBy("cohort_week", "week").count())
     cohorts = active.where("week = cohort_week").withColumn("last_week", active.selectExpr("max(week)").scalar())
     grid = cohorts.selectExpr(
-        "cohort_week", "explode(sequence(0L, datediff(last_week, cohort_week) div 7)) AS week_offset", "count AS cohort_size"
+        "cohort_week",
+        "explode(sequence(0L, datediff(last_week, cohort_week) div 7)) AS week_offset",
+        "count AS cohort_size",
     )
     counts = active.selectExpr("cohort_week", "datediff(week, cohort_week) div 7 AS week_offset", "count")
     return grid.join(counts, ["cohort_week", "week_offset"], "left").selectExpr(

@@ -59,6 +59,21 @@ def top_time_failures(checked: DataFrame, samples: int = 5) -> DataFrame:
     )
 
 
+def profile_time_formats(checked: DataFrame) -> DataFrame:
+    """The shapes in which each producer writes times, with every digit as 9, and how many of each fail.
+
+    Failing values are nearly all different, but their shapes are few and point at the code to fix.
+    """
+    shape = "translate(event_time_text, '012345678', '999999999') AS time_format"
+    totals = (
+        "count(*) AS records",
+        "count_if(event_time IS NULL) AS unparsed",
+        "min(received_at) AS first_received",
+        "max(received_at) AS last_received",
+    )
+    return checked.where("event_time_kind = 'string'").groupBy("producer", *exprs(shape)).agg(*exprs(*totals))
+
+
 def find_outages(checked: DataFrame, lines: DataFrame, longer_than: int = 2 * HOUR) -> DataFrame:
     """Periods in which a producer delivered no valid record, with the records skipped meanwhile.
 
@@ -67,7 +82,12 @@ def find_outages(checked: DataFrame, lines: DataFrame, longer_than: int = 2 * HO
     """
     marks = materialize(
         checked.where("producer IS NOT NULL")
-        .groupBy("producer", *exprs(f"{slot('received_at', longer_than)} AS cell", "IF(reason IS NULL, NULL, received_at) AS skipped_at"))
+        .groupBy(
+            "producer",
+            *exprs(
+                f"{slot('received_at', longer_than)} AS cell", "IF(reason IS NULL, NULL, received_at) AS skipped_at"
+            ),
+        )
         .agg(*exprs("min(received_at) AS first_received", "max(received_at) AS last_received", "count(*) AS records"))
     )
     pauses = marks.where("skipped_at IS NULL").selectExpr(
@@ -96,7 +116,9 @@ def counters_rollup(checked: DataFrame) -> DataFrame:
         struct('producer' AS level, sender AS producer, date(NULL) AS received_date),
         struct('day' AS level, string(NULL) AS producer, day AS received_date),
         struct('all' AS level, string(NULL) AS producer, date(NULL) AS received_date)))"""
-    finest = tally_events(checked.selectExpr("*", "producer AS sender", f"{utc_date('received_at')} AS day"), "sender", "day")
+    finest = tally_events(
+        checked.selectExpr("*", "producer AS sender", f"{utc_date('received_at')} AS day"), "sender", "day"
+    )
     # With an event's rows in one task, the four levels are deduplicated there instead of being shuffled.
     leveled = finest.repartition(*EVENT_KEY).selectExpr(*EVENT_KEY, "records", levels)
     events = leveled.groupBy(*group, *EVENT_KEY).agg(*exprs("sum(records) AS records"))

@@ -70,7 +70,9 @@ def count_transitions(events: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFr
     )
 
 
-def last_click_attribution(events: DataFrame, lookback_seconds: int = DAY, click: str = "click", purchase: str = "purchase") -> DataFrame:
+def last_click_attribution(
+    events: DataFrame, lookback_seconds: int = DAY, click: str = "click", purchase: str = "purchase"
+) -> DataFrame:
     """Each purchase among distinct events, with the user's clicks before it and the latest of them.
 
     Purchases are never paired with clicks. Each puts two probes into the user's running click count,
@@ -82,7 +84,8 @@ def last_click_attribution(events: DataFrame, lookback_seconds: int = DAY, click
         "event_time",
         f"""inline(IF(event_type = {quote(click)},
             array(struct({moment} AS moment, 0 AS probe)),
-            array(struct({moment} AS moment, 1 AS probe), struct({moment} - {lookback_seconds * MICROS} AS moment, -1 AS probe))))""",
+            array(struct({moment} AS moment, 1 AS probe),
+                  struct({moment} - {lookback_seconds * MICROS} AS moment, -1 AS probe))))""",
     )
     running = with_running(
         marks,

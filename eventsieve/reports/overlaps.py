@@ -43,11 +43,18 @@ def group_mirrored_users(events: DataFrame, min_events: int = 5) -> DataFrame:
     )
     days = materialize(days.where(f"size >= {min_events}"))
     same_day = ["event_date", "size", *digests]
-    mirrored = materialize(days.join(_holders(days, same_day, "user_id").where("shared"), same_day).select("user_id", "lowest"))
+    mirrored = materialize(
+        days.join(_holders(days, same_day, "user_id").where("shared"), same_day).select("user_id", "lowest")
+    )
     groups = connected_components(mirrored.toDF("a", "b")).toDF("user_id", "group_id")
     sizes = groups.groupBy("group_id").agg(*exprs("count(*) AS group_size"))
     linked_days = mirrored.groupBy("user_id").agg(*exprs("count(*) AS mirrored_days"))
-    return groups.join(linked_days, "user_id").join(sizes, "group_id").selectExpr("user_id", *sizes.columns, "mirrored_days")
+    return (
+        groups
+        .join(linked_days, "user_id")
+        .join(sizes, "group_id")
+        .selectExpr("user_id", *sizes.columns, "mirrored_days")
+    )
 
 
 def _holders(rows: DataFrame, thing: Sequence[str], member: str) -> DataFrame:

@@ -16,7 +16,9 @@ def goal_reach(transitions: DataFrame, goal: str = "purchase", max_solved_types:
     """``event_type``, ``event_count`` and ``reach`` for the output of ``count_transitions``."""
     transitions = checkpoint(transitions)
     types = transitions.groupBy(*exprs("from_type AS event_type")).agg(*exprs("sum(transitions) AS event_count"))
-    steps = transitions.where(f"from_type != {quote(goal)} AND to_type IS NOT NULL").select("from_type", "to_type", "share")
+    steps = transitions.where(f"from_type != {quote(goal)} AND to_type IS NOT NULL").select(
+        "from_type", "to_type", "share"
+    )
     listed = types.take(max_solved_types + 1)
     if len(listed) <= max_solved_types:
         return _solved(dict(listed), steps, goal)
@@ -47,7 +49,9 @@ def _iterated(types: DataFrame, steps: DataFrame, goal: str) -> DataFrame:
     # Staying at a type decides nothing, so such steps are left out and the others scaled up.
     stays = steps.where("from_type = to_type").selectExpr("from_type", "share AS stay")
     moves = steps.where("from_type != to_type").join(stays, "from_type", "left")
-    moves = materialize(moves.selectExpr("from_type", "to_type AS event_type", "share / (1 - coalesce(stay, 0)) AS share"))
+    moves = materialize(
+        moves.selectExpr("from_type", "to_type AS event_type", "share / (1 - coalesce(stay, 0)) AS share")
+    )
 
     state = types.selectExpr("*", f"double({is_goal}) AS reach", f"double(NOT {is_goal}) AS undecided")
     while not state.where(f"undecided > {TOLERANCE}D").isEmpty():

@@ -25,8 +25,12 @@ def salvage_feeds(lines: DataFrame, uploads: DataFrame) -> DataFrame:
         .unionByName(upload_records(uploads).selectExpr(*_FROM_UPLOAD, "record_no", "raw"))
     )
     checked = materialize(without_valid_text(check_records(records)))
-    loose = loose_text(lines, "line_text", *_FROM_LINE).unionByName(loose_text(uploads, decode_utf8("payload"), *_FROM_UPLOAD))
-    damaged = damaged_records(checked, "route", "source_id", "record_no").unionByName(loose.selectExpr("*", "0L AS record_no"))
+    loose = loose_text(lines, "line_text", *_FROM_LINE).unionByName(
+        loose_text(uploads, decode_utf8("payload"), *_FROM_UPLOAD)
+    )
+    damaged = damaged_records(checked, "route", "source_id", "record_no").unionByName(
+        loose.selectExpr("*", "0L AS record_no")
+    )
     known = valid_events(checked).distinct().selectExpr("*", "true AS known")
     return (
         salvage_events(damaged)

@@ -9,7 +9,7 @@ from math import floor
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 
-from eventsieve.functions.sql import exprs
+from eventsieve.functions.sql import exprs, let
 from eventsieve.operators.dedup import IS_COMPLETE
 from eventsieve.operators.ordered import TIME_SLICE, with_running
 from eventsieve.operators.visits import VISIT_KEY, visit_cells, with_cell
@@ -22,14 +22,18 @@ LONG_VISIT = 10_000
 _VISIT_EVENT = (*VISIT_KEY, "event_time", "event_type")
 
 
-def frequent_sequences(rows: DataFrame, min_support: float = 0.02, max_length: int = 4, long_visit: int = LONG_VISIT) -> DataFrame:
+def frequent_sequences(
+    rows: DataFrame, min_support: float = 0.02, max_length: int = 4, long_visit: int = LONG_VISIT
+) -> DataFrame:
     """The patterns of two or more types that at least ``min_support`` of all visits contain.
 
     A visit contains a pattern if it has events of those types at strictly rising times.
     Duplicates in ``rows`` change nothing and need not be removed first.
     """
     events = rows.where(IS_COMPLETE).select(*EVENT_KEY)
-    cells = visit_cells(events).selectExpr("cell", *VISIT_KEY, "sum(event_count) OVER (PARTITION BY user_id, session_no) AS size")
+    cells = visit_cells(events).selectExpr(
+        "cell", *VISIT_KEY, "sum(event_count) OVER (PARTITION BY user_id, session_no) AS size"
+    )
     cells = materialize(cells)
     visits, longest = cells.selectExpr("count(DISTINCT user_id, session_no)", "coalesce(max(size), 0)").first()
     tagged = with_cell(events).join(cells, ["user_id", "cell"])
@@ -50,12 +54,15 @@ def frequent_sequences(rows: DataFrame, min_support: float = 0.02, max_length: i
 
 def _as_sequences(tagged: DataFrame) -> DataFrame:
     """Each visit as a list of steps, each of which holds the types of one instant."""
-    gathered = tagged.groupBy(*VISIT_KEY).agg(*exprs("sort_array(collect_set(struct(event_time, event_type))) AS events"))
-    return gathered.selectExpr(
-        "events",
-        "filter(sequence(0, size(events)), at -> NOT get(events, at).event_time <=> get(events, at - 1).event_time) AS cuts",
-        "transform(slice(cuts, 2, size(cuts)), (stop, step) -> transform(sequence(cuts[step], stop - 1), at -> events[at].event_type)) AS sequence",
-    ).select("sequence")
+    gathered = tagged.groupBy(*VISIT_KEY).agg(
+        *exprs("sort_array(collect_set(struct(event_time, event_type))) AS events")
+    )
+    cuts = """filter(
+        sequence(0, size(events)), place -> NOT get(events, place).event_time <=> get(events, place - 1).event_time)"""
+    steps = """transform(
+        slice(cuts, 2, size(cuts)),
+        (stop, step) -> transform(sequence(cuts[step], stop - 1), place -> events[place].event_type))"""
+    return gathered.selectExpr(f"{let(steps, cuts=cuts)} AS sequence")
 
 
 def _with_long_visits_reduced(tagged: DataFrame, long_visit: int, min_visits: int, max_length: int) -> DataFrame:

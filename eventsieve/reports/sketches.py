@@ -18,7 +18,11 @@ def estimate_users(rows: DataFrame) -> DataFrame:
 
     Rows are sketched once, and the totals are unions of those sketches.
     """
-    finest = rows.where(IS_COMPLETE).groupBy(*exprs(EVENT_DATE), "event_type").agg(*exprs("count(*) AS row_count", _USER_SKETCH))
+    finest = (
+        rows.where(IS_COMPLETE)
+        .groupBy(*exprs(EVENT_DATE), "event_type")
+        .agg(*exprs("count(*) AS row_count", _USER_SKETCH))
+    )
     return finest.cube("event_date", "event_type").agg(
         *exprs("sum(row_count) AS row_count", "hll_sketch_estimate(hll_union_agg(sketch)) AS approx_users")
     )
@@ -32,7 +36,10 @@ def sketch_daily_users(rows: DataFrame) -> DataFrame:
 def estimate_rolling_users(sketches: DataFrame, windows: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Per day, the estimated users of each trailing window. A day may have several sketches."""
     aged = sketches.selectExpr("*", f"explode(sequence(0, {max(windows) - 1})) AS age")
-    estimates = (f"hll_sketch_estimate(hll_union_agg(IF(age < {days}, sketch, NULL))) AS approx_users_{days}d" for days in windows)
+    estimates = (
+        f"hll_sketch_estimate(hll_union_agg(IF(age < {days}, sketch, NULL))) AS approx_users_{days}d"
+        for days in windows
+    )
     merged = aged.groupBy(*exprs("event_date + age AS event_date")).agg(*exprs(*estimates))
     return every_date(sketches).join(merged, "event_date", "left").fillna(0)
 

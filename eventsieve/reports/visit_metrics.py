@@ -47,7 +47,9 @@ def approximate_lengths(visits: DataFrame, percentiles: tuple[int, ...] = (50, 9
             )
         )
     )
-    rows = days.selectExpr("*", f"inline(arrays_zip({percents}, durations, counts)) AS (percentile, duration_seconds, event_count)")
+    rows = days.selectExpr(
+        "*", f"inline(arrays_zip({percents}, durations, counts)) AS (percentile, duration_seconds, event_count)"
+    )
     return rows.selectExpr("session_date", "percentile", "sessions", "duration_seconds", "event_count")
 
 
@@ -58,13 +60,18 @@ def concurrency(visits: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Data
     level, one row per bucket of the calendar, is added up in a single order.
     """
     changes = visits.selectExpr(
-        "inline(array(struct(session_start AS start, 1 AS started, 0 AS ended), struct(session_end AS start, 0 AS started, 1 AS ended)))"
+        """inline(array(
+            struct(session_start AS start, 1 AS started, 0 AS ended),
+            struct(session_end AS start, 0 AS started, 1 AS ended)))"""
+    )
+    instants = changes.groupBy("start").agg(
+        *exprs("sum(started) AS started", "sum(ended) AS ended", "sum(started) AS rise")
     )
-    instants = changes.groupBy("start").agg(*exprs("sum(started) AS started", "sum(ended) AS ended", "sum(started) AS rise"))
+    following = f"lead(unix_seconds(start)) {over((), 'start')}"
     buckets = _widened(_widened(instants, 1), bucket_seconds).selectExpr(
         "* EXCEPT (start)",
         "start AS first_bucket",
-        f"coalesce(timestamp_seconds(lead(unix_seconds(start)) {over((), 'start')} - {bucket_seconds}), start) AS last_bucket",
+        f"coalesce(timestamp_seconds({following} - {bucket_seconds}), start) AS last_bucket",
         f"coalesce(sum(started - ended) {over((), 'start', BEFORE_THIS_ROW)}, 0) AS open_before",
     )
     busy = "bucket_start = first_bucket"

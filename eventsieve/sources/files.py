@@ -25,13 +25,17 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_path", "_metadata.file_block_start AS block", f"{decode_utf8('value')} AS text"
     )
     # One task reads a block from start to end, so the id counts its records in order, also on a retry.
-    return split_into_records(lines, "text").selectExpr(*FILE_BLOCK, "monotonically_increasing_id() AS record_no", "raw")
+    return split_into_records(lines, "text").selectExpr(
+        *FILE_BLOCK, "monotonically_increasing_id() AS record_no", "raw"
+    )
 
 
 def read_json_objects(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """Records of files in any layout and of any size: lines, arrays, pretty-printed or concatenated objects."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    blocks = files.where(f"_metadata.file_size <= {large_file_bytes}").selectExpr("_metadata.file_path", "0L AS block", "content")
+    blocks = files.where(f"_metadata.file_size <= {large_file_bytes}").selectExpr(
+        "_metadata.file_path", "0L AS block", "content"
+    )
     if not files.where(f"_metadata.file_size > {large_file_bytes}").isEmpty():
         blocks = blocks.unionByName(read_in_blocks(spark, path, large_file_bytes))
     return split_into_records(blocks.selectExpr(*FILE_BLOCK, f"{decode_utf8('content')} AS text"), "text")

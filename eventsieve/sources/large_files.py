@@ -13,7 +13,6 @@ Each piece is then a text that starts outside any record, and is split like any
 import re
 import sys
 from collections.abc import Iterator
-from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,39 +32,53 @@ MAX_RECORD_BYTES = 128 << 20
 _UP_TO_BRACE = re.compile(rb'(?s)(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+')
 _REST_OF_STRING = re.compile(rb'(?s)(?:[^"\\]++|\\.)*+"')
 
+_SPLIT = ["file_path", "file_size", "file_block_start"]
+_PIECE = ["file_path", "block"]
+
 # An outcome is (bytes that belong to an earlier record, depth at the end, 1 if a string is open there).
 _OUTCOMES = "ARRAY<ARRAY<BIGINT>>"
-_PIECES = f"file_path STRING, file_size BIGINT, block BIGINT, content BINARY, size BIGINT, unquoted {_OUTCOMES}, quoted {_OUTCOMES}"
+_PIECES = (
+    "file_path STRING, file_size BIGINT, block BIGINT, content BINARY, size BIGINT,"
+    f" unquoted {_OUTCOMES}, quoted {_OUTCOMES}"
+)
 _HANDOVERS = "file_path STRING, block BIGINT, head BIGINT, owner BIGINT"
 
 
 def read_in_blocks(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
     """``file_path``, ``block`` and ``content``: the files above a size, in parts that cut no record."""
-    stretches = spark.read.text(path, lineSep="{", recursiveFileLookup=True).where(f"_metadata.file_size > {larger_than}")
-    stretches = stretches.selectExpr("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", "binary(value) AS value")
+    stretches = (
+        spark.read.text(path, lineSep="{", recursiveFileLookup=True)
+        .where(f"_metadata.file_size > {larger_than}")
+        .selectExpr(*(f"_metadata.{field}" for field in _SPLIT), "binary(value) AS value")
+    )
     pieces = materialize(stretches.mapInArrow(_summarize_pieces, _PIECES))
-    in_order = pieces.drop("content").repartition("file_path").sortWithinPartitions("file_path", "block")
+    summaries = pieces.drop("content").repartition("file_path").sortWithinPartitions(*_PIECE)
+    handovers = summaries.mapInArrow(_chain_pieces, _HANDOVERS)
     # The reader drops a byte order mark, of three bytes, and a brace at the very end. The sizes tell which.
-    last_braces = pieces.groupBy("file_path").agg(*exprs("max(block) AS block", "(max(file_size) - sum(size)) % 3 = 1 AS lost_brace"))
+    endings = pieces.groupBy("file_path").agg(
+        *exprs("max(block) AS block", "IF((max(file_size) - sum(size)) % 3 = 1, '{', '') AS ending")
+    )
+
+    whole = "concat(content, binary(coalesce(ending, '')))"
+    halves = f"""inline(array(
+        struct(owner AS block, substring({whole}, 1, int(head)) AS part),
+        struct(block, substring({whole}, int(head) + 1) AS part)))"""
     parts = (
-        pieces.join(in_order.mapInArrow(_chain_pieces, _HANDOVERS), ["file_path", "block"])
-        .join(last_braces, ["file_path", "block"], "left")
-        .selectExpr("*", "IF(lost_brace, concat(content, binary('{')), content) AS whole")
-        .selectExpr(
-            "file_path",
-            "block AS place",
-            "inline(array(struct(owner AS block, substring(whole, 1, int(head)) AS part), struct(block, substring(whole, int(head) + 1) AS part)))",
-        )
+        pieces
+        .join(handovers, _PIECE)
+        .join(endings, _PIECE, "left")
+        .selectExpr("file_path", "block AS place", halves)
     )
-    joined = "binary(array_join(transform(sort_array(collect_list(struct(place, part))), entry -> string(entry.part)), '')) AS content"
-    return parts.where("block IS NOT NULL").groupBy("file_path", "block").agg(*exprs(joined))
+    in_order = "sort_array(collect_list(struct(place, string(part) AS part))).part"
+    blocks = parts.where("block IS NOT NULL").groupBy(*_PIECE)
+    return blocks.agg(*exprs(f"binary(array_join({in_order}, '')) AS content"))
 
 
 def _summarize_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the braces back between the stretches that the reader cut, making one piece per batch and split."""
     pieces_so_far: dict[tuple, int] = {}
     for batch in batches:
-        splits = pa.table(batch).group_by(["file_path", "file_size", "file_block_start"], use_threads=False).aggregate([("value", "list")])
+        splits = pa.table(batch).group_by(_SPLIT, use_threads=False).aggregate([("value", "list")])
         contents = pc.binary_join(splits["value_list"], b"{").to_pylist()
         for split, content in zip(splits.drop(["value_list"]).to_pylist(), contents, strict=True):
             path, size, start = key = tuple(split.values())
@@ -142,7 +155,9 @@ def _chain_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 depth, handed = depth + beyond, handed + head
             else:
                 owner, handed = piece["block"], 0
-        yield pa.record_batch([batch["file_path"], batch["block"], heads, pa.array(owners, pa.int64())], names=_names(_HANDOVERS))
+        yield pa.record_batch(
+            [batch["file_path"], batch["block"], heads, pa.array(owners, pa.int64())], names=_names(_HANDOVERS)
+        )
 
 
 def _names(schema: str) -> list[str]:

@@ -32,7 +32,9 @@ _DEFAULTS = {
 
 # On a mounted folder a plain rename is atomic, and Spark's default starts several processes for each.
 _MOUNTED_FOLDER_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 

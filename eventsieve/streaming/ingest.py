@@ -37,7 +37,9 @@ def start_file_sessions(
     def apply_batch(files: DataFrame, store: Store) -> None:
         with (
             cached(without_valid_text(check_records(payload_records(files, "path", "content")))) as checked,
-            cached(with_is_new(valid_events(checked).distinct(), store, EVENTS, few=True).where("is_new")) as new_events,
+            cached(
+                with_is_new(valid_events(checked).distinct(), store, EVENTS, few=True).where("is_new")
+            ) as new_events,
         ):
             affected = store.read(SESSIONS).join(new_events, "user_id", "left_semi")
             store.commit(
@@ -56,7 +58,9 @@ def start_quarantine(lines: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGH
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
         with cached(without_valid_text(check_records(line_records(batch)))) as checked:
-            store.commit(add={VALID_RECORDS: valid_events(checked, *_LINE), LINE_QUARANTINE: skipped_records(checked, *_LINE)})
+            store.commit(
+                add={VALID_RECORDS: valid_events(checked, *_LINE), LINE_QUARANTINE: skipped_records(checked, *_LINE)}
+            )
 
     return StreamJob((start_committing(lines, root, apply_batch, trigger),))
 
@@ -71,11 +75,15 @@ def start_counters(lines: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_
         ):
             new_users = events.select("user_id").distinct().join(store.read(USERS), "user_id", "left_anti")
             gains = (
-                events.selectExpr("records AS total_events", "records AS valid_events", "records - int(is_new) AS duplicates_removed"),
+                events.selectExpr(
+                    "records AS total_events", "records AS valid_events", "records - int(is_new) AS duplicates_removed"
+                ),
                 tallies.where("user_id IS NULL").selectExpr("records AS total_events", "records AS skipped_events"),
                 new_users.selectExpr("1L AS unique_users"),
             )
-            store.commit(add={EVENTS: events.where("is_new"), USERS: new_users}, replace={STATS: current_counters(store, *gains)})
+            store.commit(
+                add={EVENTS: events.where("is_new"), USERS: new_users}, replace={STATS: current_counters(store, *gains)}
+            )
 
     return StreamJob((start_committing(lines, root, apply_batch, trigger),))
 

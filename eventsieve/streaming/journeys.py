@@ -35,7 +35,11 @@ RECENT_EVENTS = Table("recent_events", schema.EVENT)
 
 
 def start_visits(
-    log: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_UP, tolerance_seconds: int = DAY, gap_seconds: int = VISIT_GAP
+    log: DataFrame,
+    root: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    tolerance_seconds: int = DAY,
+    gap_seconds: int = VISIT_GAP,
 ) -> StreamJob:
     """Build visits from the distinct on-time events; a late one may extend a visit or join two.
 
@@ -47,7 +51,10 @@ def start_visits(
             is_closed = _older_than("session_end", pieces, tolerance_seconds + gap_seconds)
             unfinished = store.read(OPEN_VISITS).unionByName(pieces.select(*OPEN_VISITS.columns))
             with cached(join_pieces(unfinished, gap_seconds=gap_seconds)) as visits:
-                store.commit(add={CLOSED_VISITS: visits.where(is_closed)}, replace={OPEN_VISITS: visits.where(f"NOT {is_closed}")})
+                store.commit(
+                    add={CLOSED_VISITS: visits.where(is_closed)},
+                    replace={OPEN_VISITS: visits.where(f"NOT {is_closed}")},
+                )
 
     visits = start_committing(on_time_events(log, tolerance_seconds), root, apply_batch, trigger)
     return StreamJob((visits, start_side_output(log, tolerance_seconds, root, trigger)))
@@ -59,7 +66,11 @@ def current_visits(store: Store) -> DataFrame:
 
 
 def start_click_outcomes(
-    log: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_UP, tolerance_seconds: int = HOUR, wait_seconds: int = 30 * MINUTE
+    log: DataFrame,
+    root: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    tolerance_seconds: int = HOUR,
+    wait_seconds: int = 30 * MINUTE,
 ) -> StreamJob:
     """Follow each on-time click until the user's next purchase, or until ``wait_seconds`` have passed."""
 
@@ -70,7 +81,9 @@ def start_click_outcomes(
             clicks = judged.where("event_type = 'click'").selectExpr("*", "event_time AS click_time")
             store.commit(
                 add={SETTLED_CLICKS: clicks.where(is_settled)},
-                replace={WAITING_CLICKS: clicks.where(f"NOT {is_settled}"), RECENT_EVENTS: judged.where(f"NOT {is_settled}")},
+                replace={
+                    WAITING_CLICKS: clicks.where(f"NOT {is_settled}"), RECENT_EVENTS: judged.where(f"NOT {is_settled}")
+                },
             )
 
     wanted = log.where(f"event_type IN ('click', 'purchase') AND {is_on_time(tolerance_seconds)}")

@@ -35,15 +35,20 @@ USER_SPIKES = Table(
 )
 SKIP_RATES = Table(
     "skip_rates",
-    "producer STRING, window_start TIMESTAMP, total_events BIGINT, skipped_events BIGINT, skip_rate DOUBLE, alert BOOLEAN",
+    "producer STRING, window_start TIMESTAMP,"
+    " total_events BIGINT, skipped_events BIGINT, skip_rate DOUBLE, alert BOOLEAN",
     key=("producer", "window_start"),
 )
 
 
-def start_dedup(log: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_UP, tolerance_seconds: int = DAY) -> StreamJob:
+def start_dedup(
+    log: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_UP, tolerance_seconds: int = DAY
+) -> StreamJob:
     """Append each on-time event once to ``<root>/events``, and all rows not on time to ``<root>/set_aside``."""
     events = on_time_events(log, tolerance_seconds).select(*EVENT_KEY)
-    return StreamJob((start_appending(events, root, "events", trigger), start_side_output(log, tolerance_seconds, root, trigger)))
+    return StreamJob(
+        (start_appending(events, root, "events", trigger), start_side_output(log, tolerance_seconds, root, trigger))
+    )
 
 
 def deduplicated_events(spark: SparkSession, root: str) -> DataFrame:
@@ -51,10 +56,14 @@ def deduplicated_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema.EVENT).parquet(f"{root}/events")
 
 
-def start_trend(log: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_UP, tolerance_seconds: int = HOUR) -> StreamJob:
+def start_trend(
+    log: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_UP, tolerance_seconds: int = HOUR
+) -> StreamJob:
     """Keep ``TREND`` current with the distinct on-time events; other rows go to ``<root>/set_aside``."""
     counts = _per_bucket(on_time_events(log, tolerance_seconds), "event_type")
-    return StreamJob((_start_upserting(counts, TREND, root, trigger), start_side_output(log, tolerance_seconds, root, trigger)))
+    return StreamJob(
+        (_start_upserting(counts, TREND, root, trigger), start_side_output(log, tolerance_seconds, root, trigger))
+    )
 
 
 def start_user_spikes(
@@ -67,7 +76,11 @@ def start_user_spikes(
 
 
 def start_skip_rate_alerts(
-    lines: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_UP, limit: float = SKIP_RATE_LIMIT, min_records: int = 5
+    lines: DataFrame,
+    root: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    limit: float = SKIP_RATE_LIMIT,
+    min_records: int = 5,
 ) -> StreamJob:
     """Watch each producer's skip rate over an hour that slides by quarters.
 

@@ -34,17 +34,23 @@ def split(text: str) -> list[str]:
 
 def _date(text: str) -> date | None:
     try:
-        return date.fromisoformat(text) if re.fullmatch(r"(?a)\d{4}(-\d\d-\d\d|\d{4}|-W\d\d(-\d)?|W\d\d\d?)", text) else None
+        return date.fromisoformat(text) if re.fullmatch(
+            r"(?a)\d{4}(-\d\d-\d\d|\d{4}|-W\d\d(-\d)?|W\d\d\d?)", text
+        ) else None
     except ValueError:
         return None
 
 
 def _duration(text: str, with_fraction: bool) -> timedelta | None:
     fraction = r"([.,][0-9]+)?" if with_fraction else ""
-    if not any(re.fullmatch(rf"[0-9]{{2}}({colon}[0-9]{{2}}({colon}[0-9]{{2}}{fraction})?)?", text) for colon in (":", "")):
+    if not any(
+        re.fullmatch(rf"[0-9]{{2}}({colon}[0-9]{{2}}({colon}[0-9]{{2}}{fraction})?)?", text) for colon in (":", "")
+    ):
         return None
     digits = text.replace(":", "").ljust(6, "0")
-    hours, minutes, seconds, micros = int(digits[:2]), int(digits[2:4]), int(digits[4:6]), int(digits[7:13].ljust(6, "0"))
+    hours, minutes, seconds, micros = int(digits[:2]), int(digits[2:4]), int(digits[4:6]), int(
+        digits[7:13].ljust(6, "0")
+    )
     in_range = hours < 24 and minutes < 60 and seconds < 60
     return timedelta(hours=hours, minutes=minutes, seconds=seconds, microseconds=micros) if in_range else None
 
@@ -171,7 +177,10 @@ def sessions(records) -> list[tuple]:
     def text(event):
         return event[1].isoformat(timespec="seconds") + "Z"
 
-    return sorted((user, text(min(own)), text(max(own)), len(own)) for user, own in grouped(events(records), lambda event: event[0]).items())
+    return sorted(
+        (user, text(min(own)), text(max(own)), len(own))
+        for user, own in grouped(events(records), lambda event: event[0]).items()
+    )
 
 
 def audit_rows(records) -> list[tuple]:
@@ -189,6 +198,15 @@ def floor_time(moment: datetime, minutes: int) -> datetime:
     return moment.replace(minute=moment.minute // minutes * minutes, second=0, microsecond=0)
 
 
+def sliding_skip_rate_alerts(records) -> list[tuple]:
+    windows = defaultdict(list)
+    for record in records:
+        for minutes in (0, 15, 30, 45):
+            windows[record.producer, floor_time(record.received_at, 15) - timedelta(minutes=minutes)].append(record)
+    sizes = [(window, len(own), len(skipped(own))) for window, own in windows.items()]
+    return [(*window, total, bad, bad / total) for window, total, bad in sizes if total >= 5 and bad * 10 > total]
+
+
 def from_epoch(milliseconds: int) -> datetime:
     return datetime.fromtimestamp(0, UTC).replace(tzinfo=None) + timedelta(milliseconds=milliseconds)
 

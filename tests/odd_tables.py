@@ -7,7 +7,9 @@ from pathlib import Path
 from tests.support import at, record, write_tables
 
 TICK = timedelta(microseconds=1)
-TYPES = ["view"] * 6 + ["click"] * 5 + ["purchase"] * 3 + ["login", "View", "", "a.b", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f44d"]
+TYPES = ["view"] * 6 + ["click"] * 5 + ["purchase"] * 3 + [
+    "login", "View", "", "a.b", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f44d"
+]
 USERS = [1, 1, 1, 2, 10, 0, -5, 2**40, 2**63 - 1]
 
 
@@ -19,7 +21,9 @@ def event_log() -> list[tuple]:
     """Pauses and lags fall on, just before and just after every limit that a job knows."""
     chance = random.Random(1)
     pauses = [timedelta(0)] * 5 + _around(*(timedelta(seconds=seconds) for seconds in (1, 1, 60, 300, 600, 1800, 1800)))
-    lags = [timedelta(seconds=2)] * 16 + _around(*(timedelta(minutes=minutes) for minutes in (0, 60, -60, 65, 1440, -1440)))
+    lags = [timedelta(seconds=2)] * 16 + _around(
+        *(timedelta(minutes=minutes) for minutes in (0, 60, -60, 65, 1440, -1440))
+    )
     events = []
     for user in USERS:
         for day in chance.sample([0, 1, 2, 3, 5, 6, 7, 8, 22, 27, 28, 29, 60], 6):
@@ -31,7 +35,9 @@ def event_log() -> list[tuple]:
     events += [(2, at(days=10, seconds=step / 2 - 40), "click") for step in range(200)]
     events += [(1, at(days=11, minutes=7 * step), chance.choice(TYPES)) for step in range(150)]
     # A click exactly a day before a purchase, and a user who vanishes for more than four weeks.
-    events += [(3, at(), "click"), (3, at(days=1), "purchase"), (3, at(days=1) + TICK, "purchase"), (3, at(days=40), "view")]
+    events += [
+        (3, at(), "click"), (3, at(days=1), "purchase"), (3, at(days=1) + TICK, "purchase"), (3, at(days=40), "view")
+    ]
     # Users 20 to 22 are chained by equal days; 23 has a superset of one, and 24 and 25 share too little.
     for users, day, size in (((21, 22), 4, 5), ((20, 21), 5, 6), ((23,), 5, 7), ((24, 25), 6, 4)):
         events += [(user, at(days=day, minutes=step), "view") for user in users for step in range(size)]
@@ -50,16 +56,37 @@ def records(count: int, seed: int) -> list[str]:
     chance = random.Random(seed)
     users = ["7"] * 6 + ['"7"', "7.9", "10", "2", "true", '" +2 "', "-3", "9223372036854775807", "null", '"guest"']
     kinds = ['"view"'] * 6 + ['"View"', '""', '"a,\\"b\\""', '" {x} "', '"\\u00e9\\n"', "null", "3", '["view"]']
-    bad_times = ["null", '""', '" "', '"soon"', '"2025-02-30"', '{"s": 1}', "1741064400", '"1741064400000"', "174106440", '"a\\r\\nb"']
-    bad_times += ['"04/03/2025 05:10:00"', '"04/03/2025 07:07:07"', '"31/02/2025 05:10:00"', '" 1741064400"', "1741064400.0"]
+    bad_times = [
+        "null",
+        '""',
+        '" "',
+        '"soon"',
+        '"2025-02-30"',
+        '{"s": 1}',
+        "1741064400",
+        '"1741064400000"',
+        "174106440",
+        '"a\\r\\nb"',
+    ]
+    bad_times += [
+        '"04/03/2025 05:10:00"', '"04/03/2025 07:07:07"', '"31/02/2025 05:10:00"', '" 1741064400"', "1741064400.0"
+    ]
     made = []
     for _ in range(count):
         minute = chance.randrange(0, 60, 10)
-        time = chance.choice([f'"2025-03-04T05:{minute:02}:00Z"', f'"2025-03-04T07:{minute:02}+02:00"', f'"20250305T00{minute:02}00.5"'])
+        time = chance.choice(
+            [f'"2025-03-04T05:{minute:02}:00Z"', f'"2025-03-04T07:{minute:02}+02:00"', f'"20250305T00{minute:02}00.5"']
+        )
         time = chance.choice(bad_times) if chance.random() < 0.15 else time
-        extra = chance.choice([""] * 6 + [',"user_id":8', ',"build":1', ',"build":"1.0"', ',"a.b":{"c":null,"c":[]}', ",", ',"x":NaN'])
+        extra = chance.choice(
+            [""] * 6 + [',"user_id":8', ',"build":1', ',"build":"1.0"', ',"a.b":{"c":null,"c":[]}', ",", ',"x":NaN']
+        )
         text = record(chance.choice(users), time, chance.choice(kinds), extra)
-        made.append(text.replace(chance.choice(["user_id", "event_time", "event_type"]), "other") if chance.random() < 0.05 else text)
+        made.append(
+            text.replace(
+                chance.choice(["user_id", "event_time", "event_type"]), "other"
+            ) if chance.random() < 0.05 else text
+        )
     return made
 
 
@@ -96,15 +123,34 @@ def uploads() -> list[tuple]:
         "\n".join(texts[:40]).encode(),
         *("\n".join(chain[step : step + 2]).encode() for step in (3, 0, 5, 1, 6, 2, 4)),
     ]
-    made = [(place * 7 - 20, ("events.json", None)[place % 2], at(hours=place), payload) for place, payload in enumerate(payloads)]
+    made = [
+        (place * 7 - 20, ("events.json", None)[place % 2], at(hours=place), payload)
+        for place, payload in enumerate(payloads)
+    ]
     return made[::-1]
 
 
 def stored_sessions() -> list[tuple]:
     early, late = "2025-01-01T00:00:00Z", "2026-01-01T00:00:00Z"
-    bad = [None, "", "2025-02-30T00:00:00Z", "2025-01-01T23:59:60Z", "2025-01-01T24:00:00Z", early + "\n", early[:-1], "0000" + early[4:]]
+    bad = [
+        None,
+        "",
+        "2025-02-30T00:00:00Z",
+        "2025-01-01T23:59:60Z",
+        "2025-01-01T24:00:00Z",
+        early + "\n",
+        early[:-1],
+        "0000" + early[4:],
+    ]
     return [
-        *((1, early, early, 3), (2, early, late, 1), (500, early, late, 9), (10, late, early, 2), (0, early, late, 0), (3, early, late, None)),
+        *(
+            (1, early, early, 3),
+            (2, early, late, 1),
+            (500, early, late, 9),
+            (10, late, early, 2),
+            (0, early, late, 0),
+            (3, early, late, None),
+        ),
         *((600 + place, bound, late, 1) for place, bound in enumerate(bad)),
         *((20 + place, early, bound, 1) for place, bound in enumerate(bad)),
     ]
@@ -117,6 +163,14 @@ def write_all(folder: Path) -> str:
         event_lines=event_lines(),
         uploads=uploads(),
         stored_sessions=stored_sessions(),
-        user_reviews=[(1, 1, at(days=35), True), (2, 1, at(days=35), False), (3, 1, at(days=38), None), (4, 2, at(days=37), True), (5, 777, at(), True)],
-        allowed_event_types=[("view", None), ("view", "again"), (None, "unnamed"), ("caf\u00e9", None), ("refund", None)],
+        user_reviews=[
+            (1, 1, at(days=35), True),
+            (2, 1, at(days=35), False),
+            (3, 1, at(days=38), None),
+            (4, 2, at(days=37), True),
+            (5, 777, at(), True),
+        ],
+        allowed_event_types=[
+            ("view", None), ("view", "again"), (None, "unnamed"), ("caf\u00e9", None), ("refund", None)
+        ],
     )

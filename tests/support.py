@@ -82,7 +82,9 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
-    columns = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
+    columns = (
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    )
     return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 

@@ -31,8 +31,13 @@ def test_positions_across_many_ranges_with_a_hot_key(spark):
 
 def test_exact_ranks_with_ties_and_extremes(spark):
     chance = random.Random(0)
-    groups = {size: sorted(chance.choice([0, -1, 1, 2**62, -(2**62), chance.randrange(-99, 10**6)]) for _ in range(size)) for size in (1, 2, 7, 500)}
-    frame = local_frame(spark, [(size, value) for size, own in groups.items() for value in own], "size BIGINT, amount BIGINT")
+    groups = {
+        size: sorted(chance.choice([0, -1, 1, 2**62, -(2**62), chance.randrange(-99, 10**6)]) for _ in range(size))
+        for size in (1, 2, 7, 500)
+    }
+    frame = local_frame(
+        spark, [(size, value) for size, own in groups.items() for value in own], "size BIGINT, amount BIGINT"
+    )
     found = values_at_ranks(frame, ["size"], "amount", least="1", most="n", upper="(3 * n + 3) div 4")
     assert_same_rows(found, [(size, own[0], own[-1], own[(3 * size - 1) // 4]) for size, own in groups.items()])
 
@@ -40,7 +45,9 @@ def test_exact_ranks_with_ties_and_extremes(spark):
 def test_components_of_long_shuffled_chains_and_a_hub(spark):
     chance = random.Random(0)
     nodes = chance.sample(range(-(10**12), 10**12), 2500)
-    edges = [(nodes[place], nodes[place + 1]) for place in range(1500) if place % 700] + [(nodes[-1], node) for node in nodes[1600:]]
+    edges = [(nodes[place], nodes[place + 1]) for place in range(1500) if place % 700] + [
+        (nodes[-1], node) for node in nodes[1600:]
+    ]
     with settings(spark, MANY_TASKS):
         found = rows(connected_components(local_frame(spark, edges + edges[:50], "a BIGINT, b BIGINT")))
     assert_same_rows(found, brute_force.lowest_connected({node for edge in edges for node in edge}, edges).items())
@@ -55,8 +62,13 @@ def test_purchase_reach_is_the_fixed_point(spark, data_dir):
     steps = brute_force.grouped(run_sql(data_dir, visits.EVENT_TRANSITIONS_SQL)[1], lambda step: step[0])
     reach = defaultdict(float, purchase=1.0)
     for _ in range(5000):
-        reach.update({kind: sum(step[3] * reach[step[1]] for step in own) for kind, own in steps.items() if kind != "purchase"})
-    assert_same_rows(visits.purchase_reach(spark, data_dir), [(kind, sum(step[2] for step in own), reach[kind]) for kind, own in steps.items()])
+        reach.update(
+            {kind: sum(step[3] * reach[step[1]] for step in own) for kind, own in steps.items() if kind != "purchase"}
+        )
+    assert_same_rows(
+        visits.purchase_reach(spark, data_dir),
+        [(kind, sum(step[2] for step in own), reach[kind]) for kind, own in steps.items()],
+    )
 
 
 @pytest.mark.parametrize("max_solved_types", [0, 100])
@@ -69,13 +81,18 @@ def test_reach_by_joins_equals_reach_by_solving(spark, max_solved_types):
 
 
 def test_charts_leave_out_buckets_between_spans(spark):
-    events = [(1, at(minutes=1), "a.b"), (2, at(minutes=10), "a.b"), (1, at(seconds=599), "A.B"), (2, at(minutes=31), "")]
+    events = [
+        (1, at(minutes=1), "a.b"), (2, at(minutes=10), "a.b"), (1, at(seconds=599), "A.B"), (2, at(minutes=31), "")
+    ]
     frame = local_frame(spark, events, schema.EVENT)
     wide = [(at(), 0, 0, 1), (at(minutes=5), 0, 1, 0), (at(minutes=10), 0, 0, 1), (at(minutes=30), 1, 0, 0)]
     matrix = pivot_trend(frame)
     assert matrix.columns == ["bucket_start", "", "A.B", "a.b"]
     assert_same_rows(matrix, wide)
-    assert_same_rows(user_chart(frame, None), [(None, row[0], kind, count) for row in wide for kind, count in zip(matrix.columns[1:], row[1:], strict=True)])
+    assert_same_rows(
+        user_chart(frame, None),
+        [(None, row[0], kind, count) for row in wide for kind, count in zip(matrix.columns[1:], row[1:], strict=True)],
+    )
     assert_same_rows(user_chart(frame, 3), [])
 
 

@@ -55,11 +55,14 @@ def test_json_lines_keep_their_order_across_splits_and_files(spark, odd_dir, tmp
 
 def test_command_line_and_a_rerun_without_records(spark, tmp_path, capsys):
     source, sessions, skipped = tmp_path / "events.json", tmp_path / "sessions", tmp_path / "skipped"
-    arguments = ["sessions", "--input", str(source), "--sessions", str(sessions), "--skipped", str(skipped), "--single-file"]
+    arguments = [
+        "sessions", "--input", str(source), "--sessions", str(sessions), "--skipped", str(skipped), "--single-file"
+    ]
     late = '"2025-03-06T01:00:00.9+01:00"'
     source.write_text(f"[{record('10')},\n{record()},{record(time='"a,b"')},{record('"7"')},{record(time=late)}]")
     main(arguments)
-    assert capsys.readouterr().out == "total_events: 5\nvalid_events: 4\nskipped_events: 1\nduplicates_removed: 1\nunique_users: 2\n"
+    printed = capsys.readouterr().out
+    assert printed == "total_events: 5\nvalid_events: 4\nskipped_events: 1\nduplicates_removed: 1\nunique_users: 2\n"
     assert parts(sessions) == [
         "user_id,session_start,session_end,event_count\n"
         "7,2025-03-04T05:06:07Z,2025-03-06T00:00:00Z,2\n"
@@ -101,4 +104,6 @@ def test_any_text_survives_the_csv(spark, tmp_path):
 
 
 def test_skipped_audit_csv(spark, data_dir):
-    assert_same_rows(stored.skipped_audit_csv(spark, data_dir), brute_force.audit_rows(brute_force.upload_records(data_dir)))
+    assert_same_rows(
+        stored.skipped_audit_csv(spark, data_dir), brute_force.audit_rows(brute_force.upload_records(data_dir))
+    )

@@ -1,18 +1,11 @@
 """Every query copes with tables that have no rows."""
 
-import inspect
-
 import pytest
 
-from eventsieve.plans import alerts, audience, estimates, events, feed_quality, learned, records, stored, trends, visits
+from eventsieve.plans.catalog import MODULES, queries_in
 from tests.support import rows, write_tables
 
-QUERIES = {
-    name: function
-    for module in (alerts, audience, estimates, events, feed_quality, learned, records, stored, trends, visits)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-}
+QUERIES = queries_in(*MODULES)
 
 
 @pytest.fixture(scope="module")

@@ -20,7 +20,12 @@ def is_near(estimate, exact) -> bool:
 
 
 def test_unique_users(spark, data_dir):
-    keys = (lambda row: (row[2].date(), row[3]), lambda row: (row[2].date(), None), lambda row: (None, row[3]), lambda row: (None, None))
+    keys = (
+        lambda row: (row[2].date(), row[3]),
+        lambda row: (row[2].date(), None),
+        lambda row: (None, row[3]),
+        lambda row: (None, None),
+    )
     exact = {group: own for key in keys for group, own in grouped(complete_rows(data_dir), key).items()}
     found = rows(estimates.approx_unique_users(spark, data_dir))
     assert Counter(row[:2] for row in found) == Counter(exact.keys())
@@ -30,14 +35,18 @@ def test_unique_users(spark, data_dir):
 
 def test_rolling_users(spark, data_dir):
     exact = sorted(run_sql(data_dir, audience.ACTIVE_USERS_SQL)[1])
-    for (day, week, month), wanted in zip(sorted(rows(estimates.approx_rolling_users(spark, data_dir))), exact, strict=True):
+    for (day, week, month), wanted in zip(
+        sorted(rows(estimates.approx_rolling_users(spark, data_dir))), exact, strict=True
+    ):
         assert day == wanted[0] and is_near(week, wanted[2]) and is_near(month, wanted[3])
 
 
 def test_session_quantiles(spark, data_dir):
     days = grouped(run_sql(data_dir, visits.INACTIVITY_SESSIONS_SQL)[1], lambda visit: visit[2].date())
     found = rows(estimates.approx_session_quantiles(spark, data_dir))
-    assert sorted(row[:3] for row in found) == sorted((day, percent, len(own)) for day, own in days.items() for percent in (50, 90, 99))
+    assert sorted(row[:3] for row in found) == sorted(
+        (day, percent, len(own)) for day, own in days.items() for percent in (50, 90, 99)
+    )
     for day, percent, size, seconds, event_count in found:
         allowed = slice(max(floor((percent - 0.5) / 100 * size) - 1, 0), ceil((percent + 0.5) / 100 * size))
         assert seconds in sorted((visit[3] - visit[2]).total_seconds() for visit in days[day])[allowed]
@@ -50,7 +59,9 @@ def test_heavy_users(spark, data_dir):
     found = rows(estimates.approx_heavy_users(spark, data_dir))
     assert {row[:2] for row in found} >= {pair for pair, count in counts.items() if count * 100 >= totals[pair[0]]}
     for day, user, estimate, total in found:
-        assert total == totals[day] and counts[day, user] * 200 >= total and abs(estimate - counts[day, user]) * 200 <= total
+        assert total == totals[day] and counts[day, user] * 200 >= total and abs(
+            estimate - counts[day, user]
+        ) * 200 <= total
 
 
 def test_heavy_users_among_far_more_users_than_counters(spark):
@@ -72,7 +83,9 @@ def test_duplicate_screen(spark, data_dir):
 
 def test_the_stored_filter_is_small_and_selective(spark, store):
     def events(start, end):
-        return spark.range(start, end).selectExpr("id % 3 AS user_id", "timestamp_seconds(id) AS event_time", "'view' AS event_type")
+        return spark.range(start, end).selectExpr(
+            "id % 3 AS user_id", "timestamp_seconds(id) AS event_time", "'view' AS event_type"
+        )
 
     summaries.summarize_history(store, events(0, 200_000).union(events(0, 100_000)))
     assert sum(path.stat().st_size for path in Path(store.root).rglob("*.parquet")) <= 4 * 200_000

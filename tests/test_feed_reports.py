@@ -1,5 +1,6 @@
 """The reports on the raw feeds, against the same figures worked out record by record."""
 
+import re
 from datetime import timedelta
 from itertools import pairwise
 
@@ -8,7 +9,9 @@ from tests import brute_force
 from tests.brute_force import counters, events, grouped, line_records, ranked, skipped, upload_records, valid
 from tests.support import assert_same_rows, read_table
 
-JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+JSON_TYPES = {
+    str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"
+}
 
 
 def test_run_stats(spark, data_dir):
@@ -16,7 +19,9 @@ def test_run_stats(spark, data_dir):
 
 
 def test_skip_reason_counts(spark, data_dir):
-    assert_same_rows(records.skip_reason_counts(spark, data_dir), ranked(r.reason for r in skipped(line_records(data_dir))))
+    assert_same_rows(
+        records.skip_reason_counts(spark, data_dir), ranked(r.reason for r in skipped(line_records(data_dir)))
+    )
 
 
 def test_skip_rate_alerts(spark, data_dir):
@@ -36,6 +41,15 @@ def test_top_timestamp_failures(spark, data_dir):
     assert_same_rows(feed_quality.top_timestamp_failures(spark, data_dir), expected)
 
 
+def test_time_format_profile(spark, data_dir):
+    strings = sorted((r for r in line_records(data_dir) if isinstance(r.sent_time, str)), key=lambda r: r.received_at)
+    expected = [
+        (*group, len(own), sum(r.time is None for r in own), own[0].received_at, own[-1].received_at)
+        for group, own in grouped(strings, lambda r: (r.producer, re.sub("[0-9]", "9", r.sent_time))).items()
+    ]
+    assert_same_rows(feed_quality.time_format_profile(spark, data_dir), expected)
+
+
 def test_producer_outages(spark, data_dir):
     feed_end = max(received_at for _, _, received_at, _ in read_table(data_dir, "event_lines"))
     expected = []
@@ -55,27 +69,42 @@ def test_quality_rollup(spark, data_dir):
         "day": lambda r: (None, r.received_at.date()),
         "all": lambda r: (None, None),
     }
-    expected = [(level, *group, *counters(own)) for level, key in levels.items() for group, own in grouped(line_records(data_dir), key).items()]
+    expected = [
+        (level, *group, *counters(own))
+        for level, key in levels.items()
+        for group, own in grouped(line_records(data_dir), key).items()
+    ]
     assert_same_rows(feed_quality.quality_rollup(spark, data_dir), expected)
 
 
 def test_record_key_profile(spark, data_dir):
-    members = [(r.producer, key, JSON_TYPES[type(value)], r.received_at) for r in line_records(data_dir) for key, value in (r.values or {}).items()]
+    members = [
+        (r.producer, key, JSON_TYPES[type(value)], r.received_at)
+        for r in line_records(data_dir)
+        for key, value in (r.values or {}).items()
+    ]
     times = {group: [member[3] for member in own] for group, own in grouped(members, lambda member: member[:3]).items()}
     expected = [(*group, len(seen), min(seen), max(seen)) for group, seen in times.items()]
     assert_same_rows(feed_quality.record_key_profile(spark, data_dir), expected)
 
 
 def test_skipped_user_impact(spark, data_dir):
-    sizes = [(user, len(skipped(own)), len(valid(own))) for user, own in grouped(line_records(data_dir), lambda r: r.user).items()]
-    expected = [(user, bad, good, bad / (bad + good), good > 0) for user, bad, good in sizes if user is not None and bad]
+    sizes = [
+        (user, len(skipped(own)), len(valid(own)))
+        for user, own in grouped(line_records(data_dir), lambda r: r.user).items()
+    ]
+    expected = [
+        (user, bad, good, bad / (bad + good), good > 0) for user, bad, good in sizes if user is not None and bad
+    ]
     assert_same_rows(feed_quality.skipped_user_impact(spark, data_dir), expected)
 
 
 def test_feed_reconciliation(spark, data_dir):
     by_line, by_upload = events(line_records(data_dir)), events(upload_records(data_dir))
     days = {day: set(own) for day, own in grouped(by_line | by_upload, lambda event: event[1].date()).items()}
-    expected = [(day, len(own - by_upload), len(own - by_line), len(own & by_line & by_upload)) for day, own in days.items()]
+    expected = [
+        (day, len(own - by_upload), len(own - by_line), len(own & by_line & by_upload)) for day, own in days.items()
+    ]
     assert_same_rows(feed_quality.feed_reconciliation(spark, data_dir), expected)
 
 

@@ -44,7 +44,9 @@ def test_suspicion_is_learned_from_training_labels_only(spark, sample_dir, tmp_p
 
     flipped = f"suspicious != (reviewed_at >= TIMESTAMP '{learned.VERDICTS_HELD_OUT_FROM}') AS suspicious"
     verdicts = tables.user_reviews(spark, sample_dir).selectExpr("* EXCEPT (suspicious)", flipped)
-    again = score_suspicion(distinct_events(tables.event_log(spark, sample_dir)), verdicts, learned.VERDICTS_HELD_OUT_FROM, str(tmp_path))
+    again = score_suspicion(
+        distinct_events(tables.event_log(spark, sample_dir)), verdicts, learned.VERDICTS_HELD_OUT_FROM, str(tmp_path)
+    )
     assert_same_rows(again.select("user_id", "score"), [(row[0], row[3]) for row in found])
     (report,) = [json.loads(text) for part in (tmp_path / "quality").glob("part-*") if (text := part.read_text())]
     assert report["area_under_roc"] == pytest.approx(1 - area, abs=0.005)
@@ -63,13 +65,17 @@ def test_returns_are_predicted_from_the_past_only(spark, sample_dir, tmp_path):
     assert area_under_roc([row[2:] for row in found]) >= 0.75
 
     past = distinct_events(tables.event_log(spark, sample_dir)).where(BEFORE_CUTOFF)
-    assert_same_rows(predict_returns(past, CUTOFF, str(tmp_path)).select("user_id", "score"), [(row[0], row[3]) for row in found])
+    assert_same_rows(
+        predict_returns(past, CUTOFF, str(tmp_path)).select("user_id", "score"), [(row[0], row[3]) for row in found]
+    )
 
 
 def test_the_forecast_beats_the_flat_mean_without_seeing_the_future(spark, sample_dir):
     found = rows(learned.trend_forecast(spark, sample_dir))
     counts = Counter((floor_time(time, 60), kind) for _, time, kind in clean_events(sample_dir))
-    history = Counter(kind for _, time, kind in clean_events(sample_dir) if CUTOFF - timedelta(days=28) <= time < CUTOFF)
+    history = Counter(
+        kind for _, time, kind in clean_events(sample_dir) if CUTOFF - timedelta(days=28) <= time < CUTOFF
+    )
     assert len({row[:2] for row in found}) == len(found) == 672
     assert all(actual == counts[hour, kind] and forecast >= 0 for hour, kind, actual, forecast in found)
     assert sum((row[2] - row[3]) ** 2 for row in found) < sum((row[2] - history[row[1]] / 672) ** 2 for row in found)
@@ -81,13 +87,19 @@ def test_the_forecast_beats_the_flat_mean_without_seeing_the_future(spark, sampl
 def test_segments_are_close_to_the_best_clustering(spark, sample_dir):
     found = rows(learned.user_segments(spark, sample_dir))
     users = grouped(clean_events(sample_dir), lambda event: event[0])
-    shares = {user: [sum(e[2] == kind for e in own) / len(own) for kind in schema.MAIN_TYPES] for user, own in users.items() if len(own) >= 10}
+    shares = {
+        user: [sum(e[2] == kind for e in own) / len(own) for kind in schema.MAIN_TYPES]
+        for user, own in users.items()
+        if len(own) >= 10
+    }
     assert_same_rows([row[:6] for row in found], [(user, *main, 1 - sum(main)) for user, main in shares.items()])
 
     points, segments = np.array([row[1:6] for row in found]), np.array([row[6] - 1 for row in found])
 
     def distances(labels):
-        return ((points[:, None] - [points[labels == label].mean(axis=0) for label in np.unique(labels)]) ** 2).sum(axis=2)
+        return (
+            (points[:, None] - [points[labels == label].mean(axis=0) for label in np.unique(labels)]) ** 2
+        ).sum(axis=2)
 
     def cost_from_random_start(seed):
         labels = np.random.default_rng(seed).integers(4, size=len(points))
@@ -97,12 +109,18 @@ def test_segments_are_close_to_the_best_clustering(spark, sample_dir):
 
     assert set(segments) == {0, 1, 2, 3}
     assert (distances(segments).argmin(axis=1) == segments).mean() >= 0.95
-    assert distances(segments)[np.arange(len(points)), segments].sum() <= 1.25 * min(map(cost_from_random_start, range(20)))
+    assert distances(segments)[np.arange(len(points)), segments].sum() <= 1.25 * min(
+        map(cost_from_random_start, range(20))
+    )
 
 
 def test_four_distinct_mixes_fill_four_segments(spark, tmp_path):
     clicks = [0] * 50 + [1, 2, 20]
-    events = [(user, at(seconds=step), "click" if step < count else "view") for user, count in enumerate(clicks) for step in range(20)]
+    events = [
+        (user, at(seconds=step), "click" if step < count else "view")
+        for user, count in enumerate(clicks)
+        for step in range(20)
+    ]
     segment_users(local_frame(spark, events, schema.EVENT), f"{tmp_path}/centres")
     assert sorted(row.users for row in spark.read.parquet(f"{tmp_path}/centres").collect()) == [1, 1, 1, 50]
 
@@ -112,13 +130,22 @@ def test_the_gap_mixture_is_as_likely_as_a_fit_to_every_gap(spark, data_dir):
     values = np.log([(b[1] - a[1]).total_seconds() for a, b in pairs if a[0] == b[0] and a[1] < b[1]])
 
     def densities(components):
-        return np.array([weight / stddev * np.exp(-(((values - mean) / stddev) ** 2) / 2) for weight, mean, stddev in components]) + 1e-300
+        return np.array(
+            [weight / stddev * np.exp(-(((values - mean) / stddev) ** 2) / 2) for weight, mean, stddev in components]
+        ) + 1e-300
 
     def plain_fit(seed):
         components = [(0.5, mean, values.std()) for mean in np.random.default_rng(seed).choice(values, 2)]
         for _ in range(100):
             shares = densities(components) / densities(components).sum(axis=0)
-            components = [(share.mean(), np.average(values, weights=share), max(np.sqrt(np.cov(values, aweights=share, ddof=0)), 0.5)) for share in shares]
+            components = [
+                (
+                    share.mean(),
+                    np.average(values, weights=share),
+                    max(np.sqrt(np.cov(values, aweights=share, ddof=0)), 0.5),
+                )
+                for share in shares
+            ]
         return np.log(densities(components).sum(axis=0)).mean()
 
     short, long = rows(learned.session_gap_mixture(spark, data_dir))
@@ -128,7 +155,9 @@ def test_the_gap_mixture_is_as_likely_as_a_fit_to_every_gap(spark, data_dir):
 
 
 def test_equal_gaps_give_no_mixture(spark):
-    assert fit_gap_mixture(local_frame(spark, [(1, at(minutes=step), "view") for step in range(5)], schema.EVENT)).isEmpty()
+    assert fit_gap_mixture(
+        local_frame(spark, [(1, at(minutes=step), "view") for step in range(5)], schema.EVENT)
+    ).isEmpty()
 
 
 def test_planted_anomalies_rank_first(spark):
@@ -139,7 +168,9 @@ def test_planted_anomalies_rank_first(spark):
         for _ in range(chance.randrange(20, 60)):
             moment += timedelta(seconds=3 + chance.expovariate(1 / 60))
             events.append((user, moment, "login" if user == 1 else chance.choice(["view", "view", "click", "search"])))
-    events += [(-1, at(hours=9, seconds=step / 4), chance.choice(["view", "view", "click", "search"])) for step in range(300)]
+    events += [
+        (-1, at(hours=9, seconds=step / 4), chance.choice(["view", "view", "click", "search"])) for step in range(300)
+    ]
     ranking = rank_anomalies(local_frame(spark, events, schema.EVENT)).collect()
     assert [row.position for row in ranking] == list(range(1, 202))
     assert {row.user_id: row.top_trait for row in ranking[:2]} == {-1: "rapid_share", 1: "login_share"}

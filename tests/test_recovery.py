@@ -57,9 +57,20 @@ def test_every_skipped_record_gets_a_counted_diagnosis(spark, data_dir):
 
 
 def test_damaged_lines_give_back_their_events(spark, tmp_path):
-    extras = (",", ",,", ',"a":NaN', ',"a":007', ',"a":"c:\\q"', ',"a":"}\t"', ',"d":{"user_id":5},', ',"a":"\\"user_id\\":5",')
+    extras = (
+        ",",
+        ",,",
+        ',"a":NaN',
+        ',"a":007',
+        ',"a":"c:\\q"',
+        ',"a":"}\t"',
+        ',"d":{"user_id":5},',
+        ',"a":"\\"user_id\\":5",',
+    )
     cases = {record(extra=extra): [EVENT] for extra in extras}
-    cases |= {text: [EVENT] for text in (record()[:-1], record()[1:], record().replace('"', "'"), record().replace('"', ""))}
+    cases |= {
+        text: [EVENT] for text in (record()[:-1], record()[1:], record().replace('"', "'"), record().replace('"', ""))
+    }
     cases |= {
         record().replace('":', '" '): [EVENT],
         record().replace(",", " "): [EVENT],
@@ -73,13 +84,17 @@ def test_damaged_lines_give_back_their_events(spark, tmp_path):
         '{"x":[{"user_id":7},{"event_time":"2025-03-04","event_type":"view"}]}': [],
         record(): [],
     }
-    assert {text: [row[5:8] for row in found] for text, found in salvaged(spark, tmp_path, lines=cases).items()} == cases
+    assert {
+        text: [row[5:8] for row in found] for text, found in salvaged(spark, tmp_path, lines=cases).items()
+    } == cases
 
 
 def test_a_value_that_was_cut_short_is_never_used(spark, tmp_path):
     whole = '{"event_type":"view","event_time":"2025-03-04T05:06:07Z","user_id":7000,"page":"/a"}'
     found = salvaged(spark, tmp_path, lines=[whole[:end] for end in range(len(whole))])
-    assert {text: [row[5:8] for row in own] for text, own in found.items()} == {text: [(7000, TIME, "view")] * ("7000," in text) for text in found}
+    assert {text: [row[5:8] for row in own] for text, own in found.items()} == {
+        text: [(7000, TIME, "view")] * ("7000," in text) for text in found
+    }
 
 
 def test_a_lost_brace_no_longer_costs_the_rest_of_the_file(spark, tmp_path):

@@ -56,7 +56,9 @@ def test_long_and_very_deep_records_stay_whole(spark):
 def test_bad_bytes_are_replaced_as_unicode_recommends(spark):
     chance = random.Random(0)
     payloads = [bytes(chance.choices(b"A\x80\x90\xa0\xbf\xc0\xc2\xe0\xed\xef\xf0\xf4\xff", k=5)) for _ in range(2000)]
-    decoded = local_frame(spark, [(payload,) for payload in payloads], "payload BINARY").selectExpr(decode_utf8("payload"))
+    decoded = local_frame(
+        spark, [(payload,) for payload in payloads], "payload BINARY"
+    ).selectExpr(decode_utf8("payload"))
     assert rows(decoded) == [(payload.decode(errors="replace"),) for payload in payloads]
 
 
@@ -74,7 +76,11 @@ def test_files_read_by_many_tasks_give_the_same_records(spark, tmp_path, split_b
     }
     with settings(spark, small):
         found = sorted(rows(read_json_objects(spark, str(tmp_path), large_file_bytes=1)))
-    expected = [(f"{number:02}.json", raw) for number, content in enumerate(contents) for raw in brute_force.split(content.decode(errors="replace"))]
+    expected = [
+        (f"{number:02}.json", raw)
+        for number, content in enumerate(contents)
+        for raw in brute_force.split(content.decode(errors="replace"))
+    ]
     assert [(path[-7:], raw) for path, _, _, raw in found] == expected
 
 
@@ -85,7 +91,8 @@ def test_a_broken_line_never_harms_the_next(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query, expected", [(plans.extract_records, brute_force.upload_records), (plans.number_line_records, brute_force.line_records)]
+    "query, expected",
+    [(plans.extract_records, brute_force.upload_records), (plans.number_line_records, brute_force.line_records)],
 )
 def test_records_are_numbered_without_gaps(spark, data_dir, query, expected):
     assert_same_rows(query(spark, data_dir), [(r.source, r.record_no, r.index, r.raw) for r in expected(data_dir)])

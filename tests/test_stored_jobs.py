@@ -6,13 +6,31 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 
 from eventsieve import Store, process_uploads
-from eventsieve.jobs import archive, clean_events, dashboard, event_merge, session_table, trend_restatement, upload_ingest
+from eventsieve.jobs import (
+    archive,
+    clean_events,
+    dashboard,
+    event_merge,
+    session_table,
+    trend_restatement,
+    upload_ingest,
+)
 from eventsieve.plans import stored, trends
 from eventsieve.sources import tables
 from tests import brute_force
-from tests.brute_force import counters, events, first_of_each_event, grouped, line_records, ranked, skipped, upload_records
+from tests.brute_force import (
+    counters,
+    events,
+    first_of_each_event,
+    grouped,
+    line_records,
+    ranked,
+    skipped,
+    upload_records,
+)
 from tests.support import assert_same_rows, read_table, rows, run_sql
 
 
@@ -26,7 +44,9 @@ def test_dashboard_tables_describe_one_run(spark, odd_dir, store):
     assert_same_rows(store.read(dashboard.SESSIONS), sessions)
     assert_same_rows(store.read(dashboard.SKIPPED), [(r.index, *r.evidence) for r in skipped(records)])
     assert_same_rows(store.read(dashboard.REASON_COUNTS), ranked(r.reason for r in skipped(records)))
-    assert_same_rows(store.read(dashboard.USERS), [(session[0], place) for place, session in enumerate(sessions, start=1)])
+    assert_same_rows(
+        store.read(dashboard.USERS), [(session[0], place) for place, session in enumerate(sessions, start=1)]
+    )
     in_time_order = sorted(first_of_each_event(records), key=lambda r: (r.time, r.index))
     assert rows(store.read(dashboard.EVENTS)) == [(*r.event, r.index) for r in in_time_order]
 
@@ -51,7 +71,9 @@ def test_each_upload_is_a_run_of_its_own(spark, data_dir, store):
         dashboard.EVENTS: lambda own: [(*r.event, r.record_no) for r in first_of_each_event(own)],
     }
     for table, rows_of in expected.items():
-        wanted = [(upload, *row) for upload, *_ in read_table(data_dir, "uploads") for row in rows_of(by_upload[upload])]
+        wanted = [
+            (upload, *row) for upload, *_ in read_table(data_dir, "uploads") for row in rows_of(by_upload[upload])
+        ]
         assert_same_rows(store.read(dashboard.per_upload(table)), wanted)
 
 
@@ -65,7 +87,21 @@ def test_the_archive_holds_each_upload_once(spark, data_dir, store):
     uploads = tables.uploads(spark, data_dir)
     archive.archive_uploads(store, uploads.where("file_name IS NULL"))
     archive.archive_uploads(store, uploads)
-    assert_same_rows(store.read(archive.ARCHIVE), [(*upload, *described(upload[3])) for upload in read_table(data_dir, "uploads")])
+    assert_same_rows(
+        store.read(archive.ARCHIVE), [(*upload, *described(upload[3])) for upload in read_table(data_dir, "uploads")]
+    )
+
+
+def test_sessions_can_be_rebuilt_from_the_archive(spark, odd_dir):
+    assert_same_rows(stored.archive_replay(spark, odd_dir), brute_force.sessions(upload_records(odd_dir)))
+
+
+def test_a_damaged_archive_is_noticed(spark, odd_dir, store):
+    archive.archive_uploads(store, tables.uploads(spark, odd_dir))
+    shortened = store.read(archive.ARCHIVE).selectExpr("* EXCEPT (payload)", "substring(payload, 2) AS payload")
+    store.commit(replace={archive.ARCHIVE: shortened})
+    with pytest.raises(PySparkException, match="is damaged"):
+        archive.restore_uploads(store).collect()
 
 
 def recovered_time(record):
@@ -83,13 +119,17 @@ def recovered_time(record):
 def test_clean_events_and_replays_of_their_quarantine(spark, data_dir, store):
     records = line_records(data_dir)
     clean_events.rebuild_clean_events(store, tables.event_lines(spark, data_dir))
-    assert_same_rows(store.read(clean_events.EVENTS), [(*r.event, r.index, r.time.date()) for r in first_of_each_event(records)])
+    assert_same_rows(
+        store.read(clean_events.EVENTS), [(*r.event, r.index, r.time.date()) for r in first_of_each_event(records)]
+    )
 
     clean_events.replay_quarantine(store)
     clean_events.replay_quarantine(store)
     known = events(records)
     found = Counter((r.user, recovered_time(r), r.event[2]) for r in records if recovered_time(r))
-    assert_same_rows(store.read(clean_events.RECOVERED), [(*event, count, event not in known) for event, count in found.items()])
+    assert_same_rows(
+        store.read(clean_events.RECOVERED), [(*event, count, event not in known) for event, count in found.items()]
+    )
     assert_same_rows(store.read(clean_events.EVENTS).drop("event_index", "event_date"), known | set(found))
     remaining = [(r.index, r.source, r.record_no, r.reason, r.raw) for r in skipped(records) if not recovered_time(r)]
     assert_same_rows(store.read(clean_events.QUARANTINE), remaining)

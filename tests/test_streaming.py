@@ -31,7 +31,9 @@ class Feed:
             path = self.folder / "in" / f"{self.delivered}.parquet"
             write_parquet(path, SCHEMAS[self.table], values)
             os.utime(path, (self.delivered, self.delivered))
-        self.start(watch_table(self.spark, str(self.folder / "in"), SCHEMAS[self.table], files_per_batch=1), self.root).wait()
+        self.start(
+            watch_table(self.spark, str(self.folder / "in"), SCHEMAS[self.table], files_per_batch=1), self.root
+        ).wait()
         return Store(self.spark, self.root)
 
     def run_table(self, data_dir: str) -> Store:
@@ -99,7 +101,10 @@ def test_the_latest_possible_event_still_joins_two_visits(spark, tmp_path, stop_
     stop_before_commit()
     with pytest.raises(StreamingQueryException):
         feed.run([(5, 7, bridge, "view", now)])
-    assert_same_rows(journeys.current_visits(feed.run()), [(7, bridge - HALF_HOUR, bridge + HALF_HOUR, 3), (8, now + DAY, now + DAY, 1)])
+    assert_same_rows(
+        journeys.current_visits(feed.run()),
+        [(7, bridge - HALF_HOUR, bridge + HALF_HOUR, 3), (8, now + DAY, now + DAY, 1)],
+    )
 
 
 def test_a_batch_that_is_replayed_after_its_commit_counts_once(spark, tmp_path, monkeypatch):
@@ -120,7 +125,14 @@ def test_click_outcomes(spark, odd_dir, tmp_path):
     store = Feed(spark, tmp_path, "event_log", journeys.start_click_outcomes).run_table(odd_dir)
     by_type = grouped(on_time(odd_dir, HOUR), lambda event: event[2])
     expected = [
-        (user, click, min((time for buyer, time, _ in by_type["purchase"] if buyer == user and click < time <= click + HALF_HOUR), default=None))
+        (
+            user,
+            click,
+            min(
+                (time for buyer, time, _ in by_type["purchase"] if buyer == user and click < time <= click + HALF_HOUR),
+                default=None,
+            ),
+        )
         for user, click, _ in by_type["click"]
     ]
     assert_same_rows(journeys.current_click_outcomes(store), expected)
@@ -131,14 +143,22 @@ def test_a_click_waits_for_the_latest_possible_purchase(spark, tmp_path):
     feed = Feed(spark, tmp_path, "event_log", journeys.start_click_outcomes)
     feed.run([(1, 7, at(), "click", at()), (2, 8, at(minutes=40), "purchase", now)])
     store = feed.run([(3, 7, at() + HALF_HOUR, "purchase", now), (4, 8, at(minutes=35), "click", now)])
-    assert_same_rows(journeys.current_click_outcomes(store), [(7, at(), at() + HALF_HOUR), (8, at(minutes=35), at(minutes=40))])
+    assert_same_rows(
+        journeys.current_click_outcomes(store), [(7, at(), at() + HALF_HOUR), (8, at(minutes=35), at(minutes=40))]
+    )
 
 
 def test_quarantine(spark, odd_dir, tmp_path):
     store = Feed(spark, tmp_path, "event_lines", ingest.start_quarantine).run_table(odd_dir)
     records = line_records(odd_dir)
-    assert_same_rows(store.read(ingest.VALID_RECORDS), [(r.source, r.record_no, r.producer, r.received_at, *r.event) for r in valid(records)])
-    assert_same_rows(store.read(ingest.LINE_QUARANTINE), [(r.source, r.record_no, r.producer, r.received_at, *r.evidence) for r in skipped(records)])
+    assert_same_rows(
+        store.read(ingest.VALID_RECORDS),
+        [(r.source, r.record_no, r.producer, r.received_at, *r.event) for r in valid(records)],
+    )
+    assert_same_rows(
+        store.read(ingest.LINE_QUARANTINE),
+        [(r.source, r.record_no, r.producer, r.received_at, *r.evidence) for r in skipped(records)],
+    )
 
 
 def test_counters(spark, odd_dir, tmp_path):
@@ -148,14 +168,7 @@ def test_counters(spark, odd_dir, tmp_path):
 
 def test_skip_rate_alerts(spark, odd_dir, tmp_path):
     store = Feed(spark, tmp_path, "event_lines", windows.start_skip_rate_alerts).run_table(odd_dir)
-    totals, bad = Counter(), Counter()
-    for r in line_records(odd_dir):
-        for quarters in range(4):
-            window = (r.producer, floor_time(r.received_at, 15) - quarters * timedelta(minutes=15))
-            totals[window] += 1
-            bad[window] += r.reason is not None
-    expected = [(*window, total, bad[window], bad[window] / total) for window, total in totals.items() if total >= 5 and bad[window] * 10 > total]
-    assert_same_rows(windows.skip_rate_alerts(store), expected)
+    assert_same_rows(windows.skip_rate_alerts(store), brute_force.sliding_skip_rate_alerts(line_records(odd_dir)))
 
 
 def test_sessions_from_a_watched_folder(spark, odd_dir, tmp_path):
@@ -168,4 +181,6 @@ def test_sessions_from_a_watched_folder(spark, odd_dir, tmp_path):
         ingest.start_file_sessions(spark, str(folder), root).wait()
     store, records = Store(spark, root), brute_force.upload_records(odd_dir)
     assert_same_rows(store.read(ingest.SESSIONS), brute_force.sessions(records))
-    assert_same_rows(store.read(ingest.FILE_QUARANTINE).drop("file_path"), [(r.record_no, *r.evidence) for r in skipped(records)])
+    assert_same_rows(
+        store.read(ingest.FILE_QUARANTINE).drop("file_path"), [(r.record_no, *r.evidence) for r in skipped(records)]
+    )

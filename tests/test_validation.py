@@ -12,16 +12,45 @@ from tests.support import assert_same_rows, record, rows
 
 GOOD_TIMES = [
     *("2025-03-04T05:06:07Z", "2025-03-09 02:30:00", "2025-03-04", "2025-03-04T05", "2025-03-04T05:06Z", "20250304"),
-    *("2025-03-04T05:06:07+0530", "2025-03-04T05:06:07-05", "2025-03-04T05:06:07+19:00", "2025-03-04T05:06:07+01:02:03"),
+    *(
+        "2025-03-04T05:06:07+0530",
+        "2025-03-04T05:06:07-05",
+        "2025-03-04T05:06:07+19:00",
+        "2025-03-04T05:06:07+01:02:03",
+    ),
     *("2025-03-04T05:06:07.123456789Z", "2025-03-04T05:06:07,5", "20250304T050607Z", "2025-03-04_05:06:07"),
     *("2025-W10-2", "2025W102T0506", "2025-W10", "2020-W53-7", "2025-W01-1", "2025-03-04+02:00", "2024-02-29"),
-    *("0001-01-01", "1000-01-01T00:00:00Z", "1582-10-10T00:00:00Z", "1969-12-31T23:59:59.5Z", "9999-12-31T23:59:59.999999"),
+    *(
+        "0001-01-01",
+        "1000-01-01T00:00:00Z",
+        "1582-10-10T00:00:00Z",
+        "1969-12-31T23:59:59.5Z",
+        "9999-12-31T23:59:59.999999",
+    ),
 ]
 BAD_TIMES = [
-    *("2025", "2025-03", "2025-3-4", "2025-0304", "0000-01-01", "05:06:07", "2025-02-29", "2025-W53", "2025-W00", "2025-W10-8"),
+    *(
+        "2025",
+        "2025-03",
+        "2025-3-4",
+        "2025-0304",
+        "0000-01-01",
+        "05:06:07",
+        "2025-02-29",
+        "2025-W53",
+        "2025-W00",
+        "2025-W10-8",
+    ),
     *("2025-03-04T", "2025-03-04T24:00:00Z", "2025-03-04T23:59:60Z", "2025-03-04T05:0607", "2025-03-04T05:06.5"),
     *("2025-03-04T05:06:07z", "2025-03-04T05:06:07 UTC", "2025-03-04T05:06:07+24:00", "2025-03-04T05:06:07+01:60"),
-    *("2025-03-04T05:06:07+01:00Z", "2025-03-04T05:06:07.", "٢٠٢٥-03-04", "0001-01-01T00:00+01", "9999-12-31T23:00-02", ""),
+    *(
+        "2025-03-04T05:06:07+01:00Z",
+        "2025-03-04T05:06:07.",
+        "٢٠٢٥-03-04",
+        "0001-01-01T00:00+01",
+        "9999-12-31T23:00-02",
+        "",
+    ),
 ]
 TIME = datetime(2025, 3, 4, 5, 6, 7)
 RECORDS = {
@@ -37,10 +66,22 @@ RECORDS = {
     record(extra=',"user\\u005fid":9'): (9, TIME, "view"),
     record(extra=',"a":{"user_id":1,"user_id":2}'): (7, TIME, "view"),
     record(time='"\\t2025-03-04T07:06:07+02:00\\n"'): (7, TIME, "view"),
-    **{record(kind=sent): (7, TIME, text) for sent, text in {"null": "None", "false": "False", '""': "", '" \\u00e9"': " é"}.items()},
-    **{record(kind=sent): (7, TIME, sent.replace(" ", "")) for sent in ("404", "1.0", "12345678.5", "1" * 45, '{"z": 1, "a": [2.5]}')},
-    **{record(user=sent): "invalid user_id" for sent in ("null", '"abc"', '"7.9"', '"1_0"', '""', "[1]", "9223372036854775808", "1e19")},
-    **{record(extra=sent): "json_decode_error" for sent in (",", ",'a':1", ',"a":NaN', ',"a":01', ',"a":"\\q"', ',"a":"\t"', ',"a":[1,]')},
+    **{
+        record(kind=sent): (7, TIME, text)
+        for sent, text in {"null": "None", "false": "False", '""': "", '" \\u00e9"': " é"}.items()
+    },
+    **{
+        record(kind=sent): (7, TIME, sent.replace(" ", ""))
+        for sent in ("404", "1.0", "12345678.5", "1" * 45, '{"z": 1, "a": [2.5]}')
+    },
+    **{
+        record(user=sent): "invalid user_id"
+        for sent in ("null", '"abc"', '"7.9"', '"1_0"', '""', "[1]", "9223372036854775808", "1e19")
+    },
+    **{
+        record(extra=sent): "json_decode_error"
+        for sent in (",", ",'a':1", ',"a":NaN', ',"a":01', ',"a":"\\q"', ',"a":"\t"', ',"a":[1,]')
+    },
     "{}": "missing_key_or_bad_schema: 'user_id'",
     record().replace("user_id", "USER_ID"): "missing_key_or_bad_schema: 'user_id'",
     '{"user_id":null}': "missing_key_or_bad_schema: 'event_time'",
@@ -95,16 +136,30 @@ def test_coercions_and_the_order_of_checks(spark):
 def test_slightly_altered_records(spark):
     """Most of these are one character away from the shortcut that avoids the JSON parser."""
     chance = random.Random(0)
-    extras = ["", ', "page": "/a\\"\\u00e9"', ',"n":-10.5,"ok":true', ',"d":{"m":"x","s":{"w":3}}', ',"f":["a", "b"],"g":[],"h":{}']
+    extras = [
+        "",
+        ', "page": "/a\\"\\u00e9"',
+        ',"n":-10.5,"ok":true',
+        ',"d":{"m":"x","s":{"w":3}}',
+        ',"f":["a", "b"],"g":[],"h":{}',
+    ]
     whole = [record(user=user, extra=extra) for extra in extras for user in ("70", '"70"')]
-    altered = {raw for _ in range(30_000) for raw in brute_force.split(mutated(chance, chance.choice(whole), '{}[]",:\\ \t01.-x'))}
-    assert verdicts(spark, altered) == {raw: (found := brute_force.Record(raw)).reason or found.event for raw in altered}
+    altered = {
+        raw
+        for _ in range(30_000)
+        for raw in brute_force.split(mutated(chance, chance.choice(whole), '{}[]",:\\ \t01.-x'))
+    }
+    assert verdicts(spark, altered) == {
+        raw: (found := brute_force.Record(raw)).reason or found.event for raw in altered
+    }
 
 
 def test_evidence_is_the_start_of_the_text_or_the_values(spark):
     broken = '{"a":"' + "\U0001f44d" * 400
     found = skipped_records(check_records(texts(spark, [broken, record("true", '" "', "null")])))
-    assert_same_rows(found, [("json_decode_error", broken[:300], None, None, None), ("event_time empty", None, "True", " ", None)])
+    assert_same_rows(
+        found, [("json_decode_error", broken[:300], None, None, None), ("event_time empty", None, "True", " ", None)]
+    )
 
 
 def test_classify_records(spark, data_dir):
