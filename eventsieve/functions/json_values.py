@@ -1,43 +1,72 @@
-"""Reading single values out of a JSON record."""
+"""Reading values out of a JSON record, given as the text ``raw`` and the variant ``parsed``.
+
+A variant tells absent from null and ``1`` from ``"1"``, but it sorts keys, turns ``1.0`` into ``1`` and
+decodes text in the JVM's default charset. Wherever that could show, the record's text is read again.
+"""
 
 from eventsieve.functions.iso8601 import PADDING
-from eventsieve.functions.sql import quote
+from eventsieve.functions.sql import let, quote
 
 _INTEGER_TEXT = rf"\A{PADDING}([+-]?\d+){PADDING}\z"
 
 
-def json_type(value: str) -> str:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``; null for no value."""
-    return f"""try_element_at(
-        map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
-            'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object'),
-        substring(schema_of_variant({value}), 1, 3))"""
+def json_type(parsed: str, key: str | None = None) -> str:
+    """The type of the value under ``key``, or of ``parsed`` itself; null if there is no such value.
+
+    It is ``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``.
+    """
+    scalars = "map('STR', 'string', 'BOO', 'boolean', 'VOI', 'null', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"
+    return f"""CASE
+        WHEN {_value(parsed, key, "STRUCT<any: BOOLEAN>")} IS NOT NULL THEN 'object'
+        WHEN {_value(parsed, key, "ARRAY<BOOLEAN>")} IS NOT NULL THEN 'array'
+        ELSE try_element_at({scalars}, substring({_scalar_type(parsed, key)}, 1, 3)) END"""
+
+
+def members(raw: str) -> str:
+    """The top-level ``key`` and variant ``value`` pairs of ``raw``, each key's last; null unless strict JSON."""
+    backwards = f"reverse(map_entries(from_json({raw}, 'MAP<STRING, VARIANT>')))"
+    last_only = "filter(pairs, (pair, place) -> array_position(keys, pair.key) = place + 1)"
+    return let(
+        f"IF(size(array_distinct(keys)) = size(keys), pairs, {last_only})",
+        pairs=f"IF(try_parse_json({raw}) IS NULL, NULL, {backwards})",
+        keys="pairs.key",
+    )
 
 
-def value_text(raw: str, key: str, value: str, kind: str) -> str:
-    """The variant ``value``, found under ``key`` in the record ``raw``, as text.
+def value_text(raw: str, parsed: str, key: str, kind: str) -> str:
+    """The value under ``key``, whose ``json_type`` is ``kind``, as text.
 
     Strings are unescaped, booleans become ``True`` and ``False``, null stays null, and anything
-    else becomes compact JSON. That comes from ``raw``, since a variant sorts keys and turns ``1.0``
-    into ``1``; only long decimals are better from the variant, which needs no exponent for them.
+    else becomes compact JSON. A decimal never gets an exponent that it did not have.
     """
-    plain = f"try_variant_get({value}, '$', 'string')"
-    compact = f"from_json({raw}, '{key} STRING').{key}"
-    return f"""CASE
-        WHEN {kind} IS NULL OR {kind} IN ('string', 'null') THEN {plain}
-        WHEN {kind} = 'boolean' THEN IF({plain} = 'true', 'True', 'False')
-        WHEN schema_of_variant({value}) = 'BIGINT' THEN {plain}
-        WHEN startswith(schema_of_variant({value}), 'DECIMAL') AND contains({compact}, 'E')
-            THEN concat({plain}, IF(contains({plain}, '.'), '', '.0'))
-        ELSE {compact} END"""
+    reread = f"from_json({raw}, '{key} STRING').{key}"
+    text = f"""CASE
+        WHEN as_string IS NULL THEN NULL
+        WHEN {kind} = 'string' AND length(as_string) = octet_length(as_string) THEN as_string
+        WHEN {kind} = 'boolean' THEN IF(as_string = 'true', 'True', 'False')
+        WHEN {kind} != 'number' THEN {reread}
+        WHEN {_scalar_type(parsed, key)} = 'BIGINT' THEN as_string
+        WHEN {_scalar_type(parsed, key)} != 'DOUBLE' AND contains({reread}, 'E')
+            THEN concat(as_string, IF(contains(as_string, '.'), '', '.0'))
+        ELSE {reread} END"""
+    return let(text, as_string=_value(parsed, key, "STRING"))
 
 
-def as_user_id(value: str, kind: str, text: str) -> str:
-    """The variant ``value``, whose ``value_text`` is ``text``, as a 64-bit id; null if it is none.
+def as_id(parsed: str, key: str, kind: str, text: str) -> str:
+    """The value under ``key``, given also as its ``kind`` and ``text``, as a 64-bit id; null if it is none.
 
     Numbers are cut toward zero, booleans are 1 and 0, and a string must spell an integer.
     """
     return f"""CASE
         WHEN {kind} = 'string' THEN try_cast(regexp_extract({text}, {quote(_INTEGER_TEXT)}, 1) AS BIGINT)
         WHEN contains({text}, 'E') AND abs(try_cast({text} AS DOUBLE)) >= power(2, 63) THEN NULL
-        ELSE coalesce(try_cast({text} AS BIGINT), try_variant_get({value}, '$', 'bigint')) END"""
+        ELSE coalesce(try_cast({text} AS BIGINT), {_value(parsed, key, "BIGINT")}) END"""
+
+
+def _value(parsed: str, key: str | None, sql_type: str) -> str:
+    path = f"$.{key}" if key else "$"
+    return f"try_variant_get({parsed}, '{path}', '{sql_type}')"
+
+
+def _scalar_type(parsed: str, key: str | None) -> str:
+    return f"schema_of_variant({_value(parsed, key, 'VARIANT')})"

@@ -84,8 +84,8 @@ def process_each_upload(uploads: DataFrame) -> Run:
 
 def process_lines(lines: DataFrame) -> Run:
     """One run over a table of lines, in ``line_id`` order."""
-    records = line_records(lines.select("line_id", "line_text"))
-    return Run(with_position(records, ["line_id", "record_no"], "event_index", refine=_checked))
+    texts = lines.select("line_id", "line_text")
+    return Run(with_position(texts, ["line_id"], "event_index", refine=lambda ordered: _checked(line_records(ordered))))
 
 
 def _checked(records: DataFrame) -> DataFrame:

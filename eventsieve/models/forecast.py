@@ -1,8 +1,8 @@
 """An hourly forecast of event counts from their daily and weekly rhythm.
 
-A count is taken as a type's level times a factor for the weekday times a factor for the hour of the
-day, which differs between working days and weekends. The factors are learned from all types together,
-so rare types borrow the rhythm of frequent ones.
+The rhythm is a level for the weekday times a factor for the hour of the day, learned from all types
+together so that rare types borrow it from frequent ones. Bursts follow no rhythm: they are cut off
+before it is learned, and their mean is added back to every hour alike.
 """
 
 import logging
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from eventsieve.functions.clock import HOUR, bucket_start, instant, slot, utc_date
 from eventsieve.functions.sql import exprs, one_of, quote
+from eventsieve.operators.ordered import over
 from eventsieve.schema import MAIN_TYPES
 from eventsieve.sources.scratch import checkpoint
 
@@ -64,13 +65,19 @@ def _with_forecast(hours: DataFrame) -> DataFrame:
         return f"avg({value}) OVER (PARTITION BY {', '.join(('event_type', *by))})"
 
     pooled = hours.selectExpr("*", "sum(known) OVER (PARTITION BY hour_start) AS total")
-    # A one-off peak is no rhythm: an hour counts for at most twice its usual total, plus room for chance.
-    usual = pooled.selectExpr("*", f"{mean('total', 'hour')} AS usual")
-    calm = usual.selectExpr("*", "IF(total > 2 * usual + 3 * sqrt(usual), 2 * usual + 3 * sqrt(usual), total) AS calm")
-    fitted = calm.selectExpr(
+    # An hour counts for at most twice its usual total, plus room for chance.
+    capped = pooled.selectExpr("*", f"{mean('total', 'hour')} AS usual").selectExpr(
+        "*", "2 * usual + 3 * sqrt(usual) AS cap", "IF(total > cap, cap, total) AS calm"
+    )
+    # Four weeks are few, so an hour leans on its neighbours, and a weekday on the days of its kind.
+    in_time = over(("event_type",), "hour_start")
+    neighbours = f"coalesce(lag(calm) {in_time}, calm) + coalesce(lead(calm) {in_time}, calm)"
+    fitted = capped.selectExpr("*", f"(2 * calm + {neighbours}) / 4 AS smooth").selectExpr(
         "*",
         f"{mean('known')} AS flat_mean",
-        f"try_divide({mean('calm', 'weekday')}, {mean('total')}) AS day_factor",
-        f"try_divide({mean('calm', 'weekend', 'hour')}, {mean('calm', 'weekend')}) AS hour_factor",
+        f"try_divide({mean('known')}, {mean('total')}) AS type_share",
+        f"({mean('calm', 'weekday')} + {mean('calm', 'weekend')}) / 2 AS day_level",
+        f"try_divide({mean('smooth', 'hour')}, {mean('smooth')}) AS hour_factor",
+        f"{mean('total - calm')} AS bursts",
     )
-    return fitted.selectExpr("*", "coalesce(flat_mean * day_factor * hour_factor, 0) AS forecast")
+    return fitted.selectExpr("*", "coalesce(type_share * (day_level * hour_factor + bursts), 0) AS forecast")

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,21 +25,29 @@ def segment_users(
         *exprs("count(*) AS size", *(f"{share} AS {name}" for name, share in TYPE_SHARES.items()))
     )
     users = checkpoint(shares.where(f"size >= {min_events}").drop("size"))
-    if users.isEmpty():
+    point = array_to_vector(F.array(*TYPE_SHARES)).alias("features")
+    mixes = checkpoint(users.groupBy(*TYPE_SHARES).count().select(point, "count"))
+    distinct = mixes.count()
+    if distinct < 2:
         assigned = users.selectExpr("*", "1L AS segment")
     else:
-        point = array_to_vector(F.array(*TYPE_SHARES)).alias("features")
-        mixes = checkpoint(users.groupBy(*TYPE_SHARES).count().select(point, "count"))
-        attempts = (
-            KMeans(k=segments, weightCol="count", seed=seed, initSteps=3, maxIter=60, tol=5e-4)
-            for seed in range(starts)
-        )
-        models = run_together(users.sparkSession, *(partial(attempt.fit, mixes) for attempt in attempts))
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        assigned = best.transform(users.select("*", point)).selectExpr(*users.columns, "prediction + 1L AS segment")
+        clustered = _best_clustering(mixes, distinct, segments, starts).transform(users.select("*", point))
+        assigned = clustered.selectExpr(*users.columns, "prediction + 1L AS segment")
 
     centres = assigned.groupBy("segment").agg(
         *exprs("count(*) AS users", *(f"avg({name}) AS {name}" for name in TYPE_SHARES))
     )
     centres.write.parquet(centres_path)
     return assigned
+
+
+def _best_clustering(mixes: DataFrame, distinct: int, segments: int, starts: int) -> KMeansModel:
+    # Among few points, the default seeding can come up with too few centres, which k-means does not survive.
+    seeding = "k-means||" if distinct > 25 * segments else "random"
+
+    def fit(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=min(segments, distinct), weightCol="count", initMode=seeding, seed=seed, maxIter=60, tol=5e-4)
+        return kmeans.fit(mixes)
+
+    models = run_together(mixes.sparkSession, *(partial(fit, seed) for seed in range(starts)))
+    return min(models, key=lambda model: model.summary.trainingCost)

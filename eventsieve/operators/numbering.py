@@ -29,11 +29,11 @@ def with_position(
 ) -> DataFrame:
     """Add ``name``, counting from 1 in ascending ``order``, and deliver the rows in that order.
 
-    ``refine`` is a row-for-row step that runs between sorting and checkpointing, where it is spread
-    evenly, runs only once and can shrink what is stored. It must pass on columns it does not know.
+    ``refine`` is a step that runs between sorting and numbering, where it is spread evenly, runs
+    only once and can shrink what is stored. It may turn a row into several, but must keep the order.
     """
     ranged = _sorted_into_ranges(rows, order)
-    ranged = checkpoint(refine(ranged) if refine else ranged)
+    ranged = _fixed(refine(ranged) if refine else ranged)
     before_range, _ = _range_offsets(ranged, "1")
     return ranged.selectExpr("* EXCEPT (_sorted_id)", f"{before_range} + {_PLACE} + 1 AS {name}")
 
@@ -46,7 +46,7 @@ def with_event_index(records: DataFrame, source: Sequence[str]) -> DataFrame:
     """
     records = materialize(records)
     sizes = records.groupBy(*source).agg(*exprs("count(*) AS size", "max(record_no) AS last_no"))
-    sizes = checkpoint(_sorted_into_ranges(sizes, source))
+    sizes = _fixed(_sorted_into_ranges(sizes, source))
     before_range, sources = _range_offsets(sizes, "size")
     last_index = f"{before_range} + sum(size) OVER (PARTITION BY {_RANGE} ORDER BY _sorted_id)"
     shifts = sizes.selectExpr(*source, f"{last_index} - last_no AS shift")
@@ -56,8 +56,11 @@ def with_event_index(records: DataFrame, source: Sequence[str]) -> DataFrame:
 
 def _sorted_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     keys = exprs(*order)
-    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return ordered.selectExpr("*", "monotonically_increasing_id() AS _sorted_id")
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def _fixed(ranged: DataFrame) -> DataFrame:
+    return checkpoint(ranged.selectExpr("*", "monotonically_increasing_id() AS _sorted_id"))
 
 
 def _range_offsets(ranged: DataFrame, weight: str) -> tuple[str, int]:

@@ -32,9 +32,9 @@ def _key(name: str) -> str:
 def _event_pattern() -> str:
     """Matches from one of the keys up to the next brace that is not part of a value.
 
-    Groups 1 to 3 are the last values found for the three keys.
+    Groups 1 to 3 are the last values of the three keys, empty where that value is damaged.
     """
-    value = f"({_STRING}|{_MISQUOTED}|{_BARE}|{_FLAT_ARRAY}|{_nested_object()})"
+    value = rf"({_STRING}|{_MISQUOTED}|{_BARE}|{_FLAT_ARRAY}|{_nested_object()}|(?<=[:=])|(?<=[:=] )|\z)"
     members = "|".join(_key(name) + value for name in EVENT_KEY)
     any_key = _key(f"(?:{'|'.join(EVENT_KEY)})")
     return rf"(?={any_key})(?:{members}|{_STRING}|:[ \t]*{_nested_object()}|[^{{}}])++\}}?"

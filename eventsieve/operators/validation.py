@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from eventsieve import schema
 from eventsieve.functions.iso8601 import USUAL_TIME, cast_usual_time, is_blank, parse_instant
-from eventsieve.functions.json_values import as_user_id, json_type, value_text
+from eventsieve.functions.json_values import as_id, json_type, value_text
 from eventsieve.functions.sql import let, one_of, quote
 from eventsieve.schema import EVENT_KEY
 
@@ -122,9 +122,8 @@ def _parsed_verdict() -> str:
     return let(
         verdict,
         parsed="try_parse_json(raw)",
-        sent=_per_key(lambda key: f"try_variant_get(parsed, '$.{key}')"),
-        kinds=_per_key(lambda key: json_type(f"sent.{key}")),
-        texts=_per_key(lambda key: value_text("raw", key, f"sent.{key}", f"kinds.{key}")),
+        kinds=_per_key(lambda key: json_type("parsed", key)),
+        texts=_per_key(lambda key: value_text("raw", "parsed", key, f"kinds.{key}")),
         moment=f"IF(kinds.event_time = 'string', {parse_instant('texts.event_time')}, NULL)",
-        account=as_user_id("sent.user_id", "kinds.user_id", "texts.user_id"),
+        account=as_id("parsed", "user_id", "kinds.user_id", "texts.user_id"),
     )

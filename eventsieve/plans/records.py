@@ -20,8 +20,8 @@ def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_line_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the line feed into records, numbered within each line and across all."""
-    records = line_records(tables.event_lines(spark, data_dir).select("line_id", "line_text"))
-    numbered = with_position(records, ["line_id", "record_no"], "event_index")
+    lines = tables.event_lines(spark, data_dir).select("line_id", "line_text")
+    numbered = with_position(lines, ["line_id"], "event_index", refine=line_records)
     return numbered.selectExpr("line_id", "record_no", "event_index", "raw")
 
 

@@ -62,7 +62,11 @@ def weekly_retention(rows: DataFrame) -> DataFrame:
 
 def profile_users(events: DataFrame) -> DataFrame:
     """Per user, from distinct events: volume, active days, longest streak, types and the median pause."""
-    days = events.groupBy("user_id", *exprs(EVENT_DATE)).count()
+    linked = with_next(events, "event_time", "next_time", order="event_time, event_type")
+    pause = f"{micros_between('event_time', 'next_time')} AS pause"
+    facts = materialize(linked.selectExpr("user_id", "event_type", EVENT_DATE, pause))
+
+    days = facts.groupBy("user_id", "event_date").count()
     streaks = (
         days.selectExpr("*", f"event_date - row_number() {over(('user_id',), 'event_date')} AS streak")
         .groupBy("user_id", "streak")
@@ -71,11 +75,8 @@ def profile_users(events: DataFrame) -> DataFrame:
     activity = streaks.groupBy("user_id").agg(
         *exprs("sum(events) AS event_count", "sum(days) AS active_days", "max(days) AS longest_streak")
     )
-    types = events.groupBy("user_id", "event_type").count().groupBy("user_id")
+    types = facts.groupBy("user_id", "event_type").count().groupBy("user_id")
     mix = types.agg(*exprs("count(*) AS distinct_types", "min(struct(-count, event_type)).event_type AS top_type"))
-
-    linked = with_next(events, "event_time", "next_time", order="event_time, event_type").where("next_time IS NOT NULL")
-    pauses = materialize(linked.selectExpr("user_id", f"{micros_between('event_time', 'next_time')} AS pause"))
-    pace = exact_median(pauses, ["user_id"], "pause", "median")
+    pace = exact_median(facts.where("pause IS NOT NULL"), ["user_id"], "pause", "median")
     profiles = activity.join(mix, "user_id").join(pace, "user_id", "left")
     return profiles.selectExpr("* EXCEPT (median)", f"median / {MICROS} AS median_gap_seconds")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from eventsieve.functions.sql import exprs, quote
 from eventsieve.sources.scratch import checkpoint, local_frame, materialize
 
-# A chain of up to this many types is solved as one small linear system; a larger one by joins.
-MAX_SOLVED_TYPES = 500
+# A chain within both limits is solved as one small linear system; a larger one by joins.
+MAX_SOLVED_TYPES = 3000
+MAX_SOLVED_STEPS = 200_000
 
 TOLERANCE = 1e-10
 
@@ -16,12 +17,11 @@ def goal_reach(transitions: DataFrame, goal: str = "purchase", max_solved_types:
     """``event_type``, ``event_count`` and ``reach`` for the output of ``count_transitions``."""
     transitions = checkpoint(transitions)
     types = transitions.groupBy(*exprs("from_type AS event_type")).agg(*exprs("sum(transitions) AS event_count"))
-    steps = transitions.where(f"from_type != {quote(goal)} AND to_type IS NOT NULL").select(
-        "from_type", "to_type", "share"
-    )
-    listed = types.take(max_solved_types + 1)
-    if len(listed) <= max_solved_types:
-        return _solved(dict(listed), steps, goal)
+    steps = transitions.where(f"from_type != {quote(goal)} AND to_type IS NOT NULL")
+    steps = steps.select("from_type", "to_type", "share")
+    type_count, step_count = transitions.selectExpr("count(DISTINCT from_type)", "count(*)").first()
+    if type_count <= max_solved_types and step_count <= MAX_SOLVED_STEPS:
+        return _solved(dict(types.collect()), steps, goal)
     return _iterated(types, steps, goal)
 
 

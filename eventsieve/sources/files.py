@@ -16,6 +16,7 @@ FILE_BLOCK = ("file_path", "block")
 # A file up to this size is read by one task.
 LARGE_FILE_BYTES = 32 << 20
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -52,6 +53,8 @@ def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch:
 
 
 def _watch(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    # Left alone, Spark starts a task for every file of every batch, merely to look up its size.
+    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(max(spark.sparkContext.defaultParallelism, 16))))
     # A file that is moved in keeps its old modification time, and must not be ignored for that.
     reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
     if files_per_batch:

@@ -111,10 +111,7 @@ def start_committing(
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoints: str, trigger: Trigger) -> StreamingQuery:
-    # Left alone, Spark starts one task for every file of a batch merely to look up its size.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    defaults = _DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    if qualified(spark, checkpoints).startswith("file:"):
-        defaults |= _MOUNTED_FOLDER_DEFAULTS
+    is_mounted = qualified(spark, checkpoints).startswith("file:")
+    defaults = _DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if is_mounted else {})
     with settings(spark, {key: spark.conf.get(key, default) for key, default in defaults.items()}):
         return writer.option("checkpointLocation", checkpoints).trigger(**trigger).start()

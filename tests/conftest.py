@@ -9,6 +9,13 @@ from eventsieve import Store, build_session
 from eventsieve.sources import filesystem
 from tests import odd_tables
 
+JVM_OPTIONS = (
+    # What Java 17 uses on a machine without a locale. No result may depend on it.
+    "-Dfile.encoding=US-ASCII",
+    # Tiny jobs end before the optimising compiler pays off.
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +26,7 @@ def spark(tmp_path_factory):
         # No result may depend on the zone. This one is off by half hours and changes within the test data.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
-        # Tiny jobs end before the optimising compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")

@@ -79,7 +79,14 @@ def records(count: int, seed: int) -> list[str]:
         )
         time = chance.choice(bad_times) if chance.random() < 0.15 else time
         extra = chance.choice(
-            [""] * 6 + [',"user_id":8', ',"build":1', ',"build":"1.0"', ',"a.b":{"c":null,"c":[]}', ",", ',"x":NaN']
+            [""] * 6 + [
+                ',"user_id":8',
+                ',"build":1',
+                ',"build":"1.0"',
+                ',"a.é":{"c":null,"c":[],"é":1,"è":2},"a.\\u00e8":1,"a.è":null',
+                ",",
+                ',"x":NaN',
+            ]
         )
         text = record(chance.choice(users), time, chance.choice(kinds), extra)
         made.append(

@@ -125,6 +125,31 @@ def test_four_distinct_mixes_fill_four_segments(spark, tmp_path):
     assert sorted(row.users for row in spark.read.parquet(f"{tmp_path}/centres").collect()) == [1, 1, 1, 50]
 
 
+def test_two_mixes_give_two_segments(spark, tmp_path):
+    events = [(user, at(seconds=step), ("view", "click")[user % 2]) for user in range(4) for step in range(10)]
+    found = segment_users(local_frame(spark, events, schema.EVENT), f"{tmp_path}/centres")
+    assert [row[6] for row in sorted(rows(found))] in ([1, 2, 1, 2], [2, 1, 2, 1])
+
+
+def test_one_mix_gives_one_segment(spark, tmp_path):
+    events = [(user, at(seconds=step), "view") for user in range(3) for step in range(9 + user)]
+    found = segment_users(local_frame(spark, events, schema.EVENT), f"{tmp_path}/centres")
+    assert_same_rows(found, [(user, 0.0, 0.0, 0.0, 1.0, 0.0, 1) for user in (1, 2)])
+
+
+@pytest.mark.parametrize(
+    "query, column",
+    [
+        (learned.return_prediction, "score"),
+        (learned.user_anomaly_scores, "score"),
+        (learned.trend_forecast, "forecast"),
+    ],
+)
+def test_odd_rows_still_give_finite_numbers(spark, odd_dir, query, column):
+    values = [value for (value,) in rows(query(spark, odd_dir).select(column))]
+    assert values and all(0 <= value < np.inf for value in values)
+
+
 def test_the_gap_mixture_is_as_likely_as_a_fit_to_every_gap(spark, data_dir):
     pairs = pairwise(clean_events(data_dir))
     values = np.log([(b[1] - a[1]).total_seconds() for a, b in pairs if a[0] == b[0] and a[1] < b[1]])

@@ -82,6 +82,7 @@ def test_damaged_lines_give_back_their_events(spark, tmp_path):
         record()[:-4] + record("8"): [(8, TIME, "view")],
         record(time='"never"', extra=","): [],
         '{"x":[{"user_id":7},{"event_time":"2025-03-04","event_type":"view"}]}': [],
+        record()[:-1] + ',"event_type":"cli': [],
         record(): [],
     }
     assert {

@@ -1,7 +1,11 @@
 """Checking times and records. The damaged records are made up for the tests."""
 
+import json
 import random
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta, timezone
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from eventsieve.functions.iso8601 import parse_instant
 from eventsieve.operators.validation import check_records, skipped_records
@@ -82,6 +86,7 @@ RECORDS = {
         record(extra=sent): "json_decode_error"
         for sent in (",", ",'a':1", ',"a":NaN', ',"a":01', ',"a":"\\q"', ',"a":"\t"', ',"a":[1,]')
     },
+    record(kind='[{"é":"ü","è":2}]'): (7, TIME, '[{"é":"ü","è":2}]'),
     "{}": "missing_key_or_bad_schema: 'user_id'",
     record().replace("user_id", "USER_ID"): "missing_key_or_bad_schema: 'user_id'",
     '{"user_id":null}': "missing_key_or_bad_schema: 'event_time'",
@@ -107,6 +112,10 @@ def verdicts(spark, values) -> dict:
     return {raw: reason or tuple(event) for raw, reason, *event in rows(checked)}
 
 
+def expected_verdicts(values) -> dict:
+    return {found.raw: found.reason or found.event for found in map(brute_force.Record, values)}
+
+
 def mutated(chance: random.Random, text: str, alphabet: str) -> str:
     place = chance.randrange(len(text))
     return text[:place] + chance.choice(["", *alphabet]) + text[place + chance.randrange(2) :]
@@ -149,9 +158,27 @@ def test_slightly_altered_records(spark):
         for _ in range(30_000)
         for raw in brute_force.split(mutated(chance, chance.choice(whole), '{}[]",:\\ \t01.-x'))
     }
-    assert verdicts(spark, altered) == {
-        raw: (found := brute_force.Record(raw)).reason or found.event for raw in altered
-    }
+    assert verdicts(spark, altered) == expected_verdicts(altered)
+
+
+SCALARS = st.none() | st.booleans() | st.integers(-(2**70), 2**70) | st.text()
+VALUES = st.recursive(
+    SCALARS | st.floats(), lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner), max_leaves=5
+)
+ZONES = st.none() | st.integers(-86_399, 86_399).map(lambda seconds: timezone(timedelta(seconds=seconds)))
+TIMES = st.datetimes(timezones=ZONES).map(datetime.isoformat)
+OBJECTS = st.fixed_dictionaries(
+    {"user_id": st.integers(1, 999) | VALUES, "event_time": TIMES, "event_type": SCALARS}, optional={"extra": VALUES}
+)
+SPELLINGS = st.builds(
+    json.dumps, OBJECTS, ensure_ascii=st.booleans(), sort_keys=st.booleans(), indent=st.none() | st.just(2)
+)
+
+
+@settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(records=st.lists(SPELLINGS, min_size=60, max_size=60))
+def test_any_values_in_any_spelling(spark, records):
+    assert verdicts(spark, records) == expected_verdicts(records)
 
 
 def test_evidence_is_the_start_of_the_text_or_the_values(spark):
