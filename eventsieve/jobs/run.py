@@ -10,6 +10,7 @@ from eventsieve.operators.numbering import with_event_index, with_position
 from eventsieve.operators.records import line_records, upload_records
 from eventsieve.operators.sessions import SESSION_COLUMNS
 from eventsieve.operators.validation import check_records, skipped_records, valid_events, without_valid_text
+from eventsieve.session import default_settings
 from eventsieve.sources.files import FILE_BLOCK, read_json_lines, read_json_objects
 from eventsieve.sources.scratch import checkpoint, materialize
 
@@ -68,7 +69,9 @@ def process_files(spark: SparkSession, path: str, layout: str = "objects") -> Ru
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {sorted(LAYOUTS)}, not {layout!r}")
-    return Run(with_event_index(_checked(LAYOUTS[layout](spark, path)), FILE_BLOCK))
+    # Event files are often tiny, and by default a task would take no more than 32 of them.
+    with default_settings(spark, {"spark.sql.files.openCostInBytes": "256k"}):
+        return Run(with_event_index(_checked(LAYOUTS[layout](spark, path)), FILE_BLOCK))
 
 
 def process_uploads(uploads: DataFrame) -> Run:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from eventsieve.functions.clock import DAY, MICROS, micros_between, utc_date
 from eventsieve.functions.sql import exprs, one_of, quote
-from eventsieve.operators.dedup import IS_COMPLETE
+from eventsieve.operators.dedup import IS_COMPLETE, distinct_events
 from eventsieve.operators.ordered import SLICE_SECONDS, with_next, with_running
 from eventsieve.operators.visits import VISIT_GAP, VISIT_KEY, visit_cells, with_cell
 from eventsieve.sources.scratch import checkpoint
@@ -37,7 +37,7 @@ def daily_funnel(rows: DataFrame) -> DataFrame:
     )
     candidates = visits.where("least(last_click, last_purchase) > first_view AND last_purchase IS NOT NULL")
     purchased = (
-        with_cell(events.where("event_type = 'click'"))
+        with_cell(distinct_events(events.where("event_type = 'click'")))
         .join(candidates.selectExpr("*", "explode(sequence(first_cell, last_cell)) AS cell"), ["user_id", "cell"])
         .where("event_time > first_view AND event_time < last_purchase")
         .groupBy("session_date")

@@ -16,7 +16,7 @@ from eventsieve.sources.scratch import materialize
 
 def group_overlapping_uploads(uploads: DataFrame, events: DataFrame) -> DataFrame:
     """Group ``uploads`` that share valid ``events``, directly or through a chain of any length."""
-    events = materialize(events)
+    events = materialize(events.distinct())
     holders = _holders(events, EVENT_KEY, "upload_id")
     links = events.join(holders.where("shared"), list(EVENT_KEY)).selectExpr("upload_id AS a", "lowest AS b")
     groups = connected_components(links).toDF("upload_id", "component")

@@ -10,13 +10,12 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 
 from eventsieve.functions.sql import exprs, let
-from eventsieve.operators.dedup import IS_COMPLETE
+from eventsieve.operators.dedup import IS_COMPLETE, distinct_events
 from eventsieve.operators.ordered import TIME_SLICE, with_running
 from eventsieve.operators.visits import VISIT_KEY, visit_cells, with_cell
-from eventsieve.schema import EVENT_KEY
 from eventsieve.sources.scratch import checkpoint, materialize
 
-# Visits with more events than this are reduced before they are gathered into an array.
+# Visits with more rows than this are reduced before they are gathered into an array.
 LONG_VISIT = 10_000
 
 _VISIT_EVENT = (*VISIT_KEY, "event_time", "event_type")
@@ -30,13 +29,12 @@ def frequent_sequences(
     A visit contains a pattern if it has events of those types at strictly rising times.
     Duplicates in ``rows`` change nothing and need not be removed first.
     """
-    events = rows.where(IS_COMPLETE).select(*EVENT_KEY)
-    cells = visit_cells(events).selectExpr(
+    cells = visit_cells(rows.where(IS_COMPLETE)).selectExpr(
         "cell", *VISIT_KEY, "sum(event_count) OVER (PARTITION BY user_id, session_no) AS size"
     )
     cells = materialize(cells)
     visits, longest = cells.selectExpr("count(DISTINCT user_id, session_no)", "coalesce(max(size), 0)").first()
-    tagged = with_cell(events).join(cells, ["user_id", "cell"])
+    tagged = with_cell(distinct_events(rows)).join(cells, ["user_id", "cell"])
     # Rounded down, so that floating point cannot lose a pattern that lies on the limit.
     min_visits = max(floor(visits * min_support), 1)
     if longest > long_visit:
@@ -72,7 +70,7 @@ def _with_long_visits_reduced(tagged: DataFrame, long_visit: int, min_visits: in
     """
     types = tagged.groupBy("event_type").agg(*exprs("count(DISTINCT user_id, session_no) AS visits"))
     long = tagged.where(f"size > {long_visit}").join(types.where(f"visits >= {min_visits}"), "event_type", "left_semi")
-    long = materialize(long.select(*_VISIT_EVENT).distinct())
+    long = materialize(long.select(*_VISIT_EVENT))
 
     first = exprs("min(event_time) AS event_time")
     kept = long.groupBy(*VISIT_KEY, "event_type").agg(*first)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from eventsieve.functions.clock import MICROS, micros_between
 from eventsieve.operators.dedup import IS_COMPLETE
 from eventsieve.schema import EVENT_KEY
-from eventsieve.session import settings
+from eventsieve.session import default_settings
 from eventsieve.sources.filesystem import qualified
 from eventsieve.sources.store import Store
 
@@ -112,6 +112,5 @@ def start_committing(
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoints: str, trigger: Trigger) -> StreamingQuery:
     is_mounted = qualified(spark, checkpoints).startswith("file:")
-    defaults = _DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if is_mounted else {})
-    with settings(spark, {key: spark.conf.get(key, default) for key, default in defaults.items()}):
+    with default_settings(spark, _DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if is_mounted else {})):
         return writer.option("checkpointLocation", checkpoints).trigger(**trigger).start()

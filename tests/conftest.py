@@ -13,7 +13,7 @@ JVM_OPTIONS = (
     # What Java 17 uses on a machine without a locale. No result may depend on it.
     "-Dfile.encoding=US-ASCII",
     # Tiny jobs end before the optimising compiler pays off.
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g",
 )
 
 
