@@ -8,6 +8,7 @@ from eventsieve import schema
 from eventsieve.functions.clock import instant, utc_monday
 from eventsieve.functions.sql import exprs
 from eventsieve.jobs.history import event_table, with_is_new
+from eventsieve.operators.counters import add_up
 from eventsieve.operators.dedup import IS_COMPLETE
 from eventsieve.schema import EVENT_KEY
 from eventsieve.sources.scratch import cached
@@ -46,18 +47,21 @@ def merge_load(store: Store, load: DataFrame, load_week: date) -> None:
         .agg(*exprs("min(event_index) AS event_index", "count(*) AS copies"))
     )
     with cached(with_is_new(events, store, EVENTS)) as events:
-        tallies = (
-            events.selectExpr("IF(is_new, 'new', 'known') AS kind", "copies")
-            .union(rejected.selectExpr("'rejected'", "1L"))
-            .union(store.read(LEDGER).selectExpr("'earlier'", "inserted"))
-        )
-        entry = tallies.selectExpr(
-            label,
-            "coalesce(sum(IF(kind = 'earlier', 0, copies)), 0) AS rows_in",
-            "count_if(kind = 'rejected') AS rejected",
-            "coalesce(sum(IF(kind IN ('new', 'known'), copies - 1, 0)), 0) AS repeats_in_load",
-            "count_if(kind = 'known') AS already_stored",
-            "count_if(kind = 'new') AS inserted",
-            "count_if(kind = 'new') + coalesce(sum(IF(kind = 'earlier', copies, 0)), 0) AS stored_after",
-        )
+        entry = _ledger_entry(events, rejected, store.read(LEDGER)).selectExpr(label, "*")
         store.commit(add={EVENTS: events.where("is_new"), REJECTED: rejected, LEDGER: entry}, step=step)
+
+
+def _ledger_entry(events: DataFrame, rejected: DataFrame, ledger: DataFrame) -> DataFrame:
+    per_event = (
+        "copies AS rows_in",
+        "copies - 1 AS repeats_in_load",
+        "int(NOT is_new) AS already_stored",
+        "int(is_new) AS inserted",
+        "int(is_new) AS stored_after",
+    )
+    return add_up(
+        LEDGER.columns[1:],
+        events.selectExpr(*per_event),
+        rejected.selectExpr("1 AS rows_in", "1 AS rejected"),
+        ledger.selectExpr("inserted AS stored_after"),
+    )

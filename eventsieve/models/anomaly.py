@@ -4,6 +4,8 @@ Each trait is measured from the median of all users in units of their usual spre
 quantiles, so the very outliers that are sought cannot distort them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from eventsieve.models.behaviour import TRAITS, TYPE_SHARES, user_traits
@@ -62,5 +64,6 @@ def rank_anomalies(events: DataFrame) -> DataFrame:
     )
 
 
-def _root_mean_square(columns) -> str:
+def _root_mean_square(columns: Sequence[str]) -> str:
+    """Cut to nine decimals, so that the order of summing never decides a tie."""
     return f"round(sqrt(({' + '.join(f'{column} * {column}' for column in columns)}) / {len(columns)}), 9)"

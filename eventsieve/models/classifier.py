@@ -1,4 +1,4 @@
-"""Training, saving, applying and judging a yes-or-no model of users."""
+"""Training, saving, applying and measuring a yes-or-no model of users."""
 
 import logging
 from collections.abc import Sequence

@@ -4,6 +4,9 @@ Records are folded into events, events into users and users into totals. Each st
 before it shuffles them, and skipped records ride along as one row with a null event.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from eventsieve.functions.sql import exprs
@@ -41,6 +44,12 @@ def total_counters(user_tallies: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def add_up(columns: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """One row with the sum of each of ``columns`` over all ``parts``, which need not have them all."""
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+    return rows.selectExpr(*(f"coalesce(sum({column}), 0) AS {column}" for column in columns))
+
+
 def count_reasons(checked: DataFrame, *by: str) -> DataFrame:
     """Skipped records per reason, with a ``position`` from the most frequent to the least."""
     counts = checked.where("reason IS NOT NULL").groupBy(*by, "reason").count()

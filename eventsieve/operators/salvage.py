@@ -14,10 +14,15 @@ from eventsieve.operators.validation import check_records, valid_events
 from eventsieve.schema import EVENT_KEY
 
 _QUOTES = "\"'“”‘’"
-_STRING = r'"[^"\\\n]*(?:\\.[^"\\\n]*)*+"(?![\w])'
-_MISQUOTED = r"['“‘](?:[^'”’\\\n]|\\.)*+['”’](?![\w])"
+
+# A closing quote that a letter follows really opens the next string, after a cut.
+_STRING = r'"[^"\\\n]*(?:\\.[^"\\\n]*)*+"(?!\w)'
+_MISQUOTED = r"['“‘](?:[^'”’\\\n]|\\.)*+['”’](?!\w)"
+
+# Only what comes after a number or a bare word shows that it is whole.
 _BARE = r"[\w.:+-]++(?=\s*[,}\n]|\s+[\"'])"
 _FLAT_ARRAY = rf'\[(?:{_STRING}|[^"\[\]{{}}])*+\]'
+_NO_VALUE = r"(?<=[:=])|(?<=[:=] )|\z"
 
 
 def _nested_object(depth: int = 4) -> str:
@@ -26,6 +31,7 @@ def _nested_object(depth: int = 4) -> str:
 
 
 def _key(name: str) -> str:
+    """Matches a key up to its value: in any quotes, where the colon may be lost, or bare with a colon."""
     return rf"(?<![\w\\{_QUOTES}])(?:[{_QUOTES}]{name}[{_QUOTES}]\s*+[:=]?+|{name}\s*+[:=])\s*+"
 
 
@@ -34,7 +40,7 @@ def _event_pattern() -> str:
 
     Groups 1 to 3 are the last values of the three keys, empty where that value is damaged.
     """
-    value = rf"({_STRING}|{_MISQUOTED}|{_BARE}|{_FLAT_ARRAY}|{_nested_object()}|(?<=[:=])|(?<=[:=] )|\z)"
+    value = rf"({_STRING}|{_MISQUOTED}|{_BARE}|{_FLAT_ARRAY}|{_nested_object()}|{_NO_VALUE})"
     members = "|".join(_key(name) + value for name in EVENT_KEY)
     any_key = _key(f"(?:{'|'.join(EVENT_KEY)})")
     return rf"(?={any_key})(?:{members}|{_STRING}|:[ \t]*{_nested_object()}|[^{{}}])++\}}?"

@@ -17,9 +17,13 @@ SESSION_TOTALS = (
 _BOUND_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
-def summarize_users(events: DataFrame) -> DataFrame:
-    """First time, last time and number of each user's events, which must be distinct."""
-    return events.groupBy("user_id").agg(*exprs(*SESSION_TOTALS))
+def summarize_users(events: DataFrame, as_text: bool = True) -> DataFrame:
+    """First time, last time and number of each user's events, which must be distinct.
+
+    The times are UTC text in whole seconds, or exact timestamps without ``as_text``.
+    """
+    exact = ("min(event_time) AS session_start", "max(event_time) AS session_end", "count(*) AS event_count")
+    return events.groupBy("user_id").agg(*exprs(*(SESSION_TOTALS if as_text else exact)))
 
 
 def check_sessions(sessions: DataFrame) -> DataFrame:

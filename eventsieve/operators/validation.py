@@ -26,7 +26,7 @@ def select_with_json(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Judge the JSON text in ``raw``. All columns pass through, and these are added:
+    """Check the JSON text in ``raw``. All columns pass through, and these are added:
 
     - ``reason``: the first check that fails, null for a valid record;
     - ``user_id``, ``event_time``, ``event_type``: each typed value that is usable, even if another is not;
@@ -34,7 +34,7 @@ def check_records(records: DataFrame) -> DataFrame:
     - ``user_id_kind``, ``event_time_kind``: the JSON types of those two.
     """
     plain_fields = f"""split(regexp_replace(raw, {quote(_plain_record())}, '$2"$3"$4"$1'), '"', 4)"""
-    judged = select_with_json(
+    checked = select_with_json(
         records,
         "*",
         f"{plain_fields} AS plain",
@@ -42,7 +42,7 @@ def check_records(records: DataFrame) -> DataFrame:
         f"IF(plain_time IS NOT NULL, {_PLAIN_VERDICT}, {_parsed_verdict()}) AS verdict",
     )
     # Filters cannot pass a generator. Without this one, Spark would copy the parsing into each of them.
-    return judged.selectExpr("* EXCEPT (plain, plain_time, verdict)", "inline(array(verdict))")
+    return checked.selectExpr("* EXCEPT (plain, plain_time, verdict)", "inline(array(verdict))")
 
 
 def valid_events(checked: DataFrame, *carry: str) -> DataFrame:

@@ -26,3 +26,8 @@ TIME_NOT_ISO = "invalid ISO-8601"
 BAD_USER_ID = "invalid user_id"
 
 TIME_REASONS = (TIME_NOT_A_STRING, TIME_EMPTY, TIME_NOT_ISO)
+
+
+def column_names(columns: str) -> list[str]:
+    """The names in a schema such as those above."""
+    return [field.split()[0] for field in columns.split(",")]

@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from eventsieve.functions.sql import exprs
+from eventsieve.schema import column_names
 from eventsieve.sources.scratch import materialize
 
 # Lets the task functions below run on executors that do not have this package installed.
@@ -42,10 +43,12 @@ _PIECES = (
     f" unquoted {_OUTCOMES}, quoted {_OUTCOMES}"
 )
 _HANDOVERS = "file_path STRING, block BIGINT, head BIGINT, owner BIGINT"
+_PIECE_NAMES, _HANDOVER_NAMES = column_names(_PIECES), column_names(_HANDOVERS)
 
 
 def read_in_blocks(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
     """``file_path``, ``block`` and ``content``: the files above a size, in parts that cut no record."""
+    # With the opening brace as its line end, Spark's text reader splits any layout, even one long line.
     stretches = (
         spark.read.text(path, lineSep="{", recursiveFileLookup=True)
         .where(f"_metadata.file_size > {larger_than}")
@@ -59,13 +62,13 @@ def read_in_blocks(spark: SparkSession, path: str, larger_than: int) -> DataFram
         *exprs("max(block) AS block", "IF((max(file_size) - sum(size)) % 3 = 1, '{', '') AS ending")
     )
 
+    # A piece's first head bytes go to its owner, and the rest starts a block of its own.
     whole = "concat(content, binary(coalesce(ending, '')))"
     halves = f"""inline(array(
         struct(owner AS block, substring({whole}, 1, int(head)) AS part),
         struct(block, substring({whole}, int(head) + 1) AS part)))"""
     parts = (
-        pieces
-        .join(handovers, _PIECE)
+        pieces.join(handovers, _PIECE)
         .join(endings, _PIECE, "left")
         .selectExpr("file_path", "block AS place", halves)
     )
@@ -87,7 +90,7 @@ def _summarize_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             pieces_so_far[key] = block - start + 1
             content = b"{" + content if block else content
             values = (path, size, block, content, len(content), *_outcomes(content))
-            yield pa.record_batch([[value] for value in values], names=_names(_PIECES))
+            yield pa.record_batch([[value] for value in values], _PIECE_NAMES)
 
 
 def _outcomes(piece: bytes) -> list[list[tuple[int, int, int]]]:
@@ -156,9 +159,5 @@ def _chain_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             else:
                 owner, handed = piece["block"], 0
         yield pa.record_batch(
-            [batch["file_path"], batch["block"], heads, pa.array(owners, pa.int64())], names=_names(_HANDOVERS)
+            [batch["file_path"], batch["block"], heads, pa.array(owners, pa.int64())], _HANDOVER_NAMES
         )
-
-
-def _names(schema: str) -> list[str]:
-    return [field.split()[0] for field in schema.split(",")]

@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventsieve.schema import column_names
 from eventsieve.session import run_together
 from eventsieve.sources import filesystem
 from eventsieve.sources.scratch import local_frame
@@ -37,7 +38,7 @@ class Table:
     @property
     def columns(self) -> list[str]:
         """The names in the schema."""
-        return [field.split()[0] for field in self.schema.split(",")]
+        return column_names(self.schema)
 
 
 class Store:

@@ -1,7 +1,6 @@
 """What all streaming jobs share: the on-time rule and an exactly-once sink."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,17 +37,18 @@ _MOUNTED_FOLDER_DEFAULTS = {
 }
 
 
-@dataclass(frozen=True)
 class StreamJob:
     """The running queries of one job."""
 
-    queries: tuple[StreamingQuery, ...]
+    def __init__(self, *queries: StreamingQuery):
+        self.queries = queries
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventsieve import schema
 from eventsieve.jobs.history import event_table, with_is_new
-from eventsieve.operators.counters import tally_events
+from eventsieve.operators.counters import add_up, tally_events
 from eventsieve.operators.records import line_records, payload_records
 from eventsieve.operators.sessions import extend_sessions
 from eventsieve.operators.validation import check_records, skipped_records, valid_events, without_valid_text
@@ -35,22 +35,14 @@ def start_file_sessions(
     """Watch ``folder`` for event files, and keep ``SESSIONS``, ``EVENTS`` and ``FILE_QUARANTINE`` current."""
 
     def apply_batch(files: DataFrame, store: Store) -> None:
-        with (
-            cached(without_valid_text(check_records(payload_records(files, "path", "content")))) as checked,
-            cached(
-                with_is_new(valid_events(checked).distinct(), store, EVENTS, few=True).where("is_new")
-            ) as new_events,
-        ):
-            affected = store.read(SESSIONS).join(new_events, "user_id", "left_semi")
-            store.commit(
-                add={
-                    EVENTS: new_events,
-                    SESSIONS: extend_sessions(affected, new_events),
-                    FILE_QUARANTINE: skipped_records(checked, "path AS file_path", "record_no"),
-                }
-            )
+        with cached(without_valid_text(check_records(payload_records(files, "path", "content")))) as checked:
+            skipped = skipped_records(checked, "path AS file_path", "record_no")
+            events = with_is_new(valid_events(checked).distinct(), store, EVENTS, few=True)
+            with cached(events.where("is_new")) as new_events:
+                sessions = extend_sessions(store.read(SESSIONS).join(new_events, "user_id", "left_semi"), new_events)
+                store.commit(add={EVENTS: new_events, SESSIONS: sessions, FILE_QUARANTINE: skipped})
 
-    return StreamJob((start_committing(watch_files(spark, folder, files_per_batch), root, apply_batch, trigger),))
+    return StreamJob(start_committing(watch_files(spark, folder, files_per_batch), root, apply_batch, trigger))
 
 
 def start_quarantine(lines: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamJob:
@@ -62,7 +54,7 @@ def start_quarantine(lines: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGH
                 add={VALID_RECORDS: valid_events(checked, *_LINE), LINE_QUARANTINE: skipped_records(checked, *_LINE)}
             )
 
-    return StreamJob((start_committing(lines, root, apply_batch, trigger),))
+    return StreamJob(start_committing(lines, root, apply_batch, trigger))
 
 
 def start_counters(lines: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamJob:
@@ -74,23 +66,21 @@ def start_counters(lines: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_
             cached(with_is_new(tallies.where("user_id IS NOT NULL"), store, EVENTS, few=True)) as events,
         ):
             new_users = events.select("user_id").distinct().join(store.read(USERS), "user_id", "left_anti")
-            gains = (
-                events.selectExpr(
-                    "records AS total_events", "records AS valid_events", "records - int(is_new) AS duplicates_removed"
-                ),
-                tallies.where("user_id IS NULL").selectExpr("records AS total_events", "records AS skipped_events"),
-                new_users.selectExpr("1L AS unique_users"),
+            valid = (
+                "records AS total_events", "records AS valid_events", "records - int(is_new) AS duplicates_removed"
             )
-            store.commit(
-                add={EVENTS: events.where("is_new"), USERS: new_users}, replace={STATS: current_counters(store, *gains)}
+            counters = add_up(
+                schema.COUNTERS,
+                store.read(STATS),
+                events.selectExpr(*valid),
+                tallies.where("user_id IS NULL").selectExpr("records AS total_events", "records AS skipped_events"),
+                new_users.selectExpr("1 AS unique_users"),
             )
+            store.commit(add={EVENTS: events.where("is_new"), USERS: new_users}, replace={STATS: counters})
 
-    return StreamJob((start_committing(lines, root, apply_batch, trigger),))
+    return StreamJob(start_committing(lines, root, apply_batch, trigger))
 
 
-def current_counters(store: Store, *gains: DataFrame) -> DataFrame:
-    """The published counters, zeros before the first batch, plus any ``gains`` in columns of the same names."""
-    rows = store.read(STATS)
-    for gain in gains:
-        rows = rows.unionByName(gain, allowMissingColumns=True)
-    return rows.selectExpr(*(f"coalesce(sum({counter}), 0) AS {counter}" for counter in schema.COUNTERS))
+def current_counters(store: Store) -> DataFrame:
+    """The published counters, or zeros before the first batch."""
+    return add_up(schema.COUNTERS, store.read(STATS))

@@ -57,7 +57,7 @@ def start_visits(
                 )
 
     visits = start_committing(on_time_events(log, tolerance_seconds), root, apply_batch, trigger)
-    return StreamJob((visits, start_side_output(log, tolerance_seconds, root, trigger)))
+    return StreamJob(visits, start_side_output(log, tolerance_seconds, root, trigger))
 
 
 def current_visits(store: Store) -> DataFrame:
@@ -77,21 +77,22 @@ def start_click_outcomes(
     def apply_batch(rows: DataFrame, store: Store) -> None:
         is_settled = _older_than("event_time", rows, tolerance_seconds + wait_seconds)
         events = store.read(RECENT_EVENTS).unionByName(rows.select(*EVENT_KEY)).distinct()
-        with cached(_with_next_purchase(events, wait_seconds)) as judged:
-            clicks = judged.where("event_type = 'click'").selectExpr("*", "event_time AS click_time")
+        with cached(_with_next_purchase(events, wait_seconds)) as followed:
+            clicks = followed.where("event_type = 'click'").selectExpr("*", "event_time AS click_time")
             store.commit(
                 add={SETTLED_CLICKS: clicks.where(is_settled)},
                 replace={
-                    WAITING_CLICKS: clicks.where(f"NOT {is_settled}"), RECENT_EVENTS: judged.where(f"NOT {is_settled}")
+                    WAITING_CLICKS: clicks.where(f"NOT {is_settled}"),
+                    RECENT_EVENTS: followed.where(f"NOT {is_settled}"),
                 },
             )
 
     wanted = log.where(f"event_type IN ('click', 'purchase') AND {is_on_time(tolerance_seconds)}")
-    return StreamJob((start_committing(wanted, root, apply_batch, trigger),))
+    return StreamJob(start_committing(wanted, root, apply_batch, trigger))
 
 
 def current_click_outcomes(store: Store) -> DataFrame:
-    """Every click with its purchase, if any. Waiting clicks are judged on the rows seen so far."""
+    """Every click with its purchase, if any. Waiting clicks reflect the rows seen so far."""
     return store.read(SETTLED_CLICKS).unionByName(store.read(WAITING_CLICKS))
 
 

@@ -47,7 +47,7 @@ def start_dedup(
     """Append each on-time event once to ``<root>/events``, and all rows not on time to ``<root>/set_aside``."""
     events = on_time_events(log, tolerance_seconds).select(*EVENT_KEY)
     return StreamJob(
-        (start_appending(events, root, "events", trigger), start_side_output(log, tolerance_seconds, root, trigger))
+        start_appending(events, root, "events", trigger), start_side_output(log, tolerance_seconds, root, trigger)
     )
 
 
@@ -62,7 +62,7 @@ def start_trend(
     """Keep ``TREND`` current with the distinct on-time events; other rows go to ``<root>/set_aside``."""
     counts = _per_bucket(on_time_events(log, tolerance_seconds), "event_type")
     return StreamJob(
-        (_start_upserting(counts, TREND, root, trigger), start_side_output(log, tolerance_seconds, root, trigger))
+        _start_upserting(counts, TREND, root, trigger), start_side_output(log, tolerance_seconds, root, trigger)
     )
 
 
@@ -72,7 +72,7 @@ def start_user_spikes(
     """Keep one row in ``USER_SPIKES`` for each bucket in which a user has more than ``limit`` distinct events."""
     events = on_time_events(log, tolerance_seconds)
     counts = _per_bucket(events, "user_id", "min(event_time) AS first_time", "max(event_time) AS last_time")
-    return StreamJob((_start_upserting(counts.where(f"event_count > {limit}"), USER_SPIKES, root, trigger),))
+    return StreamJob(_start_upserting(counts.where(f"event_count > {limit}"), USER_SPIKES, root, trigger))
 
 
 def start_skip_rate_alerts(
@@ -88,10 +88,10 @@ def start_skip_rate_alerts(
     """
     checked = check_records(line_records(lines)).withWatermark("received_at", "1 second")
     rates = checked.groupBy("producer", F.window("received_at", "1 hour", "15 minutes")).agg(*exprs(*SKIP_RATE))
-    judged = rates.where(f"total_events >= {min_records} AND skipped_events > 0").selectExpr(
+    flagged = rates.where(f"total_events >= {min_records} AND skipped_events > 0").selectExpr(
         "*", "window.start AS window_start", f"skip_rate > {limit}D AS alert"
     )
-    return StreamJob((_start_upserting(judged, SKIP_RATES, root, trigger),))
+    return StreamJob(_start_upserting(flagged, SKIP_RATES, root, trigger))
 
 
 def skip_rate_alerts(store: Store) -> DataFrame:

@@ -102,6 +102,7 @@ def event_lines() -> list[tuple]:
     shapes = ["%s"] * 8 + ["\ufeff%s\r", '} "junk %s,', "[%s, {}]", '{"events":[%s]}']
     texts = [chance.choice(shapes) % text for text in records(400, seed=3)]
     texts += [text[:-9] for text in texts[:8]] + [text[5:] for text in texts[:8]] + [None, "", "  ", "junk"]
+    texts += [record("56", f'"{time}"') for time in ("0001-01-01", "1582-10-10T01", "9999-12-31T23:59:59.999999")]
     texts += [record(user="55", time='"never"'), '{"note":"' + "\U0001f44d" * 400]
     chance.shuffle(texts)
     pauses = [timedelta(0)] * 50 + [timedelta(minutes=15)] * 4 + _around(timedelta(hours=2))

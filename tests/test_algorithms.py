@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 
@@ -9,6 +10,7 @@ from eventsieve import schema
 from eventsieve.operators.components import connected_components
 from eventsieve.operators.numbering import with_position
 from eventsieve.operators.ranks import values_at_ranks
+from eventsieve.operators.sessions import summarize_users
 from eventsieve.operators.trend import count_trend, fill_gaps, pivot_trend, user_chart
 from eventsieve.plans import visits
 from eventsieve.reports.reach import goal_reach
@@ -80,6 +82,13 @@ def test_reach_by_joins_equals_reach_by_solving(spark, max_solved_types):
     assert_same_rows(found, [("a", 10, 0.25), ("b", 2, 0.5), ("c", 1, 0.0), ("purchase", 1, 1.0)])
 
 
+def test_session_bounds_as_text_and_as_timestamps(spark):
+    first, last = datetime(1, 1, 1, microsecond=999_999), datetime(1969, 12, 31, 23, 59, 59, 500_000)
+    events = local_frame(spark, [(1, first, "a"), (1, last, "a")], schema.EVENT)
+    assert rows(summarize_users(events)) == [(1, "0001-01-01T00:00:00Z", "1969-12-31T23:59:59Z", 2)]
+    assert rows(summarize_users(events, as_text=False)) == [(1, first, last, 2)]
+
+
 def test_charts_leave_out_buckets_between_spans(spark):
     events = [
         (1, at(minutes=1), "a.b"), (2, at(minutes=10), "a.b"), (1, at(seconds=599), "A.B"), (2, at(minutes=31), "")

@@ -1,4 +1,4 @@
-"""The learned jobs, judged on data that they were not trained on."""
+"""The learned jobs, measured on data that they were not trained on."""
 
 import json
 import random
@@ -185,6 +185,12 @@ def test_equal_gaps_give_no_mixture(spark):
     ).isEmpty()
 
 
+def test_anomaly_scores_agree_with_verdicts_that_they_never_saw(spark, sample_dir):
+    scores = dict(rows(learned.user_anomaly_scores(spark, sample_dir).select("user_id", "score")))
+    verdicts = read_table(sample_dir, "user_reviews")
+    assert area_under_roc([(verdict, scores[user]) for _, user, _, verdict in verdicts if user in scores]) >= 0.75
+
+
 def test_planted_anomalies_rank_first(spark):
     chance = random.Random(0)
     events = []

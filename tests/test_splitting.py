@@ -5,12 +5,14 @@ import random
 import pytest
 
 from eventsieve.functions.splitting import PATTERN_DEPTH, decode_utf8, split_records
+from eventsieve.operators.validation import check_records, skipped_records, valid_events
 from eventsieve.plans import records as plans
 from eventsieve.session import settings
+from eventsieve.sources import large_files
 from eventsieve.sources.files import read_json_lines, read_json_objects
 from eventsieve.sources.scratch import local_frame
 from tests import brute_force
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, record, rows
 
 DEEP = '{"a":' * (PATTERN_DEPTH + 5) + '"}é"' + "}" * (PATTERN_DEPTH + 5)
 CASES = {
@@ -84,6 +86,17 @@ def test_files_read_by_many_tasks_give_the_same_records(spark, tmp_path, split_b
     assert [(path[-7:], raw) for path, _, _, raw in found] == expected
 
 
+def test_an_endless_record_is_one_skipped_record(spark, tmp_path, monkeypatch):
+    text = "\n".join([record(), record()[:-1], *[record("8")] * 200])
+    (tmp_path / "events.json").write_text(text)
+    monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 1000)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        checked = check_records(read_json_objects(spark, str(tmp_path), large_file_bytes=1))
+    whole = [brute_force.Record(raw) for raw in brute_force.split(text)]
+    assert_same_rows(valid_events(checked), brute_force.events(whole))
+    assert_same_rows(skipped_records(checked), [r.evidence for r in brute_force.skipped(whole)])
+
+
 def test_a_broken_line_never_harms_the_next(spark, tmp_path):
     (tmp_path / "feed.jsonl").write_bytes(b'{1}\n{"open\n{2}{3}\r{\xff}\r\n\n')
     found = sorted(rows(read_json_lines(spark, str(tmp_path))))

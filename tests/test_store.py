@@ -1,13 +1,15 @@
 """Tables that change together, and the scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from eventsieve import Store, Table
 from eventsieve.sources import store as store_module
-from eventsieve.sources.scratch import local_frame, shared_folder
-from tests.support import assert_same_rows
+from eventsieve.sources.scratch import checkpoint, local_frame, materialize, shared_folder
+from tests.support import assert_same_rows, rows
 
 PAIRS = "name STRING, amount BIGINT"
 LOG = Table("log", PAIRS)
@@ -49,6 +51,15 @@ def test_an_outdated_writer_fails_without_harming_the_other(spark, store):
     assert_same_rows(Store(spark, store.root).read(LOG), [("first", 1)])
 
 
+@pytest.mark.parametrize("keep", [checkpoint, materialize])
+def test_intermediate_results_live_in_the_shared_folder(spark, keep):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.rglob("part-*"))
+    kept = keep(spark.range(3).selectExpr("uuid() AS token"))
+    assert set(folder.rglob("part-*")) - before
+    assert rows(kept) == rows(kept.select("token"))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
