@@ -1,8 +1,9 @@
 """What all streaming jobs share: the on-time rule and an exactly-once sink."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -69,10 +70,27 @@ def on_time_events(log: DataFrame, tolerance_seconds: int) -> DataFrame:
     Off-time rows are set aside first, so a wrong clock cannot move the watermark. One on-time row
     may be a tolerance early and the next a tolerance late; waiting just over two never drops one.
     """
-    on_time = log.where(is_on_time(tolerance_seconds)).select(*EVENT_KEY, "received_at")
+    on_time = fold_copies(log.where(is_on_time(tolerance_seconds)))
     return on_time.withWatermark("event_time", f"{2 * tolerance_seconds + 1} seconds").dropDuplicates(list(EVENT_KEY))
 
 
+def fold_copies(log: DataFrame) -> DataFrame:
+    """Fold the copies of an event within each Arrow batch into one row, with their latest ``received_at``.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` combines nothing before it shuffles, so a
+    flood of one event would otherwise all go to one task.
+    """
+    key = list(EVENT_KEY)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            folded = pa.table(batch).group_by(key, use_threads=False).aggregate([("received_at", "max")])
+            yield from folded.select([*key, "received_at_max"]).rename_columns(batch.column_names).to_batches()
+
+    rows = log.select(*key, "received_at")
+    return rows.mapInArrow(fold, rows.schema)
+
+
 def start_side_output(log: DataFrame, tolerance_seconds: int, root: str, trigger: Trigger) -> StreamingQuery:
     """Append the rows that ``on_time_events`` leaves out to ``<root>/set_aside``, with the reason."""
     reason = f"CASE WHEN NOT {IS_COMPLETE} THEN 'incomplete' WHEN received_at > event_time THEN 'late' ELSE 'early' END"

@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from eventsieve import Store, schema
 from eventsieve.sources.files import watch_table
 from eventsieve.streaming import ingest, journeys, windows
+from eventsieve.streaming.base import fold_copies
 from tests import brute_force
 from tests.brute_force import floor_time, grouped, line_records, skipped, valid
-from tests.support import SCHEMAS, assert_same_rows, at, read_table, write_parquet
+from tests.support import SCHEMAS, assert_same_rows, at, read_table, rows, write_parquet
 
 HALF_HOUR, HOUR, DAY = timedelta(minutes=30), timedelta(hours=1), timedelta(days=1)
 
@@ -64,6 +65,13 @@ def test_dedup(spark, odd_dir, tmp_path):
     assert_set_aside(spark, root, odd_dir, DAY)
 
 
+def test_a_flood_of_copies_is_folded_before_the_shuffle(spark):
+    columns = ("IF(id < 10, id, 0) AS user_id", "timestamp_seconds(0) AS event_time", "'view' AS event_type")
+    flood = spark.range(0, 50_000, numPartitions=1).selectExpr(*columns, "timestamp_seconds(id) AS received_at")
+    folded = rows(fold_copies(flood))
+    assert len(folded) < 20 and {row[0] for row in folded} == set(range(10))
+
+
 def test_trend(spark, odd_dir, tmp_path):
     store = Feed(spark, tmp_path, "event_log", windows.start_trend).run_table(odd_dir)
     counts = Counter((floor_time(time, 5), kind) for _, time, kind in on_time(odd_dir, HOUR))
