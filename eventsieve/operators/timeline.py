@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from eventsieve.operators.dedup import IS_COMPLETE, distinct_events, keep_first
 from eventsieve.operators.numbering import with_position
 from eventsieve.schema import EVENT_KEY
+from eventsieve.sources.scratch import checkpoint
 
 
 def for_user(rows: DataFrame, user_id: int | None) -> DataFrame:
@@ -13,10 +14,19 @@ def for_user(rows: DataFrame, user_id: int | None) -> DataFrame:
 
 
 def busiest_user(rows: DataFrame) -> int | None:
-    """The user with the most distinct events, ties to the lowest id; ``None`` without events."""
-    counts = distinct_events(rows).groupBy("user_id").count()
-    top = counts.orderBy(["count", "user_id"], ascending=[False, True]).first()
-    return top.user_id if top else None
+    """The user with the most distinct events, ties to the lowest id; ``None`` without events.
+
+    Nobody has more events than rows, and rows are cheap to count. So the user with the most rows
+    is deduplicated first, and all users only if the rows of another could still match those events.
+    """
+    sizes = checkpoint(rows.where(IS_COMPLETE).groupBy("user_id").count())
+    favourite = _largest(sizes)
+    if favourite is None:
+        return None
+    contenders = sizes.where(f"count >= {distinct_events(for_user(rows, favourite)).count()}")
+    if contenders.count() == 1:
+        return favourite
+    return _largest(distinct_events(rows).groupBy("user_id").count())
 
 
 def user_list(rows: DataFrame) -> DataFrame:
@@ -28,3 +38,8 @@ def timeline(rows: DataFrame, user_id: int | None = None) -> DataFrame:
     """The distinct events of one user or of all, oldest first and numbered for paging."""
     numbered = with_position(keep_first(for_user(rows, user_id)), ["event_time", "event_index"])
     return numbered.selectExpr("position", *EVENT_KEY, "event_index")
+
+
+def _largest(counts: DataFrame) -> int | None:
+    top = counts.orderBy(["count", "user_id"], ascending=[False, True]).first()
+    return top.user_id if top else None

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from eventsieve import schema
-from eventsieve.functions.iso8601 import USUAL_TIME, cast_usual_time, is_blank, parse_instant
+from eventsieve.functions.iso8601 import is_blank, parse_instant
 from eventsieve.functions.json_values import as_id, json_type, value_text
+from eventsieve.functions.plain_record import plain_fields, plain_time
 from eventsieve.functions.sql import let, one_of, quote
 from eventsieve.schema import EVENT_KEY
 
@@ -15,6 +16,11 @@ EVIDENCE_LENGTH = 300
 
 _UNREADABLE = (schema.BAD_JSON, *schema.MISSING_KEY.values())
 
+_PLAIN_VERDICT = """struct(
+    string(NULL) AS reason, bigint(plain[0]) AS user_id, plain_time AS event_time, plain[2] AS event_type,
+    plain[0] AS user_id_text, plain[1] AS event_time_text, plain[2] AS event_type_text,
+    IF(endswith(plain[3], '"'), 'string', 'number') AS user_id_kind, 'string' AS event_time_kind)"""
+
 
 def select_with_json(records: DataFrame, *columns: str) -> DataFrame:
     """``selectExpr`` in which ``try_parse_json`` accepts a repeated key and keeps its last value.
@@ -33,12 +39,11 @@ def check_records(records: DataFrame) -> DataFrame:
     - ``user_id_text``, ``event_time_text``, ``event_type_text``: the values as they were sent;
     - ``user_id_kind``, ``event_time_kind``: the JSON types of those two.
     """
-    plain_fields = f"""split(regexp_replace(raw, {quote(_plain_record())}, '$2"$3"$4"$1'), '"', 4)"""
     checked = select_with_json(
         records,
         "*",
-        f"{plain_fields} AS plain",
-        f"{cast_usual_time('plain[1]')} AS plain_time",
+        f"{plain_fields('raw')} AS plain",
+        f"{plain_time('plain')} AS plain_time",
         f"IF(plain_time IS NOT NULL, {_PLAIN_VERDICT}, {_parsed_verdict()}) AS verdict",
     )
     # Filters cannot pass a generator. Without this one, Spark would copy the parsing into each of them.
@@ -72,34 +77,6 @@ def without_valid_text(checked: DataFrame) -> DataFrame:
     )
 
 
-def _plain_record() -> str:
-    """A pattern that spares the usual record the JSON parser, which costs several times more.
-
-    A plain record has the three keys first, in their usual order and form, and any other keys hold
-    values of at most two levels. A match proves it strict JSON, and the groups are the quote around
-    the user id (if any), the id, the time and the type. Any other text matches with empty groups.
-    """
-    space = r"[ \t\r\n]*"
-    unescaped = r'[^"\\\x00-\x1f]*'
-    string = rf'"{unescaped}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){unescaped})*+"'
-    scalar = rf"{string}|-?(?:0|[1-9]\d*)(?:\.\d+)?|true|false|null"
-    value = scalar
-    for _ in range(2):
-        members = rf'(?:"\w+": ?(?:{value})(?:,{space}(?=")|{space}(?=\}})))*+'
-        value = rf"{scalar}|\{{{space}{members}\}}|\[{space}(?:{string}(?:,{space}{string})*+{space})?\]"
-    return (
-        rf'\A\{{{space}"user_id": ?("?)([1-9]\d{{0,17}})\1,{space}"event_time": ?"({USUAL_TIME})",'
-        rf'{space}"event_type": ?"({unescaped})"(?:,{space}"(?!user_id|event_t)\w+": ?(?:{value}))*+{space}\}}\z'
-        r"|\A(?s:.*)"
-    )
-
-
-_PLAIN_VERDICT = """struct(
-    string(NULL) AS reason, bigint(plain[0]) AS user_id, plain_time AS event_time, plain[2] AS event_type,
-    plain[0] AS user_id_text, plain[1] AS event_time_text, plain[2] AS event_type_text,
-    IF(plain[3] = '', 'number', 'string') AS user_id_kind, 'string' AS event_time_kind)"""
-
-
 def _per_key(expression: Callable[[str], str]) -> str:
     return f"struct({', '.join(f'{expression(key)} AS {key}' for key in EVENT_KEY)})"
 

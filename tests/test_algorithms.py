@@ -11,6 +11,7 @@ from eventsieve.operators.components import connected_components
 from eventsieve.operators.numbering import with_position
 from eventsieve.operators.ranks import values_at_ranks
 from eventsieve.operators.sessions import summarize_users
+from eventsieve.operators.timeline import busiest_user
 from eventsieve.operators.trend import count_trend, fill_gaps, pivot_trend, user_chart
 from eventsieve.plans import visits
 from eventsieve.reports.reach import goal_reach
@@ -82,6 +83,11 @@ def test_reach_by_joins_equals_reach_by_solving(spark, max_solved_types):
     assert_same_rows(found, [("a", 10, 0.25), ("b", 2, 0.5), ("c", 1, 0.0), ("purchase", 1, 1.0)])
 
 
+def test_copies_do_not_make_a_user_the_busiest(spark):
+    events = [(9, at(), "a")] * 50 + [(user, at(seconds=step), "a") for user in (9, 0, 4) for step in range(3)]
+    assert busiest_user(local_frame(spark, events, schema.EVENT)) == 0
+
+
 def test_session_bounds_as_text_and_as_timestamps(spark):
     first, last = datetime(1, 1, 1, microsecond=999_999), datetime(1969, 12, 31, 23, 59, 59, 500_000)
     events = local_frame(spark, [(1, first, "a"), (1, last, "a")], schema.EVENT)

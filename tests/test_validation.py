@@ -153,12 +153,15 @@ def test_slightly_altered_records(spark):
         ',"f":["a", "b"],"g":[],"h":{}',
     ]
     whole = [record(user=user, extra=extra) for extra in extras for user in ("70", '"70"')]
+    members = ['"user_id":7', '"user_id":"8"', '"event_time":"2025-03-04T05:06:07Z"', '"event_type":""', '"a":1']
+    members += ['"user_id":null', '"event_time":"2025-03-05 05:06:07"', '"event_time":"no"', '"event_type":"b"']
+    shuffled = {"{" + ",".join(chance.choices(members, k=chance.randrange(7))) + "}" for _ in range(5000)}
     altered = {
         raw
         for _ in range(30_000)
         for raw in brute_force.split(mutated(chance, chance.choice(whole), '{}[]",:\\ \t01.-x'))
     }
-    assert verdicts(spark, altered) == expected_verdicts(altered)
+    assert verdicts(spark, altered | shuffled) == expected_verdicts(altered | shuffled)
 
 
 SCALARS = st.none() | st.booleans() | st.integers(-(2**70), 2**70) | st.text()
