@@ -12,8 +12,8 @@ from eventsieve.jobs.csv_export import clean_and_summarize
 from eventsieve.jobs.run import LAYOUTS, process_uploads
 from eventsieve.plans.catalog import MODULES, queries_in
 from eventsieve.session import build_session
-from eventsieve.sources.files import watch_table
 from eventsieve.sources.store import Store
+from eventsieve.sources.watched import watch_table
 from eventsieve.streaming import ingest, journeys, windows
 from eventsieve.streaming.base import UNTIL_CAUGHT_UP
 

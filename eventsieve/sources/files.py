@@ -1,6 +1,6 @@
-"""Records from JSON event files, and streams of watched folders.
+"""Records from JSON event files.
 
-Both readers return ``file_path``, ``block``, ``record_no`` and ``raw``. Ordering by the first three
+Every reader returns ``file_path``, ``block``, ``record_no`` and ``raw``. Ordering by the first three
 gives the input order, and ``record_no`` has no gaps within a block. As everywhere in Spark, files
 whose names start with ``_`` or ``.`` are passed over.
 """
@@ -16,47 +16,26 @@ FILE_BLOCK = ("file_path", "block")
 # A file up to this size is read by one task.
 LARGE_FILE_BYTES = 32 << 20
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Records of JSON Lines files. Each line stands alone, so a broken one never harms the next."""
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start AS block", f"{decode_utf8('value')} AS text"
+        "_metadata.file_path", "_metadata.file_block_start AS block", "value AS content"
     )
     # One task reads a block from start to end, so the id counts its records in order, also on a retry.
-    return split_into_records(lines, "text").selectExpr(
-        *FILE_BLOCK, "monotonically_increasing_id() AS record_no", "raw"
-    )
+    return block_records(lines).selectExpr(*FILE_BLOCK, "monotonically_increasing_id() AS record_no", "raw")
 
 
 def read_json_objects(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """Records of files in any layout and of any size: lines, arrays, pretty-printed or concatenated objects."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    blocks = files.where(f"_metadata.file_size <= {large_file_bytes}").selectExpr(
-        "_metadata.file_path", "0L AS block", "content"
-    )
-    if not files.where(f"_metadata.file_size > {large_file_bytes}").isEmpty():
+    is_large = f"_metadata.file_size > {large_file_bytes}"
+    blocks = files.where(f"NOT {is_large}").selectExpr("_metadata.file_path", "0L AS block", "content")
+    if not files.where(is_large).isEmpty():
         blocks = blocks.unionByName(read_in_blocks(spark, path, large_file_bytes))
-    return split_into_records(blocks.selectExpr(*FILE_BLOCK, f"{decode_utf8('content')} AS text"), "text")
-
+    return block_records(blocks)
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of ``path`` and ``content`` for each file, of up to 2 GB, that appears in ``folder``."""
-    return _watch(spark, folder, "binaryFile", _BINARY_FILE, files_per_batch)
 
-
-def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of the Parquet files that appear in ``folder``."""
-    return _watch(spark, folder, "parquet", schema, files_per_batch)
-
-
-def _watch(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int | None) -> DataFrame:
-    # Left alone, Spark starts a task for every file of every batch, merely to look up its size.
-    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(max(spark.sparkContext.defaultParallelism, 16))))
-    # A file that is moved in keeps its old modification time, and must not be ignored for that.
-    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder, file_format, schema)
+def block_records(blocks: DataFrame) -> DataFrame:
+    """The records in the bytes ``content`` of each block."""
+    return split_into_records(blocks.selectExpr(*FILE_BLOCK, f"{decode_utf8('content')} AS text"), "text")

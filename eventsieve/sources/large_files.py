@@ -46,7 +46,7 @@ _HANDOVERS = "file_path STRING, block BIGINT, head BIGINT, owner BIGINT"
 _PIECE_NAMES, _HANDOVER_NAMES = column_names(_PIECES), column_names(_HANDOVERS)
 
 
-def read_in_blocks(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
+def read_in_blocks(spark: SparkSession, path: str | list[str], larger_than: int = 0) -> DataFrame:
     """``file_path``, ``block`` and ``content``: the files above a size, in parts that cut no record."""
     # With the opening brace as its line end, Spark's text reader splits any layout, even one long line.
     stretches = (

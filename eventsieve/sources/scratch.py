@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eventsieve.session import default_settings
 from eventsieve.sources.filesystem import make_temporary_folder
 
 
@@ -48,7 +49,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Compute ``frame`` once for the actions in a ``with`` block. Lost blocks are recomputed."""
-    frame.persist()
+    # Without this, adaptive execution neither merges small partitions of a cached frame nor splits skewed ones.
+    with default_settings(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        frame.persist()
     try:
         frame.write.format("noop").mode("append").save()
         yield frame

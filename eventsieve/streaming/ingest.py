@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from eventsieve import schema
 from eventsieve.jobs.history import event_table, with_is_new
 from eventsieve.operators.counters import add_up, tally_events
-from eventsieve.operators.records import line_records, payload_records
+from eventsieve.operators.records import line_records
 from eventsieve.operators.sessions import extend_sessions
 from eventsieve.operators.validation import check_records, skipped_records, valid_events, without_valid_text
-from eventsieve.sources.files import watch_files
 from eventsieve.sources.scratch import cached
 from eventsieve.sources.store import Store, Table
+from eventsieve.sources.watched import arrived_records, watch_files
 from eventsieve.streaming.base import UNTIL_CAUGHT_UP, StreamJob, Trigger, start_committing
 
 _LINE = ("line_id", "record_no", "producer", "received_at")
@@ -35,8 +35,8 @@ def start_file_sessions(
     """Watch ``folder`` for event files, and keep ``SESSIONS``, ``EVENTS`` and ``FILE_QUARANTINE`` current."""
 
     def apply_batch(files: DataFrame, store: Store) -> None:
-        with cached(without_valid_text(check_records(payload_records(files, "path", "content")))) as checked:
-            skipped = skipped_records(checked, "path AS file_path", "record_no")
+        with cached(files), cached(without_valid_text(check_records(arrived_records(files)))) as checked:
+            skipped = skipped_records(checked, "file_path", "record_no")
             events = with_is_new(valid_events(checked).distinct(), store, EVENTS, few=True)
             with cached(events.where("is_new")) as new_events:
                 sessions = extend_sessions(store.read(SESSIONS).join(new_events, "user_id", "left_semi"), new_events)

@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventsieve import Store, schema
-from eventsieve.sources.files import watch_table
+from eventsieve.session import settings
+from eventsieve.sources import watched
+from eventsieve.sources.watched import watch_table
 from eventsieve.streaming import ingest, journeys, windows
 from eventsieve.streaming.base import fold_copies
 from tests import brute_force
@@ -179,14 +181,17 @@ def test_skip_rate_alerts(spark, odd_dir, tmp_path):
     assert_same_rows(windows.skip_rate_alerts(store), brute_force.sliding_skip_rate_alerts(line_records(odd_dir)))
 
 
-def test_sessions_from_a_watched_folder(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("large_file_bytes", [watched.LARGE_FILE_BYTES, 1000])
+def test_sessions_from_a_watched_folder(spark, odd_dir, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(watched, "LARGE_FILE_BYTES", large_file_bytes)
     folder, root = tmp_path / "in", str(tmp_path / "out")
     folder.mkdir()
     uploads = read_table(odd_dir, "uploads")
     for share in (uploads[::2], uploads[1::2]):
         for upload_id, _, _, payload in share:
-            (folder / f"upload{upload_id}.json").write_bytes(payload or b"")
-        ingest.start_file_sessions(spark, str(folder), root).wait()
+            (folder / f"upload [{upload_id}].json").write_bytes(payload or b"")
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+            ingest.start_file_sessions(spark, str(folder), root).wait()
     store, records = Store(spark, root), brute_force.upload_records(odd_dir)
     assert_same_rows(store.read(ingest.SESSIONS), brute_force.sessions(records))
     assert_same_rows(
