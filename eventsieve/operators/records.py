@@ -1,9 +1,9 @@
 """From lines and payloads to one row per JSON record."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventsieve.functions.splitting import decode_utf8, split_records
+from eventsieve.functions.sql import exprs
 
 # The records of one payload travel on in lots of this size.
 RECORDS_PER_LOT = 1024
@@ -32,4 +32,10 @@ def payload_records(payloads: DataFrame, source: str, content: str) -> DataFrame
     before the far more costly checking.
     """
     records = split_into_records(payloads.selectExpr(source, f"{decode_utf8(content)} AS text"), "text")
-    return records.repartition(source, F.expr(f"record_no div {RECORDS_PER_LOT}"))
+    lot = exprs(source, f"record_no div {RECORDS_PER_LOT}")
+    spark = payloads.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # Adaptive execution merges partitions by their bytes. With at most one per core, that only idles cores.
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= cores:
+        return records.repartition(cores, *lot)
+    return records.repartition(*lot)
