@@ -60,6 +60,18 @@ def hash_words(words: Words) -> np.ndarray:
     return hashes
 
 
+def hash_runs(units: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every ``length`` consecutive units, from the hashes of runs of half the length."""
+    hashes, covered = units.astype(np.uint64), 1
+    if units.dtype == np.uint8 and length >= 8:
+        hashes, covered = mix(np.ndarray(len(units) - 7, "<u8", units, strides=(1,)).copy()), 8
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes = hashes[:-step] * np.uint64(pow(int(GOLDEN), covered, 1 << 64)) + hashes[step:]
+        covered += step
+    return mix(hashes)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every bit depends on all bits."""
     values = values ^ (values >> 30)

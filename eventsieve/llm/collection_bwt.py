@@ -18,7 +18,7 @@ from pyarrow.fs import FileSystem
 # it (the Burrows-Wheeler transform), and whether it is the newest of its string.
 ENTRY = np.dtype([("suffix", "<u4"), ("common", "<u2"), ("symbol", "u1"), ("newest", "?")])
 MAX_STRING_BYTES = np.iinfo(np.uint16).max
-PAGE_ENTRIES = 1 << 17
+PAGE_ENTRIES = 1 << 18
 
 _SYMBOLS = np.arange(256, dtype=np.uint8)
 

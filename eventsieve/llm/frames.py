@@ -1,11 +1,13 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventsieve.session import settings
+from eventsieve.sources.filesystem import qualified
 from eventsieve.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -60,6 +62,11 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which pyarrow finds, from any executor, the folder that Spark means by ``path``."""
+    return quote(qualified(spark, path), safe=":/@").replace("s3a://", "s3://", 1)
+
+
 def with_total_before(rows: DataFrame, name: str, weight: Column, group: str, order: Sequence[Column]) -> DataFrame:
     """Add ``name``: the summed ``weight`` of the rows that come earlier in the same ``group``.
 

@@ -28,7 +28,7 @@ from eventsieve.llm import arrays
 from eventsieve.llm.frames import digest, document_key, stored, text_bytes, unused_name, with_fields
 
 # Windows are hashed this many at a time, which keeps the working arrays in the processor's cache.
-_SLAB = 1 << 16
+_SLAB = 1 << 15
 _PORTION_BYTES = 1 << 22
 _PIECES_PER_BATCH = 10_000
 # Each further deal leaves a window this many times fewer runs to choose its minimiser from.
@@ -60,8 +60,8 @@ class Windows(ABC):
         """The one spelling of all pieces that have the same units."""
 
     @abstractmethod
-    def find_repeats(self, pieces: pa.Array) -> np.ndarray:
-        """For each window of each piece, in order, whether an equal one starts elsewhere in ``pieces``."""
+    def find_repeats(self, pieces: pa.Array, minimisers: np.ndarray) -> np.ndarray:
+        """For each window of each piece, whether an equal one starts elsewhere. Pieces are sorted by minimiser."""
 
     @abstractmethod
     def count_units(self, pieces: pa.Array) -> np.ndarray:
@@ -96,7 +96,7 @@ def outside(units: Sequence, spans: list[tuple[int, int]]) -> list[Sequence]:
 
 def _repeated_runs(texts: DataFrame, windows: Windows, choices: int) -> DataFrame:
     """``key``, ``first`` and ``last`` of runs of repeated windows, each choosing its minimiser among ``choices``."""
-    cuts = stored(texts.select("key", "body").mapInArrow(partial(_find_cuts, windows, choices), _CUTS))
+    cuts = stored(texts.select("key", "body", "copies").mapInArrow(partial(_find_cuts, windows, choices), _CUTS))
     sightings = cuts.groupBy("minimiser").agg(F.expr("count(*) > 1 OR max(seen_twice) AS shared"))
     shared = stored(sightings.where("shared").select("minimiser"))
     wanted = cuts.join(shared, "minimiser", "left_semi").groupBy("key")
@@ -127,7 +127,6 @@ def _search_pieces(pieces: DataFrame, windows: Windows, choices: int) -> DataFra
 
 def _find_cuts(windows: Windows, choices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per piece: its minimiser, its first window and its bytes within its text."""
-    powers = np.cumprod(np.full(_SLAB + windows.length, arrays.GOLDEN))
     for batch in arrays.in_portions(batches, "body", _PORTION_BYTES):
         units, offsets, words = windows.units(batch["body"])
         slabs = range(0, len(units) - windows.length + 1, _SLAB)
@@ -135,9 +134,10 @@ def _find_cuts(windows: Windows, choices: int, batches: Iterator[pa.RecordBatch]
             continue
         # Pieces also end where windows begin or cease to reach over the end of a text.
         borders = np.concatenate([offsets, offsets - windows.length + 1])
-        found = [_slab_pieces(units, start, borders, windows.length, choices, powers) for start in slabs]
+        found = [_slab_pieces(units, start, borders, windows.length, choices) for start in slabs]
         minimiser, seen_twice, first, last = map(np.concatenate, zip(*found, strict=True))
         text = np.searchsorted(offsets, first, "right") - 1
+        seen_twice |= batch["copies"].to_numpy()[text] > 1
         end = last + windows.length
         from_byte, to_byte = (first, end) if words is None else (words.starts[first], words.ends[end - 1])
         base = arrays.offsets_of(arrays.byte_lengths(batch["body"]))[text]
@@ -147,14 +147,9 @@ def _find_cuts(windows: Windows, choices: int, batches: Iterator[pa.RecordBatch]
         yield cuts.filter(end <= offsets[text + 1])
 
 
-def _slab_pieces(
-    units: np.ndarray, start: int, borders: np.ndarray, length: int, choices: int, powers: np.ndarray
-) -> tuple[np.ndarray, ...]:
+def _slab_pieces(units: np.ndarray, start: int, borders: np.ndarray, length: int, choices: int) -> tuple:
     """The pieces of one slab of windows: minimiser, whether it occurs twice here, first and last window."""
-    slab, run = units[start : start + _SLAB + length - 1], length - choices + 1
-    sums = np.zeros(len(slab) + 1, np.uint64)
-    np.cumsum(slab * powers[: len(slab)], out=sums[1:])
-    hashes = arrays.mix((sums[run:] - sums[:-run]) * powers[::-1][: len(sums) - run])
+    hashes = arrays.hash_runs(units[start : start + _SLAB + length - 1], length - choices + 1)
     lowest = _sliding(np.minimum, hashes, choices)
 
     begins = arrays.changes(lowest)
@@ -206,8 +201,8 @@ def _search_buckets(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iter
         undecided = np.isin(bucket, bucket[~copied])
         sizes = np.bincount(bucket, arrays.byte_lengths(pieces["body"]) * undecided).astype(np.int64)
         lots = arrays.portions(sizes, windows.bucket_bytes)
-        bodies = (pieces["body"].filter(undecided & (bucket >= lot.start) & (bucket < lot.stop)) for lot in lots)
-        if found := [windows.find_repeats(body) for body in bodies if len(body)]:
+        lots = (pieces.filter(undecided & (bucket >= lot.start) & (bucket < lot.stop)) for lot in lots)
+        if found := [windows.find_repeats(lot["body"], lot["minimiser"].to_numpy()) for lot in lots if len(lot)]:
             repeated[undecided[piece]] |= np.concatenate(found)
 
         begins = np.flatnonzero(arrays.changes(repeated) | (place == 0))

@@ -47,7 +47,7 @@ class _WordWindows(Windows):
     def count_units(self, pieces: pa.Array) -> np.ndarray:
         return pc.count_substring(pieces, " ").to_numpy() + 1
 
-    def find_repeats(self, pieces: pa.Array) -> np.ndarray:
+    def find_repeats(self, pieces: pa.Array, minimisers: np.ndarray) -> np.ndarray:
         words = pc.split_pattern(pieces, " ")
         numbers = words.flatten().dictionary_encode().indices.to_numpy()
         offsets = words.offsets.to_numpy()

@@ -6,16 +6,20 @@ which no repeat is lost. Each gets its own Burrows-Wheeler transform, suffix arr
 A string repeats exactly if its suffix shares at least its length with a neighbour in that order.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from eventsieve.llm import arrays
 from eventsieve.llm.collection_bwt import MAX_STRING_BYTES, build_index, index_files
+from eventsieve.llm.frames import arrow_uri
 from eventsieve.llm.minimisers import Windows, outside, remove_repeated_windows
-from eventsieve.sources.filesystem import qualified
 from eventsieve.sources.scratch import shared_folder
 
+_NOT_UTF8 = b"\xff"
+
 
 def remove_repeated_bytes(
     docs: DataFrame, min_bytes: int = 400, max_pieces: int = 2000, memory_bytes: int = 8 << 20
@@ -33,16 +37,16 @@ def remove_repeated_bytes(
     """
     if 2 * min_bytes > MAX_STRING_BYTES:
         raise ValueError(f"min_bytes may be at most {MAX_STRING_BYTES // 2}.")
-    folder = qualified(docs.sparkSession, shared_folder(docs.sparkSession))
+    folder = arrow_uri(docs.sparkSession, shared_folder(docs.sparkSession))
     return remove_repeated_windows(docs, _ByteWindows(min_bytes, max_pieces, memory_bytes, folder))
 
 
 class _ByteWindows(Windows):
     result_type = "n_bytes BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
-    bucket_bytes = 1 << 17
+    bucket_bytes = 1 << 18
 
     def __init__(self, length: int, max_pieces: int, memory_bytes: int, folder: str):
-        super().__init__(length, (length + 1) // 2, max_pieces)
+        super().__init__(length, length - 2 * length // 5, max_pieces)
         self.memory_bytes, self.folder = memory_bytes, folder
 
     def units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, None]:
@@ -54,17 +58,35 @@ class _ByteWindows(Windows):
     def count_units(self, pieces: pa.Array) -> np.ndarray:
         return arrays.byte_lengths(pieces)
 
-    def find_repeats(self, pieces: pa.Array) -> np.ndarray:
-        data, offsets = arrays.flatten(pieces)
-        repeated, previous = np.zeros(len(data), bool), 0
+    def find_repeats(self, pieces: pa.Array, minimisers: np.ndarray) -> np.ndarray:
+        counts = arrays.byte_lengths(pieces) - self.length + 1
+        strings, borders = pieces.to_pylist(), [*np.flatnonzero(arrays.changes(minimisers)), len(pieces)]
+        for start, stop in pairwise(borders):
+            strings[start:stop] = self._abbreviate(strings[start:stop], b"%b%x%b" % (_NOT_UTF8, start, _NOT_UTF8))
+        data, offsets = arrays.flatten(pa.array(strings))
+
+        longest_match, previous = np.zeros(len(data) + 1, np.uint16), len(data)
         with index_files(len(data) + len(pieces), self.memory_bytes, self.folder) as files:
             for page in build_index(data, offsets, files):
                 suffixes = np.append(previous, page["suffix"])
-                matches = np.flatnonzero(page["common"] >= self.length)
-                repeated[suffixes[matches]] = repeated[suffixes[matches + 1]] = True
+                np.maximum.at(longest_match, suffixes[1:], page["common"])
+                np.maximum.at(longest_match, suffixes[:-1], page["common"])
                 previous = suffixes[-1]
-        piece, place = arrays.expand(np.diff(offsets) - self.length + 1)
-        return repeated[offsets[piece] + place]
+        piece, place = arrays.expand(counts)
+        return longest_match[offsets[piece] + place] >= (np.diff(offsets) - counts + 1)[piece]
+
+    def _abbreviate(self, pieces: list[bytes], label: bytes) -> list[bytes]:
+        """Put ``label`` for the minimiser's bytes if every window holds them once, so equal windows stay equal.
+
+        The work of building an index grows with the square of the strings' length.
+        """
+        start = arrays.hash_runs(np.frombuffer(pieces[0], np.uint8), self.run_length).argmin()
+        run = pieces[0][start : start + self.run_length]
+        for piece in pieces:
+            in_every_window = len(piece) - self.length <= piece.find(run) == piece.rfind(run) <= self.length - len(run)
+            if _NOT_UTF8 in piece or not in_every_window:
+                return pieces
+        return [piece.replace(run, label) for piece in pieces]
 
     def remove(self, text: bytes, spans: list[tuple[int, int]]) -> tuple:
         kept = b"".join(outside(text, spans))
