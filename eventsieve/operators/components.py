@@ -35,6 +35,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "component").unionByName(links.selectExpr("low AS node", "low AS component").distinct())
 
 
+def star_edges(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace edges held in memory by stars: each node but the lowest of its component, and that lowest node."""
+    nodes, ends = np.unique(np.concatenate([ones, others]), return_inverse=True)
+    low, high = np.sort(ends.reshape(2, -1), axis=0)
+    root = np.arange(len(nodes))
+    while len(high):
+        np.minimum.at(root, high, low)
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        apart = root[high] != root[low]
+        low, high = np.sort([root[high[apart]], root[low[apart]]], axis=0)
+    leaves = nodes[root] != nodes
+    return nodes[leaves], nodes[root[leaves]]
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
     lowest = links.groupBy("high").agg(*exprs("min(low)")).toDF("low", "lowest")
@@ -60,17 +75,6 @@ def _contracted(links: DataFrame) -> DataFrame:
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace edges by stars that connect the same nodes."""
     while lot := list(islice(batches, _BATCHES_AT_ONCE)):
         table = pa.Table.from_batches(lot)
-        nodes, ends = np.unique(np.concatenate([table["high"], table["low"]]), return_inverse=True)
-        high, low = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while len(high):
-            np.minimum.at(root, high, low)
-            while not np.array_equal(root, jumped := root[root]):
-                root = jumped
-            apart = root[high] != root[low]
-            low, high = np.sort([root[high[apart]], root[low[apart]]], axis=0)
-        leaves = nodes[root] != nodes
-        yield pa.record_batch([nodes[leaves], nodes[root[leaves]]], names=["high", "low"])
+        yield pa.record_batch(list(star_edges(table["high"], table["low"])), names=["high", "low"])
