@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsieve.llm import mixing, quality
+from eventsieve.llm.decontamination import find_contamination
 from eventsieve.llm.frames import text_bytes
+from eventsieve.llm.html_extraction import extract_main_text
+from eventsieve.llm.language_model import score_documents
 from eventsieve.llm.sharding import assign_shards
+from eventsieve.llm.simhash import near_duplicate_groups
 from eventsieve.llm.substring_dedup import remove_repeated_passages
 from eventsieve.llm.suffix_dedup import remove_repeated_bytes
 from eventsieve.llm.token_records import read_token_records, write_token_records
@@ -83,5 +87,35 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how closely the best of them matches."""
+    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    similarity = "coalesce(array_max(matches.similarity), 0D) AS similarity"
+    return found.selectExpr("doc_id", "contaminated", "size(matches) AS n_items", similarity, "matches")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score under a trigram model that is learned from about four fifths of them.
+
+    A document is held out if the CRC-32 of its id leaves 1 when divided by 5. One without an id is learned from.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    return score_documents(_documents(spark, data_dir), ~held_out, order=3).selectExpr(
+        "doc_id", "NOT learned AS held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = extract_main_text(on_all_cores(read_table(spark, data_dir, "pages")))
+    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the lowest id in its group of near duplicates."""
+    groups = near_duplicate_groups(_documents(spark, data_dir), SHINGLE_WORDS, MAX_DIFFERING_BITS)
+    return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))
