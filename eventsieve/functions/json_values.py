@@ -1,72 +1,143 @@
-"""Reading values out of a JSON record, given as the text ``raw`` and the variant ``parsed``.
+"""Checking that a record is strict JSON, and reading its top-level values from the text that was sent.
 
-A variant tells absent from null and ``1`` from ``"1"``, but it sorts keys, turns ``1.0`` into ``1`` and
-decodes text in the JVM's default charset. Wherever that could show, the record's text is read again.
+Spark's JSON parser refuses long numbers, keys and strings and deep nesting, and it rounds numbers to
+doubles. Neither may decide a record's fate, so the grammar is matched here instead: by one pattern for
+records of a few levels, and token by token for the rest.
 """
 
+from collections.abc import Sequence
+
 from eventsieve.functions.iso8601 import PADDING
 from eventsieve.functions.sql import let, quote
 
-_INTEGER_TEXT = rf"\A{PADDING}([+-]?\d+){PADDING}\z"
+# The tokens of JSON, as in RFC 8259.
+SPACE = r"[ \t\r\n]*+"
+UNESCAPED = r'[^"\\\x00-\x1f]*+'
+STRING = rf'"{UNESCAPED}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){UNESCAPED})*+"'
+SCALAR = rf"{STRING}|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
 
+# How many levels of arrays and objects the pattern reaches below the record itself.
+PATTERN_LEVELS = 3
 
-def json_type(parsed: str, key: str | None = None) -> str:
-    """The type of the value under ``key``, or of ``parsed`` itself; null if there is no such value.
+_TOKEN = rf"(?s){SCALAR}|[^ \t\r\n]"
+_INTEGER_TEXT = rf"\A{PADDING}([+-]?\d+){PADDING}\z"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]..\\u[dD][c-fC-F].."
+_UP_TO_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|{_SURROGATE_PAIR}|\\(?!u[dD][89a-fA-F]).)*+)\\u...."
 
-    It is ``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``.
-    """
-    scalars = "map('STR', 'string', 'BOO', 'boolean', 'VOI', 'null', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"
-    return f"""CASE
-        WHEN {_value(parsed, key, "STRUCT<any: BOOLEAN>")} IS NOT NULL THEN 'object'
-        WHEN {_value(parsed, key, "ARRAY<BOOLEAN>")} IS NOT NULL THEN 'array'
-        ELSE try_element_at({scalars}, substring({_scalar_type(parsed, key)}, 1, 3)) END"""
 
+def top_level_values(raw: str, keys: Sequence[str]) -> str:
+    """An array with the JSON text of the last value of each of ``keys``; null unless ``raw`` is a JSON object.
 
-def members(raw: str) -> str:
-    """The top-level ``key`` and variant ``value`` pairs of ``raw``, each key's last; null unless strict JSON."""
-    backwards = f"reverse(map_entries(from_json({raw}, 'MAP<STRING, VARIANT>')))"
-    last_only = "filter(pairs, (pair, place) -> array_position(keys, pair.key) = place + 1)"
+    The text is empty for a key that is absent.
+    """
+    member = "|".join([*(rf'"{key}"{SPACE}:{SPACE}({_value(1)})' for key in keys), _other_member(keys)])
+    record_or_anything = rf"\A\{{{_items(member, '}')}(\}})\z|\A(?s:.*)"
+    # No JSON text holds this control character. The last group is the final brace, which shows that all matched.
+    groups = "\x01".join(f"${group}" for group in range(1, len(keys) + 2))
     return let(
-        f"IF(size(array_distinct(keys)) = size(keys), pairs, {last_only})",
-        pairs=f"IF(try_parse_json({raw}) IS NULL, NULL, {backwards})",
-        keys="pairs.key",
+        f"IF(found[{len(keys)}] = '}}', found, IF(endswith({raw}, '}}'), {_walk_tokens(raw, keys)}, NULL))",
+        found=f"split(regexp_replace({raw}, {quote(record_or_anything)}, '{groups}'), '\x01')",
     )
 
 
-def value_text(raw: str, parsed: str, key: str, kind: str) -> str:
-    """The value under ``key``, whose ``json_type`` is ``kind``, as text.
+def value_kind(value: str) -> str:
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a JSON text; null for an empty one."""
+    return f"""CASE left({value}, 1)
+        WHEN '' THEN NULL WHEN '"' THEN 'string' WHEN '[' THEN 'array' WHEN '{{' THEN 'object'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
 
-    Strings are unescaped, booleans become ``True`` and ``False``, null stays null, and anything
-    else becomes compact JSON. A decimal never gets an exponent that it did not have.
+
+def value_text(value: str, kind: str) -> str:
+    """A JSON text of the given ``value_kind`` as plain text.
+
+    Strings are unescaped, with U+FFFD for half a surrogate pair. Booleans become ``True`` and ``False`` and
+    null stays null. Anything else stays as it was sent, without needless white space and escapes.
     """
-    reread = f"from_json({raw}, '{key} STRING').{key}"
-    text = f"""CASE
-        WHEN as_string IS NULL THEN NULL
-        WHEN {kind} = 'string' AND length(as_string) = octet_length(as_string) THEN as_string
-        WHEN {kind} = 'boolean' THEN IF(as_string = 'true', 'True', 'False')
-        WHEN {kind} != 'number' THEN {reread}
-        WHEN {_scalar_type(parsed, key)} = 'BIGINT' THEN as_string
-        WHEN {_scalar_type(parsed, key)} != 'DOUBLE' AND contains({reread}, 'E')
-            THEN concat(as_string, IF(contains(as_string, '.'), '', '.0'))
-        ELSE {reread} END"""
-    return let(text, as_string=_value(parsed, key, "STRING"))
-
-
-def as_id(parsed: str, key: str, kind: str, text: str) -> str:
-    """The value under ``key``, given also as its ``kind`` and ``text``, as a 64-bit id; null if it is none.
+    string = let("substring(listed, 2, length(listed) - 2)", listed=f"to_json(array({_unescaped('part')}))")
+    respelled = f"CASE WHEN contains(part, '\\\\') THEN {string} WHEN part = '-0' THEN '0' ELSE part END"
+    return f"""CASE
+        WHEN {kind} = 'string' THEN {_unescaped(value)}
+        WHEN {kind} = 'number' AND {value} != '-0' THEN {value}
+        WHEN {kind} = 'boolean' THEN IF({value} = 'true', 'True', 'False')
+        WHEN {kind} != 'null'
+            THEN array_join(transform(regexp_extract_all({value}, {quote(_TOKEN)}, 0), part -> {respelled}), '') END"""
+
+
+def as_id(kind: str, text: str) -> str:
+    """A value, given as its ``value_kind`` and ``value_text``, as a 64-bit id; null if it is none.
 
     Numbers are cut toward zero, booleans are 1 and 0, and a string must spell an integer.
     """
-    return f"""CASE
-        WHEN {kind} = 'string' THEN try_cast(regexp_extract({text}, {quote(_INTEGER_TEXT)}, 1) AS BIGINT)
-        WHEN contains({text}, 'E') AND abs(try_cast({text} AS DOUBLE)) >= power(2, 63) THEN NULL
-        ELSE coalesce(try_cast({text} AS BIGINT), {_value(parsed, key, "BIGINT")}) END"""
+    return f"""CASE {kind}
+        WHEN 'string' THEN try_cast(regexp_extract({text}, {quote(_INTEGER_TEXT)}, 1) AS BIGINT)
+        WHEN 'boolean' THEN bigint({text} = 'True')
+        WHEN 'number' THEN try_cast({_whole_part(text)} AS BIGINT) END"""
+
+
+def _whole_part(number: str) -> str:
+    """The sign and the digits before the point, once the exponent has moved it. Twenty digits stand for any more."""
+    exponent = "double(coalesce(get(halves, 1), '0'))"
+    places = f"int(least(20, greatest(0, length(digits) - length(coalesce(get(sides, 1), '')) + {exponent})))"
+    moved = let(
+        f"concat(IF(startswith({number}, '-'), '-0', '0'), rpad(digits, {places}, '0'))",
+        halves=f"split({number}, '[eE]')",
+        sides="split(halves[0], '[.]')",
+        digits="trim(LEADING '-0' FROM array_join(sides, ''))",
+    )
+    return f"IF({number} RLIKE '[eE]', {moved}, substring_index({number}, '.', 1))"
+
+
+def _unescaped(string: str) -> str:
+    whole_characters = f"regexp_replace({string}, {quote(_UP_TO_LONE_SURROGATE)}, '$1\\uFFFD')"
+    return f"""IF(contains({string}, '\\\\'), from_json('[' || {whole_characters} || ']', 'ARRAY<STRING>')[0],
+        substring({string}, 2, length({string}) - 2))"""
+
 
+def _items(item: str, closer: str) -> str:
+    return rf"{SPACE}(?:(?:{item}){SPACE}(?:,{SPACE}(?!\{closer})|(?=\{closer})))*+"
 
-def _value(parsed: str, key: str | None, sql_type: str) -> str:
-    path = f"$.{key}" if key else "$"
-    return f"try_variant_get({parsed}, '{path}', '{sql_type}')"
 
+def _value(levels: int) -> str:
+    if not levels:
+        return SCALAR
+    inner = _value(levels - 1)
+    return rf"{SCALAR}|\{{{_items(f'{STRING}{SPACE}:{SPACE}(?:{inner})', '}')}\}}|\[{_items(inner, ']')}\]"
 
-def _scalar_type(parsed: str, key: str | None) -> str:
-    return f"schema_of_variant({_value(parsed, key, 'VARIANT')})"
+
+def _other_member(keys: Sequence[str]) -> str:
+    """A member whose key has no escapes, and so is plainly none of ``keys``."""
+    return rf'"(?!(?:{"|".join(keys)})"){UNESCAPED}"{SPACE}:{SPACE}(?:{_value(PATTERN_LEVELS)})'
+
+
+def _walk_tokens(raw: str, keys: Sequence[str]) -> str:
+    """``top_level_values`` at any depth: each token must suit the one before it and the innermost open bracket.
+
+    The state has the ``open`` brackets, innermost first, and what came ``last``: a punctuation mark, ``key`` or
+    ``value``, or null after a fault. It also notes from which token to which the value of each key runs.
+    """
+    inside = "left(walk.open, 1)"
+    last = f"""CASE
+        WHEN token = '}}' THEN IF({inside} = '{{' AND walk.last IN ('{{', 'value'), 'value', NULL)
+        WHEN token = ']' THEN IF({inside} = '[' AND walk.last IN ('[', 'value'), 'value', NULL)
+        WHEN walk.last = 'value' THEN IF(token = ',' AND walk.open != '', ',', NULL)
+        WHEN walk.last = 'key' THEN IF(token = ':', ':', NULL)
+        WHEN walk.last != ':' AND {inside} = '{{' THEN IF(startswith(token, '"') AND token != '"', 'key', NULL)
+        WHEN token IN ('{{', '[') THEN token
+        WHEN length(token) > 1 OR token BETWEEN '0' AND '9' THEN 'value' END"""
+    opened = """CASE WHEN token IN ('{', '[') THEN token || walk.open
+        WHEN token IN ('}', ']') THEN substring(walk.open, 2) ELSE walk.open END"""
+    names_member = "(walk.open = '{' AND token = ':' AND walk.last = 'key')"
+    ends_member = "(walk.open = '{' AND token IN (',', '}'))"
+    wanted = f"array({', '.join(map(quote, keys))})"
+    noted = "transform(walk.spans, (span, key) -> IF(key + 1 = walk.key, array(walk.start, walk.seen), span))"
+    walked = f"""aggregate(
+        tokens,
+        struct('' AS open, ':' AS last, 0 AS seen, 0L AS key, 0 AS start, array_repeat(array(0, 0), {len(keys)}) AS spans),
+        (walk, token) -> IF(walk.last IS NULL, walk, struct(
+            {opened} AS open, {last} AS last, walk.seen + 1 AS seen,
+            IF({names_member}, array_position({wanted}, {_unescaped("tokens[walk.seen - 1]")}), walk.key) AS key,
+            IF({names_member}, walk.seen + 1, walk.start) AS start,
+            IF({ends_member}, {noted}, walk.spans) AS spans)),
+        walk -> IF(walk.last = 'value' AND walk.open = '',
+            transform(walk.spans, span -> array_join(slice(tokens, span[0] + 1, span[1] - span[0]), '')), NULL))"""
+    return let(walked, tokens=f"regexp_extract_all({raw}, {quote(_TOKEN)}, 0)")

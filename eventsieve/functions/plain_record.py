@@ -1,4 +1,4 @@
-"""A shortcut that spares the usual record the JSON parser, which costs several times more.
+"""A shortcut that spares the usual record the general checks, which cost several times more.
 
 A plain record has the three keys, in any order, with a positive user id, a time in a usual spelling
 and a type without escapes. Its other values have at most two levels. One pattern proves such a
@@ -6,13 +6,10 @@ record to be strict JSON and picks out its values.
 """
 
 from eventsieve.functions.iso8601 import USUAL_TIME, cast_usual_time
+from eventsieve.functions.json_values import SCALAR, SPACE, STRING, UNESCAPED
 from eventsieve.functions.sql import quote
 
-_SPACE = r"[ \t\r\n]*"
-_UNESCAPED = r'[^"\\\x00-\x1f]*'
-_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_UNESCAPED})*+"'
-_SCALAR = rf"{_STRING}|-?(?:0|[1-9]\d*)(?:\.\d+)?|true|false|null"
-_STRING_ARRAY = rf"\[{_SPACE}(?:{_STRING}(?:,{_SPACE}{_STRING})*+{_SPACE})?\]"
+_STRING_ARRAY = rf"\[{SPACE}(?:{STRING}(?:,{SPACE}{STRING})*+{SPACE})?\]"
 
 
 def plain_fields(raw: str) -> str:
@@ -25,7 +22,7 @@ def plain_fields(raw: str) -> str:
         (
             r'"user_id": ?("?)([1-9]\d{0,17})\1',
             rf'"event_time": ?"({USUAL_TIME})"',
-            rf'"event_type"(:) ?"({_UNESCAPED})"',
+            rf'"event_type"(:) ?"({UNESCAPED})"',
             rf'"(?!user_id"|event_time"|event_type")\w+": ?(?:{_value(2)})',
         )
     )
@@ -39,11 +36,11 @@ def plain_time(fields: str) -> str:
 
 
 def _members(member: str) -> str:
-    return rf'{_SPACE}(?:(?:{member})(?:,{_SPACE}(?=")|{_SPACE}(?=\}})))*+'
+    return rf'{SPACE}(?:(?:{member})(?:,{SPACE}(?=")|{SPACE}(?=\}})))*+'
 
 
 def _value(levels: int) -> str:
     if not levels:
-        return _SCALAR
+        return SCALAR
     member = rf'"\w+": ?(?:{_value(levels - 1)})'
-    return rf"{_SCALAR}|\{{{_members(member)}\}}|{_STRING_ARRAY}"
+    return rf"{SCALAR}|\{{{_members(member)}\}}|{_STRING_ARRAY}"

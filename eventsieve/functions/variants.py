@@ -1,0 +1,34 @@
+"""Listing the members of JSON records with Spark's variant type, which tells ``1`` from ``"1"`` and null from absent."""
+
+from pyspark.sql import DataFrame
+
+from eventsieve.functions.sql import let
+
+
+def select_with_json(records: DataFrame, *columns: str) -> DataFrame:
+    """``selectExpr`` in which ``try_parse_json`` accepts a repeated key and keeps its last value.
+
+    The setting for this has to stay on, since Spark reads it again whenever it copies the plan.
+    """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return records.selectExpr(*columns)
+
+
+def json_type(parsed: str) -> str:
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a variant."""
+    scalars = "map('STR', 'string', 'BOO', 'boolean', 'VOI', 'null', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"
+    return f"""CASE
+        WHEN try_variant_get({parsed}, '$', 'STRUCT<any: BOOLEAN>') IS NOT NULL THEN 'object'
+        WHEN try_variant_get({parsed}, '$', 'ARRAY<BOOLEAN>') IS NOT NULL THEN 'array'
+        ELSE try_element_at({scalars}, substring(schema_of_variant({parsed}), 1, 3)) END"""
+
+
+def members(raw: str) -> str:
+    """The top-level ``key`` and variant ``value`` pairs of ``raw``, each key's last; null unless strict JSON."""
+    backwards = f"reverse(map_entries(from_json({raw}, 'MAP<STRING, VARIANT>')))"
+    last_only = "filter(pairs, (pair, place) -> array_position(keys, pair.key) = place + 1)"
+    return let(
+        f"IF(size(array_distinct(keys)) = size(keys), pairs, {last_only})",
+        pairs=f"IF(try_parse_json({raw}) IS NULL, NULL, {backwards})",
+        keys="pairs.key",
+    )

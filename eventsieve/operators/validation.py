@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from eventsieve import schema
 from eventsieve.functions.iso8601 import is_blank, parse_instant
-from eventsieve.functions.json_values import as_id, json_type, value_text
+from eventsieve.functions.json_values import as_id, top_level_values, value_kind, value_text
 from eventsieve.functions.plain_record import plain_fields, plain_time
 from eventsieve.functions.sql import let, one_of, quote
 from eventsieve.schema import EVENT_KEY
@@ -22,15 +22,6 @@ _PLAIN_VERDICT = """struct(
     IF(endswith(plain[3], '"'), 'string', 'number') AS user_id_kind, 'string' AS event_time_kind)"""
 
 
-def select_with_json(records: DataFrame, *columns: str) -> DataFrame:
-    """``selectExpr`` in which ``try_parse_json`` accepts a repeated key and keeps its last value.
-
-    The setting for this has to stay on, since Spark reads it again whenever it copies the plan.
-    """
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return records.selectExpr(*columns)
-
-
 def check_records(records: DataFrame) -> DataFrame:
     """Check the JSON text in ``raw``. All columns pass through, and these are added:
 
@@ -39,12 +30,11 @@ def check_records(records: DataFrame) -> DataFrame:
     - ``user_id_text``, ``event_time_text``, ``event_type_text``: the values as they were sent;
     - ``user_id_kind``, ``event_time_kind``: the JSON types of those two.
     """
-    checked = select_with_json(
-        records,
+    checked = records.selectExpr(
         "*",
         f"{plain_fields('raw')} AS plain",
         f"{plain_time('plain')} AS plain_time",
-        f"IF(plain_time IS NOT NULL, {_PLAIN_VERDICT}, {_parsed_verdict()}) AS verdict",
+        f"IF(plain_time IS NOT NULL, {_PLAIN_VERDICT}, {_general_verdict()}) AS verdict",
     )
     # Filters cannot pass a generator. Without this one, Spark would copy the parsing into each of them.
     return checked.selectExpr("* EXCEPT (plain, plain_time, verdict)", "inline(array(verdict))")
@@ -81,11 +71,11 @@ def _per_key(expression: Callable[[str], str]) -> str:
     return f"struct({', '.join(f'{expression(key)} AS {key}' for key in EVENT_KEY)})"
 
 
-def _parsed_verdict() -> str:
-    """The verdict on any record, from its parsed form."""
+def _general_verdict() -> str:
+    """The verdict on any record, from the JSON text of its values."""
     missing = " ".join(f"WHEN kinds.{key} IS NULL THEN {quote(schema.MISSING_KEY[key])}" for key in EVENT_KEY)
     reason = f"""CASE
-        WHEN parsed IS NULL THEN {quote(schema.BAD_JSON)}
+        WHEN sent IS NULL THEN {quote(schema.BAD_JSON)}
         {missing}
         WHEN kinds.event_time != 'string' THEN {quote(schema.TIME_NOT_A_STRING)}
         WHEN moment IS NULL AND {is_blank("texts.event_time")} THEN {quote(schema.TIME_EMPTY)}
@@ -98,9 +88,9 @@ def _parsed_verdict() -> str:
         kinds.user_id AS user_id_kind, kinds.event_time AS event_time_kind)"""
     return let(
         verdict,
-        parsed="try_parse_json(raw)",
-        kinds=_per_key(lambda key: json_type("parsed", key)),
-        texts=_per_key(lambda key: value_text("raw", "parsed", key, f"kinds.{key}")),
+        sent=top_level_values("raw", EVENT_KEY),
+        kinds=_per_key(lambda key: value_kind(f"sent[{EVENT_KEY.index(key)}]")),
+        texts=_per_key(lambda key: value_text(f"sent[{EVENT_KEY.index(key)}]", f"kinds.{key}")),
         moment=f"IF(kinds.event_time = 'string', {parse_instant('texts.event_time')}, NULL)",
-        account=as_id("parsed", "user_id", "kinds.user_id", "texts.user_id"),
+        account=as_id("kinds.user_id", "texts.user_id"),
     )

@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame
 from eventsieve import schema
 from eventsieve.functions.clock import HOUR, MICROS, bucket_start, micros_between, slot, utc_date
 from eventsieve.functions.iso8601 import is_blank
-from eventsieve.functions.json_values import json_type, members
 from eventsieve.functions.sql import exprs, one_of, quote
+from eventsieve.functions.variants import json_type, members, select_with_json
 from eventsieve.operators.counters import tally_events, tally_users, total_counters
 from eventsieve.operators.diagnosis import diagnose
 from eventsieve.operators.ordered import over
-from eventsieve.operators.validation import select_with_json
 from eventsieve.schema import EVENT_KEY
 from eventsieve.sources.scratch import checkpoint, materialize
 

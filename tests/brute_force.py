@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 from functools import cache
 
 from tests.support import read_table
@@ -70,17 +71,30 @@ def parse_time(text: str) -> datetime | None:
     return None
 
 
+class Number(Decimal):
+    """A JSON number with a fraction or an exponent: its exact value, and its text as it was sent."""
+
+    def __init__(self, text: str):
+        self.text = text
+
+
+def as_json(value) -> str:
+    if isinstance(value, list):
+        return f"[{','.join(map(as_json, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{as_json(key)}:{as_json(item)}" for key, item in value.items()) + "}"
+    return value.text if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+
 def as_text(value) -> str:
-    if isinstance(value, list | dict):
-        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    return str(value)
+    return re.sub("[\ud800-\udfff]", "\ufffd", as_json(value) if isinstance(value, list | dict | Number) else str(value))
 
 
 def as_user(value) -> int | None:
     if isinstance(value, str):
         value = value.strip(WHITE_SPACE)
         value = int(value) if re.fullmatch(r"[+-]?[0-9]+", value) else None
-    return int(value) if isinstance(value, int | float) and -(2**63) - 1 < value < 2**63 else None
+    return int(value) if isinstance(value, int | Number) and -(2**63) - 1 < value < 2**63 else None
 
 
 @dataclass
@@ -94,7 +108,7 @@ class Record:
 
     def __post_init__(self):
         try:
-            self.values = json.loads(self.raw, parse_constant=int)
+            self.values = json.loads(self.raw, parse_constant=int, parse_float=Number)
         except ValueError:
             self.values = None
         sent = self.values or {}

@@ -87,6 +87,14 @@ RECORDS = {
         for sent in (",", ",'a':1", ',"a":NaN', ',"a":01', ',"a":"\\q"', ',"a":"\t"', ',"a":[1,]')
     },
     record(kind='[{"é":"ü","è":2}]'): (7, TIME, '[{"é":"ü","è":2}]'),
+    record(user="1.23456789012345678e17"): (123456789012345678, TIME, "view"),
+    record(user="9.223372036854775807e18"): (2**63 - 1, TIME, "view"),
+    record(user="-0.0079E+3"): (-7, TIME, "view"),
+    **{record(user=sent): (0, TIME, "view") for sent in ("0." + "9" * 45, "0e99999999999", "5e-99999999999", "-0.5")},
+    **{record(kind=sent): (7, TIME, sent) for sent in ("1e999", "0.0001", "[0.0001]", "[12345678.5]", '["a b"]')},
+    record(kind='"\\ud800"'): (7, TIME, "\ufffd"),
+    record(kind='"?\\udc00\\\\ud801\\ud83d\\ude00\\ud801"'): (7, TIME, "?\ufffd\\ud801\U0001f600\ufffd"),
+    record(kind='["\\u00e9\\n"]'): (7, TIME, '["é\\n"]'),
     "{}": "missing_key_or_bad_schema: 'user_id'",
     record().replace("user_id", "USER_ID"): "missing_key_or_bad_schema: 'user_id'",
     '{"user_id":null}': "missing_key_or_bad_schema: 'event_time'",
@@ -142,8 +150,26 @@ def test_coercions_and_the_order_of_checks(spark):
     assert verdicts(spark, RECORDS) == RECORDS
 
 
+def test_neither_size_nor_white_space_changes_a_verdict(spark):
+    extras = [("a", "1" * 1001), ("k" * 60_000, "1"), ("a", '"' + "x" * 21_000_000 + '"'), ("a", "[" * 1001 + "]" * 1001)]
+    sent = [record(extra=f',"{key}"{space}:{value}') for key, value in extras for space in ("", " ")]
+    assert list(verdicts(spark, sent).values()) == [(7, TIME, "view")] * len(sent)
+
+
+def test_slightly_altered_deep_records(spark):
+    """These lie too deep for the pattern, or have an escape in a key, so they are read token by token."""
+    chance = random.Random(0)
+    extras = [',"a":[[{"b":[{"user_id":[1, 2.5e3,null]},{}]},[]], "x"]', ',"event\\u005ftype" : [{"k":-1}, true]']
+    altered = {
+        raw
+        for _ in range(8000)
+        for raw in brute_force.split(mutated(chance, record(extra=chance.choice(extras)), '{}[]",:\\ \t01.-x'))
+    }
+    assert verdicts(spark, altered) == expected_verdicts(altered)
+
+
 def test_slightly_altered_records(spark):
-    """Most of these are one character away from the shortcut that avoids the JSON parser."""
+    """Most of these are one character away from the shortcut for plain records."""
     chance = random.Random(0)
     extras = [
         "",
