@@ -1,15 +1,19 @@
-"""Records from JSON event files.
+"""Records from JSON event files, whatever their sizes and names. Compressed files are known by their endings.
 
 Every reader returns ``file_path``, ``block``, ``record_no`` and ``raw``. Ordering by the first three
-gives the input order, and ``record_no`` has no gaps within a block. As everywhere in Spark, files
-whose names start with ``_`` or ``.`` are passed over.
+gives the input order, and ``record_no`` has no gaps within a block.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventsieve.functions.splitting import decode_utf8
+from eventsieve.functions.sql import exprs
 from eventsieve.operators.records import split_into_records
-from eventsieve.sources.large_files import read_in_blocks
+from eventsieve.sources.large_files import cut_at_braces, join_at_borders
+from eventsieve.sources.scratch import local_frame
+from eventsieve.sources.sequential_files import IS_COMPRESSED, hidden_files, read_stretches
 
 FILE_BLOCK = ("file_path", "block")
 
@@ -22,20 +26,50 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path", "_metadata.file_block_start AS block", "value AS content"
     )
+    if hidden := hidden_files(spark, path):
+        each_line = rf"explode(split({decode_utf8('value')}, '[\r\n]')) AS content"
+        stretches = read_stretches(_listed(spark, hidden), b"\n")
+        lines = lines.unionByName(stretches.selectExpr("file_path", "file_block_start AS block", each_line))
     # One task reads a block from start to end, so the id counts its records in order, also on a retry.
     return block_records(lines).selectExpr(*FILE_BLOCK, "monotonically_increasing_id() AS record_no", "raw")
 
 
 def read_json_objects(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """Records of files in any layout and of any size: lines, arrays, pretty-printed or concatenated objects."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    is_large = f"_metadata.file_size > {large_file_bytes}"
-    blocks = files.where(f"NOT {is_large}").selectExpr("_metadata.file_path", "0L AS block", "content")
-    if not files.where(is_large).isEmpty():
-        blocks = blocks.unionByName(read_in_blocks(spark, path, large_file_bytes))
+    """Records of files in any layout: lines, arrays, pretty-printed or concatenated objects."""
+    files, hidden = _visible_files(spark, path), hidden_files(spark, path)
+    is_large = f"file_size > {large_file_bytes}"
+    blocks = files.where(f"NOT {is_large} AND NOT {IS_COMPRESSED}").selectExpr("file_path", "0L AS block", "content")
+    any_large, any_compressed = files.selectExpr(f"max({is_large})", f"max({IS_COMPRESSED})").first()
+    stretches = [cut_at_braces(spark, path).where(f"{is_large} AND NOT {IS_COMPRESSED}")] if any_large else []
+    if any_compressed or hidden:
+        stretches.append(read_stretches(_sequential_files(files, hidden), b"{"))
+    if stretches:
+        blocks = blocks.unionByName(join_at_borders(reduce(DataFrame.unionByName, stretches)))
     return block_records(blocks)
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path`` and the decompressed ``content`` of each file, which must be under 2 GB."""
+    files = _visible_files(spark, path)
+    stretches = read_stretches(_sequential_files(files, hidden_files(spark, path)), b"{")
+    in_order = "sort_array(collect_list(struct(file_block_start, string(value) AS value))).value"
+    joined = stretches.groupBy("file_path").agg(*exprs(f"binary(array_join({in_order}, '{{')) AS content"))
+    return files.where(f"NOT {IS_COMPRESSED}").select("file_path", "content").unionByName(joined)
+
+
 def block_records(blocks: DataFrame) -> DataFrame:
     """The records in the bytes ``content`` of each block."""
     return split_into_records(blocks.selectExpr(*FILE_BLOCK, f"{decode_utf8('content')} AS text"), "text")
+
+
+def _visible_files(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path", "_metadata.file_size", "content")
+
+
+def _listed(spark: SparkSession, uris: list[str]) -> DataFrame:
+    return local_frame(spark, [(uri,) for uri in uris], "file_path STRING")
+
+
+def _sequential_files(visible: DataFrame, hidden: list[str]) -> DataFrame:
+    return visible.where(IS_COMPRESSED).select("file_path").unionByName(_listed(visible.sparkSession, hidden))

@@ -1,10 +1,18 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+import sys
+from collections.abc import Iterator
+from urllib.parse import quote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Lets ``for_pyarrow`` run on executors that do not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for ``path``."""
@@ -18,6 +26,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def for_pyarrow(qualified_path: str) -> str:
+    """The URI by which pyarrow finds a ``qualified`` path."""
+    return re.sub("^s3a:", "s3:", quote(qualified_path, safe=":/@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -35,6 +48,46 @@ def holds_only(spark: SparkSession, path: str, names: str) -> bool:
     return len(matching) == len(system.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, names: str) -> list[str]:
+    """The paths in ``folder`` that match the glob ``names``, relative to it."""
+    system, location = _locate(spark, f"{literal_glob(folder)}/{names}")
+    depth = names.count("/") + 1
+    return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in system.globStatus(location) or ()]
+
+
+def literal_glob(path: str) -> str:
+    """The glob that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def named_anywhere_in(spark: SparkSession, glob: str, initials: str, unless: re.Pattern) -> list[str]:
+    """The URIs of the files at or under ``glob`` with a name on their way that starts with one of ``initials``.
+
+    Those with a name on their way that matches ``unless`` are left out. Hadoop searches a level at a time, so
+    the other files are never handed to Python.
+    """
+    system, location = _locate(spark, glob)
+
+    def files_in(status: JavaObject) -> Iterator[str]:
+        if unless.fullmatch(status.getPath().getName()):
+            return
+        if not status.isDirectory():
+            yield _locate(spark, status.getPath().toString())[1].toUri().toString()
+            return
+        for entry in system.listStatus(status.getPath()):
+            yield from files_in(entry)
+
+    starts_so = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"[{initials}]*")
+    named_outright = (status for status in system.globStatus(location, starts_so) or () if not status.isDirectory())
+    found, depth = {uri for status in named_outright for uri in files_in(status)}, 1
+    while system.globStatus(level := location.suffix("/*" * depth)):
+        for status in system.globStatus(level, starts_so):
+            if not any(map(unless.fullmatch, status.getPath().toString().split("/")[-depth:])):
+                found.update(files_in(status))
+        depth += 1
+    return sorted(found)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -65,3 +118,10 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made, under a name of its own, during this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)

@@ -5,14 +5,17 @@ nesting depth, and whether a string is open. So the file is cut blindly into pie
 
 1. every piece works out, in parallel, what it would do to each state it might begin in;
 2. these summaries, about one row per megabyte, are chained in order, which gives the true states;
-3. the end of a record that began in an earlier piece is handed back to that piece.
+3. the fragments of each record that crosses a border are put together.
 
-Each piece is then a text that starts outside any record, and is split like any other.
+Only those fragments are shuffled. A piece assumes that it comes to rest between records, and the whole
+records that follow stay where they are. It is cut anew only if the chain proves that wrong.
 """
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,61 +23,62 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from eventsieve.functions.sql import exprs
+from eventsieve.operators.validation import EVIDENCE_LENGTH
 from eventsieve.schema import column_names
 from eventsieve.sources.scratch import materialize
 
 # Lets the task functions below run on executors that do not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most that Spark's JSON parser takes. A longer record, such as the rest of a file after a lost
-# brace, is skipped in any case, so it is not put together any further than this.
-MAX_RECORD_BYTES = 128 << 20
-
 _UP_TO_BRACE = re.compile(rb'(?s)(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+')
 _REST_OF_STRING = re.compile(rb'(?s)(?:[^"\\]++|\\.)*+"')
+_MAX_CHARACTER_BYTES = 4
 
 _SPLIT = ["file_path", "file_size", "file_block_start"]
-_PIECE = ["file_path", "block"]
+_PIECE = ["file_path", "piece"]
 
-# An outcome is (bytes that belong to an earlier record, depth at the end, 1 if a string is open there).
+# A piece's bytes before ``head`` belong to an earlier record, and those from ``tail`` to one that it leaves open.
+# An outcome is (head, tail, depth at the end, 1 if a string is open there).
 _OUTCOMES = "ARRAY<ARRAY<BIGINT>>"
 _PIECES = (
-    "file_path STRING, file_size BIGINT, block BIGINT, content BINARY, size BIGINT,"
+    "file_path STRING, file_size BIGINT, piece BIGINT, content BINARY, size BIGINT, head BIGINT, tail BIGINT,"
     f" unquoted {_OUTCOMES}, quoted {_OUTCOMES}"
 )
-_HANDOVERS = "file_path STRING, block BIGINT, head BIGINT, owner BIGINT"
-_PIECE_NAMES, _HANDOVER_NAMES = column_names(_PIECES), column_names(_HANDOVERS)
+_BORDERS = "file_path STRING, piece BIGINT, head BIGINT, tail BIGINT, owner BIGINT, ending STRING, as_assumed BOOLEAN"
+_BORDER_TYPES = (pa.string(), *[pa.int64()] * 4, pa.string(), pa.bool_())
+_PIECE_NAMES, _BORDER_SCHEMA = column_names(_PIECES), pa.schema(zip(column_names(_BORDERS), _BORDER_TYPES, strict=True))
 
 
-def read_in_blocks(spark: SparkSession, path: str | list[str], larger_than: int = 0) -> DataFrame:
-    """``file_path``, ``block`` and ``content``: the files above a size, in parts that cut no record."""
-    # With the opening brace as its line end, Spark's text reader splits any layout, even one long line.
-    stretches = (
-        spark.read.text(path, lineSep="{", recursiveFileLookup=True)
-        .where(f"_metadata.file_size > {larger_than}")
-        .selectExpr(*(f"_metadata.{field}" for field in _SPLIT), "binary(value) AS value")
-    )
-    pieces = materialize(stretches.mapInArrow(_summarize_pieces, _PIECES))
+def cut_at_braces(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The stretches between opening braces. So Spark's text reader splits any layout, even one long line."""
+    stretches = spark.read.text(path, lineSep="{", recursiveFileLookup=True)
+    return stretches.selectExpr(*(f"_metadata.{field}" for field in _SPLIT), "binary(value) AS value")
+
+
+def join_at_borders(stretches: DataFrame) -> DataFrame:
+    """``file_path``, ``block`` and ``content``: the files behind ``cut_at_braces``, in parts that cut no record.
+
+    Every record that closes is whole. One that never does is skipped whatever it holds, so its block has only
+    the start that the audit shows. ``file_size`` may be null if the stretches lack nothing but the braces between.
+    """
+    pieces = materialize(stretches.select(*_SPLIT, "value").mapInArrow(_summarize_pieces, _PIECES))
     summaries = pieces.drop("content").repartition("file_path").sortWithinPartitions(*_PIECE)
-    handovers = summaries.mapInArrow(_chain_pieces, _HANDOVERS)
-    # The reader drops a byte order mark, of three bytes, and a brace at the very end. The sizes tell which.
-    endings = pieces.groupBy("file_path").agg(
-        *exprs("max(block) AS block", "IF((max(file_size) - sum(size)) % 3 = 1, '{', '') AS ending")
+    borders = materialize(summaries.mapInArrow(_chain_pieces, _BORDERS))
+    corrections = materialize(borders.where("NOT as_assumed").select(*_PIECE, "head", "tail", "ending"))
+    pieces = pieces.join(corrections.toDF(*_PIECE, "true_head", "true_tail", "ending"), _PIECE, "left").selectExpr(
+        *_PIECE,
+        "concat(content, binary(coalesce(ending, ''))) AS content",
+        "int(coalesce(true_head, head)) AS head",
+        "int(coalesce(true_tail, tail)) AS tail",
     )
 
-    # A piece's first head bytes go to its owner, and the rest starts a block of its own.
-    whole = "concat(content, binary(coalesce(ending, '')))"
-    halves = f"""inline(array(
-        struct(owner AS block, substring({whole}, 1, int(head)) AS part),
-        struct(block, substring({whole}, int(head) + 1) AS part)))"""
-    parts = (
-        pieces.join(handovers, _PIECE)
-        .join(endings, _PIECE, "left")
-        .selectExpr("file_path", "block AS place", halves)
-    )
-    in_order = "sort_array(collect_list(struct(place, string(part) AS part))).part"
-    blocks = parts.where("block IS NOT NULL").groupBy(*_PIECE)
-    return blocks.agg(*exprs(f"binary(array_join({in_order}, '')) AS content"))
+    ends = pieces.selectExpr(*_PIECE, "substring(content, 1, head) AS front", "substring(content, tail + 1) AS back")
+    halves = "inline(array(struct(owner, front AS part), struct(piece AS owner, back AS part)))"
+    parts = ends.join(borders.select(*_PIECE, "owner"), _PIECE).selectExpr(*_PIECE, halves)
+    in_order = "sort_array(collect_list(struct(piece, string(part) AS part))).part"
+    crossing = parts.where("owner IS NOT NULL").groupBy("file_path", *exprs("2 * owner + 1 AS block"))
+    inner = pieces.selectExpr("file_path", "2 * piece AS block", "substring(content, head + 1, tail - head) AS content")
+    return inner.unionByName(crossing.agg(*exprs(f"binary(array_join({in_order}, '')) AS content")))
 
 
 def _summarize_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,28 +90,29 @@ def _summarize_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for split, content in zip(splits.drop(["value_list"]).to_pylist(), contents, strict=True):
             path, size, start = key = tuple(split.values())
             # Every stretch takes at least a byte, so these numbers never reach the next split's start.
-            block = start + pieces_so_far.get(key, 0)
-            pieces_so_far[key] = block - start + 1
-            content = b"{" + content if block else content
-            values = (path, size, block, content, len(content), *_outcomes(content))
+            piece = start + pieces_so_far.get(key, 0)
+            pieces_so_far[key] = piece - start + 1
+            content = b"{" + content if piece else content
+            unquoted, quoted = _outcomes(content)
+            values = (path, pa.scalar(size, pa.int64()), piece, content, len(content), *unquoted[-2][:2], unquoted, quoted)
             yield pa.record_batch([[value] for value in values], _PIECE_NAMES)
 
 
-def _outcomes(piece: bytes) -> list[list[tuple[int, int, int]]]:
+def _outcomes(piece: bytes) -> list[list[tuple[int, ...]]]:
     """For a start outside and inside a string: the outcome for each starting depth, from 0.
 
     A list ends with the first depth that the piece never leaves; deeper ones only add to its depth.
     """
-    endings: dict[int, tuple[int, int]] = {-1: (0, 0)}
+    endings: dict[int, tuple[int, int, int]] = {-1: (len(piece), 0, 0)}
 
-    def from_outside(head: int) -> tuple[int, int, int]:
+    def from_outside(head: int) -> tuple[int, ...]:
         # Scans soon meet at the start of some record, and from there on the ending is known.
         starts, start = [], piece.find(b"{", head)
         while start not in endings:
             starts.append(start)
             end, depth, quoted = _leave_record(piece, start + 1, 0)
             if depth:
-                endings[start] = (depth, quoted)
+                endings[start] = (start, depth, quoted)
             else:
                 start = piece.find(b"{", end)
         endings.update(dict.fromkeys(starts, endings[start]))
@@ -120,7 +125,7 @@ def _outcomes(piece: bytes) -> list[list[tuple[int, int, int]]]:
         while not depth:
             outcomes.append(from_outside(head))
             head, depth, quoted = _leave_record(piece, head, 0)
-        both.append([*outcomes, (head, depth, quoted)])
+        both.append([*outcomes, (head, head, depth, quoted)])
     return both
 
 
@@ -141,23 +146,33 @@ def _leave_record(piece: bytes, place: int, in_string: int) -> tuple[int, int, i
 
 
 def _chain_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow each file's state from piece to piece, noting whose record a piece's ``head`` belongs to."""
-    path = None
-    for batch in batches:
-        heads, owners = [], []
-        for piece in batch.to_pylist():
-            if piece["file_path"] != path:
-                path, depth, quoted, owner, handed = piece["file_path"], 0, 0, None, 0
-            outcomes = piece["quoted" if quoted else "unquoted"]
-            beyond = depth - (len(outcomes) - 1)
-            head, depth, quoted = outcomes[-1 if beyond >= 0 else depth]
-            # A piece that never leaves its record goes back whole, with the file's last brace if there is one.
-            heads.append(head + 1 if beyond >= 0 else head)
-            owners.append(owner if handed <= MAX_RECORD_BYTES else None)
-            if beyond >= 0:
-                depth, handed = depth + beyond, handed + head
-            else:
-                owner, handed = piece["block"], 0
-        yield pa.record_batch(
-            [batch["file_path"], batch["block"], heads, pa.array(owners, pa.int64())], _HANDOVER_NAMES
-        )
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    borders = (border for _, own in groupby(pieces, itemgetter("file_path")) for border in _chain_file(own))
+    for some in batched(borders, 10_000):
+        yield pa.RecordBatch.from_pylist(some, _BORDER_SCHEMA)
+
+
+def _chain_file(pieces: Iterable[dict]) -> Iterator[dict]:
+    """Follow a file's state from piece to piece, noting the ``owner``: the piece in which a head's record began."""
+    depth, quoted, size, unsettled = 0, 0, 0, []
+    for piece in pieces:
+        outcomes = piece["quoted" if quoted else "unquoted"]
+        beyond = depth - (len(outcomes) - 1)
+        owner = unsettled[0]["piece"] if depth else None
+        head, tail, depth, quoted = outcomes[-1 if beyond >= 0 else depth]
+        if beyond < 0:
+            yield from unsettled
+            unsettled = []
+        border = {"file_path": piece["file_path"], "piece": piece["piece"], "head": head, "tail": tail, "owner": owner}
+        unsettled.append(border | {"as_assumed": (head, tail) == (piece["head"], piece["tail"])})
+        depth, size = depth + max(beyond, 0), size + piece["size"]
+
+    # The text reader drops a byte order mark, of three bytes, and a brace at the very end. The sizes tell which.
+    if piece["file_size"] is not None and (piece["file_size"] - size) % 3 == 1:
+        grown = int(beyond >= 0)
+        unsettled[-1] |= {"ending": "{", "as_assumed": False, "head": head + grown, "tail": tail + grown}
+    yield unsettled[0]
+    gathered = 0
+    for border in unsettled[1:]:
+        yield border if gathered < EVIDENCE_LENGTH * _MAX_CHARACTER_BYTES else border | {"owner": None}
+        gathered += border["head"]

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -11,17 +12,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventsieve.session import default_settings
-from eventsieve.sources.filesystem import make_temporary_folder
+from eventsieve.sources.filesystem import make_temporary_folder, remove_own_folder
+
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one gets its own, until it ends."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="eventsieve-")
+        folder = make_temporary_folder(spark, tempfile.gettempdir())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -42,10 +45,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now into a Parquet table, which later steps can prune, filter and size."""
     spark = frame.sparkSession
     path = make_temporary_folder(spark, shared_folder(spark))
+    _made_in_block.get([]).append(path)
     frame.write.mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` writes within a ``with`` block when the block ends, not when the application does."""
+    token = _made_in_block.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for path in made:
+            remove_own_folder(spark, path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Compute ``frame`` once for the actions in a ``with`` block. Lost blocks are recomputed."""

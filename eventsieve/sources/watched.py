@@ -1,6 +1,7 @@
 """Streams of what appears in a folder. Files must appear whole, for instance by being moved in."""
 
-import re
+import logging
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from eventsieve.operators.ordered import over
 from eventsieve.operators.records import payload_records
 from eventsieve.sources.files import FILE_BLOCK, LARGE_FILE_BYTES, block_records
-from eventsieve.sources.large_files import read_in_blocks
+from eventsieve.sources.filesystem import literal_glob
+from eventsieve.sources.large_files import cut_at_braces, join_at_borders
 from eventsieve.sources.scratch import materialize
+from eventsieve.sources.sequential_files import IS_COMPRESSED, hidden_files, read_stretches
+
+log = logging.getLogger(__name__)
+
+# A backlog is taken up in batches of at most this many files, unless the caller says otherwise.
+FILES_PER_BATCH = 100_000
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,23 +29,33 @@ def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch:
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of ``file_path`` and ``content`` for each file that appears. A large file's content is left null."""
+    """A stream of ``file_path`` and ``content`` for each file that appears, null if it is large or compressed."""
     files = _watch(spark, folder, "binaryFile", _BINARY_FILE, files_per_batch)
-    is_large = f"_metadata.file_size > {LARGE_FILE_BYTES}"
-    small = files.where(f"NOT {is_large}").selectExpr("_metadata.file_path", "content")
-    return small.unionByName(files.where(is_large).selectExpr("_metadata.file_path", "binary(NULL) AS content"))
+    files = files.selectExpr("_metadata.file_path", "_metadata.file_size", "content")
+    is_plain = f"(file_size <= {LARGE_FILE_BYTES} AND NOT {IS_COMPRESSED})"
+    others = files.where(f"NOT {is_plain}").selectExpr("file_path", "binary(NULL) AS content")
+    return files.where(is_plain).select("file_path", "content").unionByName(others)
+
+
+def warn_of_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Name the files that a stream leaves alone, as their names mark them as still being written."""
+    if hidden := hidden_files(spark, folder):
+        log.warning("Not read until renamed, as their names start with '_' or '.': %s", ", ".join(hidden))
 
 
 def arrived_records(files: DataFrame) -> DataFrame:
     """``file_path``, ``record_no`` and ``raw`` for a cached micro-batch of ``watch_files``."""
-    records = payload_records(files, "file_path", "content")
-    large = [uri for (uri,) in files.where("content IS NULL").select("file_path").collect()]
-    return records.unionByName(_large_file_records(files.sparkSession, large)) if large else records
+    records, unread = payload_records(files, "file_path", "content"), files.where("content IS NULL")
+    names, stretches = unread.selectExpr("file_path", IS_COMPRESSED).collect(), []
+    if large := [literal_glob(unquote(uri)) for uri, compressed in names if not compressed]:
+        stretches.append(cut_at_braces(files.sparkSession, large))
+    if len(large) < len(names):
+        stretches.append(read_stretches(unread.where(IS_COMPRESSED), b"{"))
+    return records.unionByName(_pieced_records(reduce(DataFrame.unionByName, stretches))) if names else records
 
 
-def _large_file_records(spark: SparkSession, uris: list[str]) -> DataFrame:
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]
-    records = materialize(block_records(read_in_blocks(spark, paths)))
+def _pieced_records(stretches: DataFrame) -> DataFrame:
+    records = materialize(block_records(join_at_borders(stretches)))
     before = f"sum(count) {over(('file_path',), 'block')} - count AS before"
     offsets = records.groupBy(*FILE_BLOCK).count().selectExpr(*FILE_BLOCK, before)
     return records.join(offsets, list(FILE_BLOCK)).selectExpr("file_path", "before + record_no AS record_no", "raw")
@@ -49,6 +66,4 @@ def _watch(spark: SparkSession, folder: str, file_format: str, schema: str, file
     spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(max(spark.sparkContext.defaultParallelism, 16))))
     # A file that is moved in keeps its old modification time, and must not be ignored for that.
     reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder, file_format, schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH).load(folder, file_format, schema)

@@ -1,6 +1,9 @@
 """Cutting text and files into records. The damaged texts are made up for the tests."""
 
+import bz2
+import gzip
 import random
+from functools import partial
 
 import pytest
 
@@ -8,8 +11,8 @@ from eventsieve.functions.splitting import PATTERN_DEPTH, decode_utf8, split_rec
 from eventsieve.operators.validation import check_records, skipped_records, valid_events
 from eventsieve.plans import records as plans
 from eventsieve.session import settings
-from eventsieve.sources import large_files
-from eventsieve.sources.files import read_json_lines, read_json_objects
+from eventsieve.sources import sequential_files
+from eventsieve.sources.files import LARGE_FILE_BYTES, read_json_lines, read_json_objects
 from eventsieve.sources.scratch import local_frame
 from tests import brute_force
 from tests.support import assert_same_rows, record, rows
@@ -86,15 +89,32 @@ def test_files_read_by_many_tasks_give_the_same_records(spark, tmp_path, split_b
     assert [(path[-7:], raw) for path, _, _, raw in found] == expected
 
 
-def test_an_endless_record_is_one_skipped_record(spark, tmp_path, monkeypatch):
-    text = "\n".join([record(), record()[:-1], *[record("8")] * 200])
+@pytest.mark.parametrize("large_file_bytes", [1, LARGE_FILE_BYTES])
+def test_a_long_record_is_whole_and_an_endless_one_is_skipped(spark, tmp_path, large_file_bytes):
+    long = record("9", extra=',"items":[' + '{"a":1},' * 3000 + "{}]")
+    text = "\n".join([record(), long, record()[:-1], *[record("8")] * 500])
     (tmp_path / "events.json").write_text(text)
-    monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 1000)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
-        checked = check_records(read_json_objects(spark, str(tmp_path), large_file_bytes=1))
+        checked = check_records(read_json_objects(spark, str(tmp_path), large_file_bytes))
     whole = [brute_force.Record(raw) for raw in brute_force.split(text)]
-    assert_same_rows(valid_events(checked), brute_force.events(whole))
+    assert_same_rows(valid_events(checked, "raw"), [(r.raw, *r.event) for r in whole[:2]])
     assert_same_rows(skipped_records(checked), [r.evidence for r in brute_force.skipped(whole)])
+    if large_file_bytes == 1:
+        assert len(checked.where("reason IS NOT NULL").first().raw) < 3000
+
+
+@pytest.mark.parametrize("read", [read_json_objects, partial(read_json_objects, large_file_bytes=1), read_json_lines])
+def test_compressed_and_hidden_files_count_but_bookkeeping_does_not(spark, tmp_path, monkeypatch, read):
+    monkeypatch.setattr(sequential_files, "_CHUNK_BYTES", 7)
+    names = ["e.json", "_e.json", ".e [1].json", "a/_b/c.json", "a/e.json.gz", "_e.json.gz", "e.json.bz2"]
+    for name in [*names, "_SUCCESS", "a/.gone.crc", "_temporary/0/_part"]:
+        content = f'{{"name":"{name}"}}\n{{"a":{{"b":"{{"}}}}\r{{'.encode()
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes({".gz": gzip.compress, ".bz2": bz2.compress}.get(path.suffix, bytes)(content))
+    expected = [raw for name in sorted(names) for raw in (f'{{"name":"{name}"}}', '{"a":{"b":"{"}}', "{")]
+    assert [row[-1] for row in sorted(rows(read(spark, str(tmp_path))))] == expected
+    assert read(spark, str(tmp_path / "_e.json")).count() == 3
 
 
 def test_a_broken_line_never_harms_the_next(spark, tmp_path):
