@@ -23,7 +23,7 @@ _DAY_FIRST = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4}) (\d\d:\d\d:\d\d)\z"
 def rebuild_clean_events(store: Store, lines: DataFrame) -> None:
     """Replace the events and the quarantine with those of ``lines``. Quarantined records are kept whole."""
     run = process_lines(lines)
-    store.commit(replace={EVENTS: with_event_date(run.events), QUARANTINE: run.checked.where("reason IS NOT NULL")})
+    store.commit(replace={EVENTS: with_event_date(run.events), QUARANTINE: run.numbered.where("reason IS NOT NULL")})
 
 
 def replay_quarantine(store: Store) -> None:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from eventsieve import schema
+from eventsieve.functions.clock import bucket_start
 from eventsieve.jobs.run import Run, process_each_upload
-from eventsieve.operators.timeline import user_list
-from eventsieve.operators.trend import count_trend, fill_gaps
-from eventsieve.session import run_together
-from eventsieve.sources.scratch import materialize
+from eventsieve.operators.numbering import with_position
+from eventsieve.operators.ordered import TIME_SLICE, with_running
+from eventsieve.operators.timeline import for_user
+from eventsieve.operators.trend import BUCKET_SECONDS, count_trend, fill_gaps, user_chart
 from eventsieve.sources.store import Store, Table
 
 STATS = Table("stats", schema.STATS)
@@ -26,22 +27,39 @@ def per_upload(table: Table) -> Table:
 
 def refresh_dashboard(store: Store, run: Run) -> None:
     """Replace all seven tables in one commit, so that they always describe the same run."""
-    events, sessions, users = run_together(
-        store.spark, lambda: materialize(run.events), lambda: run.sessions, lambda: user_list(run.valid)
-    )
+    run.deduplicate_once()
     store.commit(
         replace={
             STATS: run.stats,
-            SESSIONS: sessions.orderBy("user_id"),
+            SESSIONS: run.sessions.orderBy("user_id"),
             SKIPPED: run.skipped.orderBy("event"),
             REASON_COUNTS: run.reason_counts,
-            EVENTS: events.orderBy("event_time", "event_index"),
-            USERS: users,
-            TREND: fill_gaps(count_trend(events)),
+            EVENTS: run.events.orderBy("event_time", "event_index"),
+            USERS: with_position(run.sessions.select("user_id"), ["user_id"]),
+            TREND: fill_gaps(count_trend(run.events)),
         }
     )
 
 
+def chosen_timeline(store: Store, user_id: int | None) -> DataFrame:
+    """The dashboard's events of one user, or of all for ``None``, oldest first and numbered."""
+    numbered = with_position(for_user(store.read(EVENTS), user_id), ["event_time", "event_index"])
+    return numbered.select("position", *EVENTS.columns)
+
+
+def chosen_chart(store: Store, user_id: int | None) -> DataFrame:
+    """The dashboard's trend matrix of one user, or of all for ``None``, in long form."""
+    return user_chart(store.read(EVENTS), user_id)
+
+
+def every_timeline(store: Store) -> DataFrame:
+    """What choosing each user in turn would show: every event's ``position``, bucket and count in that bucket."""
+    events = store.read(EVENTS).selectExpr("*", f"{bucket_start('event_time', BUCKET_SECONDS)} AS bucket_start")
+    numbered = with_running(events, ["user_id"], TIME_SLICE, "event_time, event_index", position=("sum", "1"))
+    in_bucket = "count(*) OVER (PARTITION BY user_id, bucket_start, event_type) AS bucket_count"
+    return numbered.selectExpr("user_id", "position", "event_time", "event_type", "event_index", "bucket_start", in_bucket)
+
+
 def report_each_upload(store: Store, uploads: DataFrame) -> None:
     """Replace the counters, sessions, skipped records, reason counts and events of every upload."""
     runs = process_each_upload(uploads)

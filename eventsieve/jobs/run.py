@@ -1,6 +1,7 @@
 """One run of the cleaning pipeline: raw input in; events, skipped records, sessions and counters out."""
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from eventsieve.operators.validation import check_records, skipped_records, vali
 from eventsieve.session import default_settings
 from eventsieve.sources.files import FILE_BLOCK, read_json_lines, read_json_objects
 from eventsieve.sources.scratch import checkpoint, materialize
+from eventsieve.sources.tables import on_all_cores
 
 LAYOUTS = {"objects": read_json_objects, "lines": read_json_lines}
 
@@ -20,27 +22,42 @@ LAYOUTS = {"objects": read_json_objects, "lines": read_json_lines}
 class Run:
     """The results of a run, as lazy frames over its records, which were checked once and stored.
 
-    With ``by``, each group of records is a run of its own, and every result has those columns too.
+    ``number`` adds ``event_index`` to them. That takes a sort or a join, which only the results that show the
+    numbers pay for. With ``by``, each group of records is a run of its own, and every result has those columns too.
     """
 
-    def __init__(self, checked: DataFrame, by: tuple[str, ...] = ()):
+    def __init__(self, checked: DataFrame, number: Callable[[DataFrame], DataFrame], by: tuple[str, ...] = ()):
         self.checked = checked
         self.by = by
+        self._number = number
+        self._stored_tallies: DataFrame | None = None
+
+    def deduplicate_once(self) -> None:
+        """Store the distinct events now, and have events, sessions and counters all follow from that table."""
+        first = "min(event_index) AS event_index"
+        self._stored_tallies = materialize(tally_events(self.numbered, *self.by, also=[first]))
+
+    @cached_property
+    def numbered(self) -> DataFrame:
+        """The checked records with ``event_index``."""
+        return self._number(self.checked)
 
     @property
     def valid(self) -> DataFrame:
         """Every valid record, typed, duplicates included."""
-        return valid_events(self.checked, *self.by, "event_index")
+        return valid_events(self.numbered, *self.by, "event_index")
 
     @property
     def events(self) -> DataFrame:
         """The distinct events, each with the number of its first record."""
-        return keep_first(self.valid, within=self.by)
+        if self._stored_tallies is None:
+            return keep_first(self.valid, within=self.by)
+        return self._stored_tallies.where("user_id IS NOT NULL").drop("records")
 
     @property
     def skipped(self) -> DataFrame:
         """Every other record, with its number, reason and evidence."""
-        return skipped_records(self.checked, *self.by, "event_index AS event")
+        return skipped_records(self.numbered, *self.by, "event_index AS event")
 
     @property
     def reason_counts(self) -> DataFrame:
@@ -59,7 +76,8 @@ class Run:
 
     @cached_property
     def _user_tallies(self) -> DataFrame:
-        return checkpoint(tally_users(tally_events(self.checked, *self.by), *self.by))
+        events = tally_events(self.checked, *self.by) if self._stored_tallies is None else self._stored_tallies
+        return checkpoint(tally_users(events, *self.by))
 
 
 def process_files(spark: SparkSession, path: str, layout: str = "objects") -> Run:
@@ -71,25 +89,25 @@ def process_files(spark: SparkSession, path: str, layout: str = "objects") -> Ru
         raise ValueError(f"layout must be one of {sorted(LAYOUTS)}, not {layout!r}")
     # Event files are often tiny, and by default a task would take no more than 32 of them.
     with default_settings(spark, {"spark.sql.files.openCostInBytes": "256k"}):
-        return Run(with_event_index(_checked(LAYOUTS[layout](spark, path)), FILE_BLOCK))
+        return Run(_checked(LAYOUTS[layout](spark, path)), partial(with_event_index, source=FILE_BLOCK))
 
 
 def process_uploads(uploads: DataFrame) -> Run:
     """One run over all payloads, in ``upload_id`` order."""
-    return Run(with_event_index(_checked(upload_records(uploads)), ["upload_id"]))
+    return Run(_checked(upload_records(uploads)), partial(with_event_index, source=["upload_id"]))
 
 
 def process_each_upload(uploads: DataFrame) -> Run:
     """A run for every payload, all computed together. Records are numbered within their upload."""
-    checked = materialize(_checked(upload_records(uploads)))
-    return Run(checked.selectExpr("*", "record_no AS event_index"), by=("upload_id",))
+    checked = _checked(upload_records(uploads))
+    return Run(checked, lambda records: records.selectExpr("*", "record_no AS event_index"), by=("upload_id",))
 
 
 def process_lines(lines: DataFrame) -> Run:
     """One run over a table of lines, in ``line_id`` order."""
-    texts = lines.select("line_id", "line_text")
-    return Run(with_position(texts, ["line_id"], "event_index", refine=lambda ordered: _checked(line_records(ordered))))
+    checked = _checked(line_records(on_all_cores(lines.select("line_id", "line_text"))))
+    return Run(checked, partial(with_position, order=["line_id", "record_no"], name="event_index"))
 
 
 def _checked(records: DataFrame) -> DataFrame:
-    return without_valid_text(check_records(records))
+    return materialize(without_valid_text(check_records(records)))

@@ -19,10 +19,10 @@ def run_counters(checked: DataFrame, *by: str) -> DataFrame:
     return total_counters(tally_users(tally_events(checked, *by), *by), *by)
 
 
-def tally_events(checked: DataFrame, *by: str) -> DataFrame:
-    """Each distinct valid event with its number of ``records``, and a null event for the skipped ones."""
+def tally_events(checked: DataFrame, *by: str, also: Sequence[str] = ()) -> DataFrame:
+    """Each distinct valid event with its number of ``records`` and the aggregates ``also``; a null event for the rest."""
     event = (f"IF(reason IS NULL, {key}, NULL) AS {key}" for key in EVENT_KEY)
-    return checked.selectExpr(*by, *event).groupBy(*by, *EVENT_KEY).agg(*exprs("count(*) AS records"))
+    return checked.groupBy(*by, *exprs(*event)).agg(*exprs("count(*) AS records", *also))
 
 
 def tally_users(event_tallies: DataFrame, *by: str) -> DataFrame:

@@ -42,16 +42,20 @@ def with_event_index(records: DataFrame, source: Sequence[str]) -> DataFrame:
     """Add ``event_index``, counting from 1 by ``source`` and then ``record_no``.
 
     ``record_no`` must have no gaps within a source. Then only the sources need sorting, and each
-    record stays where it is. The records are computed once and stored.
+    record stays where it is. ``records`` is read twice, so it should be stored.
     """
-    records = materialize(records)
     sizes = records.groupBy(*source).agg(*exprs("count(*) AS size", "max(record_no) AS last_no"))
-    sizes = _fixed(_sorted_into_ranges(sizes, source))
-    before_range, sources = _range_offsets(sizes, "size")
-    last_index = f"{before_range} + sum(size) OVER (PARTITION BY {_RANGE} ORDER BY _sorted_id)"
-    shifts = sizes.selectExpr(*source, f"{last_index} - last_no AS shift")
-    shifted = records.join(shifts.hint("broadcast") if sources <= MAX_BROADCAST_SOURCES else shifts, list(source))
-    return shifted.selectExpr("* EXCEPT (shift)", "record_no + shift AS event_index")
+    shifts = totals_before(sizes, source, "size").selectExpr(*source, "total_before + size - last_no AS shift")
+    return records.join(shifts, list(source)).selectExpr("* EXCEPT (shift)", "record_no + shift AS event_index")
+
+
+def totals_before(rows: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
+    """Add ``total_before``, the summed ``weight`` of the earlier rows. A join broadcasts the result if it is short."""
+    ranged = _fixed(_sorted_into_ranges(rows, order))
+    before_range, count = _range_offsets(ranged, weight)
+    so_far = f"{before_range} + sum({weight}) OVER (PARTITION BY {_RANGE} ORDER BY _sorted_id)"
+    totals = ranged.selectExpr("* EXCEPT (_sorted_id)", f"{so_far} - {weight} AS total_before")
+    return totals.hint("broadcast") if count <= MAX_BROADCAST_SOURCES else totals
 
 
 def _sorted_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -1,9 +1,16 @@
 """From lines and payloads to one row per JSON record."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from eventsieve.functions.splitting import decode_utf8, split_records
 from eventsieve.functions.sql import exprs
+from eventsieve.operators.numbering import totals_before
+from eventsieve.sources.scratch import materialize
 
 # The records of one payload travel on in lots of this size.
 RECORDS_PER_LOT = 1024
@@ -25,15 +32,52 @@ def upload_records(uploads: DataFrame) -> DataFrame:
     return payload_records(uploads, "upload_id", "payload")
 
 
-def payload_records(payloads: DataFrame, source: str, content: str) -> DataFrame:
-    """``source``, ``record_no`` and ``raw`` for the bytes in the column ``content``.
+def numbered_upload_records(uploads: DataFrame) -> DataFrame:
+    """``upload_records`` with ``event_index``, counting from 1 through the uploads in order.
 
-    Payloads differ in size by orders of magnitude, so their records are dealt out over all tasks
-    before the far more costly checking.
+    Only the number of records per upload is sorted. The payloads meet their offsets before they are cut up,
+    so no record is shuffled or stored.
     """
-    records = split_into_records(payloads.selectExpr(source, f"{decode_utf8(content)} AS text"), "text")
+    texts = uploads.selectExpr("upload_id", f"{decode_utf8('payload')} AS text")
+    sizes = materialize(texts.where("text IS NOT NULL").selectExpr("upload_id", f"size({split_records('text')}) AS size"))
+    placed = texts.join(totals_before(sizes, ["upload_id"], "size").drop("size"), "upload_id")
+    return split_into_records(placed, "text").selectExpr(
+        "upload_id", "record_no", "total_before + record_no AS event_index", "raw"
+    )
+
+
+def payload_records(payloads: DataFrame, source: str, content: str) -> DataFrame:
+    """``source``, ``record_no`` and ``raw`` for the bytes in the column ``content``, ready for checking."""
+    return dealt_out(split_into_records(payloads.selectExpr(source, f"{decode_utf8(content)} AS text"), "text"), source)
+
+
+def located_records(texts: DataFrame, source: str) -> DataFrame:
+    """``source``, ``record_no``, ``raw``, and the ``first_line`` and ``first_column`` of each record of ``text``."""
+    kind = pa.list_(pa.struct({"raw": pa.string(), "first_line": pa.int64(), "first_column": pa.int64()}))
+
+    def places(text: str, records: list[str]) -> Iterator[tuple[str, int, int]]:
+        line, line_start, seen, end = 1, 0, 0, 0
+        for raw in records:
+            start = text.index("{", end)
+            line, line_start = line + text.count("\n", seen, start), text.rfind("\n", seen, start) + 1 or line_start
+            yield raw, line, start - line_start + 1
+            seen, end = start, start + len(raw)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch["text"], batch["records"], strict=True)
+            located = (list(places(text.as_py(), records.as_py() or [])) for text, records in pairs)
+            yield batch.select([source]).append_column("records", pa.array(located, kind))
+
+    result = texts.select(source, F.lit(None).cast(from_arrow_type(kind)).alias("records")).schema
+    found = texts.selectExpr(source, "text", f"{split_records('text')} AS records").mapInArrow(locate, result)
+    return found.selectExpr(source, "posexplode(records)").selectExpr(source, "pos + 1L AS record_no", "col.*")
+
+
+def dealt_out(records: DataFrame, source: str) -> DataFrame:
+    """Spread records over all tasks before the costly checks, as payloads differ in size by orders of magnitude."""
     lot = exprs(source, f"record_no div {RECORDS_PER_LOT}")
-    spark = payloads.sparkSession
+    spark = records.sparkSession
     cores = spark.sparkContext.defaultParallelism
     # Adaptive execution merges partitions by their bytes. With at most one per core, that only idles cores.
     if int(spark.conf.get("spark.sql.shuffle.partitions")) <= cores:

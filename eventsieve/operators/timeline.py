@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from eventsieve.operators.dedup import IS_COMPLETE, distinct_events, keep_first
 from eventsieve.operators.numbering import with_position
 from eventsieve.schema import EVENT_KEY
-from eventsieve.sources.scratch import checkpoint
+from eventsieve.sources.scratch import checkpoint, materialize
 
 
 def for_user(rows: DataFrame, user_id: int | None) -> DataFrame:
@@ -17,7 +17,7 @@ def busiest_user(rows: DataFrame) -> int | None:
     """The user with the most distinct events, ties to the lowest id; ``None`` without events.
 
     Nobody has more events than rows, and rows are cheap to count. So the user with the most rows
-    is deduplicated first, and all users only if the rows of another could still match those events.
+    is deduplicated first, and others only if their rows could still match those events.
     """
     sizes = checkpoint(rows.where(IS_COMPLETE).groupBy("user_id").count())
     favourite = _largest(sizes)
@@ -26,7 +26,8 @@ def busiest_user(rows: DataFrame) -> int | None:
     contenders = sizes.where(f"count >= {distinct_events(for_user(rows, favourite)).count()}")
     if contenders.count() == 1:
         return favourite
-    return _largest(distinct_events(rows).groupBy("user_id").count())
+    contending = rows.join(materialize(contenders.select("user_id")), "user_id", "left_semi")
+    return _largest(distinct_events(contending).groupBy("user_id").count())
 
 
 def user_list(rows: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventsieve.jobs.run import process_lines
 from eventsieve.operators.counters import count_reasons, run_counters
-from eventsieve.operators.numbering import with_event_index, with_position
-from eventsieve.operators.records import line_records, upload_records
+from eventsieve.operators.numbering import with_position
+from eventsieve.operators.records import line_records, numbered_upload_records
 from eventsieve.plans.inputs import checked_lines
 from eventsieve.reports.feed_quality import counted_diagnoses, time_verdicts
 from eventsieve.reports.recovery import salvage_feeds
@@ -14,8 +14,7 @@ from eventsieve.sources import tables
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut uploads of any layout into records, numbered within each upload and across all."""
-    numbered = with_event_index(upload_records(tables.uploads(spark, data_dir)), ["upload_id"])
-    return numbered.selectExpr("upload_id", "record_no", "event_index", "raw")
+    return numbered_upload_records(tables.uploads(spark, data_dir))
 
 
 def number_line_records(spark: SparkSession, data_dir: str) -> DataFrame:
