@@ -7,6 +7,9 @@ from eventsieve.functions.clock import DAY, slot, utc_date
 from eventsieve.schema import EVENT_KEY
 from eventsieve.sources.store import Store, Table
 
+# Events that are scattered over more dates than this are looked up in the whole table.
+MAX_LISTED_DATES = 5000
+
 
 def event_table(*extra_fields: str) -> Table:
     """The declaration of a table of distinct events."""
@@ -29,9 +32,11 @@ def with_is_new(events: DataFrame, store: Store, table: Table, few: bool = False
     dated = with_event_date(events)
     if not store.has_table(table):
         return dated.selectExpr("*", "true AS is_new")
-    days = events.where("event_time IS NOT NULL").selectExpr(slot("event_time", DAY)).distinct().collect()
-    on_those_days = f"unix_date(event_date) IN ({', '.join(str(day) for (day,) in days) or 'NULL'})"
-    stored = store.read(table).where(on_those_days).selectExpr(*EVENT_KEY, "true AS stored")
+    days = events.where("event_time IS NOT NULL").selectExpr(slot("event_time", DAY)).distinct()
+    listed = [str(day) for (day,) in days.take(MAX_LISTED_DATES + 1)]
+    on_those_days = f"unix_date(event_date) IN ({', '.join(listed) or 'NULL'})"
+    stored = store.read(table).where(on_those_days if len(listed) <= MAX_LISTED_DATES else "true")
+    stored = stored.selectExpr(*EVENT_KEY, "true AS stored")
     if few:
         stored = stored.join(events, list(EVENT_KEY), "left_semi")
     return dated.join(stored, list(EVENT_KEY), "left").selectExpr(*dated.columns, "stored IS NULL AS is_new")

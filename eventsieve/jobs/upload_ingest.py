@@ -64,7 +64,8 @@ def _statuses(uploads: DataFrame, ledger: DataFrame) -> DataFrame:
         ledger.where("status = 'loaded'").selectExpr("sha256", "upload_id", "upload_id AS loaded_id")
     )
     originals = holders.groupBy("sha256").agg(*exprs("coalesce(min(loaded_id), min(upload_id)) AS original"))
-    return digests.join(originals, "sha256", "left").selectExpr(
+    # Spark splits the rows of a much-repeated payload only if the other side is stored.
+    return digests.join(materialize(originals), "sha256", "left").selectExpr(
         "upload_id",
         "CASE WHEN sha256 IS NULL THEN 'empty' WHEN original = upload_id THEN 'loaded' ELSE 'repeat' END AS status",
         "nullif(original, upload_id) AS repeat_of",

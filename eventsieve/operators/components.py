@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = _contracted(edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
     while not _only_stars(links):
-        links = _contracted(_small_star(_large_star(links)))
+        links = _contracted(_small_star(materialize(_large_star(links))))
     return links.toDF("node", "component").unionByName(links.selectExpr("low AS node", "low AS component").distinct())
 
 
@@ -52,16 +52,21 @@ def star_edges(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
-    lowest = links.groupBy("high").agg(*exprs("min(low)")).toDF("low", "lowest")
+    lowest = _lowest_neighbours(links).toDF("low", "lowest")
     return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of these."""
-    lowest = links.groupBy("high").agg(*exprs("min(low) AS lowest"))
+    lowest = _lowest_neighbours(links)
     return links.join(lowest, "high").selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
 
 
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    # Spark splits a hub's side of a join only if the other side is a plain shuffle, not an aggregation.
+    return materialize(links.groupBy("high").agg(*exprs("min(low) AS lowest")))
+
+
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other link."""
     ends = links.selectExpr("inline(array(struct(high AS node, true AS leaf), struct(low AS node, false AS leaf)))")

@@ -1,6 +1,7 @@
 """Duplication beyond single events: uploads that overlap and accounts that mirror each other.
 
-Members of a set of copies are linked only to its lowest member, never in pairs.
+Members of a set of copies are linked only to its lowest member, never in pairs. Totals per group
+are stored before they are joined back, as Spark does not split a hot key in a join with an aggregation.
 """
 
 from collections.abc import Sequence
@@ -21,14 +22,14 @@ def group_overlapping_uploads(uploads: DataFrame, events: DataFrame) -> DataFram
     links = events.join(holders.where("shared"), list(EVENT_KEY)).selectExpr("upload_id AS a", "lowest AS b")
     groups = connected_components(links).toDF("upload_id", "component")
     owned = holders.groupBy(*exprs("lowest AS upload_id")).count()
-    members = (
+    members = materialize(
         uploads.select("upload_id")
         .join(groups, "upload_id", "left")
         .join(owned, "upload_id", "left")
         .selectExpr("upload_id", "coalesce(component, upload_id) AS group_id", "coalesce(count, 0) AS events")
     )
     sizes = members.groupBy("group_id").agg(*exprs("count(*) AS group_size", "sum(events) AS group_events"))
-    return members.join(sizes, "group_id").selectExpr("upload_id", *sizes.columns)
+    return members.join(materialize(sizes), "group_id").selectExpr("upload_id", *sizes.columns)
 
 
 def group_mirrored_users(events: DataFrame, min_events: int = 5) -> DataFrame:
@@ -52,11 +53,12 @@ def group_mirrored_users(events: DataFrame, min_events: int = 5) -> DataFrame:
     return (
         groups
         .join(linked_days, "user_id")
-        .join(sizes, "group_id")
+        .join(materialize(sizes), "group_id")
         .selectExpr("user_id", *sizes.columns, "mirrored_days")
     )
 
 
 def _holders(rows: DataFrame, thing: Sequence[str], member: str) -> DataFrame:
     """For each ``thing``, the ``lowest`` member that holds it, and whether it is ``shared`` with another."""
-    return rows.groupBy(*thing).agg(*exprs(f"min({member}) AS lowest", f"max({member}) > min({member}) AS shared"))
+    holding = exprs(f"min({member}) AS lowest", f"max({member}) > min({member}) AS shared")
+    return materialize(rows.groupBy(*thing).agg(*holding))

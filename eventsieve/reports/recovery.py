@@ -31,7 +31,7 @@ def salvage_feeds(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     damaged = damaged_records(checked, "route", "source_id", "record_no").unionByName(
         loose.selectExpr("*", "0L AS record_no")
     )
-    known = valid_events(checked).distinct().selectExpr("*", "true AS known")
+    known = materialize(valid_events(checked).distinct()).selectExpr("*", "true AS known")
     return (
         salvage_events(damaged)
         .join(known, list(EVENT_KEY), "left")

@@ -4,10 +4,17 @@ import re
 
 import pytest
 
+from eventsieve import process_uploads
+from eventsieve.jobs import upload_ingest
+from eventsieve.operators import components, numbering
 from eventsieve.operators.dedup import keep_first
 from eventsieve.operators.timeline import for_user
 from eventsieve.plans import alerts, events, feed_quality, records, visits
+from eventsieve.reports.overlaps import group_overlapping_uploads
+from eventsieve.session import settings
 from eventsieve.sources import tables
+from eventsieve.sources.files import read_json_objects
+from eventsieve.sources.scratch import materialize
 
 
 def executed_plan(frame, capsys) -> str:
@@ -16,10 +23,17 @@ def executed_plan(frame, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(frame, capsys) -> list[str]:
+    frame.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return re.findall(r"(\w+)#", " ".join(inputs))
+
+
 @pytest.mark.parametrize("query", [records.run_stats, records.skip_reason_counts, feed_quality.quality_rollup])
 def test_records_are_parsed_once_and_without_python(spark, odd_dir, capsys, query):
+    """The plan holds the pattern for plain records and the one for all others, once each."""
     plan = executed_plan(query(spark, odd_dir), capsys)
-    assert plan.count("FileScan") == 1 and plan.count("parseJson") == 1
+    assert plan.count("FileScan") == 1 and plan.count("regexp_replace(raw") == 2
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
@@ -41,3 +55,56 @@ def test_the_user_filter_and_the_column_list_reach_the_scan(spark, odd_dir, caps
     for_user(keep_first(tables.event_log(spark, odd_dir)), 7).explain("formatted")
     plan = capsys.readouterr().out
     assert "EqualTo(user_id,7)" in plan and "received_at" not in plan
+
+
+def test_extracting_records_shuffles_payloads_once_and_records_never(spark, odd_dir, capsys, monkeypatch):
+    monkeypatch.setattr(numbering, "MAX_BROADCAST_SOURCES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_columns(records.extract_records(spark, odd_dir), capsys)
+    assert shuffled.count("text") == 1 and not {"raw", "payload"} & set(shuffled)
+
+
+def test_a_large_file_shuffles_only_the_ends_of_its_pieces(spark, tmp_path, capsys):
+    (tmp_path / "events.json").write_text('{"a":{"b":1}}' * 100)
+    shuffled = shuffled_columns(read_json_objects(spark, str(tmp_path), large_file_bytes=1), capsys)
+    assert shuffled and "content" not in shuffled
+
+
+def test_sessions_and_counters_need_no_record_numbers(spark, odd_dir, monkeypatch):
+    monkeypatch.delattr(numbering, "totals_before")
+    run = process_uploads(tables.uploads(spark, odd_dir))
+    assert run.sessions.count() == run.stats.first().unique_users and run.reason_counts.count()
+
+
+def hub_of_small_star(rows, store):
+    return components._small_star(materialize(rows.selectExpr("hot + 100000 AS high", "id AS low")))
+
+
+def hub_of_large_star(rows, store):
+    return components._large_star(materialize(rows.selectExpr("id + 1 AS high", "hot AS low")))
+
+
+def largest_group(rows, store):
+    events = rows.selectExpr("id AS upload_id", "hot AS user_id", "timestamp(0) AS event_time", "'view' AS event_type")
+    return group_overlapping_uploads(events, events)
+
+
+def repeated_payload(rows, store):
+    uploads = rows.selectExpr("id AS upload_id", "binary(string(hot)) AS payload")
+    return upload_ingest._statuses(uploads, store.read(upload_ingest.LEDGER))
+
+
+@pytest.mark.parametrize("join", [hub_of_small_star, hub_of_large_star, largest_group, repeated_payload])
+def test_a_key_with_half_of_all_rows_is_split(spark, store, capsys, join):
+    small_scale = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "32k",
+        "spark.sql.files.maxRecordsPerFile": "5000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, small_scale):
+        rows = spark.range(40_000).selectExpr("id", "id % 2 * id AS hot")
+        assert "skew=true" in executed_plan(join(rows, store), capsys)
