@@ -9,16 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.functions.sql import exprs
-from eventsieve.operators.ordered import over
+from eventsieve.operators.numbering import totals_before
 from eventsieve.sources.scratch import local_frame
 
 log = logging.getLogger(__name__)
 
 QUALITY = "positives BIGINT, negatives BIGINT, area_under_roc DOUBLE"
 
-# Scores are ranked to this many decimal places when the area under the ROC curve is measured.
-_RANKED_DECIMALS = 4
-
 
 def train_and_score(training: DataFrame, users: DataFrame, features: Sequence[str], model_path: str) -> DataFrame:
     """Fit ``label`` on ``training``, save the model, and add ``score`` to ``users`` with the saved model.
@@ -43,10 +40,10 @@ def score(users: DataFrame, features: Sequence[str], model_path: str) -> DataFra
 
 def report_quality(scored: DataFrame, path: str) -> dict:
     """Write, log and return how well ``score`` ranks ``label``. Ties count half."""
-    levels = scored.groupBy(*exprs(f"round(score, {_RANKED_DECIMALS}) AS level"))
-    levels = levels.agg(*exprs("count_if(label) AS yes", "count_if(NOT label) AS no"))
+    levels = scored.groupBy("score").agg(*exprs("count_if(label) AS yes", "count_if(NOT label) AS no"))
     quality = (
-        levels.selectExpr("*", f"sum(no) {over((), 'level')} - no / 2 AS beaten")
+        totals_before(levels, ["score"], "no")
+        .selectExpr("*", "total_before + no / 2 AS beaten")
         .selectExpr(
             "coalesce(sum(yes), 0) AS positives",
             "coalesce(sum(no), 0) AS negatives",

@@ -14,7 +14,7 @@ from eventsieve.sources.scratch import checkpoint
 
 
 def segment_users(
-    events: DataFrame, centres_path: str, segments: int = 4, min_events: int = 10, starts: int = 3
+    events: DataFrame, centres_path: str, segments: int = 4, min_events: int = 10, starts: int = 6
 ) -> DataFrame:
     """The type shares and ``segment``, from 1, of each user with at least ``min_events`` distinct events.
 
@@ -42,11 +42,9 @@ def segment_users(
 
 
 def _best_clustering(mixes: DataFrame, distinct: int, segments: int, starts: int) -> KMeansModel:
-    # Among few points, the default seeding can come up with too few centres, which k-means does not survive.
-    seeding = "k-means||" if distinct > 25 * segments else "random"
-
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=min(segments, distinct), weightCol="count", initMode=seeding, seed=seed, maxIter=60, tol=5e-4)
+        # The points are distinct, so a random draw always gives enough centres. The default seeding may not.
+        kmeans = KMeans(k=min(segments, distinct), weightCol="count", initMode="random", seed=seed, maxIter=60, tol=5e-4)
         return kmeans.fit(mixes)
 
     models = run_together(mixes.sparkSession, *(partial(fit, seed) for seed in range(starts)))

@@ -13,9 +13,6 @@ from eventsieve.sources.scratch import checkpoint
 
 BUCKET_SECONDS = 5 * MINUTE
 
-# A wide trend takes its columns from the data only up to this many types.
-MAX_PIVOT_TYPES = 1000
-
 _BUCKETS_PER_STRETCH = 4096
 
 
@@ -26,7 +23,7 @@ def count_trend(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Data
 
 
 def expand_spans(spans: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Repeat each row for every ``bucket_start`` from its ``first_bucket`` to its ``last_bucket``.
+    """Repeat each type's row for every ``bucket_start`` from its ``first_bucket`` to its ``last_bucket``.
 
     One stray year can make a span millions of buckets long. So spans are first cut into stretches,
     which are dealt out over the cluster before they are filled.
@@ -34,7 +31,7 @@ def expand_spans(spans: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Data
     stretch = bucket_seconds * _BUCKETS_PER_STRETCH
     last = "unix_seconds(last_bucket)"
     stretches = spans.selectExpr("*", f"explode(sequence(unix_seconds(first_bucket), {last}, {stretch}L)) AS stretch")
-    dealt = stretches.repartition(spans.sparkSession.sparkContext.defaultParallelism, "stretch")
+    dealt = stretches.repartition(spans.sparkSession.sparkContext.defaultParallelism, "event_type", "stretch")
     seconds = f"sequence(stretch, least(stretch + {stretch - 1}, {last}), {bucket_seconds}L)"
     return dealt.selectExpr("* EXCEPT (stretch)", f"explode({seconds}) AS second").selectExpr(
         "* EXCEPT (second)", "timestamp_seconds(second) AS bucket_start"
@@ -56,13 +53,14 @@ def fill_gaps(counts: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFr
 
 
 def pivot_trend(
-    events: DataFrame, types: Iterable[str] | None = None, bucket_seconds: int = BUCKET_SECONDS
+    events: DataFrame, types: Iterable[str] | None = None, bucket_seconds: int = BUCKET_SECONDS, max_types: int = 1000
 ) -> DataFrame:
     """One row per bucket within some type's span, and one zero-filled column per type, in name order.
 
-    Types that are not listed are ignored altogether. Without a list, all types in ``events`` are used.
+    Types that are not listed are ignored altogether. Without a list, all types in ``events`` are used;
+    more than ``max_types`` of them raise a ``ValueError``.
     """
-    types = sorted(set(_types_of(events) if types is None else types))
+    types = sorted(set(_types_of(events, max_types) if types is None else types))
     listed = events.where(F.col("event_type").isin(types))
     filled = fill_gaps(count_trend(listed, bucket_seconds), bucket_seconds)
     if not types:
@@ -105,8 +103,8 @@ def _covered_periods(spans: DataFrame, bucket_seconds: int) -> DataFrame:
     return periods.selectExpr("collect_list(struct(first_bucket, last_bucket))")
 
 
-def _types_of(events: DataFrame) -> list[str]:
-    found = events.select("event_type").distinct().take(MAX_PIVOT_TYPES + 1)
-    if len(found) > MAX_PIVOT_TYPES:
-        raise ValueError(f"More than {MAX_PIVOT_TYPES} event types: list the wanted ones, or use chart_matrix.")
+def _types_of(events: DataFrame, max_types: int) -> list[str]:
+    found = events.select("event_type").distinct().take(max_types + 1)
+    if len(found) > max_types:
+        raise ValueError(f"More than {max_types} event types: list the wanted ones, or use chart_matrix.")
     return [row.event_type for row in found]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventsieve.plans.inputs import logged_events
 from eventsieve.plans.shared_sql import WITH_EVENTS, WITH_TREND
-from eventsieve.plans.trends import trend_gap_filled
+from eventsieve.plans.trends import trend_counts
 from eventsieve.reports import alerts
 from eventsieve.sources.tables import allowed_event_types
 
@@ -31,11 +31,14 @@ EVENT_TYPE_CORRECTIONS_SQL = rf"""{WITH_EVENTS}, types AS (
     UNION ALL
     SELECT event_type, NULL FROM allowed_event_types
 ), spelled AS (
-    SELECT *, [word[:n] || word[n + 2:] FOR n IN range(len(word) + 1)] AS variants
-    FROM (SELECT *, lower(regexp_replace(event_type, '[^\pL\pN]', '', 'g')) AS word FROM types) WHERE word != ''
+    SELECT *, lower(regexp_replace(event_type, '[^\pL\pN]', '', 'g')) AS word FROM types WHERE word != ''
 )
 SELECT seen.event_type, allowed.event_type AS meant, seen.word != allowed.word AS is_typo, seen.event_count
-FROM spelled seen JOIN spelled allowed ON list_has_any(seen.variants, allowed.variants)
+FROM spelled seen JOIN spelled allowed ON damerau_levenshtein(
+    -- The distance counts bytes, so each letter is first replaced by a one-byte number.
+    array_to_string([chr(instr(allowed.word, letter) + 1) FOR letter IN string_split(seen.word, '')], ''),
+    array_to_string([chr(instr(allowed.word, letter) + 1) FOR letter IN string_split(allowed.word, '')], '')
+) <= 1
 WHERE seen.event_count IS NOT NULL AND allowed.event_count IS NULL
 QUALIFY row_number() OVER (PARTITION BY seen.event_type ORDER BY is_typo, meant) = 1"""
 
@@ -70,7 +73,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY peak_events DESC, peak_
 
 def trend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute buckets in which a type surges above its level of the preceding day."""
-    return alerts.trend_surges(trend_gap_filled(spark, data_dir))
+    return alerts.trend_surges(trend_counts(spark, data_dir))
 
 
 TREND_ANOMALIES_SQL = f"""{WITH_TREND}

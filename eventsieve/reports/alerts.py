@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from eventsieve.functions.clock import DAY, MICROS, MINUTE, slot, utc_date
 from eventsieve.functions.sql import exprs
-from eventsieve.operators.ordered import BEFORE_THIS_ROW, over
+from eventsieve.operators.ordered import over
 from eventsieve.operators.trend import BUCKET_SECONDS
 from eventsieve.sources.scratch import checkpoint, local_frame
 
@@ -32,9 +32,9 @@ def unknown_types(events: DataFrame, allowlist: DataFrame) -> DataFrame:
 def suggest_type_corrections(events: DataFrame, allowlist: DataFrame) -> DataFrame:
     """For each unknown type that nearly is an allowed one, the type that was probably ``meant``.
 
-    Types are compared as lower-case letters and digits. They are near if they are equal after at
-    most one deletion from each, which covers a missing, extra, wrong or swapped letter. The
-    deletions serve as join keys, so types are never compared in pairs.
+    Types are compared as lower-case letters and digits. They are near if one letter is missing, extra
+    or wrong, or if two neighbours are swapped. Near types are equal after at most one deletion from
+    each, so the deletions serve as join keys and only the types that share one are compared.
     """
     letters = r"lower(regexp_replace(event_type, '[^\\p{L}\\p{N}]', ''))"
     allowed = allowlist.selectExpr("event_type AS meant", f"{letters} AS meant_letters").where("meant_letters != ''")
@@ -52,6 +52,11 @@ def suggest_type_corrections(events: DataFrame, allowlist: DataFrame) -> DataFra
         return types.selectExpr("*", f"explode(transform(sequence(0, length({word})), {shortened})) AS variant")
 
     near = with_deletions(unknown, "letters").join(with_deletions(allowed, "meant_letters"), "variant")
+    swapped = "overlay(letters PLACING reverse(substring(letters, place, 2)) FROM place)"
+    near = near.where(
+        "levenshtein(letters, meant_letters) <= 1"
+        f" OR exists(sequence(1, length(letters)), place -> {swapped} = meant_letters)"
+    )
     closest = "min(struct(letters != meant_letters AS is_typo, meant)) AS closest"
     best = near.groupBy("event_type", "event_count").agg(*exprs(closest))
     return best.selectExpr("event_type", "closest.meant", "closest.is_typo", "event_count")
@@ -103,30 +108,33 @@ def peak_rates(events: DataFrame, window_seconds: int = MINUTE, human_limit: int
 
 
 def trend_surges(
-    filled: DataFrame, baseline: int = DAY // BUCKET_SECONDS, min_events: int = 5, deviations: int = 4
+    counts: DataFrame, baseline: int = DAY // BUCKET_SECONDS, min_events: int = 5, deviations: int = 4
 ) -> DataFrame:
-    """Buckets of a gap-filled trend that stand far above the ``baseline`` buckets before them.
+    """Buckets of ``count_trend`` that stand far above the ``baseline`` buckets before them, empty ones included.
 
-    The test is made on exact integers, so rounding never decides a bucket that lies on the limit.
+    Empty buckets add nothing to a sum and never surge, so they need no rows. A type's first ``baseline`` buckets
+    are not judged. The test is made on exact integers, so rounding never decides a bucket that lies on the limit.
     """
-    so_far, in_order = over(("event_type",), "bucket_start", BEFORE_THIS_ROW), over(("event_type",), "bucket_start")
-    count = "cast(event_count AS DECIMAL(38))"
-    running = filled.selectExpr(
-        "*",
-        f"coalesce(sum({count}) {so_far}, 0) AS sum_before",
-        f"coalesce(sum({count} * {count}) {so_far}, 0) AS squares_before",
-    )
-    moments = running.selectExpr(
-        *filled.columns,
-        f"sum_before - lag(sum_before, {baseline}) {in_order} AS total",
-        f"squares_before - lag(squares_before, {baseline}) {in_order} AS squares",
+    count, reach = "cast(event_count AS DECIMAL(38))", baseline * BUCKET_SECONDS
+
+    def up_to(seconds: int) -> str:
+        return over(("event_type",), "second", f"RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds} PRECEDING")
+
+    def in_baseline(value: str) -> str:
+        return f"coalesce(sum({value}) {up_to(1)}, 0) - coalesce(sum({value}) {up_to(reach + 1)}, 0)"
+
+    moments = counts.selectExpr("*", "unix_seconds(bucket_start) AS second").selectExpr(
+        *counts.columns,
+        f"{in_baseline(count)} AS total",
+        f"{in_baseline(f'{count} * {count}')} AS squares",
+        f"count(*) {up_to(reach)} > 0 AS has_baseline",
     )
     excess, spread = f"({baseline} * {count} - total)", f"({baseline} * squares - total * total)"
-    surges = moments.where(
+    surges = moments.where("has_baseline").where(
         f"event_count >= {min_events} AND {excess} > 0 AND {excess} * {excess} > {deviations**2} * {spread}"
     )
     return surges.selectExpr(
-        *filled.columns,
+        *counts.columns,
         f"double(total) / {baseline} AS baseline_mean",
         f"sqrt({spread}) / {baseline} AS baseline_stddev",
     )

@@ -1,65 +1,63 @@
-"""The chance of getting from an event type to a goal before the visit ends, as a Markov chain."""
+"""The chance of getting from an event type to a goal before the visit ends, as a Markov chain.
+
+The chain is solved by block Jacobi iteration. Types are ranked by frequency and cut into blocks. In each pass a
+task solves one block exactly, taking the values of the other blocks from the pass before. The frequent types, among
+which visits go round and round, share the first block, so only the rare steps between blocks cost further passes.
+"""
+
+import sys
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from eventsieve.functions.sql import exprs, quote
-from eventsieve.sources.scratch import checkpoint, local_frame, materialize
+from eventsieve.operators.numbering import with_position
+from eventsieve.sources.scratch import materialize
 
-# A chain within both limits is solved as one small linear system; a larger one by joins.
-MAX_SOLVED_TYPES = 3000
-MAX_SOLVED_STEPS = 200_000
+# Lets the task function below run on executors that do not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOLERANCE = 1e-10
 
 
-def goal_reach(transitions: DataFrame, goal: str = "purchase", max_solved_types: int = MAX_SOLVED_TYPES) -> DataFrame:
+def goal_reach(transitions: DataFrame, goal: str = "purchase", block_types: int = 1000) -> DataFrame:
     """``event_type``, ``event_count`` and ``reach`` for the output of ``count_transitions``."""
-    transitions = checkpoint(transitions)
+    transitions = materialize(transitions)
     types = transitions.groupBy(*exprs("from_type AS event_type")).agg(*exprs("sum(transitions) AS event_count"))
-    steps = transitions.where(f"from_type != {quote(goal)} AND to_type IS NOT NULL")
-    steps = steps.select("from_type", "to_type", "share")
-    type_count, step_count = transitions.selectExpr("count(DISTINCT from_type)", "count(*)").first()
-    if type_count <= max_solved_types and step_count <= MAX_SOLVED_STEPS:
-        return _solved(dict(types.collect()), steps, goal)
-    return _iterated(types, steps, goal)
-
-
-def _solved(counts: dict[str, int], steps: DataFrame, goal: str) -> DataFrame:
-    place = {name: number for number, name in enumerate(counts)}
-    shares = np.zeros((len(place), len(place)))
-    for from_type, to_type, share in steps.collect():
-        shares[place[from_type], place[to_type]] = share
-    is_goal = np.array([name == goal for name in counts], dtype=bool)
-
-    # Types without a path to the goal are left out of the system, so that they come out as exactly 0.
-    linked = is_goal
-    while not np.array_equal(linked, wider := is_goal | (shares @ linked > 0)):
-        linked = wider
-    reach = np.zeros(len(place))
-    reach[linked] = np.linalg.solve(np.eye(linked.sum()) - shares[np.ix_(linked, linked)], is_goal[linked])
-    reach = np.where(is_goal, 1, reach.clip(0, 1))
-    rows = zip(counts, counts.values(), reach.tolist(), strict=True)
-    return local_frame(steps.sparkSession, rows, "event_type STRING, event_count BIGINT, reach DOUBLE")
-
-
-def _iterated(types: DataFrame, steps: DataFrame, goal: str) -> DataFrame:
-    """Look one step further in each pass. ``undecided``, the chance of being still under way, bounds the error."""
-    is_goal = f"event_type = {quote(goal)}"
-    # Staying at a type decides nothing, so such steps are left out and the others scaled up.
-    stays = steps.where("from_type = to_type").selectExpr("from_type", "share AS stay")
-    moves = steps.where("from_type != to_type").join(stays, "from_type", "left")
-    moves = materialize(
-        moves.selectExpr("from_type", "to_type AS event_type", "share / (1 - coalesce(stay, 0)) AS share")
-    )
-
-    state = types.selectExpr("*", f"double({is_goal}) AS reach", f"double(NOT {is_goal}) AS undecided")
-    while not state.where(f"undecided > {TOLERANCE}D").isEmpty():
-        onward = moves.join(state, "event_type").groupBy(*exprs("from_type AS event_type"))
-        onward = onward.agg(*exprs("sum(share * reach) AS reach", "sum(share * undecided) AS undecided"))
-        state = materialize(
-            types.join(onward, "event_type", "left").selectExpr(
-                *types.columns, f"coalesce(reach, double({is_goal})) AS reach", "coalesce(undecided, 0) AS undecided"
-            )
-        )
-    return state.drop("undecided")
+    types = with_position(types, ["-event_count", "event_type"], "state")
+    origins = types.selectExpr("event_type AS from_type", "state")
+    targets = types.selectExpr("event_type AS to_type", "state AS next")
+    steps = transitions.where(f"from_type != {quote(goal)}").join(origins, "from_type").join(targets, "to_type")
+    steps = materialize(steps.select("state", "next", "share"))
+
+    # ``undecided`` is the chance of a way that the passes so far have not followed to its end. It bounds the error.
+    values = types.selectExpr("state", "0D AS reach", "1D AS undecided")
+    block = f"(state - 1) div {block_types} AS block"
+    states = types.selectExpr(block, "state", f"event_type = {quote(goal)} AS is_goal").groupBy("block")
+    while not values.where(f"undecided > {TOLERANCE}D").isEmpty():
+        onward = steps.join(values.withColumnRenamed("state", "next"), "next").selectExpr(block, "*").groupBy("block")
+        values = materialize(states.cogroup(onward).applyInArrow(_solve_block, values.schema))
+    return types.join(values, "state").select("event_type", "event_count", "reach")
+
+
+def _solve_block(states: pa.Table, steps: pa.Table) -> pa.Table:
+    states = states.sort_by("state")
+    first, size, is_goal = states["state"][0].as_py(), len(states), states["is_goal"].to_numpy()
+    origin, target, share = steps["state"].to_numpy() - first, steps["next"].to_numpy() - first, steps["share"].to_numpy()
+    inner = (target >= 0) & (target < size)
+    shares = np.zeros((size, size))
+    shares[origin[inner], target[inner]] = share[inner]
+
+    def solve(column: str, at_goal: float) -> np.ndarray:
+        given = np.bincount(origin, share * steps[column].to_numpy() * ~inner, size) + at_goal * is_goal
+        # Types without a way to any given value are left out of the system, so that they come out as exactly 0.
+        linked = given > 0
+        while not np.array_equal(linked, wider := linked | (shares @ linked > 0)):
+            linked = wider
+        solved = np.zeros(size)
+        solved[linked] = np.linalg.solve(np.eye(linked.sum()) - shares[np.ix_(linked, linked)], given[linked])
+        return np.where(is_goal, at_goal, solved.clip(0, 1))
+
+    return pa.table({"state": states["state"], "reach": solve("reach", 1.0), "undecided": solve("undecided", 0.0)})

@@ -2,11 +2,12 @@
 
 import random
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from eventsieve import schema
+from eventsieve.models.classifier import report_quality
 from eventsieve.operators.components import connected_components
 from eventsieve.operators.numbering import with_position
 from eventsieve.operators.ranks import values_at_ranks
@@ -14,6 +15,7 @@ from eventsieve.operators.sessions import summarize_users
 from eventsieve.operators.timeline import busiest_user
 from eventsieve.operators.trend import count_trend, fill_gaps, pivot_trend, user_chart
 from eventsieve.plans import visits
+from eventsieve.reports.alerts import suggest_type_corrections, trend_surges
 from eventsieve.reports.reach import goal_reach
 from eventsieve.reports.sequences import frequent_sequences
 from eventsieve.session import settings
@@ -74,13 +76,38 @@ def test_purchase_reach_is_the_fixed_point(spark, data_dir):
     )
 
 
-@pytest.mark.parametrize("max_solved_types", [0, 100])
-def test_reach_by_joins_equals_reach_by_solving(spark, max_solved_types):
-    steps = [("a", "a", 8, 0.8), ("a", "b", 1, 0.1), ("a", "c", 1, 0.1), ("b", "purchase", 1, 0.5), ("b", None, 1, 0.5)]
-    steps += [("c", None, 1, 1.0), ("purchase", "a", 1, 1.0)]
+@pytest.mark.parametrize("block_types", [2, 100])
+def test_reach_with_cycles_within_and_across_blocks(spark, block_types):
+    steps = [("a", "a", 800, 0.8), ("a", "b", 199, 0.199), ("a", "rare", 1, 0.001), ("purchase", "a", 1, 1.0)]
+    steps += [("b", "a", 50, 0.5), ("b", "purchase", 25, 0.25), ("b", "lost", 25, 0.25)]
+    steps += [("rare", "a", 1, 0.1), ("rare", None, 9, 0.9), ("lost", "lost", 1, 0.5), ("lost", None, 1, 0.5)]
     frame = local_frame(spark, steps, "from_type STRING, to_type STRING, transitions BIGINT, share DOUBLE")
-    found = goal_reach(frame, max_solved_types=max_solved_types)
-    assert_same_rows(found, [("a", 10, 0.25), ("b", 2, 0.5), ("c", 1, 0.0), ("purchase", 1, 1.0)])
+    found = rows(goal_reach(frame, block_types=block_types))
+    a = 0.199 * 0.25 / (1 - 0.8 - 0.199 * 0.5 - 0.001 * 0.1)
+    assert ("lost", 2, 0.0) in found
+    assert_same_rows(
+        found, [("a", 1000, a), ("b", 100, a / 2 + 0.25), ("rare", 10, a / 10), ("lost", 2, 0.0), ("purchase", 1, 1.0)]
+    )
+
+
+def test_only_one_slip_is_corrected(spark):
+    meant = {"veiw": "view", "VIEW ": "view", "viéw": "view", "clck": "click", "clicks": "click"}
+    events = local_frame(spark, [(1, at(), kind) for kind in (*meant, "vibe", "vine", "licks", "ivwe")], schema.EVENT)
+    found = suggest_type_corrections(events, local_frame(spark, [("view",), ("click",)], "event_type STRING"))
+    assert dict(rows(found.select("event_type", "meant"))) == meant
+
+
+def test_surges_need_no_rows_for_the_years_between(spark):
+    first, last = at().replace(year=1970), at().replace(year=9999)
+    times = [first] + [first + timedelta(days=1)] * 5 + [last] * 6
+    events = local_frame(spark, [(user, time, "a") for user, time in enumerate(times)], schema.EVENT)
+    expected = [(times[1], "a", 5, 1 / 288, 287**0.5 / 288), (last, "a", 6, 0.0, 0.0)]
+    assert_same_rows(trend_surges(count_trend(events)), expected)
+
+
+def test_scores_that_differ_only_slightly_are_ranked(spark, tmp_path):
+    scored = spark.range(100).selectExpr("0.5 + id * 1e-9 AS score", "id >= 70 AS label")
+    assert report_quality(scored, str(tmp_path / "quality"))["area_under_roc"] == 1
 
 
 def test_copies_do_not_make_a_user_the_busiest(spark):
