@@ -20,38 +20,52 @@ LEDGER = Table(
     "ledger",
     "load_week DATE, rows_in BIGINT, rejected BIGINT, repeats_in_load BIGINT,"
     " already_stored BIGINT, inserted BIGINT, stored_after BIGINT",
+    key=("load_week",),
 )
 
 
 def merge_weekly_loads(store: Store, log: DataFrame) -> None:
-    """Merge ``log`` as one load per UTC week of arrival, oldest first, passing over finished loads.
+    """Merge ``log`` as one load per UTC week of arrival, oldest first; the latest merged week may have grown since.
 
-    A merged week is never looked at again, so ``log`` should hold only weeks that are over.
+    A week in ``log`` must hold all its rows so far. If they are as many as the ledger says, it is passed over.
     """
-    for (monday,) in sorted(log.selectExpr(utc_monday("received_at")).distinct().collect()):
-        start = datetime.combine(monday, time())
-        week = f"received_at >= {instant(start)} AND received_at < {instant(start + timedelta(weeks=1))}"
-        merge_load(store, log.where(week), monday)
+    weeks = log.groupBy(*exprs(utc_monday("received_at"))).count().collect()
+    merged = dict(store.read(LEDGER).select("load_week", "rows_in").collect())
+    for monday, rows_in in sorted(weeks):
+        if merged.get(monday) != rows_in:
+            start = datetime.combine(monday, time())
+            week = f"received_at >= {instant(start)} AND received_at < {instant(start + timedelta(weeks=1))}"
+            merge_load(store, log.where(week), monday)
 
 
 def merge_load(store: Store, load: DataFrame, load_week: date) -> None:
-    """Add a load's new events, its incomplete rows and its ledger row in one commit, unless already done."""
-    step = f"load {load_week}"
-    if store.has_applied(step):
-        return
+    """Add a load's new events, its incomplete rows and its ledger row in one commit.
+
+    The latest week can be merged again with more rows, as long as it has the earlier ones too. Any other change
+    to a merged week would falsify the ledger, and raises a ``ValueError``.
+    """
     label = f"DATE '{load_week}' AS load_week"
-    rejected = load.where(f"NOT {IS_COMPLETE}").selectExpr(label, "*")
+    since = store.read(LEDGER).where(f"load_week >= DATE '{load_week}'").orderBy("load_week").take(2)
+    earlier = since[0] if since and since[0].load_week == load_week else None
+    rejected = load.where(f"NOT {IS_COMPLETE}").selectExpr(label, *REJECTED.columns[1:])
     events = (
         load.where(IS_COMPLETE)
         .groupBy(*EVENT_KEY)
         .agg(*exprs("min(event_index) AS event_index", "count(*) AS copies"))
     )
     with cached(with_is_new(events, store, EVENTS)) as events:
-        entry = _ledger_entry(events, rejected, store.read(LEDGER)).selectExpr(label, "*")
-        store.commit(add={EVENTS: events.where("is_new"), REJECTED: rejected, LEDGER: entry}, step=step)
+        entry = _ledger_entry(events, rejected, store.read(LEDGER), load_week).selectExpr(label, "*")
+        if earlier:
+            rows_in, known = load.count(), events.where("NOT is_new").count()
+            if rows_in == earlier.rows_in and known == events.count():
+                return
+            if len(since) > 1 or rows_in < earlier.rows_in or known < earlier.inserted + earlier.already_stored:
+                raise ValueError(f"The week of {load_week} was merged with {earlier.rows_in} rows, and now has others.")
+            rejected = rejected.exceptAll(store.read(REJECTED).where(f"load_week = DATE '{load_week}'"))
+        store.commit(add={EVENTS: events.where("is_new"), REJECTED: rejected, LEDGER: entry})
 
 
-def _ledger_entry(events: DataFrame, rejected: DataFrame, ledger: DataFrame) -> DataFrame:
+def _ledger_entry(events: DataFrame, rejected: DataFrame, ledger: DataFrame, load_week: date) -> DataFrame:
     per_event = (
         "copies AS rows_in",
         "copies - 1 AS repeats_in_load",
@@ -64,4 +78,6 @@ def _ledger_entry(events: DataFrame, rejected: DataFrame, ledger: DataFrame) ->
         events.selectExpr(*per_event),
         rejected.selectExpr("1 AS rows_in", "1 AS rejected"),
         ledger.selectExpr("inserted AS stored_after"),
+        # What an earlier delivery of this week inserted still counts as inserted by this week.
+        ledger.where(f"load_week = DATE '{load_week}'").selectExpr("inserted", "-inserted AS already_stored"),
     )

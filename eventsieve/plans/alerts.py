@@ -36,8 +36,8 @@ EVENT_TYPE_CORRECTIONS_SQL = rf"""{WITH_EVENTS}, types AS (
 SELECT seen.event_type, allowed.event_type AS meant, seen.word != allowed.word AS is_typo, seen.event_count
 FROM spelled seen JOIN spelled allowed ON damerau_levenshtein(
     -- The distance counts bytes, so each letter is first replaced by a one-byte number.
-    array_to_string([chr(instr(allowed.word, letter) + 1) FOR letter IN string_split(seen.word, '')], ''),
-    array_to_string([chr(instr(allowed.word, letter) + 1) FOR letter IN string_split(allowed.word, '')], '')
+    array_to_string([chr(instr(allowed.word, letter)::INT + 1) FOR letter IN string_split(seen.word, '')], ''),
+    array_to_string([chr(instr(allowed.word, letter)::INT + 1) FOR letter IN string_split(allowed.word, '')], '')
 ) <= 1
 WHERE seen.event_count IS NOT NULL AND allowed.event_count IS NULL
 QUALIFY row_number() OVER (PARTITION BY seen.event_type ORDER BY is_typo, meant) = 1"""
