@@ -2,7 +2,7 @@
 
 A job's step writes new folders, ``<table>/commit=<id>``, and then one small manifest that lists the
 folders of every table. Readers follow the newest manifest, so a step that stops halfway is never
-seen and can simply be run again. Nothing is ever overwritten or deleted.
+seen and can simply be run again. Nothing is ever overwritten.
 """
 
 import json
@@ -51,10 +51,12 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._batch = batch
+        #: The folders that this object has made.
+        self.written: set[str] = set()
         self._number = self._newest_commit()
         self._manifest = {"folders": {}, "steps": [], "batch": -1}
         if self._number:
-            self._manifest = json.loads(filesystem.read_text(spark, self._manifest_path(self._number)))
+            self._manifest = self._read_manifest(self._number)
 
     @property
     def last_batch(self) -> int:
@@ -69,6 +71,19 @@ class Store:
         """Whether any commit has written ``table``."""
         return bool(self._folders(table))
 
+    def listed_folders(self) -> set[str]:
+        """The folders that hold the tables' current rows."""
+        return self._folders_in(self._manifest)
+
+    def superseded_folders(self, keep_commits: int = 1) -> list[str]:
+        """The folders of earlier commits that none of the latest ``keep_commits`` needs, and that may be removed."""
+        recent = range(max(self._number - keep_commits, 0) + 1, self._number)
+        needed = self.listed_folders().union(*(self._folders_in(self._read_manifest(number)) for number in recent))
+        found = filesystem.matching(self.spark, self.root, "*/commit=*-*")
+        # A higher number belongs to a commit that is under way.
+        settled = (path for path in found if int(path.rpartition("=")[2].partition("-")[0]) <= self._number)
+        return sorted({f"{self.root}/{path}" for path in settled} - needed)
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
         folders = self._folders(table)
@@ -128,7 +143,15 @@ class Store:
         if table.partition_by:
             # Rebalancing gives few files per folder, yet splits a partition that is too large for one task.
             rows = rows.hint("rebalance", table.partition_by)
-        rows.write.parquet(f"{self.root}/{table.name}/commit={commit}", partitionBy=table.partition_by)
+        folder = f"{self.root}/{table.name}/commit={commit}"
+        rows.write.parquet(folder, partitionBy=table.partition_by)
+        self.written.add(folder)
+
+    def _folders_in(self, manifest: dict) -> set[str]:
+        return {f"{self.root}/{name}/commit={commit}" for name, own in manifest["folders"].items() for commit in own}
+
+    def _read_manifest(self, number: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self._manifest_path(number)))
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}.json"

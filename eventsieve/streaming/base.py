@@ -1,5 +1,6 @@
 """What all streaming jobs share: the on-time rule and an exactly-once sink."""
 
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
@@ -7,17 +8,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventsieve.functions.clock import MICROS, micros_between
+from eventsieve.functions.clock import DAY, MICROS, micros_between
 from eventsieve.operators.dedup import IS_COMPLETE
 from eventsieve.schema import EVENT_KEY
 from eventsieve.session import default_settings
-from eventsieve.sources.filesystem import qualified
+from eventsieve.sources.filesystem import qualified, remove_own_folder
+from eventsieve.sources.scratch import short_lived_tables
 from eventsieve.sources.store import Store
 
 # A trigger is given as the arguments of DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+# A stream removes a folder that it has written itself once none of this many latest commits lists it.
+KEPT_COMMITS = 100
+
+# Spark's watermark starts at 1970 and would drop all earlier rows, so it watches a clock that is this far ahead.
+_CLOCK_LEAD = 800_000 * DAY * MICROS
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Settings for new streams, unless the session has chosen otherwise.
@@ -64,14 +72,26 @@ def is_on_time(tolerance_seconds: int) -> str:
     return f"({IS_COMPLETE} AND abs({micros_between('event_time', 'received_at')}) <= {tolerance_seconds * MICROS})"
 
 
+def to_clock(time: str) -> str:
+    """``time`` on the clock that watermarks follow, where the year 1 is after 1970 and days begin as they do in UTC."""
+    return f"timestamp_micros(unix_micros({time}) + {_CLOCK_LEAD})"
+
+
+def from_clock(clock: str) -> str:
+    """The inverse of ``to_clock``."""
+    return f"timestamp_micros(unix_micros({clock}) - {_CLOCK_LEAD})"
+
+
 def on_time_events(log: DataFrame, tolerance_seconds: int) -> DataFrame:
-    """Each on-time event of a stream in ``received_at`` order once, with state that expires.
+    """Each on-time event of a stream in ``received_at`` order once, with a watermark on its ``clock``.
 
     Off-time rows are set aside first, so a wrong clock cannot move the watermark. One on-time row
     may be a tolerance early and the next a tolerance late; waiting just over two never drops one.
     """
     on_time = fold_copies(log.where(is_on_time(tolerance_seconds)))
-    return on_time.withWatermark("event_time", f"{2 * tolerance_seconds + 1} seconds").dropDuplicates(list(EVENT_KEY))
+    clocked = on_time.selectExpr("*", f"{to_clock('event_time')} AS clock")
+    expiring = clocked.withWatermark("clock", f"{2 * tolerance_seconds + 1} seconds")
+    return expiring.dropDuplicates(["user_id", "clock", "event_type"])
 
 
 def fold_copies(log: DataFrame) -> DataFrame:
@@ -115,14 +135,21 @@ def start_committing(
 
     The commit records the batch's number, so a batch that Spark replays after a stop is passed over.
     """
+    own_folders, recently_listed = set(), deque(maxlen=KEPT_COMMITS)
 
     def on_batch(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, root, batch=number)
         if number <= store.last_batch:
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with short_lived_tables(store.spark):
             apply_batch(batch, store)
+        own_folders.update(store.written)
+        recently_listed.append(store.listed_folders())
+        for folder in own_folders.difference(*recently_listed):
+            remove_own_folder(store.spark, folder)
+            own_folders.remove(folder)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return _start(rows.sparkSession, writer, f"{root}/_checkpoints/store", trigger)

@@ -14,7 +14,7 @@ from eventsieve.operators.sessions import extend_sessions
 from eventsieve.operators.validation import check_records, skipped_records, valid_events, without_valid_text
 from eventsieve.sources.scratch import cached
 from eventsieve.sources.store import Store, Table
-from eventsieve.sources.watched import arrived_records, watch_files
+from eventsieve.sources.watched import arrived_records, warn_of_hidden_files, watch_files
 from eventsieve.streaming.base import UNTIL_CAUGHT_UP, StreamJob, Trigger, start_committing
 
 _LINE = ("line_id", "record_no", "producer", "received_at")
@@ -35,6 +35,7 @@ def start_file_sessions(
     """Watch ``folder`` for event files, and keep ``SESSIONS``, ``EVENTS`` and ``FILE_QUARANTINE`` current."""
 
     def apply_batch(files: DataFrame, store: Store) -> None:
+        warn_of_hidden_files(spark, folder)
         with cached(files), cached(without_valid_text(check_records(arrived_records(files)))) as checked:
             skipped = skipped_records(checked, "file_path", "record_no")
             events = with_is_new(valid_events(checked).distinct(), store, EVENTS, few=True)

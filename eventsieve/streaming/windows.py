@@ -21,10 +21,12 @@ from eventsieve.streaming.base import (
     UNTIL_CAUGHT_UP,
     StreamJob,
     Trigger,
+    from_clock,
     on_time_events,
     start_appending,
     start_committing,
     start_side_output,
+    to_clock,
 )
 
 TREND = Table("trend", schema.TREND, key=("bucket_start", "event_type"))
@@ -86,10 +88,11 @@ def start_skip_rate_alerts(
 
     An alert is raised as soon as a window is above ``limit``, and cleared if it falls back before it ends.
     """
-    checked = check_records(line_records(lines)).withWatermark("received_at", "1 second")
-    rates = checked.groupBy("producer", F.window("received_at", "1 hour", "15 minutes")).agg(*exprs(*SKIP_RATE))
+    checked = check_records(line_records(lines)).selectExpr("*", f"{to_clock('received_at')} AS clock")
+    windows = checked.withWatermark("clock", "1 second").groupBy("producer", F.window("clock", "1 hour", "15 minutes"))
+    rates = windows.agg(*exprs(*SKIP_RATE))
     flagged = rates.where(f"total_events >= {min_records} AND skipped_events > 0").selectExpr(
-        "*", "window.start AS window_start", f"skip_rate > {limit}D AS alert"
+        "*", f"{from_clock('window.start')} AS window_start", f"skip_rate > {limit}D AS alert"
     )
     return StreamJob(_start_upserting(flagged, SKIP_RATES, root, trigger))
 
@@ -100,8 +103,9 @@ def skip_rate_alerts(store: Store) -> DataFrame:
 
 
 def _per_bucket(events: DataFrame, key: str, *aggregates: str) -> DataFrame:
-    buckets = events.groupBy(key, F.window("event_time", f"{BUCKET_SECONDS} seconds"))
-    return buckets.agg(*exprs("count(*) AS event_count", *aggregates)).selectExpr("*", "window.start AS bucket_start")
+    buckets = events.groupBy(key, F.window("clock", f"{BUCKET_SECONDS} seconds"))
+    counts = buckets.agg(*exprs("count(*) AS event_count", *aggregates))
+    return counts.selectExpr("*", f"{from_clock('window.start')} AS bucket_start")
 
 
 def _start_upserting(rows: DataFrame, table: Table, root: str, trigger: Trigger) -> StreamingQuery:

@@ -1,8 +1,10 @@
 """Streams give the batch answer, across several micro-batches, a restart and a replayed batch."""
 
+import gzip
 import os
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,13 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from eventsieve import Store, schema
 from eventsieve.session import settings
-from eventsieve.sources import watched
+from eventsieve.sources import filesystem, watched
+from eventsieve.sources.scratch import shared_folder
 from eventsieve.sources.watched import watch_table
-from eventsieve.streaming import ingest, journeys, windows
+from eventsieve.streaming import base, ingest, journeys, windows
 from eventsieve.streaming.base import fold_copies
 from tests import brute_force
 from tests.brute_force import floor_time, grouped, line_records, skipped, valid
-from tests.support import SCHEMAS, assert_same_rows, at, read_table, rows, write_parquet
+from tests.support import SCHEMAS, assert_same_rows, at, read_table, record, rows, write_parquet
 
 HALF_HOUR, HOUR, DAY = timedelta(minutes=30), timedelta(hours=1), timedelta(days=1)
 
@@ -67,6 +70,49 @@ def test_dedup(spark, odd_dir, tmp_path):
     assert_set_aside(spark, root, odd_dir, DAY)
 
 
+@pytest.mark.parametrize(
+    "start, read",
+    [
+        (windows.start_dedup, lambda store: windows.deduplicated_events(store.spark, store.root).select("event_time")),
+        (windows.start_trend, lambda store: store.read(windows.TREND).select("bucket_start")),
+        (partial(windows.start_user_spikes, limit=0), lambda store: store.read(windows.USER_SPIKES).select("first_time")),
+        (journeys.start_visits, lambda store: journeys.current_visits(store).select("session_start")),
+    ],
+)
+def test_on_time_rows_from_before_1970_count(spark, tmp_path, start, read):
+    times = [datetime(1969, 7, 20, 20, 15), datetime(1970, 1, 1), datetime(1970, 1, 3)]
+    store = Feed(spark, tmp_path, "event_log", start).run(*([(1, 7, time, "view", time)] for time in times))
+    assert sorted(rows(read(store))) == [(time,) for time in times]
+
+
+def test_lines_from_before_1970_raise_alerts(spark, tmp_path):
+    lines = [(number, "web", datetime(1969, 7, 20, 20, 17), "{}") for number in range(6)]
+    store = Feed(spark, tmp_path, "event_lines", windows.start_skip_rate_alerts).run(lines[:3], lines[3:])
+    records = [brute_force.Record(text, producer=producer, received_at=time) for _, producer, time, text in lines]
+    assert_same_rows(windows.skip_rate_alerts(store), brute_force.sliding_skip_rate_alerts(records))
+
+
+def test_a_stream_removes_its_own_superseded_folders_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(base, "KEPT_COMMITS", 1)
+    feed = Feed(spark, tmp_path, "event_log", journeys.start_visits)
+    batches = [[(minute, 7, at(minutes=minute), "view", at(minutes=minute))] for minute in range(4)]
+    from_earlier_run = feed.run(batches[0]).listed_folders()
+    store = feed.run(*batches[1:])
+    assert store.superseded_folders() == [folder for folder in from_earlier_run if "open_visits" in folder]
+    assert_same_rows(journeys.current_visits(store), [(7, at(), at(minutes=3), 4)])
+
+
+def test_a_watched_folder_takes_compressed_files_names_hidden_ones_and_keeps_no_scratch(spark, tmp_path, caplog):
+    (folder := tmp_path / "in").mkdir()
+    (folder / "e.json.gz").write_bytes(gzip.compress(record().encode()))
+    (folder / "_e.json").write_text(record("8"))
+    scratch = filesystem.matching(spark, shared_folder(spark), "intermediate-*")
+    ingest.start_file_sessions(spark, str(folder), str(tmp_path / "out")).wait()
+    assert [row[0] for row in rows(Store(spark, str(tmp_path / "out")).read(ingest.SESSIONS))] == [7]
+    assert "_e.json" in caplog.text
+    assert filesystem.matching(spark, shared_folder(spark), "intermediate-*") == scratch
+
+
 def test_a_flood_of_copies_is_folded_before_the_shuffle(spark):
     columns = ("IF(id < 10, id, 0) AS user_id", "timestamp_seconds(0) AS event_time", "'view' AS event_type")
     flood = spark.range(0, 50_000, numPartitions=1).selectExpr(*columns, "timestamp_seconds(id) AS received_at")
