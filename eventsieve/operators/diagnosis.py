@@ -3,6 +3,7 @@
 import json
 import re
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -25,12 +26,13 @@ _SYNTAX_FAULTS = {
     "Expecting ':'": ("colon is missing", "':' after the key"),
     "Expecting ','": ("unexpected text after a value", "',' or a closing bracket"),
     "Expecting value": ("value is missing or not JSON", "a JSON value"),
-    "Illegal trailing comma": ("trailing comma", "another member after ','"),
     "Unterminated string": ("string never closes", "a closing double quote"),
     "Invalid control character": ("raw control character in a string", "an escape such as \\t"),
     "Invalid \\": ("unknown escape in a string", 'one of "\\/bfnrt or uXXXX after \\'),
 }
 _UP_TO_CONSTANT = re.compile(r'(?:"(?:[^"\\]|\\.)*+"|(?!NaN|-?Infinity)[^"])*+')
+_UP_TO_TRAILING_COMMA = re.compile(r'(?:"(?:[^"\\]|\\.)*+"|[^",]|,(?![ \t\r\n]*[]}]))*+(?=,)')
+_KEY_OR_BRACE = re.compile(r'("(?:[^"\\]|\\.)*+")(\s*:\s*)?|[{}]')
 
 # Shapes of time text that is not ISO-8601, and the diagnosis of each. The first match counts.
 _TIME_FAULTS = {
@@ -53,21 +55,53 @@ def diagnose(checked: DataFrame, *carry: str) -> DataFrame:
     - ``position``: where the fault is, in characters from 1 within the record;
     - ``found``: the text from there on, empty at the end of the record.
     """
-    locate = F.arrow_udf(_syntax_faults, "diagnosis STRING, expected STRING, position BIGINT")
+    locate = F.arrow_udf(_locate_faults, "diagnosis STRING, expected STRING, position BIGINT")
     skipped = checked.where("reason IS NOT NULL")
-    parsed = skipped.withColumn("syntax", locate(F.expr(f"IF(reason = {quote(schema.BAD_JSON)}, raw, NULL)")))
+    parsed = skipped.withColumn("located", locate("raw", "reason"))
     return parsed.selectExpr(*carry, "reason", "raw", f"{_fault()} AS fault").selectExpr(
         *carry, "reason", "fault.*", f"substring(raw, int(fault.position), {EXCERPT_LENGTH}) AS found"
     )
 
 
-def _syntax_faults(texts: pa.Array) -> pa.Array:
+def _locate_faults(texts: pa.Array, reasons: pa.Array) -> pa.Array:
     fields = pa.struct([("diagnosis", pa.string()), ("expected", pa.string()), ("position", pa.int64())])
-    return pa.array([_syntax_fault(text) if text else (None, None, None) for text in texts.to_pylist()], fields)
+    return pa.array(list(map(_locate_fault, texts.to_pylist(), reasons.to_pylist())), fields)
+
+
+def _locate_fault(text: str, reason: str) -> tuple[str | None, str | None, int]:
+    """The position of a record's fault and, unless it lies in a value, its diagnosis and what was expected."""
+    if reason == schema.BAD_JSON:
+        return _syntax_fault(text)
+    for key, missing in schema.MISSING_KEY.items():
+        if reason == missing:
+            return _missing_key_fault(text, key)
+    key = "user_id" if reason == schema.BAD_USER_ID else "event_time"
+    return None, None, max(found.end() for name, depth, found in _keys(text) if name == key and depth == 1) + 1
+
+
+def _keys(text: str) -> Iterator[tuple[str, int, re.Match]]:
+    """Each key of valid JSON: its name, the number of objects around it, and its match, which ends at its value."""
+    depth = 0
+    for found in _KEY_OR_BRACE.finditer(text):
+        depth += (found[0] == "{") - (found[0] == "}")
+        if found[2]:
+            yield json.loads(found[1]), depth, found
+
+
+def _missing_key_fault(text: str, key: str) -> tuple[str, str, int]:
+    look_alike = re.compile(rf"\s*{key.replace('_', '[_ -]?')}\s*", re.IGNORECASE)
+    fault, position = "absent", len(text)
+    for name, depth, found in _keys(text):
+        if depth == 1 and look_alike.fullmatch(name):
+            fault, position = "misspelled", found.start() + 1
+            break
+        if name == key and fault == "absent":
+            fault, position = "not at the top level", found.start() + 1
+    return f"{key} is {fault}", f'the top-level key "{key}"', position
 
 
 def _syntax_fault(text: str) -> tuple[str, str, int]:
-    """Spark's parser only says that it failed, so Python's is asked where and why."""
+    """The checks only say that the syntax is wrong, so Python's parser is asked where and why."""
 
     def refuse_constant(_: str) -> None:
         raise json.JSONDecodeError("Expecting value", text, _UP_TO_CONSTANT.match(text).end())
@@ -75,12 +109,15 @@ def _syntax_fault(text: str) -> tuple[str, str, int]:
     try:
         json.loads(text, parse_constant=refuse_constant, parse_int=str)
     except json.JSONDecodeError as error:
+        comma = _UP_TO_TRAILING_COMMA.match(text)
+        if comma and comma.end() <= error.pos:
+            return "trailing comma", "another member after ','", comma.end() + 1
         known = (fault for start, fault in _SYNTAX_FAULTS.items() if error.msg.startswith(start))
         diagnosis, expected = next(known, ("malformed JSON", "strict JSON"))
         return ("record ends too early" if error.pos >= len(text) else diagnosis), expected, error.pos + 1
     except RecursionError:
         pass
-    return "record exceeds a parser limit", "less nesting and shorter values", 1
+    return "malformed JSON, nested too deeply to say where", "strict JSON", 1
 
 
 def _fault() -> str:
@@ -89,22 +126,8 @@ def _fault() -> str:
     def fault(diagnosis: str, expected: str, position: str) -> str:
         return f"struct({diagnosis} AS diagnosis, {quote(expected)} AS expected, bigint({position}) AS position)"
 
-    def value_position(key: str) -> str:
-        through_key = rf'(?s)\A.*"{key}"\s*:\s*'
-        return f"length(regexp_extract(raw, {quote(through_key)}, 0)) + 1"
-
-    faults = {schema.BAD_JSON: "syntax"}
-    for key, reason in schema.MISSING_KEY.items():
-        look_alike = quote(rf'(?!"{key}")(?i:"\s*{key.replace("_", "[_ -]?")}\s*")\s*:')
-        diagnosis = f"""CASE
-            WHEN raw RLIKE {look_alike} THEN '{key} is misspelled'
-            WHEN contains(raw, '"{key}"') THEN '{key} is not at the top level'
-            ELSE '{key} is absent' END"""
-        place = f"""coalesce(
-            nullif(regexp_instr(raw, {look_alike}), 0), nullif(instr(raw, '"{key}"'), 0), length(raw))"""
-        faults[reason] = fault(diagnosis, f'the top-level key "{key}"', place)
-
-    time, iso = value_position("event_time"), "an ISO-8601 string such as 2025-03-04T05:06:07Z"
+    faults = dict.fromkeys((schema.BAD_JSON, *schema.MISSING_KEY.values()), "located")
+    time, iso = "located.position", "an ISO-8601 string such as 2025-03-04T05:06:07Z"
     good = well_formed_length("event_time_text")
     shapes = " ".join(
         f"WHEN event_time_text RLIKE {quote(shape)} THEN '{text}'" for shape, text in _TIME_FAULTS.items()
@@ -121,5 +144,5 @@ def _fault() -> str:
         WHEN 'number' THEN 'user_id exceeds 64 bits'
         WHEN 'string' THEN 'user_id is text that spells no 64-bit integer'
         ELSE 'user_id is a JSON ' || user_id_kind END"""
-    faults[schema.BAD_USER_ID] = fault(not_an_id, "an integer of at most 64 bits", value_position("user_id"))
+    faults[schema.BAD_USER_ID] = fault(not_an_id, "an integer of at most 64 bits", "located.position")
     return f"CASE reason {' '.join(f'WHEN {quote(reason)} THEN {found}' for reason, found in faults.items())} END"

@@ -1,8 +1,9 @@
 """Recovering events from text that is not valid JSON.
 
 Instead of repairing syntax, this looks for the three keys and their values, however they are quoted
-and separated, and takes those that stand between the same two braces as one event. The event must
-then pass the usual checks. Nothing is guessed: a value that may have been cut short is not used.
+and separated. They make one event if they stand between the same two braces and either share a line
+or have one line each, as in pretty-printed files. So the remains of two damaged lines are never
+combined. The event must then pass the usual checks, and a value that may be cut short is not used.
 """
 
 from pyspark.sql import DataFrame
@@ -25,18 +26,31 @@ _FLAT_ARRAY = rf'\[(?:{_STRING}|[^"\[\]{{}}])*+\]'
 _NO_VALUE = r"(?<=[:=])|(?<=[:=] )|\z"
 
 
-def _nested_object(depth: int = 4) -> str:
-    inner = f"|{_nested_object(depth - 1)}" if depth > 1 else ""
-    return rf"\{{(?:{_STRING}|[^{{}}]{inner})*+\}}"
+def _nested_object(stop: str = "", depth: int = 4) -> str:
+    inner = f"|{_nested_object(stop, depth - 1)}" if depth > 1 else ""
+    return rf"\{{(?:{_STRING}|[^{{}}{stop}]{inner})*+\}}"
 
 
 def _key(name: str) -> str:
     """Matches a key up to its value: in any quotes, where the colon may be lost, or bare with a colon."""
-    return rf"(?<![\w\\{_QUOTES}])(?:[{_QUOTES}]{name}[{_QUOTES}]\s*+[:=]?+|{name}\s*+[:=])\s*+"
+    return rf"(?<![\w\\{_QUOTES}])(?:[{_QUOTES}]{name}[{_QUOTES}][ \t]*+[:=]?+|{name}[ \t]*+[:=])[ \t]*+"
+
+
+def _piece_pattern() -> str:
+    """Matches what may be one event: whole lines of one member each, until a key repeats, or else the rest of a line."""
+    any_key = _key(f"(?:{'|'.join(EVENT_KEY)})")
+    # An empty group notes that its key was seen, after which the reference to it matches.
+    new_key = "|".join(rf"(?!\{group}){_key(name)}()" for group, name in enumerate(EVENT_KEY, start=1))
+    other_key = rf"(?!{any_key})(?:{_STRING}|{_MISQUOTED}|\w++)[ \t]*+:[ \t]*+"
+    value = rf"{_STRING}|{_MISQUOTED}|{_FLAT_ARRAY}|{_nested_object()}|[\w.:+-]++"
+    own_line = rf"(?:{new_key}|{other_key})(?:{value})[ \t,]*+(?=[\r\n}}]|\z)"
+    within_line = _nested_object(stop=r"\n")
+    shared_line = rf"(?:{_STRING}|[:=][ \t]*(?:{_MISQUOTED}|{within_line})|[^{{}}\n])++\}}?"
+    return rf"(?<![^\n])(?=[ \t]*+{any_key})(?:\s*+{own_line})++(?:\s*+[,}}])?|(?={any_key}){shared_line}"
 
 
 def _event_pattern() -> str:
-    """Matches from one of the keys up to the next brace that is not part of a value.
+    """Matches a piece from one of the keys on.
 
     Groups 1 to 3 are the last values of the three keys, empty where that value is damaged.
     """
@@ -66,7 +80,8 @@ def salvage_events(damaged: DataFrame) -> DataFrame:
     """Replace ``text`` by the valid events found in it, each with its ``piece_no`` within the text."""
     carry = [name for name in damaged.columns if name != "text"]
     pattern = quote(_event_pattern())
-    pieces = damaged.selectExpr(*carry, f"posexplode(regexp_extract_all(text, {pattern}, 0)) AS (place, piece)")
+    found = f"regexp_extract_all(text, {quote(_piece_pattern())}, 0)"
+    pieces = damaged.selectExpr(*carry, f"posexplode({found}) AS (place, piece)")
     members = (
         f"""'"{name}":' || {_as_json(f"regexp_extract(piece, {pattern}, {group})")}"""
         for group, name in enumerate(EVENT_KEY, start=1)
