@@ -1,15 +1,25 @@
 """The command line: ``python -m eventsieve <job> ...``, or ``spark-submit`` on ``eventsieve/__main__.py``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventsieve import schema
-from eventsieve.jobs import archive, clean_events, dashboard, event_merge, session_table, upload_ingest
+from eventsieve.jobs import (
+    archive,
+    clean_events,
+    dashboard,
+    event_merge,
+    fault_report,
+    purge,
+    session_table,
+    upload_ingest,
+)
 from eventsieve.jobs.csv_export import clean_and_summarize
-from eventsieve.jobs.run import LAYOUTS, process_uploads
+from eventsieve.jobs.run import LAYOUTS, process_files, process_uploads
 from eventsieve.plans.catalog import MODULES, queries_in
 from eventsieve.session import build_session
 from eventsieve.sources.store import Store
@@ -28,9 +38,12 @@ _TABLE_JOBS = {
     "archive": (archive.archive_uploads, schema.UPLOADS),
     "dashboard": (_refresh_dashboard, schema.UPLOADS),
     "upload-reports": (dashboard.report_each_upload, schema.UPLOADS),
+    "upload-faults": (fault_report.report_upload_faults, schema.UPLOADS),
     "ingest-uploads": (upload_ingest.ingest_uploads, schema.UPLOADS),
     "clean-events": (clean_events.rebuild_clean_events, schema.EVENT_LINES),
     "merge-events": (event_merge.merge_weekly_loads, schema.EVENT_LOG),
+    "publish-log": (purge.publish_log, schema.EVENT_LOG),
+    "purge-accounts": (purge.purge_accounts, "user_id BIGINT"),
 }
 _TABLE_STREAMS = {
     "quarantine": (ingest.start_quarantine, schema.EVENT_LINES),
@@ -42,6 +55,7 @@ _TABLE_STREAMS = {
     "visits": (journeys.start_visits, schema.EVENT_LOG),
     "click-outcomes": (journeys.start_click_outcomes, schema.EVENT_LOG),
 }
+_VIEWS = {"timeline": dashboard.chosen_timeline, "trend": dashboard.chosen_chart}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -64,12 +78,15 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     sessions = command("sessions", _sessions, "--input", "--sessions", "--skipped")
-    sessions.add_argument(
-        "--layout", choices=LAYOUTS, default="objects", help="'lines' for JSON Lines; 'objects' takes any layout"
-    )
+    for reader in (sessions, command("file-dashboard", _file_dashboard, "--input", "--store")):
+        reader.add_argument(
+            "--layout", choices=LAYOUTS, default="objects", help="'lines' for JSON Lines; 'objects' takes any layout"
+        )
     sessions.add_argument("--single-file", action="store_true", help="write each CSV as one part file")
     for name, (job, _) in _TABLE_JOBS.items():
         command(name, _table_job, "--input", "--store", described_by=job)
+    command("file-faults", _file_faults, "--input", "--store")
+    command("superseded", _superseded, "--store").add_argument("--keep-commits", type=int, default=1)
     command("replay-quarantine", _replay, "--store")
     upsert = command("upsert-sessions", _upsert, "--input", "--store", "--load-id")
     upsert.add_argument("--start-from", help="Parquet table of sessions with which a new store begins")
@@ -79,7 +96,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     query = command("query", _query, "--tables")
     query.add_argument("name", choices=sorted(queries_in(*MODULES)), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
+    view = command("view", _view, "--store")
+    view.add_argument("name", choices=_VIEWS)
+    for shown in (query, view):
+        shown.add_argument("--user", type=int, help="the id of the user whose timeline or trend is wanted")
+        shown.add_argument("--output", help="a new folder for the result as Parquet; else the first rows are shown")
     return parser
 
 
@@ -89,6 +110,27 @@ def _sessions(spark: SparkSession, args: argparse.Namespace) -> None:
     print("\n".join(f"{name}: {count}" for name, count in counters.items()))
 
 
+def _file_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace all dashboard tables with those of JSON event files."""
+    dashboard.refresh_dashboard(Store(spark, args.store), process_files(spark, args.input, args.layout))
+
+
+def _file_faults(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Say what is wrong with each skipped record of JSON event files, and at which line and column."""
+    fault_report.report_file_faults(Store(spark, args.store), args.input)
+
+
+def _view(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give a dashboard's timeline or trend for one user, or else for all."""
+    _deliver(_VIEWS[args.name](Store(spark, args.store), args.user), args.output)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a store that its latest commits no longer need."""
+    for folder in Store(spark, args.store).superseded_folders(args.keep_commits):
+        print(folder)
+
+
 def _table_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job, columns = _TABLE_JOBS[args.command]
     job(Store(spark, args.store), spark.read.schema(columns).parquet(args.input))
@@ -119,8 +161,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = queries_in(*MODULES)[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
+    query, chosen = queries_in(*MODULES)[args.name], {} if args.user is None else {"user_id": args.user}
+    if chosen and "user_id" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} does not take --user")
+    _deliver(query(spark, args.tables, **chosen), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=60)

@@ -51,10 +51,10 @@ SELECT row_number() OVER (ORDER BY event_time, event_index) AS position, user_id
 FROM events"""
 
 
-def user_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timeline of the user with the most events."""
+def user_timeline(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """The timeline of ``user_id``, by default of the user with the most events."""
     log = event_log(spark, data_dir)
-    return timeline(log, busiest_user(log))
+    return timeline(log, busiest_user(log) if user_id is None else user_id)
 
 
 USER_TIMELINE_SQL = f"""{WITH_BUSIEST_USER}

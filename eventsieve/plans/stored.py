@@ -8,6 +8,8 @@ from eventsieve.jobs import (
     clean_events,
     dashboard,
     event_merge,
+    fault_report,
+    purge,
     session_table,
     trend_restatement,
     upload_ingest,
@@ -39,6 +41,13 @@ def skipped_audit_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, schema.SKIPPED)
 
 
+def file_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write what is wrong with each skipped record of the uploads, and at which line and column, and return it."""
+    store = Store(spark, new_workspace(spark, "fault-report"))
+    fault_report.report_upload_faults(store, tables.uploads(spark, data_dir))
+    return store.read(fault_report.UPLOAD_FAULTS).drop("expected", "found")
+
+
 def upload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a report on each upload as a run of its own, and return every upload's counters."""
     store = Store(spark, new_workspace(spark, "upload-reports"))
@@ -147,3 +156,21 @@ LATE_TREND_RESTATEMENT_SQL = f"""{WITH_EVENTS}
 SELECT bucket_start, event_type, count(*) FILTER (arrival < bucket_start + INTERVAL 65 MINUTE) AS published_count,
        count(*) AS final_count, max(arrival) AS last_arrival
 FROM events GROUP BY bucket_start, event_type HAVING final_count > published_count"""
+
+
+def account_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log's events, sessions and trend, delete the confirmed scripts, and return how the trend changed."""
+    store = Store(spark, new_workspace(spark, "purge"))
+    purge.publish_log(store, tables.event_log(spark, data_dir))
+    before = store.read(purge.TREND).withColumnRenamed("event_count", "before")
+    purge.purge_accounts(store, purge.confirmed_scripts(tables.user_reviews(spark, data_dir)))
+    both = before.join(store.read(purge.TREND), ["bucket_start", "event_type"], "left").fillna(0)
+    return both.selectExpr("bucket_start", "event_type", "before - event_count AS removed_events", "event_count")
+
+
+ACCOUNT_PURGE_SQL = f"""{WITH_EVENTS}, verdicts AS (
+    SELECT user_id, suspicious FROM user_reviews WHERE suspicious IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY reviewed_at DESC, review_id DESC) = 1
+)
+SELECT bucket_start, event_type, count(*) FILTER (suspicious) AS removed_events, count(*) - removed_events AS event_count
+FROM events LEFT JOIN verdicts USING (user_id) GROUP BY bucket_start, event_type"""

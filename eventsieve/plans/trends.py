@@ -41,10 +41,10 @@ SELECT bucket_start,
 FROM filled WHERE event_type IN ('click', 'login', 'purchase', 'view') GROUP BY bucket_start"""
 
 
-def user_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full chart, in long form, of the user with the most events."""
+def user_trend(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """The full chart, in long form, of ``user_id``, by default of the user with the most events."""
     log = event_log(spark, data_dir)
-    return user_chart(distinct_events(log), busiest_user(log))
+    return user_chart(distinct_events(log), busiest_user(log) if user_id is None else user_id)
 
 
 USER_TREND_SQL = f"""{WITH_BUSIEST_USER}, spans AS (

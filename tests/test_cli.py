@@ -10,7 +10,7 @@ from eventsieve.jobs import archive, session_table
 from eventsieve.plans import events, stored
 from eventsieve.streaming import ingest
 from tests import brute_force
-from tests.support import assert_same_rows, read_table, run_sql
+from tests.support import assert_same_rows, read_table, record, run_sql
 
 
 def test_a_table_job(spark, odd_dir, tmp_path):
@@ -38,6 +38,28 @@ def test_a_query(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/users"), run_sql(odd_dir, events.DISTINCT_USERS_SQL)[1])
 
 
+def test_a_query_for_a_chosen_user(spark, odd_dir, tmp_path):
+    main(["query", "user_timeline", "--tables", odd_dir, "--user", "2", "--output", f"{tmp_path}/timeline"])
+    assert {row.user_id for row in spark.read.parquet(f"{tmp_path}/timeline").collect()} == {2}
+    with pytest.raises(SystemExit, match="does not take --user"):
+        main(["query", "run_stats", "--tables", odd_dir, "--user", "2"])
+
+
+def test_a_dashboard_from_a_file_and_its_views(spark, tmp_path):
+    later = record(time='"2025-03-04T05:16:07Z"')
+    (tmp_path / "events.json").write_text(f"[{later},{record()},{record('8')},{record()}]")
+    main(["file-dashboard", "--input", f"{tmp_path}/events.json", "--store", f"{tmp_path}/store"])
+
+    def view(name, *options):
+        output = f"{tmp_path}/{name}{''.join(options)}"
+        main(["view", name, "--store", f"{tmp_path}/store", "--output", output, *options])
+        return spark.read.parquet(output)
+
+    assert_same_rows(view("timeline", "--user", "7").select("position", "event_index"), [(1, 2), (2, 1)])
+    assert [row.event_count for row in view("trend", "--user", "7").orderBy("bucket_start").collect()] == [1, 0, 1]
+    assert (view("timeline").count(), view("timeline", "--user", "9").count()) == (3, 0)
+
+
 def test_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

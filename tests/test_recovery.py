@@ -1,15 +1,20 @@
 """Diagnosing and salvaging bad records. All damage here is made up for the tests."""
 
+import gzip
+import json
+import random
 from collections import Counter
 from datetime import datetime
 
+from eventsieve.jobs import fault_report
 from eventsieve.operators.diagnosis import diagnose
 from eventsieve.operators.validation import check_records
 from eventsieve.plans import records as plans
+from eventsieve.plans import stored
 from eventsieve.sources.scratch import local_frame
 from tests import brute_force
 from tests.brute_force import grouped
-from tests.support import at, record, rows, write_tables
+from tests.support import at, read_table, record, rows, write_tables
 
 TIME = datetime(2025, 3, 4, 5, 6, 7)
 EVENT = (7, TIME, "view")
@@ -43,6 +48,11 @@ def test_each_fault_is_named_and_located(spark):
         record(time='"2025-03-04T05:06 UTC"'): ("event_time has a zone name", ' UTC","event_type":"view"}'),
         record(time='"2025-03-04T25:00"'): ("event_time has a bad time or offset", 'T25:00","event_type":"view"}'),
         record(extra=',"user_id":[]'): ("user_id is a JSON array", "[]}"),
+        record(extra=',"user_id":[],"m":{"user_id":1}'): ("user_id is a JSON array", '[],"m":{"user_id":1}}'),
+        record(extra=',"event_time":"","m":{"event_time":1}'): ("event_time is empty", '"","m":{"event_time":1}}'),
+        '{"field":"user_id"}': ("user_id is absent", "}"),
+        '{"a":{"userId":2}}': ("user_id is absent", "}"),
+        record(extra=',"a":",]","b":[1, ]'): ("trailing comma", ", ]}"),
     }
     checked = check_records(local_frame(spark, [(text, text) for text in cases], "sent STRING, raw STRING"))
     assert {row.sent: (row.diagnosis, row.found) for row in diagnose(checked, "sent").collect()} == cases
@@ -56,6 +66,61 @@ def test_every_skipped_record_gets_a_counted_diagnosis(spark, data_dir):
     assert all(None not in tuple(row) and row.diagnosis_records == counts[row.diagnosis] for row in found)
 
 
+def test_the_fault_report_gives_lines_and_columns_of_the_decoded_upload(spark, data_dir):
+    texts = {row[0]: (row[3] or b"").decode(errors="replace") for row in read_table(data_dir, "uploads")}
+    found = {row.event: row for row in stored.file_fault_report(spark, data_dir).collect()}
+    ends = Counter()
+    for r in brute_force.upload_records(data_dir):
+        start = texts[r.source].index("{", ends[r.source])
+        ends[r.source] = start + len(r.raw)
+        if r.reason:
+            row = found.pop(r.index)
+            lines = texts[r.source][: start + row.position - 1].split("\n")
+            assert row[:4] + row[6:] == (r.source, r.record_no, r.index, r.reason, len(lines), len(lines[-1]) + 1)
+    assert not found
+
+
+def test_the_fault_report_on_files_is_replaced_by_a_rerun(store, tmp_path):
+    (folder := tmp_path / "in").mkdir()
+    (folder / "_a.json").write_text(f'\ufeff{record()}\r\n\té {{"a":\n  nope}}', newline="")
+    fault_report.report_file_faults(store, str(folder))
+    (folder / "b.json.gz").write_bytes(gzip.compress(b' {} {"a":1\n'))
+    fault_report.report_file_faults(store, str(folder))
+    expected = [(2, "value is missing or not JSON", 3, 3), (3, "user_id is absent", 1, 3), (4, "record ends too early", 2, 1)]
+    assert rows(store.read(fault_report.FILE_FAULTS).select("event", "diagnosis", "file_line", "file_column")) == expected
+    assert dict(rows(store.read(fault_report.DIAGNOSIS_COUNTS))) == {row[1]: 1 for row in expected}
+
+
+def test_damaged_neighbours_are_never_combined(spark, tmp_path):
+    cases = {
+        '{"event_type":"purchase","user_id":7,"event_ti\n"user_id":8,"event_time":"2025-03-05T01:00:00Z"}': [],
+        record()[:-1] + '\n:00Z","event_type":"purchase"}': [EVENT],
+        f"{record()[1:-1]}\n{record('8')[1:-1]}": [EVENT, (8, TIME, "view")],
+        f"{{,{record()[1:-1]},{record('8')[1:-1]}".replace(",", "\n  "): [EVENT, (8, TIME, "view")],
+    }
+    found = salvaged(spark, tmp_path, payloads=cases)
+    assert {text: [row[5:8] for row in own] for text, own in found.items()} == cases
+
+
+def test_random_damage_invents_nothing_and_loses_little_that_is_still_there(spark, tmp_path):
+    chance, sent, intact, payloads = random.Random(0), set(), set(), []
+    for upload in range(600):
+        indent, texts = chance.choice([None, None, 2]), []
+        for user in range(1000 + 3 * upload, 1003 + 3 * upload):
+            event = user, at(seconds=user), f"type{user}"
+            members = [("user_id", user), ("event_time", event[1].isoformat()), ("event_type", event[2]), ("page", "/a")]
+            whole = json.dumps(dict(chance.sample(members, 4)), indent=indent)
+            cut = chance.randrange(2, len(whole) - 2)
+            harmless = [whole[1:], whole[:-1].rstrip() + ",", whole.replace('"', "'"), whole.replace(",", ",,")]
+            texts.append(chance.choice([*harmless, whole[:cut], whole[:cut], whole[cut:]]))
+            sent.add(event)
+            intact |= {event} if texts[-1] in harmless else set()
+        payloads.append("\n".join(texts))
+    found = {row[5:8] for own in salvaged(spark, tmp_path, payloads=payloads).values() for row in own}
+    assert not found - sent
+    assert len(found & intact) >= 0.95 * len(intact)
+
+
 def test_damaged_lines_give_back_their_events(spark, tmp_path):
     extras = (
         ",",

@@ -8,18 +8,20 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import PySparkException
 
-from eventsieve import Store, process_uploads
+from eventsieve import Store, process_uploads, schema
 from eventsieve.jobs import (
     archive,
     clean_events,
     dashboard,
     event_merge,
+    purge,
     session_table,
     trend_restatement,
     upload_ingest,
 )
 from eventsieve.plans import stored, trends
 from eventsieve.sources import tables
+from eventsieve.sources.scratch import local_frame
 from tests import brute_force
 from tests.brute_force import (
     counters,
@@ -31,7 +33,7 @@ from tests.brute_force import (
     skipped,
     upload_records,
 )
-from tests.support import assert_same_rows, read_table, rows, run_sql
+from tests.support import assert_same_rows, at, read_table, rows, run_sql
 
 
 def test_dashboard_tables_describe_one_run(spark, odd_dir, store):
@@ -178,6 +180,35 @@ def test_event_merge_resumes_after_a_stop(spark, odd_dir, store, stop_before_com
     assert_same_rows(store.read(event_merge.LEDGER), run_sql(odd_dir, stored.INCREMENTAL_EVENT_MERGE_SQL)[1])
 
 
+def test_a_week_that_was_merged_halfway_is_completed_later(spark, store):
+    week = [(day, 7, at(days=day), "view", at(days=day)) for day in range(6)]
+    week += [(10 + day, None, at(), "view", at(days=day)) for day in (0, 0, 4)] + [(20, 7, at(), "view", at(days=5))]
+    log = local_frame(spark, week, schema.EVENT_LOG)
+    event_merge.merge_weekly_loads(store, log.where("event_index IN (0, 1, 10)"))
+    event_merge.merge_weekly_loads(store, log)
+    assert rows(store.read(event_merge.LEDGER)) == [(at().date(), 10, 3, 1, 0, 6, 6)]
+    assert (store.read(event_merge.EVENTS).count(), store.read(event_merge.REJECTED).count()) == (6, 3)
+
+    event_merge.merge_weekly_loads(store, local_frame(spark, [(30, 8, at(), "view", at(days=7))], schema.EVENT_LOG))
+    with pytest.raises(ValueError, match="was merged with 10 rows"):
+        event_merge.merge_weekly_loads(store, log.union(log.limit(1)))
+
+
+def test_a_purge_survives_a_stop_and_a_repeat(spark, odd_dir, store, tmp_path, stop_before_commit):
+    log, accounts = tables.event_log(spark, odd_dir), local_frame(spark, [(1,), (1,), (2,), (-99,), (None,)], "user_id BIGINT")
+    purge.publish_log(store, log)
+    stop_before_commit()
+    with pytest.raises(InterruptedError):
+        purge.purge_accounts(store, accounts)
+    for _ in range(2):
+        purge.purge_accounts(store, accounts)
+    never_had_them = Store(spark, str(tmp_path / "other"))
+    purge.publish_log(never_had_them, log.where("user_id NOT IN (1, 2)"))
+    for table in (purge.EVENTS, purge.SESSIONS, purge.TREND):
+        assert_same_rows(store.read(table), rows(never_had_them.read(table)))
+    assert (len(store.superseded_folders()), len(store.superseded_folders(keep_commits=2))) == (9, 6)
+
+
 def test_a_load_is_counted_into_the_sessions_once(spark, odd_dir, store, stop_before_commit):
     log, earlier = tables.event_log(spark, odd_dir), tables.stored_sessions(spark, odd_dir)
     session_table.import_sessions(store, earlier)
