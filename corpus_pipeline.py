@@ -11,25 +11,24 @@ from pyspark.sql import functions as F
 
 from eventsieve.llm import quality, queries
 from eventsieve.llm.decontamination import drop_contaminated
-from eventsieve.llm.frames import stored
+from eventsieve.llm.frames import read_table, spread, stored
 from eventsieve.llm.sharding import assign_shards
 from eventsieve.llm.simhash import drop_near_duplicates
-from eventsieve.sources.tables import on_all_cores
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the standard policy rejects, which includes null and empty texts."""
-    return quality.keep_passing(on_all_cores(docs), quality.STANDARD)
+    return quality.keep_passing(spread(docs), quality.STANDARD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of copies and near copies."""
-    return drop_near_duplicates(on_all_cores(docs), queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
+    return drop_near_duplicates(spread(docs), queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark."""
-    return drop_contaminated(on_all_cores(docs), queries.read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet in the shared folder and reading it again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs

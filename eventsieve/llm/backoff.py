@@ -53,15 +53,16 @@ class BackoffAutomaton:
     """States, arcs and failure arcs for tokens numbered from 0, with weights as base-10 logarithms."""
 
     def __init__(
-        self, token_counts: np.ndarray, longer: Sequence[NGrams], end: int, totals: tuple[int, int], smoothing: Smoothing
+        self, counts: np.ndarray, longer: Sequence[NGrams], end: int, totals: tuple[int, int], smoothing: Smoothing
     ):
-        """``longer`` holds the orders from 2 up, and ``totals`` the numbers of all and of distinct training tokens.
+        """Build from the ``counts`` of single tokens and the ``longer`` n-grams, by order from 2 up.
 
-        The token ``end`` closes a text. A history that runs up to it fails at no cost, so each text starts afresh.
+        ``totals`` are the numbers of all and of distinct training tokens. The token ``end`` closes a text:
+        a history that runs up to it fails at no cost, so each text starts afresh.
         """
-        self._tokens, self._history = len(token_counts), len(longer)
+        self._tokens, self._history = len(counts), len(longer)
         self._unknown = np.log10(smoothing.unigram(0, *totals))
-        counts, probability = token_counts, smoothing.unigram(token_counts, *totals)
+        probability = smoothing.unigram(counts, *totals)
         label, continues = np.arange(self._tokens), True
         # Where an n-gram leads if it is too long to be a state itself.
         shorter_state = np.full(self._tokens, _ROOT)

@@ -88,7 +88,8 @@ def build_index(data: np.ndarray, offsets: np.ndarray, files: tuple[IndexFile, I
         joining = offsets[1:][lengths == column]
         first_rows = strings + len(joining) + np.cumsum(symbol_counts) - symbol_counts
         empty = (np.arange(strings, strings + len(joining)), joining, joining[:0], joining[:0])
-        rows, suffixes, changed, common = map(np.concatenate, zip(empty, *_locate(index.read(), first_rows), strict=True))
+        lengthened = _locate(index.read(), first_rows)
+        rows, suffixes, changed, common = map(np.concatenate, zip(empty, *lengthened, strict=True))
         strings += len(joining)
 
         order = np.argsort(rows)

@@ -199,9 +199,9 @@ def _normal_words(texts: list[str]) -> arrays.Words:
 
 def _passes(benchmark: DataFrame, pass_items: int) -> Iterator[list[tuple[int, str]]]:
     """The distinct items, fetched a partition at a time, in lots of bounded count and size."""
-    rows = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).dropna(subset="text")
+    rows = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     items, size = [], 0
-    for item_id, text in rows.distinct().toLocalIterator():
+    for item_id, text in rows.dropna(subset="text").distinct().toLocalIterator():
         items.append((item_id, text))
         size += len(text)
         if len(items) == pass_items or size >= _PASS_CHARACTERS:

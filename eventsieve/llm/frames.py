@@ -1,13 +1,12 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
 from collections.abc import Sequence
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventsieve.session import settings
-from eventsieve.sources.filesystem import qualified
+from eventsieve.sources.filesystem import for_pyarrow, qualified
 from eventsieve.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -15,12 +14,26 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A group is cut into 2**12 stretches for running totals, so that no task holds a whole group.
 _STRETCH_BITS = 12
 
+# A table of up to this many rows is often a single row group, which only one task can read.
+_FEW_ROWS = 20_000
+
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``documents``, ``benchmark`` or ``pages`` of a data folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a short table out over all cores before costly work on each row. A long one is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.offset(_FEW_ROWS).isEmpty() else scan
+
+
 def text_or_empty() -> Column:
     """The ``text`` column with null as the empty text."""
     return F.coalesce(F.col("text"), F.lit(""))
@@ -64,7 +77,7 @@ def stored(frame: DataFrame) -> DataFrame:
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The URI by which pyarrow finds, from any executor, the folder that Spark means by ``path``."""
-    return quote(qualified(spark, path), safe=":/@").replace("s3a://", "s3://", 1)
+    return for_pyarrow(qualified(spark, path))
 
 
 def with_total_before(rows: DataFrame, name: str, weight: Column, group: str, order: Sequence[Column]) -> DataFrame:

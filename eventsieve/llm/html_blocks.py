@@ -18,7 +18,14 @@ _UNREAD_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 # The open elements that each of these start tags ends.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -40,7 +47,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """Text between two block borders. ``owner`` is the block element around it, ``inner`` any element around all of it."""
+    """Text between two block borders, in the block element ``owner`` and perhaps wholly in an ``inner`` one."""
 
     text: str
     link_share: float
@@ -56,6 +63,11 @@ def split_page(html: str) -> tuple[list[Block], list[Element]]:
     return splitter.blocks, splitter.elements
 
 
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    by_style = _HIDING_STYLE.search(attributes.get("style", "")) is not None
+    return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
 class _Splitter(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -73,11 +85,10 @@ class _Splitter(HTMLParser):
                 self._break_line()
             return
         values, parent = {name: value or "" for name, value in attrs}, self._open[-1]
-        hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
         names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
         element = Element(tag, names, parent, parent.depth + 1, len(self.blocks))
         element.in_link = parent.in_link or (tag == "a" and "href" in values)
-        element.unread = parent.unread or tag in _UNREAD_TAGS or (bool(hidden) and tag not in ("html", "body"))
+        element.unread = parent.unread or tag in _UNREAD_TAGS or (_is_hidden(values) and tag not in ("html", "body"))
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1

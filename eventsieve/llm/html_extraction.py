@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from eventsieve.llm.html_blocks import Block, Element, split_page
 from eventsieve.llm.min_cut import source_side
 
-# What each feature of a block, from 0 to 1, adds to its log-odds. Set by hand for common page layouts.
+# What each feature of a block, from 0 to 1, adds to its log-odds. These are set by hand for
+# common page layouts; ``fit_weights`` adapts them to labelled pages.
 WEIGHTS = {
     "bias": -2.5,
     "in_main": 4.5,
@@ -35,6 +37,7 @@ _CAPACITY_PER_COST = 100
 _FULL_LENGTH = 200
 _FARTHEST = 6
 _BONUS = 3
+_FITTING_STEPS = 500
 
 _BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in a class, id or role that name a part of a page other than its article.
@@ -66,6 +69,31 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = WEIGHTS)
     return pages.withColumn("text", main_texts(F.make_valid_utf8("html")))
 
 
+def fit_weights(labelled: DataFrame, max_blocks: int = 100_000, stiffness: float = 1.0) -> dict[str, float]:
+    """Train the classifier on pages with ``html`` and their true main ``text``, by logistic regression.
+
+    A block is content if it is a paragraph of that text. Only ``max_blocks`` blocks, chosen by hash, are fetched
+    for the fit. It starts from ``WEIGHTS`` and is drawn back to them with ``stiffness``, so features that the
+    pages do not show keep their weight, and no pages at all give ``WEIGHTS``.
+    """
+
+    @F.arrow_udf("ARRAY<ARRAY<DOUBLE>>")
+    def examples(pages: pa.Array, texts: pa.Array) -> pa.Array:
+        found = (_examples(html.as_py() or "", text.as_py() or "") for html, text in zip(pages, texts, strict=True))
+        return pa.array(found, pa.list_(pa.list_(pa.float64())))
+
+    blocks = labelled.select(F.xxhash64("html").alias("page"), examples("html", "text").alias("blocks"))
+    sample = blocks.select("page", F.posexplode("blocks")).orderBy(F.xxhash64("page", "pos")).take(max_blocks)
+    rows = np.array([row.col for row in sample]).reshape(-1, len(WEIGHTS) + 1)
+    features, labels, prior = rows[:, :-1], rows[:, -1], np.array(list(WEIGHTS.values()))
+    # This bound on the curvature makes every step an improvement (Böhning and Lindsay, 1988).
+    step, weights = np.linalg.inv(features.T @ features / 4 + stiffness * np.eye(len(prior))), prior.copy()
+    for _ in range(_FITTING_STEPS):
+        chances = (1 + np.tanh(features @ weights / 2)) / 2
+        weights += step @ (features.T @ (labels - chances) - stiffness * (weights - prior))
+    return dict(zip(WEIGHTS, weights.tolist(), strict=True))
+
+
 def main_text(html: str, weights: Mapping[str, float] = WEIGHTS) -> str:
     """The main text of one page."""
     blocks, elements = split_page(html)
@@ -77,6 +105,13 @@ def main_text(html: str, weights: Mapping[str, float] = WEIGHTS) -> str:
     return "\n\n".join(blocks[place].text for place in sorted(content))
 
 
+def _examples(html: str, text: str) -> list[list[float]]:
+    """The features of each block, followed by its label."""
+    (blocks, elements), paragraphs = split_page(html), set(text.split("\n\n"))
+    described = zip(blocks, _features(blocks, elements), strict=True)
+    return [[*(float(own[name]) for name in WEIGHTS), float(block.text in paragraphs)] for block, own in described]
+
+
 def _features(blocks: list[Block], elements: list[Element]) -> Iterator[dict[str, float]]:
     prose = [len(block.text) * (1 - block.link_share) for block in blocks]
     marks = _boilerplate_marks(elements, prose)

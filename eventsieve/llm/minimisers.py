@@ -105,7 +105,7 @@ def _repeated_runs(texts: DataFrame, windows: Windows, choices: int) -> DataFram
 
     folded = pieces.groupBy("minimiser", "body").agg(F.sum("copies").alias("copies"))
     runs = stored(_search_pieces(stored(folded.withColumn("key", digest(F.col("body")))), windows, choices))
-    places = pieces.select(F.col("key").alias("home"), F.col("first").alias("shift"), digest(F.col("body")).alias("key"))
+    places = pieces.select("key", "first", digest(F.col("body"))).toDF("home", "shift", "key")
     return places.join(runs, "key").selectExpr("home AS key", "first + shift AS first", "last + shift AS last")
 
 

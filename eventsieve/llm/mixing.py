@@ -150,8 +150,9 @@ def _cut_into_blocks(placed: DataFrame, max_epochs: int, block_words: int, seed:
 
 def _taken_rows(docs: DataFrame, spans: DataFrame) -> DataFrame:
     key, cut = unused_name(docs, "key"), unused_name(docs, "cut")
-    part = F.expr("IF(sum(n_words) < size, struct(int(min(first_word)) + 1 AS first, int(sum(n_words)) AS words), NULL)")
-    takes = spans.groupBy("row", "key", "size", "lap").agg(part.alias("cut")).select("key", "cut").toDF(key, cut)
+    part = "struct(int(min(first_word)) + 1 AS first, int(sum(n_words)) AS words)"
+    takes = spans.groupBy("row", "key", "size", "lap").agg(F.expr(f"IF(sum(n_words) < size, {part}, NULL) AS cut"))
+    takes = takes.select("key", "cut").toDF(key, cut)
     words = F.regexp_extract_all("text", F.lit(WORD + r"\s*"), 0)
     shortened = F.array_join(F.slice(words, F.col(cut)["first"], F.col(cut)["words"]), "")
     rows = docs.withColumn(key, _key()).dropDuplicates([key]).join(takes, key)

@@ -61,7 +61,9 @@ class Policy:
 
 
 BASE = Policy("base-1", ("too_short", "repeated_phrases"))
-STANDARD = Policy("standard-1", (*BASE.rules, "symbols", "word_length", "mostly_repeated_lines", "shouting", "few_letters"))
+STANDARD = Policy(
+    "standard-1", (*BASE.rules, "symbols", "word_length", "mostly_repeated_lines", "shouting", "few_letters")
+)
 STRICT = Policy("strict-1", (*STANDARD.rules, "some_repeated_lines", "unfinished_lines", "too_long"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventsieve.llm import mixing, quality
 from eventsieve.llm.decontamination import find_contamination
-from eventsieve.llm.frames import text_bytes
+from eventsieve.llm.frames import read_table, spread, text_bytes
 from eventsieve.llm.html_extraction import extract_main_text
 from eventsieve.llm.language_model import score_documents
 from eventsieve.llm.sharding import assign_shards
@@ -19,7 +19,6 @@ from eventsieve.llm.substring_dedup import remove_repeated_passages
 from eventsieve.llm.suffix_dedup import remove_repeated_bytes
 from eventsieve.llm.token_records import read_token_records, write_token_records
 from eventsieve.sources.scratch import new_workspace
-from eventsieve.sources.tables import on_all_cores
 
 SHARDS = 40
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 4, 4
@@ -27,11 +26,6 @@ SOURCE_WEIGHTS, MIX_SHARE, MAX_EPOCHS = (5, 2, 1), 1.5, 2
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``benchmark`` or ``pages`` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def standard_mix(docs: DataFrame) -> mixing.Mix:
     """One and a half times the corpus, with sources weighted 5, 2 and 1 in turn and none read over twice."""
     return mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), MIX_SHARE, MAX_EPOCHS)
@@ -107,7 +101,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
-    pages = extract_main_text(on_all_cores(read_table(spark, data_dir, "pages")))
+    pages = extract_main_text(spread(read_table(spark, data_dir, "pages")))
     return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
@@ -118,4 +112,4 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_table(spark, data_dir, "documents"))
+    return spread(read_table(spark, data_dir, "documents"))

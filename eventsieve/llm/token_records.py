@@ -173,7 +173,7 @@ def _read_files(folder: str, seed: int | None, batches: Iterator[pa.RecordBatch]
         with system.open_input_stream(f"{path}/{listed['name']}.index") as stream:
             index = np.frombuffer(stream.read(), INDEX_ENTRY)
         if len(index) != listed["n_records"]:
-            raise CorruptRecordError(f"The index of {listed['name']} has {len(index)} of {listed['n_records']} entries.")
+            raise CorruptRecordError(f"{listed['name']}.index has {len(index)} of {listed['n_records']} entries.")
         lengths = np.diff(index["ids_before"], append=listed["n_tokens"])
         order = np.arange(len(index))
         if seed is not None:
@@ -190,7 +190,7 @@ def _read_record(file: pa.NativeFile, offset: int, start: int, n_tokens: int) ->
     (length,) = struct.unpack(_LENGTH, _read_checked(file, struct.calcsize(_LENGTH)))
     payload = _read_checked(file, length)
     doc_id, has_id, width = struct.unpack_from(_HEADER, payload)
-    ids = np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(_HEADER))
+    ids = np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(_HEADER)).astype("<u4")
     if len(ids) != n_tokens:
         raise CorruptRecordError(f"The record at offset {offset} has {len(ids)} ids; its index says {n_tokens}.")
-    return {"doc_id": doc_id if has_id else None, "start": start, "n_tokens": n_tokens, "ids": ids.astype("<u4").tobytes()}
+    return {"doc_id": doc_id if has_id else None, "start": start, "n_tokens": n_tokens, "ids": ids.tobytes()}

@@ -8,12 +8,15 @@ import pytest
 
 from tests.llm import corpus
 
+BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
+PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
+
 
 def _write(folder, documents, benchmark, pages):
     tables = {
         "documents": corpus.table(documents),
-        "benchmark": pa.Table.from_pylist(benchmark, pa.schema({"item_id": pa.int64(), "text": pa.string()})),
-        "pages": pa.Table.from_pylist(pages, pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})),
+        "benchmark": pa.Table.from_pylist(benchmark, BENCHMARK),
+        "pages": pa.Table.from_pylist(pages, PAGES),
     }
     for name, rows in tables.items():
         for extra in corpus.CLASHING:

@@ -10,13 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from eventsieve.llm import html_extraction, queries
-from eventsieve.llm.html_extraction import main_text
+from eventsieve.llm.html_extraction import WEIGHTS, extract_main_text, fit_weights, main_text
 from eventsieve.llm.min_cut import source_side
 from tests.llm.corpus import bag, prose
 
 ONE, TWO, OTHER, LONG = (prose(seed, size).replace("\n", " ") for seed, size in enumerate((60, 45, 30, 150)))
 STORY = f"<h1>Title</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
 MENU = "".join(f"<li><a href='/{word}'>{word}</a>" for word in ("Home", "News", "About"))
+SOUP = "<p> </p> <div> </div> <b> </b> <br> <li> <h1> <article> <svg> </svg> <![ <!-- < > &# x".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{STORY}</article>"
@@ -66,13 +67,27 @@ def test_neighbours_keep_a_link_that_the_classifier_alone_would_drop(monkeypatch
     assert "The source" not in main_text(page)
 
 
+def test_training_teaches_a_layout_that_the_default_weights_get_wrong(spark):
+    def reading_list(seed):
+        links = [prose(f"{seed} {link}", 4) for link in range(3 + seed % 4)]
+        items = "".join(f"<li><a href=x>{link}</a>" for link in links)
+        page = f"<ul>{MENU}</ul><article><p>{prose(seed, 20)}</p><ul>{items}</ul></article><p>{OTHER}</p>"
+        return page, "\n\n".join([prose(seed, 20), *links])
+
+    pages = [reading_list(seed) for seed in range(60)]
+    training, held_out = (spark.createDataFrame(some, ["html", "text"]) for some in (pages[:40], pages[40:]))
+    assert not bag(extract_main_text(held_out)) & bag(held_out)
+    assert bag(extract_main_text(held_out, fit_weights(training, max_blocks=200))) == bag(held_out)
+    assert fit_weights(training.limit(0)) == WEIGHTS
+
+
 def test_long_and_deep_pages_are_read_whole():
     page = "<div>" * 5000 + "<article>" + "<p><b>A line." * 20_000 + "</article>" + MENU * 5000
     assert main_text(page) == "\n\n".join(["A line."] * 20_000)
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <br> <li> <h1> <article> <svg> </svg> <![ <!-- < > &# x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_gives_trimmed_blocks(parts):
     assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))
 

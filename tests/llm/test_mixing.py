@@ -40,7 +40,8 @@ def test_query_comes_within_a_block_of_every_target(spark, corpus_dir):
 
 def test_quotas_follow_the_highest_quotients_and_blocks_are_full(spark):
     rows = odd_documents()[:-1]
-    weights = spark.createDataFrame([("s0", 3.0), ("s1", 1.0), ("s2", 1.0), (None, 0.1), ("s3", 0.0)], ["source", "weight"])
+    weighted = [("s0", 3.0), ("s1", 1.0), ("s2", 1.0), (None, 0.1), ("s3", 0.0)]
+    weights = spark.createDataFrame(weighted, ["source", "weight"])
     mix = mixing.plan_mix(frame(spark, rows), weights, share=0.9, block_words=16, shard_blocks=25)
     documents = mix.documents.collect()
     targets = {row.source: row.target for row in documents if row.target}

@@ -3,13 +3,13 @@
 import pytest
 
 import corpus_pipeline
-from eventsieve.llm import queries
+from eventsieve.llm.frames import read_table
 from tests.llm.corpus import bag, words_of
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, odd_corpus_dir, stage):
-    docs = queries.read_table(spark, odd_corpus_dir, "documents")
+    docs = read_table(spark, odd_corpus_dir, "documents")
     result = stage(spark, docs, odd_corpus_dir)
     assert result.dtypes == docs.dtypes
     assert set() < set(bag(result.drop("text", "n_chars"))) <= set(bag(docs.drop("text", "n_chars")))

@@ -5,6 +5,7 @@ import re
 import pyarrow.parquet as pq
 
 from eventsieve.llm import quality, queries
+from eventsieve.llm.frames import read_table
 from tests.llm.corpus import bag, covered_by_repeats, frame, prose, read_documents, words_of
 
 # Made-up junk, each kind with the rules it must fail.
@@ -49,7 +50,8 @@ def test_ledger_answers_policies_and_ablations_without_the_texts(spark, tmp_path
     docs = frame(spark, enumerate(JUNK))
     ledger = quality.write_ledger(docs, str(tmp_path / "ledger"))
     failures = list(JUNK.values())
-    assert bag(ledger.select("doc_id", "failed_bits")) == bag(enumerate(sum(map(quality.BITS.get, f)) for f in failures))
+    bits = [sum(map(quality.BITS.get, failed)) for failed in failures]
+    assert bag(ledger.select("doc_id", "failed_bits")) == bag(enumerate(bits))
 
     ablated = {(row.policy, row.rule): row for row in quality.ablations(ledger).collect()}
     for policy in (quality.BASE, quality.STANDARD, quality.STRICT):
@@ -64,7 +66,7 @@ def test_ledger_answers_policies_and_ablations_without_the_texts(spark, tmp_path
 
 
 def test_filter_keeps_all_columns_and_measures_once_without_python_or_shuffle(spark, odd_corpus_dir, capsys):
-    docs = queries.read_table(spark, odd_corpus_dir, "documents")
+    docs = read_table(spark, odd_corpus_dir, "documents")
     kept = quality.keep_passing(docs)
     assert kept.dtypes == docs.dtypes
     assert bag(kept) < bag(docs)

@@ -3,6 +3,7 @@
 import random
 import re
 from hashlib import sha256
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -38,7 +39,7 @@ def assert_is_suffix_array(strings, memory_bytes, folder):
     suffixes = [data[start : offsets[owner]].tobytes() for start, owner in zip(index["suffix"], owners, strict=True)]
     assert sorted(index["suffix"]) == list(range(len(data)))
     assert suffixes == sorted(suffixes)
-    assert index["common"].tolist() == [len(commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes, strict=False)]
+    assert index["common"].tolist() == [len(commonprefix(pair)) for pair in pairwise([b"", *suffixes])]
     assert index["symbol"].tolist() == [0 if start in offsets else data[start - 1] for start in index["suffix"]]
 
 
@@ -87,7 +88,7 @@ def test_words_of_a_tiny_vocabulary_with_any_white_space(spark, max_pieces):
 
 def test_a_repeat_needs_the_full_length_and_never_spans_documents(spark):
     text = prose(1, 300).encode("ascii", "ignore").decode()
-    rows = [(1, "<" + text[:400] + ">"), (2, "[" + text[:400] + "]"), (3, "<" + text[400:799]), (4, text[400:799] + "]")]
+    rows = [(1, f"<{text[:400]}>"), (2, f"[{text[:400]}]"), (3, f"<{text[400:799]}"), (4, f"{text[400:799]}]")]
     rows += [(5, text[800:1000]), (6, text[1000:1200]), (7, text[800:1200])]
     found = remove_repeated_bytes(frame(spark, rows).coalesce(1)).where("n_removed > 0")
     assert bag(found.selectExpr("doc_id", "inline(removed)", "kept")) == bag([(1, 1, 401, b"<>"), (2, 1, 401, b"[]")])

@@ -8,6 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from eventsieve.llm import bk_trees, queries
+from eventsieve.llm.frames import read_table
 from eventsieve.llm.simhash import drop_near_duplicates
 from tests.llm.corpus import ascii_lower, bag, read_documents, words_of
 
@@ -74,7 +75,7 @@ def test_crowded_shards_more_tables_and_shuffled_trees_lose_no_link(spark, monke
 
 
 def test_one_unchanged_row_of_each_group_stays(spark, odd_corpus_dir):
-    docs = queries.read_table(spark, odd_corpus_dir, "documents")
+    docs = read_table(spark, odd_corpus_dir, "documents")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert bag(kept) < bag(docs)

@@ -37,7 +37,7 @@ def test_query_reads_back_what_the_tokenizer_gives(spark, corpus_dir, tokenizer_
 
 
 @pytest.mark.parametrize(("name", "by_word", "end_id"), [("byte_bpe_50k", False, 70_000), ("word_bpe_49k", True, 0)])
-def test_round_trip_with_wide_ids_and_with_a_full_memory(spark, tokenizer_dir, tmp_path, monkeypatch, name, by_word, end_id):
+def test_wide_ids_and_a_full_memory_of_words(spark, tokenizer_dir, tmp_path, monkeypatch, name, by_word, end_id):
     monkeypatch.setattr(token_records, "_PORTION_BYTES", 2000)
     monkeypatch.setattr(token_records, "_REMEMBERED_BYTES", 5000)
     rows, file = odd_documents(), f"{tokenizer_dir}/{name}.json"
