@@ -132,7 +132,8 @@ def _walk_tokens(raw: str, keys: Sequence[str]) -> str:
     noted = "transform(walk.spans, (span, key) -> IF(key + 1 = walk.key, array(walk.start, walk.seen), span))"
     walked = f"""aggregate(
         tokens,
-        struct('' AS open, ':' AS last, 0 AS seen, 0L AS key, 0 AS start, array_repeat(array(0, 0), {len(keys)}) AS spans),
+        struct('' AS open, ':' AS last, 0 AS seen, 0L AS key, 0 AS start,
+               array_repeat(array(0, 0), {len(keys)}) AS spans),
         (walk, token) -> IF(walk.last IS NULL, walk, struct(
             {opened} AS open, {last} AS last, walk.seen + 1 AS seen,
             IF({names_member}, array_position({wanted}, {_unescaped("tokens[walk.seen - 1]")}), walk.key) AS key,

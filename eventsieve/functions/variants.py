@@ -1,4 +1,4 @@
-"""Listing the members of JSON records with Spark's variant type, which tells ``1`` from ``"1"`` and null from absent."""
+"""Listing the members of JSON records with Spark's variant type, which tells ``1`` from ``"1"``."""
 
 from pyspark.sql import DataFrame
 

@@ -57,7 +57,7 @@ def every_timeline(store: Store) -> DataFrame:
     events = store.read(EVENTS).selectExpr("*", f"{bucket_start('event_time', BUCKET_SECONDS)} AS bucket_start")
     numbered = with_running(events, ["user_id"], TIME_SLICE, "event_time, event_index", position=("sum", "1"))
     in_bucket = "count(*) OVER (PARTITION BY user_id, bucket_start, event_type) AS bucket_count"
-    return numbered.selectExpr("user_id", "position", "event_time", "event_type", "event_index", "bucket_start", in_bucket)
+    return numbered.selectExpr("user_id", "position", *EVENTS.columns[1:], "bucket_start", in_bucket)
 
 
 def report_each_upload(store: Store, uploads: DataFrame) -> None:

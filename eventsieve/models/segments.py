@@ -31,7 +31,7 @@ def segment_users(
     if distinct < 2:
         assigned = users.selectExpr("*", "1L AS segment")
     else:
-        clustered = _best_clustering(mixes, distinct, segments, starts).transform(users.select("*", point))
+        clustered = _best_clustering(mixes, min(segments, distinct), starts).transform(users.select("*", point))
         assigned = clustered.selectExpr(*users.columns, "prediction + 1L AS segment")
 
     centres = assigned.groupBy("segment").agg(
@@ -41,11 +41,10 @@ def segment_users(
     return assigned
 
 
-def _best_clustering(mixes: DataFrame, distinct: int, segments: int, starts: int) -> KMeansModel:
+def _best_clustering(mixes: DataFrame, segments: int, starts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         # The points are distinct, so a random draw always gives enough centres. The default seeding may not.
-        kmeans = KMeans(k=min(segments, distinct), weightCol="count", initMode="random", seed=seed, maxIter=60, tol=5e-4)
-        return kmeans.fit(mixes)
+        return KMeans(k=segments, weightCol="count", initMode="random", seed=seed, maxIter=60, tol=5e-4).fit(mixes)
 
     models = run_together(mixes.sparkSession, *(partial(fit, seed) for seed in range(starts)))
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -20,7 +20,7 @@ def run_counters(checked: DataFrame, *by: str) -> DataFrame:
 
 
 def tally_events(checked: DataFrame, *by: str, also: Sequence[str] = ()) -> DataFrame:
-    """Each distinct valid event with its number of ``records`` and the aggregates ``also``; a null event for the rest."""
+    """Each distinct valid event with its number of ``records`` and the aggregates ``also``; null for the skipped."""
     event = (f"IF(reason IS NULL, {key}, NULL) AS {key}" for key in EVENT_KEY)
     return checked.groupBy(*by, *exprs(*event)).agg(*exprs("count(*) AS records", *also))
 

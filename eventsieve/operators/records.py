@@ -38,8 +38,8 @@ def numbered_upload_records(uploads: DataFrame) -> DataFrame:
     Only the number of records per upload is sorted. The payloads meet their offsets before they are cut up,
     so no record is shuffled or stored.
     """
-    texts = uploads.selectExpr("upload_id", f"{decode_utf8('payload')} AS text")
-    sizes = materialize(texts.where("text IS NOT NULL").selectExpr("upload_id", f"size({split_records('text')}) AS size"))
+    texts = uploads.where("payload IS NOT NULL").selectExpr("upload_id", f"{decode_utf8('payload')} AS text")
+    sizes = materialize(texts.selectExpr("upload_id", f"size({split_records('text')}) AS size"))
     placed = texts.join(totals_before(sizes, ["upload_id"], "size").drop("size"), "upload_id")
     return split_into_records(placed, "text").selectExpr(
         "upload_id", "record_no", "total_before + record_no AS event_index", "raw"

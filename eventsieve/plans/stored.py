@@ -172,5 +172,6 @@ ACCOUNT_PURGE_SQL = f"""{WITH_EVENTS}, verdicts AS (
     SELECT user_id, suspicious FROM user_reviews WHERE suspicious IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY reviewed_at DESC, review_id DESC) = 1
 )
-SELECT bucket_start, event_type, count(*) FILTER (suspicious) AS removed_events, count(*) - removed_events AS event_count
+SELECT bucket_start, event_type, count(*) FILTER (suspicious) AS removed_events,
+       count(*) - removed_events AS event_count
 FROM events LEFT JOIN verdicts USING (user_id) GROUP BY bucket_start, event_type"""

@@ -45,8 +45,8 @@ def goal_reach(transitions: DataFrame, goal: str = "purchase", block_types: int
 def _solve_block(states: pa.Table, steps: pa.Table) -> pa.Table:
     states = states.sort_by("state")
     first, size, is_goal = states["state"][0].as_py(), len(states), states["is_goal"].to_numpy()
-    origin, target, share = steps["state"].to_numpy() - first, steps["next"].to_numpy() - first, steps["share"].to_numpy()
-    inner = (target >= 0) & (target < size)
+    origin, target = steps["state"].to_numpy() - first, steps["next"].to_numpy() - first
+    share, inner = steps["share"].to_numpy(), (target >= 0) & (target < size)
     shares = np.zeros((size, size))
     shares[origin[inner], target[inner]] = share[inner]
 

@@ -94,7 +94,9 @@ def _summarize_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             pieces_so_far[key] = piece - start + 1
             content = b"{" + content if piece else content
             unquoted, quoted = _outcomes(content)
-            values = (path, pa.scalar(size, pa.int64()), piece, content, len(content), *unquoted[-2][:2], unquoted, quoted)
+            # The deepest start that the piece finds its way out of.
+            head, tail, _, _ = unquoted[-2]
+            values = (path, pa.scalar(size, pa.int64()), piece, content, len(content), head, tail, unquoted, quoted)
             yield pa.record_batch([[value] for value in values], _PIECE_NAMES)
 
 

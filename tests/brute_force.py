@@ -87,7 +87,8 @@ def as_json(value) -> str:
 
 
 def as_text(value) -> str:
-    return re.sub("[\ud800-\udfff]", "\ufffd", as_json(value) if isinstance(value, list | dict | Number) else str(value))
+    text = as_json(value) if isinstance(value, list | dict | Number) else str(value)
+    return re.sub("[\ud800-\udfff]", "\ufffd", text)
 
 
 def as_user(value) -> int | None:

@@ -86,8 +86,13 @@ def test_the_fault_report_on_files_is_replaced_by_a_rerun(store, tmp_path):
     fault_report.report_file_faults(store, str(folder))
     (folder / "b.json.gz").write_bytes(gzip.compress(b' {} {"a":1\n'))
     fault_report.report_file_faults(store, str(folder))
-    expected = [(2, "value is missing or not JSON", 3, 3), (3, "user_id is absent", 1, 3), (4, "record ends too early", 2, 1)]
-    assert rows(store.read(fault_report.FILE_FAULTS).select("event", "diagnosis", "file_line", "file_column")) == expected
+    expected = [
+        (2, "value is missing or not JSON", 3, 3),
+        (3, "user_id is absent", 1, 3),
+        (4, "record ends too early", 2, 1),
+    ]
+    faults = store.read(fault_report.FILE_FAULTS)
+    assert rows(faults.select("event", "diagnosis", "file_line", "file_column")) == expected
     assert dict(rows(store.read(fault_report.DIAGNOSIS_COUNTS))) == {row[1]: 1 for row in expected}
 
 
@@ -108,7 +113,7 @@ def test_random_damage_invents_nothing_and_loses_little_that_is_still_there(spar
         indent, texts = chance.choice([None, None, 2]), []
         for user in range(1000 + 3 * upload, 1003 + 3 * upload):
             event = user, at(seconds=user), f"type{user}"
-            members = [("user_id", user), ("event_time", event[1].isoformat()), ("event_type", event[2]), ("page", "/a")]
+            members = [("user_id", user), ("event_time", event[1].isoformat()), ("event_type", event[2]), ("p", "/a")]
             whole = json.dumps(dict(chance.sample(members, 4)), indent=indent)
             cut = chance.randrange(2, len(whole) - 2)
             harmless = [whole[1:], whole[:-1].rstrip() + ",", whole.replace('"', "'"), whole.replace(",", ",,")]

@@ -195,7 +195,8 @@ def test_a_week_that_was_merged_halfway_is_completed_later(spark, store):
 
 
 def test_a_purge_survives_a_stop_and_a_repeat(spark, odd_dir, store, tmp_path, stop_before_commit):
-    log, accounts = tables.event_log(spark, odd_dir), local_frame(spark, [(1,), (1,), (2,), (-99,), (None,)], "user_id BIGINT")
+    log = tables.event_log(spark, odd_dir)
+    accounts = local_frame(spark, [(1,), (1,), (2,), (-99,), (None,)], "user_id BIGINT")
     purge.publish_log(store, log)
     stop_before_commit()
     with pytest.raises(InterruptedError):

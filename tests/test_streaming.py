@@ -75,7 +75,10 @@ def test_dedup(spark, odd_dir, tmp_path):
     [
         (windows.start_dedup, lambda store: windows.deduplicated_events(store.spark, store.root).select("event_time")),
         (windows.start_trend, lambda store: store.read(windows.TREND).select("bucket_start")),
-        (partial(windows.start_user_spikes, limit=0), lambda store: store.read(windows.USER_SPIKES).select("first_time")),
+        (
+            partial(windows.start_user_spikes, limit=0),
+            lambda store: store.read(windows.USER_SPIKES).select("first_time"),
+        ),
         (journeys.start_visits, lambda store: journeys.current_visits(store).select("session_start")),
     ],
 )

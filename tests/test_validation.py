@@ -151,7 +151,8 @@ def test_coercions_and_the_order_of_checks(spark):
 
 
 def test_neither_size_nor_white_space_changes_a_verdict(spark):
-    extras = [("a", "1" * 1001), ("k" * 60_000, "1"), ("a", '"' + "x" * 21_000_000 + '"'), ("a", "[" * 1001 + "]" * 1001)]
+    extras = [("a", "1" * 1001), ("k" * 60_000, "1"), ("a", '"' + "x" * 21_000_000 + '"')]
+    extras += [("a", "[" * 1001 + "]" * 1001)]
     sent = [record(extra=f',"{key}"{space}:{value}') for key, value in extras for space in ("", " ")]
     assert list(verdicts(spark, sent).values()) == [(7, TIME, "view")] * len(sent)
 
