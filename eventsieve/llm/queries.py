@@ -33,14 +33,16 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated strings of 400 bytes are removed."""
-    return remove_repeated_bytes(_documents(spark, data_dir), min_bytes=400).selectExpr(
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return remove_repeated_bytes(docs, min_bytes=400).selectExpr(
         "doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
     )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated passages of 35 words are removed."""
-    return remove_repeated_passages(_documents(spark, data_dir), window_words=35).selectExpr(
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return remove_repeated_passages(docs, window_words=35).selectExpr(
         "doc_id", "n_words", "n_removed", "sha2(kept, 256) AS kept_sha256"
     )
 
@@ -58,7 +60,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failure bits, and the verdicts of the base and standard policies."""
-    ledger = quality.write_ledger(_documents(spark, data_dir), new_workspace(spark, "ledger"))
+    docs = spread(read_table(spark, data_dir, "documents"))
+    ledger = quality.write_ledger(docs, new_workspace(spark, "ledger"))
     judged = quality.apply_policy(ledger, quality.STANDARD).withColumn("base_failed", ~quality.BASE.keeps())
     measurements = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *measurements, "base_failed", "kept", "failed_bits", "policy")
@@ -83,7 +86,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and how closely the best of them matches."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    docs = spread(read_table(spark, data_dir, "documents"))
+    found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
     similarity = "coalesce(array_max(matches.similarity), 0D) AS similarity"
     return found.selectExpr("doc_id", "contaminated", "size(matches) AS n_items", similarity, "matches")
 
@@ -93,8 +97,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A document is held out if the CRC-32 of its id leaves 1 when divided by 5. One without an id is learned from.
     """
+    docs = spread(read_table(spark, data_dir, "documents"))
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
-    return score_documents(_documents(spark, data_dir), ~held_out, order=3).selectExpr(
+    return score_documents(docs, ~held_out, order=3).selectExpr(
         "doc_id", "NOT learned AS held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
@@ -107,9 +112,6 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the lowest id in its group of near duplicates."""
-    groups = near_duplicate_groups(_documents(spark, data_dir), SHINGLE_WORDS, MAX_DIFFERING_BITS)
+    docs = spread(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(docs, SHINGLE_WORDS, MAX_DIFFERING_BITS)
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
