@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventsieve.llm import mixing, quality
 from eventsieve.llm.decontamination import find_contamination
-from eventsieve.llm.frames import read_table, spread, text_bytes
+from eventsieve.llm.frames import WORD, read_table, spread, text_bytes
 from eventsieve.llm.html_extraction import extract_main_text
 from eventsieve.llm.language_model import score_documents
 from eventsieve.llm.sharding import assign_shards
@@ -47,6 +47,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = f"""WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words
+    FROM documents
+), places AS (
+    SELECT row_no, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM texts
+), phrases AS (
+    SELECT row_no, place, string_agg(word, ' ') OVER ahead AS phrase FROM places
+    WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 35
+), repeats AS (
+    SELECT row_no, place FROM phrases QUALIFY count(*) OVER (PARTITION BY phrase) > 1
+), kept AS (
+    SELECT row_no, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS joined
+    FROM places ANTI JOIN (SELECT row_no, unnest(range(place, place + 35)) AS place FROM repeats) USING (row_no, place)
+    GROUP BY row_no
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(joined, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (row_no)"""
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards of near equal bytes, with equal texts together.
 

@@ -6,6 +6,7 @@ from hashlib import sha256
 from itertools import pairwise
 from os.path import commonprefix
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -68,6 +69,13 @@ def test_repeated_passages_query(spark, corpus_dir):
     assert bag(queries.repeated_passages(spark, corpus_dir)) == bag(expected)
 
 
+def test_repeated_passages_agree_with_their_sql(spark, sample_corpus_dir):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{sample_corpus_dir}/documents.parquet'")
+        expected = connection.sql(queries.REPEATED_PASSAGES_SQL).fetchall()
+    assert bag(queries.repeated_passages(spark, sample_corpus_dir)) == bag(expected)
+
+
 @pytest.mark.parametrize(("length", "options"), [(14, {"memory_bytes": 0}), (16, {"max_pieces": 3}), (1, {})])
 def test_bytes_of_a_tiny_alphabet_in_external_files_and_crowded_buckets(spark, length, options):
     rng = random.Random(length)
