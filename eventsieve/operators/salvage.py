@@ -39,7 +39,7 @@ def _key(name: str) -> str:
 def _piece_pattern() -> str:
     """Matches what may be one event: lines of one member each until a key repeats, or else the rest of a line."""
     any_key = _key(f"(?:{'|'.join(EVENT_KEY)})")
-    # An empty group notes that its key was seen, after which the reference to it matches.
+    # An empty group notes that its key was seen, and from then on matches wherever it is recalled.
     new_key = "|".join(rf"(?!\{group}){_key(name)}()" for group, name in enumerate(EVENT_KEY, start=1))
     other_key = rf"(?!{any_key})(?:{_STRING}|{_MISQUOTED}|\w++)[ \t]*+:[ \t]*+"
     value = rf"{_STRING}|{_MISQUOTED}|{_FLAT_ARRAY}|{_nested_object()}|[\w.:+-]++"

@@ -2,7 +2,7 @@
 
 The chain is solved by block Jacobi iteration. Types are ranked by frequency and cut into blocks. In each pass a
 task solves one block exactly, taking the values of the other blocks from the pass before. The frequent types, among
-which visits go round and round, share the first block, so only the rare steps between blocks cost further passes.
+which most visits keep circling, share the first block, so only the rare steps between blocks cost further passes.
 """
 
 import sys
