@@ -1,16 +1,14 @@
 """Scoring documents with an n-gram model that is counted from the corpus itself, without pruning.
 
 Such a model outgrows any executor, so it is never put together. The corpus is cut into blocks of a few
-megabytes. Each block sends its distinct n-grams, with their training counts, to shards chosen by hash. A shard
-adds them up and answers each block with the totals. The block then builds just the states and arcs that its own
-text can reach, and walks them. However frequent an n-gram is, it travels once per block.
+megabytes. The blocks pool the training counts of their distinct n-grams, and each learns the totals of its own.
+It then builds just the states and arcs that its text can reach, and walks them.
 
 Words and n-grams are told apart by 64-bit hashes.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,11 +16,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from zstandard import compress, decompress
 
-from eventsieve.llm import arrays
+from eventsieve.llm import arrays, pooled_counts
 from eventsieve.llm.backoff import BackoffAutomaton, NGrams, Smoothing
 from eventsieve.llm.frames import stored, text_bytes
+from eventsieve.llm.pooled_counts import pack, unpack
 
 # The hash that stands for the end of a text, which is also the history of a text's first word.
 _END = np.uint64(0)
@@ -33,8 +31,6 @@ _BLOCKS = (
     "block BIGINT, doc_ids ARRAY<BIGINT>, learned ARRAY<BOOLEAN>, lengths ARRAY<BIGINT>, "
     "n_tokens BIGINT, n_learned BIGINT, words BINARY, tokens BINARY"
 )
-_REQUESTS = "shard BIGINT, block BIGINT, steps BINARY, counts BINARY"
-_ANSWERS = "shard BIGINT, block BIGINT, counts BINARY, n_distinct BIGINT"
 _SCORES = "doc_id BIGINT, learned BOOLEAN, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 
 
@@ -62,15 +58,15 @@ def score_documents(
     blocks = stored(texts.mapInArrow(partial(_cut_blocks, block_bytes), _BLOCKS))
     all_tokens, train_tokens = (total or 0 for total in blocks.groupBy().sum("n_tokens", "n_learned").first())
     shards = all_tokens // _SHARD_TOKENS + 4 * docs.sparkSession.sparkContext.defaultParallelism
+    bits = min(shards.bit_length(), pooled_counts.FAN_OUT_BITS)
 
     answers = []
     for length in range(1, order + 1):
-        requests = blocks.mapInArrow(partial(_request_counts, length, shards), _REQUESTS)
-        counted = stored(requests.groupBy("shard").applyInArrow(_add_counts, _ANSWERS))
-        answers.append(counted.withColumn("length", F.lit(length)))
+        requests = blocks.mapInArrow(partial(_request_counts, length, bits), pooled_counts.REQUESTS)
+        answers.append(pooled_counts.answer(requests, bits, shards.bit_length()).withColumn("length", F.lit(length)))
     totals = train_tokens, answers[0].groupBy().sum("n_distinct").first()[0] or 0
 
-    together = blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block"))
+    together = blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("sender"))
     scores = together.applyInArrow(lambda block, counts: _score(block, counts, order, totals, smoothing), _SCORES)
     return scores.withColumn("train_tokens", F.lit(train_tokens).cast("long"))
 
@@ -81,8 +77,8 @@ class _Block:
     def __init__(self, rows: pa.Table | pa.RecordBatch, row: int):
         self.doc_ids, self.learned = rows["doc_ids"][row].values, rows["learned"][row].values
         self.lengths = rows["lengths"][row].values.to_numpy()
-        self.words = _unpack(rows["words"][row].as_py()).astype(np.uint64)
-        self.tokens = _unpack(rows["tokens"][row].as_py()).astype(np.intp)
+        self.words = unpack(rows["words"][row].as_py()).astype(np.uint64)
+        self.tokens = unpack(rows["tokens"][row].as_py()).astype(np.intp)
 
     def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ascending hashes of the distinct n-grams, the places where one ends, and which one ends there."""
@@ -98,17 +94,6 @@ class _Block:
         return distinct, places, kinds
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress non-negative integers, with the bytes of each significance side by side."""
-    narrow = values.astype(np.min_scalar_type(values.max()))
-    return compress(bytes([narrow.itemsize]) + narrow.view(np.uint8).reshape(-1, narrow.itemsize).T.copy().data, 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    data = decompress(packed)
-    return np.column_stack(np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)).view(f"u{data[0]}").ravel()
-
-
 def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, batch in enumerate(arrays.in_portions(batches, "body", block_bytes)):
         words = arrays.find_words(batch["body"])
@@ -122,52 +107,27 @@ def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             "lengths": [lengths],
             "n_tokens": [lengths.sum()],
             "n_learned": [lengths[np.asarray(batch["learned"])].sum()],
-            "words": [_pack(hashes)],
-            "tokens": [_pack(tokens)],
+            "words": [pack(hashes)],
+            "tokens": [pack(tokens)],
         }
         yield pa.record_batch(block)
 
 
-def _request_counts(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block and shard: the steps between the ascending hashes, and the block's training counts."""
+def _request_counts(length: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, name in enumerate(batch["block"].to_pylist()):
             block = _Block(batch, row)
             hashes, places, kinds = block.ngrams(length)
             learned = np.repeat(np.asarray(block.learned), block.lengths)[places]
             counts = np.bincount(kinds[learned], minlength=len(hashes))
-            shard = (hashes >> 32) * shards >> 32
-            borders = pairwise([*np.flatnonzero(arrays.changes(shard)), len(shard)])
-            requests = [
-                {
-                    "shard": int(shard[start]),
-                    "block": name,
-                    "steps": _pack(np.diff(hashes[start:stop], prepend=np.uint64(0))),
-                    "counts": _pack(counts[start:stop]),
-                }
-                for start, stop in borders
-            ]
-            if requests:
-                yield pa.RecordBatch.from_pylist(requests)
-
-
-def _add_counts(requests: pa.Table) -> pa.Table:
-    """Answer a shard's requests with corpus-wide counts. The first answer also tells how many n-grams were seen."""
-    asked = [np.cumsum(_unpack(steps), dtype=np.uint64) for steps in requests["steps"].to_pylist()]
-    kinds, _ = pd.factorize(np.concatenate(asked))
-    totals = np.bincount(kinds, np.concatenate(list(map(_unpack, requests["counts"].to_pylist())))).astype(np.int64)
-    answers = np.split(totals[kinds], np.cumsum(list(map(len, asked)))[:-1])
-    n_distinct = [np.count_nonzero(totals)] + [0] * (len(requests) - 1)
-    columns = [requests["shard"], requests["block"], list(map(_pack, answers)), n_distinct]
-    return pa.table(columns, names=["shard", "block", "counts", "n_distinct"])
+            yield from pooled_counts.ask(name, hashes, counts, bits).to_batches()
 
 
 def _score(blocks: pa.Table, answers: pa.Table, order: int, totals: tuple[int, int], smoothing: Smoothing) -> pa.Table:
-    block, answers = _Block(blocks, 0), answers.sort_by("shard").to_pylist()
+    block = _Block(blocks, 0)
 
     def counts_of(length: int) -> np.ndarray:
-        parts = [_unpack(answer["counts"]).astype(np.int64) for answer in answers if answer["length"] == length]
-        return np.concatenate([np.zeros(0, np.int64), *parts])
+        return pooled_counts.totals_in(answers.filter(answers["length"].to_numpy() == length))
 
     token_counts, tokens = counts_of(1), block.ngrams(1)[2]
     longer, shorter = [], tokens

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eventsieve.llm import queries
+from eventsieve.llm import pooled_counts, queries
 from eventsieve.llm.backoff import Smoothing
 from eventsieve.llm.language_model import score_documents
 from tests.llm.corpus import ascii_lower, frame, odd_documents, read_documents, words_of
@@ -62,6 +62,13 @@ def test_other_orders_tiny_blocks_and_no_training_rows(spark, order, below):
     assert_same_scores(found, plain_scores(rows, lambda doc_id: doc_id is not None and doc_id < below, order))
 
 
+def test_counts_that_pass_through_two_levels_of_relays_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(pooled_counts, "FAN_OUT_BITS", (4 * spark.sparkContext.defaultParallelism).bit_length() // 3)
+    rows = odd_documents()[:-1]
+    found = score_documents(frame(spark, rows), F.col("doc_id") > 9, order=2, block_bytes=1500)
+    assert_same_scores(found, plain_scores(rows, lambda doc_id: doc_id is not None and doc_id > 9, 2))
+
+
 def test_probabilities_of_all_texts_sum_to_one(spark):
     texts, longest = [""], [""]
     for _ in range(8):
