@@ -1,12 +1,15 @@
 """Dealing documents into shards of near equal size by longest-processing-time scheduling (Graham, 1969).
 
 Groups that must stay together are taken from the largest down, and each goes to the least-loaded shard,
-the top of a heap. Only large groups can upset the balance, and there cannot be many, so they share one heap.
-The small ones follow in lots that run side by side, each filling its share of what every shard still lacks.
-With one lot this is the sequential schedule exactly.
+the top of a heap. They are taken in tiers of size. There cannot be many in the first, so they share one heap. Later
+tiers are cut into lots that run side by side, each filling its share of what every shard still lacks. With one lot
+per tier this is the sequential schedule exactly.
 """
 
 import heapq
+from functools import reduce
+from itertools import pairwise
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -48,13 +51,21 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 
 def _schedule(groups: DataFrame, shards: int, lot_groups: int) -> DataFrame:
+    """``group`` and ``shard``. Tiers narrow so that no group is more than a quarter of a lot's part of a shard."""
     count, total = groups.agg(F.count("*"), F.coalesce(F.sum("load"), F.lit(0))).first()
-    # Fewer than lot_groups groups can each exceed that share of the total.
-    is_large = F.col("load") > total // lot_groups
-    large = stored(_fill(groups.where(is_large), [0] * shards, lots=1))
-    loads = dict(large.groupBy("shard").sum("load").collect())
-    small = _fill(groups.where(~is_large), [loads.get(shard, 0) for shard in range(shards)], count // lot_groups + 1)
-    return stored(large.unionByName(small).select("group", "shard"))
+    # Fewer than n groups can each exceed an n-th of the total.
+    bounds, most_groups = [total], lot_groups
+    while most_groups < count:
+        bounds.append(total // most_groups)
+        most_groups *= max(lot_groups // (4 * shards), 2)
+
+    loads, tiers = [0] * shards, []
+    for highest, above in pairwise([*bounds, 0]):
+        tier = groups.where(F.col("load").between(above + 1, highest))
+        tiers.append(stored(_fill(tier, loads, max(ceil(tier.count() / lot_groups), 1))))
+        added = dict(tiers[-1].groupBy("shard").sum("load").collect())
+        loads = [load + added.get(shard, 0) for shard, load in enumerate(loads)]
+    return reduce(DataFrame.union, tiers).select("group", "shard")
 
 
 def _fill(groups: DataFrame, loads: list[int], lots: int) -> DataFrame:

@@ -47,6 +47,13 @@ def test_many_lots_balance_around_a_group_of_a_third_and_agree_on_a_rerun(spark)
     assert bag(assign_shards(frame(spark, rows[::-1]).repartition(3), shards=8, lot_groups=300)) == bag(found)
 
 
+def test_middle_sized_groups_in_many_lots_do_not_pile_up_on_one_shard(spark):
+    sizes = [40_000, 30_000, 20_000] + [2000] * 60 + [20] * 12_000
+    rows = [(number, f"{number}".ljust(size)) for number, size in enumerate(sizes)]
+    loads = loads_of(assign_shards(frame(spark, rows), shards=10, lot_groups=200).collect(), 10)
+    assert loads[-1] < 1.04 * loads[0]
+
+
 def test_any_column_can_hold_rows_together_and_files_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(frame(spark, odd_documents()), 3, together=F.col("source")), str(tmp_path / "out"))
     files = [pq.read_table(path).to_pydict() for path in tmp_path.glob("out/shard=*/*.parquet")]
