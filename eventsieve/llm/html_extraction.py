@@ -26,6 +26,7 @@ WEIGHTS = {
     "in_main": 4.5,
     "outside_declared_article": -2.0,
     "in_boilerplate": -10.0,
+    "box_among_paragraphs": -4.5,
     "link_share": -3.5,
     "length": 1.5,
     "ends_sentence": 0.5,
@@ -42,11 +43,13 @@ _FITTING_STEPS = 500
 _BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in a class, id or role that name a part of a page other than its article.
 _BOILERPLATE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright cta dialog disclaimer discussion foot footer gdpr "
-    "header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe tags toolbar topbar widget".split()
+    "ad ads adsense alert complementary consent contentinfo copyright cta dialog disclaimer discussion foot gdpr "
+    "header legal login masthead modal nav notice pager pagination popup promo recommended related replies reply "
+    "respond search share sharing side signup social subscribe tags toolbar topbar widget".split()
+)
+# These mean the same even within a longer word, as in "sitefooter".
+_BOILERPLATE_STEM = re.compile(
+    "advert|banner|breadcrumb|comment(?!ar)|cookie|footer|menu|navbar|navigat|newsletter|sidebar|sponsor"
 )
 # Classes such as "has-sidebar" or "tag-social" describe a page and name no part of it.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:category|tag)-\S*|\b(?:has|no|with|without)[-_]\S*")
@@ -118,14 +121,20 @@ def _features(blocks: list[Block], elements: list[Element]) -> Iterator[dict[str
     unmarked = [0 if marks[block.inner] else size for block, size in zip(blocks, prose, strict=True)]
     main = _main_element(blocks, elements, unmarked)
     declared = _is_article(main)
+    # An article may be cut into several elements of the same name, with adverts between them.
+    parts = (e for e in elements if e is main or main.names and (e.parent, e.names) == (main.parent, main.names))
+    within = {place for part in parts for place in range(part.first, part.end)}
+    paragraphs = sum(unmarked[place] for place in within if blocks[place].owner.tag == "p")
+    in_paragraphs = paragraphs > sum(unmarked[place] for place in within) * 2 / 3
     for place, block in enumerate(blocks):
-        inside = main.first <= place < main.end
+        inside = place in within
         is_title = block.owner.tag == "h1" and (inside or place == main.first - 1)
         yield {
             "bias": 1,
             "in_main": inside,
             "outside_declared_article": declared and not inside,
             "in_boilerplate": bool(marks[block.inner] - ({"header"} if is_title and inside and declared else set())),
+            "box_among_paragraphs": in_paragraphs and block.owner.tag == "div" and block.owner is not main,
             "link_share": block.link_share,
             "length": min(len(block.text) / _FULL_LENGTH, 1),
             "ends_sentence": block.text[-1] in ".!?。",
@@ -136,7 +145,7 @@ def _features(blocks: list[Block], elements: list[Element]) -> Iterator[dict[str
 def _boilerplate_marks(elements: list[Element], prose: list[float]) -> dict[Element, frozenset[str]]:
     """For each element, the tags and words by which it or an ancestor calls itself boilerplate.
 
-    A wrapper around the title or main part and most of the prose is not believed, whatever its name.
+    A titled article is not believed, nor is a wrapper around the title or main part and most of the prose.
     """
     before, around_main = list(accumulate(prose, initial=0)), set()
     for element in reversed(elements):
@@ -146,10 +155,11 @@ def _boilerplate_marks(elements: list[Element], prose: list[float]) -> dict[Elem
     for element in elements:
         own = _BOILERPLATE_TAGS & {element.tag}
         if element.names and element.tag not in ("html", "body"):
-            words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", element.names))}
-            own |= words & _BOILERPLATE_WORDS
+            words = map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", element.names)))
+            own |= {word for word in words if word in _BOILERPLATE_WORDS or _BOILERPLATE_STEM.search(word)}
         has_most = element.end - element.first > 2 and before[element.end] - before[element.first] > before[-1] * 2 / 3
-        marks[element] = marks[element.parent] if has_most and element in around_main else marks[element.parent] | own
+        is_wrapper = element in around_main and (has_most or element.tag in ("article", "main"))
+        marks[element] = marks[element.parent] if is_wrapper else marks[element.parent] | own
     return marks
 
 

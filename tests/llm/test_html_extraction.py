@@ -34,6 +34,9 @@ LAYOUTS = {
     "inserts": f"<article><header><h1>Title</h1><p>By somebody</p></header><p>{ONE}</p><div class=ad>{OTHER}</div>"
     f"<p>Yes.<p><span class=share>Tell a friend</span><p hidden>{OTHER}</p><form><p>{OTHER}</p></form><p>{TWO}</p>"
     f"<ul>{MENU}</ul><section class=comments><p>{LONG}</p></section></article>",
+    "flat": f"<body><div><a href=x>Home</a> | <a href=y>News</a></div>{STORY}<div>© Somebody</div></body>",
+    "cut in two": f"<div class=part><h1>Title</h1><p>{ONE}</div><div class=topbanner><p>{OTHER}</p></div>"
+    f"<div class=part><p>Yes.<p>{TWO}</div><div id=sitefooter><p>{LONG}</p><p>{LONG}</p></div>",
     "sections": f"<ul>{MENU}</ul><div><h1>Title</h1><div><p>{ONE}</div><div><p>Yes.</div><div><p>{TWO}</div></div>",
     "title above body": f"<ul>{MENU}</ul><div><h1>Title</h1><div><p>{ONE}<p>Yes.<p>{TWO}</div></div><div>Contact</div>",
 }
