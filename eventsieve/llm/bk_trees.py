@@ -47,12 +47,13 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, tree_nodes: int = 20
     entries = distinct.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
     sizes = stored(entries.groupBy("shard").count().where("count > 1"))
     part = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tree_nodes)).alias("part")
-    members = entries.join(sizes, "shard").groupBy("shard", part).agg(F.collect_list("fingerprint").alias("nodes"))
-    trees = stored(members.mapInArrow(_grow_trees, _TREES))
+    # Spark does not see that exploding makes a table larger, so it is not left to choose what to broadcast.
+    members = entries.join(sizes.hint("merge"), "shard").groupBy("shard", part)
+    trees = stored(members.agg(F.collect_list("fingerprint").alias("nodes")).mapInArrow(_grow_trees, _TREES))
 
     queries = trees.selectExpr("shard", "part AS query_part", "nodes AS queries")
-    if (sizes.groupBy().sum("count").first()[0] or 0) <= MAX_BROADCAST_NODES:
-        trees = F.broadcast(trees)
+    nodes = sizes.groupBy().sum("count").first()[0] or 0
+    trees = trees.hint("broadcast" if nodes <= MAX_BROADCAST_NODES else "merge")
     # A pair of parts needs searching in one direction only.
     queries = queries.selectExpr("shard", "explode(sequence(0, query_part)) AS part", "queries")
     searches = queries.repartition("shard", "part").join(trees, ["shard", "part"])
