@@ -17,10 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventsieve.llm import arrays, pooled_counts
+from eventsieve.llm import arrays
 from eventsieve.llm.backoff import BackoffAutomaton, NGrams, Smoothing
 from eventsieve.llm.frames import stored, text_bytes
-from eventsieve.llm.pooled_counts import pack, unpack
+from eventsieve.llm.pooled_counts import REQUESTS, answer, ask, first_bits, pack, totals_in, unpack
 
 # The hash that stands for the end of a text, which is also the history of a text's first word.
 _END = np.uint64(0)
@@ -58,12 +58,12 @@ def score_documents(
     blocks = stored(texts.mapInArrow(partial(_cut_blocks, block_bytes), _BLOCKS))
     all_tokens, train_tokens = (total or 0 for total in blocks.groupBy().sum("n_tokens", "n_learned").first())
     shards = all_tokens // _SHARD_TOKENS + 4 * docs.sparkSession.sparkContext.defaultParallelism
-    bits = min(shards.bit_length(), pooled_counts.FAN_OUT_BITS)
+    bits = first_bits(shards.bit_length())
 
     answers = []
     for length in range(1, order + 1):
-        requests = blocks.mapInArrow(partial(_request_counts, length, bits), pooled_counts.REQUESTS)
-        answers.append(pooled_counts.answer(requests, bits, shards.bit_length()).withColumn("length", F.lit(length)))
+        requests = blocks.mapInArrow(partial(_request_counts, length, bits), REQUESTS)
+        answers.append(answer(requests, bits, shards.bit_length()).withColumn("length", F.lit(length)))
     totals = train_tokens, answers[0].groupBy().sum("n_distinct").first()[0] or 0
 
     together = blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("sender"))
@@ -120,14 +120,14 @@ def _request_counts(length: int, bits: int, batches: Iterator[pa.RecordBatch]) -
             hashes, places, kinds = block.ngrams(length)
             learned = np.repeat(np.asarray(block.learned), block.lengths)[places]
             counts = np.bincount(kinds[learned], minlength=len(hashes))
-            yield from pooled_counts.ask(name, hashes, counts, bits).to_batches()
+            yield from ask(name, hashes, counts, bits).to_batches()
 
 
 def _score(blocks: pa.Table, answers: pa.Table, order: int, totals: tuple[int, int], smoothing: Smoothing) -> pa.Table:
     block = _Block(blocks, 0)
 
     def counts_of(length: int) -> np.ndarray:
-        return pooled_counts.totals_in(answers.filter(answers["length"].to_numpy() == length))
+        return totals_in(answers.filter(answers["length"].to_numpy() == length))
 
     token_counts, tokens = counts_of(1), block.ngrams(1)[2]
     longer, shorter = [], tokens

@@ -40,6 +40,11 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.column_stack(np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)).view(f"u{data[0]}").ravel()
 
 
+def first_bits(needed_bits: int) -> int:
+    """The bits by which the original senders shard, if a task can hold a shard of ``needed_bits``."""
+    return min(needed_bits, FAN_OUT_BITS)
+
+
 def ask(sender: int, hashes: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
     """The ``REQUESTS`` for a sender's distinct, ascending ``hashes``, to the shards of their leading ``bits``."""
     shard = hashes >> 64 - bits

@@ -42,7 +42,8 @@ def assign_shards(
 
     placed = sized.join(_schedule(groups, shards, lot_groups).toDF(group, "shard"), group)
     order = [F.xxhash64("doc_id", group), F.col("doc_id"), F.col(group)]
-    return with_total_before(placed, "slot", F.lit(1), "shard", order).drop(group)
+    slotted = with_total_before(placed, "slot", F.lit(1), "shard", order)
+    return slotted.selectExpr(f"* EXCEPT ({group}, shard, slot)", "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

@@ -1,10 +1,13 @@
 """Folders of corpus tables for the tests."""
 
+import io
 import os
+import pickle
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from tests.llm import corpus
 
@@ -25,6 +28,23 @@ def _write(folder, documents, benchmark, pages):
     return str(folder)
 
 
+class _BareExecutor(pickle.Unpickler):
+    def find_class(self, module, name):
+        assert not module.startswith("eventsieve"), f"a task would have to import {module}.{name}"
+        return super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def tasks_need_no_installed_package(monkeypatch):
+    dumps = CloudPickleSerializer.dumps
+
+    def dump_and_load(serializer, task):
+        _BareExecutor(io.BytesIO(pickled := dumps(serializer, task))).load()
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", dump_and_load)
+
+
 @pytest.fixture(scope="session")
 def odd_corpus_dir(tmp_path_factory):
     """Tables that are crowded with borderline rows and with extra columns of clashing names."""
