@@ -68,7 +68,9 @@ def plan_mix(
     placed = placed.join(sources.drop("source"), "party")
     blocks = quotas.where("quota > 0").repartition("shard", "party")
     blocks = blocks.selectExpr("party", "shard", "explode(sequence(seats - quota, seats - 1)) AS block")
-    spans = stored(_cut_into_blocks(placed, max_epochs, block_words, seed).join(blocks, ["party", "block"]))
+    # Spark would judge the blocks by the few rows of quotas that they come from, and broadcast them.
+    spans = _cut_into_blocks(placed, max_epochs, block_words, seed).join(blocks.hint("merge"), ["party", "block"])
+    spans = stored(spans)
 
     taken = spans.groupBy("row").agg(F.sum("n_words").alias("taken"))
     documents = placed.join(taken, "row", "left").fillna({"taken": 0})
