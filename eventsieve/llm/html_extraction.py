@@ -120,9 +120,7 @@ def _features(blocks: list[Block], elements: list[Element]) -> Iterator[dict[str
     marks = _boilerplate_marks(elements, prose)
     unmarked = [0 if marks[block.inner] else size for block, size in zip(blocks, prose, strict=True)]
     main = _main_element(blocks, elements, unmarked)
-    declared = _is_article(main)
-    # An article may be cut into several elements of the same name, with adverts between them.
-    parts = (e for e in elements if e is main or main.names and (e.parent, e.names) == (main.parent, main.names))
+    declared, parts = _is_article(main), _parts_of(main, elements, unmarked)
     within = {place for part in parts for place in range(part.first, part.end)}
     paragraphs = sum(unmarked[place] for place in within if blocks[place].owner.tag == "p")
     in_paragraphs = paragraphs > sum(unmarked[place] for place in within) * 2 / 3
@@ -201,6 +199,13 @@ def _main_element(blocks: list[Block], elements: list[Element], prose: list[floa
     return main
 
 
+def _parts_of(main: Element, elements: list[Element], prose: list[float]) -> list[Element]:
+    """``main`` and its sizeable siblings of the same name, as when adverts cut an article into pieces."""
+    least = sum(prose[main.first : main.end]) / 4
+    twins = (other for other in elements if main.names and (other.parent, other.names) == (main.parent, main.names))
+    return [main, *(twin for twin in twins if sum(prose[twin.first : twin.end]) >= least)]
+
+
 def _smoothness(blocks: list[Block], marked: list[bool]) -> Iterator[tuple[int, int, float]]:
     """Pairs of blocks and the cost of parting them. A border that the page itself declares counts as one more step."""
     latest_under = {}
