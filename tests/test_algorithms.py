@@ -13,7 +13,7 @@ from eventsieve.operators.numbering import with_position
 from eventsieve.operators.ranks import values_at_ranks
 from eventsieve.operators.sessions import summarize_users
 from eventsieve.operators.timeline import busiest_user
-from eventsieve.operators.trend import count_trend, fill_gaps, pivot_trend, user_chart
+from eventsieve.operators.trend import count_trend, expand_spans, fill_gaps, pivot_trend, user_chart
 from eventsieve.plans import visits
 from eventsieve.reports.alerts import suggest_type_corrections, trend_surges
 from eventsieve.reports.reach import goal_reach
@@ -138,6 +138,20 @@ def test_charts_leave_out_buckets_between_spans(spark):
     assert_same_rows(user_chart(frame, 3), [])
 
 
+def test_a_wide_trend_takes_as_many_types_as_it_is_allowed(spark):
+    events = local_frame(spark, [(1, at(), kind) for kind in "abc"], schema.EVENT)
+    assert len(pivot_trend(events, max_types=3).columns) == 4
+    with pytest.raises(ValueError, match="More than 2"):
+        pivot_trend(events, max_types=2)
+
+
+def test_types_with_the_same_span_are_filled_by_different_tasks(spark):
+    same_span = [(str(kind), at(), at(hours=1)) for kind in range(2000)]
+    spans = local_frame(spark, same_span, "event_type STRING, first_bucket TIMESTAMP, last_bucket TIMESTAMP")
+    tasks = expand_spans(spans).selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
 def test_gaps_are_filled_over_years_and_before_1970(spark):
     first, last = at().replace(year=1969, minute=4, microsecond=1), at().replace(year=1979)
     filled = fill_gaps(count_trend(local_frame(spark, [(1, first, "a"), (1, last, "a")], schema.EVENT)))

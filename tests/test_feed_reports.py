@@ -10,7 +10,7 @@ from tests.brute_force import counters, events, grouped, line_records, ranked, s
 from tests.support import assert_same_rows, read_table
 
 JSON_TYPES = {
-    str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"
+    str: "string", int: "number", brute_force.Number: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"
 }
 
 
