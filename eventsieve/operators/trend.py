@@ -23,7 +23,7 @@ def count_trend(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Data
 
 
 def expand_spans(spans: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Repeat each type's row for every ``bucket_start`` from its ``first_bucket`` to its ``last_bucket``.
+    """Repeat each row for every ``bucket_start`` from its ``first_bucket`` to its ``last_bucket``.
 
     One stray year can make a span millions of buckets long. So spans are first cut into stretches,
     which are dealt out over the cluster before they are filled.
@@ -31,7 +31,7 @@ def expand_spans(spans: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Data
     stretch = bucket_seconds * _BUCKETS_PER_STRETCH
     last = "unix_seconds(last_bucket)"
     stretches = spans.selectExpr("*", f"explode(sequence(unix_seconds(first_bucket), {last}, {stretch}L)) AS stretch")
-    dealt = stretches.repartition(spans.sparkSession.sparkContext.defaultParallelism, "event_type", "stretch")
+    dealt = stretches.repartition(spans.sparkSession.sparkContext.defaultParallelism, *stretches.columns)
     seconds = f"sequence(stretch, least(stretch + {stretch - 1}, {last}), {bucket_seconds}L)"
     return dealt.selectExpr("* EXCEPT (stretch)", f"explode({seconds}) AS second").selectExpr(
         "* EXCEPT (second)", "timestamp_seconds(second) AS bucket_start"
