@@ -7,6 +7,7 @@ import pickle
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 from tests.llm import corpus
@@ -31,7 +32,8 @@ def _write(folder, documents, benchmark, pages):
 class _BareExecutor(pickle.Unpickler):
     def find_class(self, module, name):
         assert not module.startswith("eventsieve"), f"a task would have to import {module}.{name}"
-        return super().find_class(module, name)
+        # Only a real executor can look a broadcast up by its number.
+        return int if module == Broadcast.__module__ else super().find_class(module, name)
 
 
 @pytest.fixture(autouse=True)
