@@ -10,6 +10,7 @@ from eventsieve.sources.filesystem import for_pyarrow, qualified
 from eventsieve.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+DIGEST_BYTES = 16
 
 # A group is cut into 2**12 stretches for running totals, so that no task holds a whole group.
 _STRETCH_BITS = 12
@@ -46,7 +47,7 @@ def text_bytes() -> Column:
 
 def digest(value: Column) -> Column:
     """The first 128 bits of a value's SHA-256, which stand for the value in joins."""
-    return F.substring(F.unhex(F.sha2(value, 256)), 1, 16)
+    return F.substring(F.unhex(F.sha2(value, 256)), 1, DIGEST_BYTES)
 
 
 def document_key() -> Column:

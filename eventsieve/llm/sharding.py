@@ -12,10 +12,10 @@ from itertools import pairwise
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventsieve.llm.frames import digest, stored, text_bytes, unused_name, with_total_before
+from eventsieve.llm.frames import DIGEST_BYTES, digest, stored, text_bytes, unused_name, with_total_before
 
 # What a stored document takes besides its text.
 RECORD_OVERHEAD_BYTES = 16
@@ -34,16 +34,22 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    group = unused_name(docs, "group")
     value = text_bytes() if together is None else F.coalesce(together.cast("string"), F.lit(""))
+    # The group's digest followed by the id, so that the rows of one group are joined back by many tasks.
+    key = F.concat(digest(value), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
     size = F.octet_length(text_bytes()).cast("long") + RECORD_OVERHEAD_BYTES
-    sized = docs.withColumns({group: digest(value), "size": size}).drop("shard", "slot")
-    groups = stored(sized.groupBy(group).agg(F.sum("size")).toDF("group", "load"))
-
-    placed = sized.join(_schedule(groups, shards, lot_groups).toDF(group, "shard"), group)
-    order = [F.xxhash64("doc_id", group), F.col("doc_id"), F.col(group)]
-    slotted = with_total_before(placed, "slot", F.lit(1), "shard", order)
-    return slotted.selectExpr(f"* EXCEPT ({group}, shard, slot)", "shard", "slot")
+    members = docs.groupBy(key.alias("key")).agg(F.sum(size).alias("load"), F.count("*").alias("rows"))
+    members = stored(members).withColumn("group", F.substring("key", 1, DIGEST_BYTES))
+
+    groups = stored(members.groupBy("group").agg(F.sum("load").alias("load")))
+    placed = stored(members.join(_schedule(groups, shards, lot_groups), "group").select("key", "rows", "shard"))
+    slots = with_total_before(placed, "slot", F.col("rows"), "shard", [F.xxhash64("key"), F.col("key")])
+
+    name = unused_name(docs, "key")
+    slots = stored(slots.select(F.col("key").alias(name), "shard", "slot"))
+    rows = docs.withColumns({name: key, "size": size}).drop("shard", "slot").join(slots, name)
+    among_equals = F.row_number().over(Window.partitionBy(name).orderBy("size")) - 1
+    return rows.withColumn("slot", F.col("slot") + among_equals).drop(name)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
