@@ -7,11 +7,12 @@
 
 Items of similar size share one window length, at least five sixths of theirs, and are fingerprinted at their start,
 middle and end. A verbatim copy therefore always matches at distance 0. Fingerprints vote over pairs of words, so an
-edit moves them by few bits. The documents are never shuffled.
+edit moves them by few bits. The search itself never shuffles or copies the documents.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.llm import arrays
-from eventsieve.llm.frames import stored, text_or_empty
+from eventsieve.llm.frames import document_key, stored, text_or_empty, unused_name
 
 # The lowest bit and the width of each block of a fingerprint.
 _BLOCKS = ((0, 21), (21, 21), (42, 22))
@@ -52,19 +53,20 @@ def find_contamination(
     result each; a repeated item counts once. An item with fewer than ``shingle_words`` words matches nothing.
 
     At most ``pass_items`` items are broadcast at a time; a larger benchmark takes several passes to the same result.
+    Further passes store only their hits, which are joined to the documents once.
     """
     if shingle_words < 2 or not 0 <= radius < 12:
         raise ValueError("Shingles need at least 2 words, and the radius must be from 0 to 11 bits.")
-    marked = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for number, items in enumerate(_passes(benchmark, pass_items)):
-        search = _search(docs, items, shingle_words, min_similarity, radius)
-        marked = (stored(marked) if number else marked).withColumn("matches", F.concat("matches", search))
+    searches = (_search(docs, items, shingle_words, min_similarity, radius) for items in _passes(benchmark, pass_items))
+    marked = docs.withColumn("matches", next(searches, F.array().cast(_MATCHES)))
+    if further := [stored(_hits(docs, search)) for search in searches]:
+        marked = _with_hits(marked, reduce(DataFrame.union, further))
     return marked.withColumns({"matches": F.sort_array("matches"), "contaminated": F.size("matches") > 0})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds no item."""
-    marked = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, **options)
+    marked = find_contamination(docs.select(F.struct("*").alias("row"), "doc_id", "text"), benchmark, **options)
     return marked.where("NOT contaminated").select("row.*")
 
 
@@ -211,6 +213,18 @@ def _passes(benchmark: DataFrame, pass_items: int) -> Iterator[list[tuple[int, s
         yield items
 
 
+def _hits(docs: DataFrame, search: Column) -> DataFrame:
+    """The ``key`` of a document for each ``match`` in it."""
+    return docs.withColumn("match", F.explode(search)).select(document_key().alias("key"), "match")
+
+
+def _with_hits(marked: DataFrame, hits: DataFrame) -> DataFrame:
+    key, more = unused_name(marked, "key"), unused_name(marked, "more")
+    listed = stored(hits.groupBy("key").agg(F.collect_set("match")).toDF(key, more))
+    joined = marked.join(listed, document_key() == listed[key], "left")
+    return joined.withColumn("matches", F.concat("matches", F.coalesce(more, F.array()))).drop(key, more)
+
+
 def _search(docs: DataFrame, items: list[tuple[int, str]], *settings: float) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 

@@ -7,9 +7,11 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from eventsieve.llm import arrays, queries
+from eventsieve.llm import arrays, decontamination, queries
 from eventsieve.llm.decontamination import HammingIndex, drop_contaminated, find_contamination, window_fingerprints
+from eventsieve.llm.frames import read_table, stored
 from tests.llm.corpus import bag, frame, prose, read_documents
 
 ITEMS = "item_id BIGINT, text STRING"
@@ -78,6 +80,26 @@ def test_copies_of_any_size_case_and_place_are_found_in_several_passes(spark):
     assert {row.doc_id for row in drop_contaminated(docs, benchmark).collect()} == {4, -1, -2}
 
 
+def test_further_passes_store_only_their_hits_and_change_no_result(spark, odd_corpus_dir, monkeypatch):
+    docs = read_table(spark, odd_corpus_dir, "documents")
+    docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None)))
+    items = [(number, " ".join(prose(number, 20 + 9 * number).split()[5:45])) for number in (10, 11, 12)]
+    benchmark, tables = spark.createDataFrame(items, ITEMS), []
+
+    def store_and_note(rows):
+        tables.append(stored(rows))
+        return tables[-1]
+
+    def found(pass_items):
+        marked = find_contamination(docs.coalesce(2), benchmark, pass_items=pass_items)
+        return bag(marked.withColumn("matches", F.to_json("matches")))
+
+    monkeypatch.setattr(decontamination, "stored", store_and_note)
+    assert found(1) == found(3)
+    assert tables
+    assert all("text" not in table.columns and 0 < table.count() < docs.count() / 10 for table in tables)
+
+
 def test_edited_copies_are_recalled_and_nothing_below_the_threshold_is_reported(spark):
     rng = random.Random(5)
     items, rows = [(number, prose(f"item {number}", rng.randint(20, 120))) for number in range(150)], []
