@@ -20,6 +20,8 @@ SCALAR = rf"{STRING}|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|n
 PATTERN_LEVELS = 3
 
 _TOKEN = rf"(?s){SCALAR}|[^ \t\r\n]"
+# In valid JSON: a bracket, a string, or a key with its string or the first character of any other value.
+_LANDMARK = rf"[\[\]{{}}]|{STRING}(?:{SPACE}:{SPACE}(?:{STRING}|.))?"
 _INTEGER_TEXT = rf"\A{PADDING}([+-]?\d+){PADDING}\z"
 _SURROGATE_PAIR = r"\\u[dD][89abAB]..\\u[dD][c-fC-F].."
 _UP_TO_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|{_SURROGATE_PAIR}|\\(?!u[dD][89a-fA-F]).)*+)\\u...."
@@ -40,6 +42,26 @@ def top_level_values(raw: str, keys: Sequence[str]) -> str:
     )
 
 
+def top_level_kinds(raw: str) -> str:
+    """An array with each ``key`` of ``raw`` and the ``kind`` of its last value; null unless it is a JSON object."""
+    step = "CASE WHEN right(mark, 1) IN ('{', '[') THEN 1 WHEN right(mark, 1) IN ('}', ']') THEN -1 ELSE 0 END"
+    last_first = f"""aggregate(
+        regexp_extract_all({raw}, {quote(_LANDMARK)}, 0),
+        struct(0 AS depth, cast(array() AS ARRAY<STRING>) AS members),
+        (walk, mark) -> struct(
+            walk.depth + {step} AS depth,
+            IF(walk.depth = 1 AND mark != '}}', array(mark) || walk.members, walk.members) AS members),
+        walk -> walk.members)"""
+    key = let(_unescaped("quoted"), quoted=f"regexp_substr(member, {quote(STRING)})")
+    last_only = "filter(pairs, (pair, place) -> array_position(keys, pair.key) = place + 1)"
+    kinds = let(
+        f"IF(size(array_distinct(keys)) = size(keys), pairs, {last_only})",
+        pairs=f"transform({last_first}, member -> struct({key} AS key, {value_kind('right(member, 1)')} AS kind))",
+        keys="pairs.key",
+    )
+    return f"IF({_is_object(raw)}, {kinds}, NULL)"
+
+
 def value_kind(value: str) -> str:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a JSON text; null for an empty one."""
     return f"""CASE left({value}, 1)
@@ -74,6 +96,11 @@ def as_id(kind: str, text: str) -> str:
         WHEN 'number' THEN try_cast({_whole_part(text)} AS BIGINT) END"""
 
 
+def _is_object(raw: str) -> str:
+    shallow = rf"\A(?:{_value(PATTERN_LEVELS)})\z"
+    return f"({raw} LIKE '{{%}}' AND ({raw} RLIKE {quote(shallow)} OR {_walk_tokens(raw, ())} IS NOT NULL))"
+
+
 def _whole_part(number: str) -> str:
     """The sign and the digits before the point, once the exponent has moved it. Twenty digits stand for any more."""
     exponent = "double(coalesce(get(halves, 1), '0'))"

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from eventsieve import schema
 from eventsieve.functions.clock import HOUR, MICROS, bucket_start, micros_between, slot, utc_date
 from eventsieve.functions.iso8601 import is_blank
+from eventsieve.functions.json_values import top_level_kinds
 from eventsieve.functions.sql import exprs, one_of, quote
-from eventsieve.functions.variants import json_type, members, select_with_json
 from eventsieve.operators.counters import tally_events, tally_users, total_counters
 from eventsieve.operators.diagnosis import diagnose
 from eventsieve.operators.ordered import over
@@ -127,11 +127,8 @@ def counters_rollup(checked: DataFrame) -> DataFrame:
 def profile_keys(records: DataFrame) -> DataFrame:
     """Which top-level keys each producer sends with which JSON types, how often and when."""
     seen = ("count(*) AS records", "min(received_at) AS first_received", "max(received_at) AS last_received")
-    return (
-        select_with_json(records, "producer", "received_at", f"inline({members('raw')}) AS (json_key, value)")
-        .groupBy("producer", "json_key", *exprs(f"{json_type('value')} AS json_type"))
-        .agg(*exprs(*seen))
-    )
+    keys = records.selectExpr("producer", "received_at", f"inline({top_level_kinds('raw')}) AS (json_key, json_type)")
+    return keys.groupBy("producer", "json_key", "json_type").agg(*exprs(*seen))
 
 
 def user_losses(checked: DataFrame) -> DataFrame:

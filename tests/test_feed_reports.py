@@ -5,9 +5,10 @@ from datetime import timedelta
 from itertools import pairwise
 
 from eventsieve.plans import audience, feed_quality, records
+from eventsieve.reports.feed_quality import profile_keys
 from tests import brute_force
 from tests.brute_force import counters, events, grouped, line_records, ranked, skipped, upload_records, valid
-from tests.support import assert_same_rows, read_table
+from tests.support import assert_same_rows, at, read_table
 
 JSON_TYPES = {
     str: "string", int: "number", brute_force.Number: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"
@@ -88,6 +89,23 @@ def test_record_key_profile(spark, data_dir):
     assert_same_rows(feed_quality.record_key_profile(spark, data_dir), expected)
 
 
+def test_keys_are_profiled_at_any_length_and_depth(spark):
+    kinds = {
+        '{"deep":' + "[" * 1500 + '{"inner":1}' + "]" * 1500 + ',"after":null}': {"deep": "array", "after": "null"},
+        '{"digits" : -' + "9" * 1500 + "}": {"digits": "number"},
+        '{"' + "k" * 60_000 + '":false}': {"k" * 60_000: "boolean"},
+        r'{"a":1,"\u0061":{"b":["c","d"]},"":"{\"e\":[","}":true}': {"a": "object", "": "string", "}": "boolean"},
+        r'{"\ud800":0,"?":""}': {"\ufffd": "number", "?": "string"},
+        "{ }": {},
+        '{"trailing":1,}': {},
+        '{"unclosed":' + "[" * 1500 + "]" * 1499 + "}": {},
+    }
+    sent = [(str(number), at(), raw) for number, raw in enumerate(kinds)]
+    profile = profile_keys(spark.createDataFrame(sent, "producer STRING, received_at TIMESTAMP, raw STRING"))
+    expected = [(str(number), *member, 1) for number, own in enumerate(kinds.values()) for member in own.items()]
+    assert_same_rows(profile.select("producer", "json_key", "json_type", "records"), expected)
+
+
 def test_skipped_user_impact(spark, data_dir):
     sizes = [
         (user, len(skipped(own)), len(valid(own)))
