@@ -27,8 +27,8 @@ def assign_shards(
     """Add ``size`` (bytes of text plus the record overhead), ``shard`` and ``slot``, gapless from 0 in each shard.
 
     Rows equal in ``together``, by default the text, share a shard even if that makes it the largest. Null and
-    empty values form one group. Repeated rows get a slot each. Groups of equal size are taken in the order of
-    their digests, and slots follow a hash of id and group, so a rerun agrees and a shard comes out shuffled.
+    empty values form one group. Repeated rows get neighbouring slots. Groups of equal size are taken in the order
+    of their digests, and slots follow a hash of id and group, so a rerun agrees and a shard comes out shuffled.
 
     ``lot_groups`` is about the most groups that one task schedules.
     """
@@ -52,9 +52,15 @@ def assign_shards(
     return rows.withColumn("slot", F.col("slot") + among_equals).drop(name)
 
 
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder, one Parquet file per shard in slot order."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(assigned: DataFrame, path: str, file_bytes: int = 256 << 20) -> None:
+    """Write the result of ``assign_shards`` to a new folder, with a subfolder of Parquet files for each shard.
+
+    Each task writes a run of slots with about ``file_bytes`` of text, so none has to hold a whole shard. A shard's
+    files follow each other by the part numbers in their names.
+    """
+    total = assigned.agg(F.sum("size")).first()[0] or 0
+    runs = assigned.repartitionByRange(total // file_bytes + 1, "shard", "slot")
+    runs.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _schedule(groups: DataFrame, shards: int, lot_groups: int) -> DataFrame:

@@ -61,3 +61,11 @@ def test_any_column_can_hold_rows_together_and_files_are_in_slot_order(spark, tm
     assert sum(len(file["slot"]) for file in files) == len(odd_documents())
     assert all(file["slot"] == list(range(len(file["slot"]))) for file in files)
     assert max(Counter(source for file in files for source in set(file["source"])).values()) == 1
+
+
+def test_a_large_shard_is_written_by_several_tasks_in_slot_order(spark, tmp_path):
+    docs = frame(spark, [(number, "copy" * 21) for number in range(3000)])
+    write_shards(assign_shards(docs, 3), str(tmp_path / "out"), file_bytes=50_000)
+    files = [pq.read_table(path)["slot"].to_pylist() for path in sorted(tmp_path.glob("out/shard=*/*.parquet"))]
+    assert [slot for file in files for slot in file] == list(range(3000))
+    assert max(map(len, files)) < 750
