@@ -7,6 +7,7 @@ an article thus stays, and a full sentence amid menus goes.
 """
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
@@ -166,12 +167,14 @@ def _is_article(element: Element) -> bool:
 
 
 def _main_element(blocks: list[Block], elements: list[Element], prose: list[float]) -> Element:
-    """The element that gathers the most prose, with a bonus if it is a declared article or has the title.
+    """The element that gathers the most prose, with a bonus for a declared article and for prose after the title.
 
     A block counts for the outermost article around it. Outside articles it counts for the element that holds it
     together with other blocks, looking through lists, tables and untitled sections, and half for that one's parent.
+    Unless it is a declared article, an element loses as large a share of its prose as links have of its blocks.
     """
-    is_title = [block.owner.tag == "h1" and size > 0 for block, size in zip(blocks, prose, strict=True)]
+    is_title, prose_before = _titles(blocks, prose), list(accumulate(prose, initial=0))
+    links_before = list(accumulate((block.link_share for block in blocks), initial=0))
     titles_before, articles, holders = list(accumulate(is_title, initial=0)), {None: None}, {None: elements[0]}
     for element in elements:
         articles[element] = articles[element.parent] or (element if _is_article(element) else None)
@@ -187,8 +190,11 @@ def _main_element(blocks: list[Block], elements: list[Element], prose: list[floa
             gathered[holder.parent or holder] += size / 2
 
     def worth(element: Element) -> float:
-        has_title = titles_before[element.end] > titles_before[max(element.first - 1, 0)]
-        return gathered[element] * (_BONUS if has_title else 1)
+        title = bisect_right(titles_before, titles_before[max(element.first - 1, 0)]) - 1
+        titled = prose_before[element.end] - prose_before[min(max(title, element.first), element.end)]
+        bonus = 1 + (_BONUS - 1) * titled / (prose_before[element.end] - prose_before[element.first] or 1)
+        links = 0 if _is_article(element) else links_before[element.end] - links_before[element.first]
+        return gathered[element] * (1 - links / max(element.end - element.first, 1)) * bonus
 
     main = max(gathered, key=worth)
     if main.first and is_title[main.first - 1] and not _is_article(main):
@@ -199,6 +205,17 @@ def _main_element(blocks: list[Block], elements: list[Element], prose: list[floa
     return main
 
 
+def _titles(blocks: list[Block], prose: list[float]) -> list[bool]:
+    """Which blocks are top-level headings that lead into much prose, as the site's name above a menu does not."""
+    leads, ahead = [], 0
+    for block, size in zip(reversed(blocks), reversed(prose), strict=True):
+        ahead = size + ahead * (1 - block.link_share / 2)
+        leads.append(ahead if block.owner.tag == "h1" and size else 0)
+        ahead -= leads[-1]
+    least = max(leads, default=0) / 2
+    return [lead > least for lead in reversed(leads)]
+
+
 def _parts_of(main: Element, elements: list[Element], prose: list[float]) -> list[Element]:
     """``main`` and its sizeable siblings of the same name, as when adverts cut an article into pieces."""
     least = sum(prose[main.first : main.end]) / 4

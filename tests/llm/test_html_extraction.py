@@ -38,6 +38,8 @@ LAYOUTS = {
     "cut in two": f"<div class=part><h1>Title</h1><p>{ONE}</div><div class=topbanner><p>{OTHER}</p></div>"
     f"<div class=part><p>Yes.<p>{TWO}</div><div id=sitefooter><p>{LONG}</p><p>{LONG}</p></div>",
     "sections": f"<ul>{MENU}</ul><div><h1>Title</h1><div><p>{ONE}</div><div><p>Yes.</div><div><p>{TWO}</div></div>",
+    "bare notices": f"<div>{OTHER}</div><div><ul>{MENU}</ul></div><div>{STORY}</div><div><p>{OTHER}</p></div>",
+    "site name in a column": f"<div><h1>Site</h1><ul>{MENU}</ul><p>{LONG}<p>{LONG}</div><div>{STORY}</div>",
     "title above body": f"<ul>{MENU}</ul><div><h1>Title</h1><div><p>{ONE}<p>Yes.<p>{TWO}</div></div><div>Contact</div>",
 }
 
