@@ -26,6 +26,8 @@ KEPT_COMMITS = 100
 # Spark's watermark starts at 1970 and would drop all earlier rows, so it watches a clock that is this far ahead.
 _CLOCK_LEAD = 800_000 * DAY * MICROS
 
+_IS_COMPLETE_ROW = f"({IS_COMPLETE} AND received_at IS NOT NULL)"
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Settings for new streams, unless the session has chosen otherwise.
@@ -69,7 +71,8 @@ class StreamJob:
 
 def is_on_time(tolerance_seconds: int) -> str:
     """Whether a row is complete and was received within the tolerance of its own time, either way."""
-    return f"({IS_COMPLETE} AND abs({micros_between('event_time', 'received_at')}) <= {tolerance_seconds * MICROS})"
+    lag = micros_between("event_time", "received_at")
+    return f"({_IS_COMPLETE_ROW} AND abs({lag}) <= {tolerance_seconds * MICROS})"
 
 
 def to_clock(time: str) -> str:
@@ -113,7 +116,7 @@ def fold_copies(log: DataFrame) -> DataFrame:
 
 def start_side_output(log: DataFrame, tolerance_seconds: int, root: str, trigger: Trigger) -> StreamingQuery:
     """Append the rows that ``on_time_events`` leaves out to ``<root>/set_aside``, with the reason."""
-    reason = f"CASE WHEN NOT {IS_COMPLETE} THEN 'incomplete' WHEN received_at > event_time THEN 'late' ELSE 'early' END"
+    reason = f"IF({_IS_COMPLETE_ROW}, IF(received_at > event_time, 'late', 'early'), 'incomplete')"
     set_aside = log.where(f"NOT {is_on_time(tolerance_seconds)}").selectExpr("*", f"{reason} AS reason")
     return start_appending(set_aside, root, "set_aside", trigger)
 

@@ -70,6 +70,22 @@ def test_dedup(spark, odd_dir, tmp_path):
     assert_set_aside(spark, root, odd_dir, DAY)
 
 
+def test_every_row_is_passed_on_or_set_aside_with_its_reason(spark, tmp_path):
+    log = [
+        (1, 7, at(), "view", at()),
+        (2, 8, at(), "view", None),
+        (3, None, at(), "view", at()),
+        (4, 9, at(days=-2), "view", at()),
+        (5, 9, at(days=2), "view", at()),
+    ]
+    root = Feed(spark, tmp_path, "event_log", windows.start_dedup).run(log).root
+    assert_same_rows(windows.deduplicated_events(spark, root), [(7, at(), "view")])
+    assert_same_rows(
+        spark.read.parquet(f"{root}/set_aside").select("event_index", "reason"),
+        [(2, "incomplete"), (3, "incomplete"), (4, "late"), (5, "early")],
+    )
+
+
 @pytest.mark.parametrize(
     "start, read",
     [
