@@ -7,9 +7,10 @@ from eventsieve.functions.clock import HOUR, MICROS, bucket_start, micros_betwee
 from eventsieve.functions.iso8601 import is_blank
 from eventsieve.functions.json_values import top_level_kinds
 from eventsieve.functions.sql import exprs, one_of, quote
-from eventsieve.operators.counters import tally_events, tally_users, total_counters
+from eventsieve.operators.counters import tally_events, total_counters
 from eventsieve.operators.diagnosis import diagnose
 from eventsieve.operators.ordered import over
+from eventsieve.operators.partitioning import in_small_partitions
 from eventsieve.schema import EVENT_KEY
 from eventsieve.sources.scratch import checkpoint, materialize
 
@@ -108,20 +109,35 @@ def find_outages(checked: DataFrame, lines: DataFrame, longer_than: int = 2 * HO
 
 
 def counters_rollup(checked: DataFrame) -> DataFrame:
-    """The run counters per producer and arrival day, per producer, per day and overall."""
+    """The run counters per producer and arrival day, per producer, per day and overall.
+
+    An event may come from several producers and on several days. One of its rows is marked to count for each
+    producer, one for each day and one overall, so distinct events add up and are never copied for every level.
+    """
     group = ("level", "producer", "received_date")
-    levels = """inline(array(
-        struct('producer_day' AS level, sender AS producer, day AS received_date),
-        struct('producer' AS level, sender AS producer, date(NULL) AS received_date),
-        struct('day' AS level, string(NULL) AS producer, day AS received_date),
-        struct('all' AS level, string(NULL) AS producer, date(NULL) AS received_date)))"""
     finest = tally_events(
         checked.selectExpr("*", "producer AS sender", f"{utc_date('received_at')} AS day"), "sender", "day"
     )
-    # With an event's rows in one task, the four levels are deduplicated there instead of being shuffled.
-    leveled = finest.repartition(*EVENT_KEY).selectExpr(*EVENT_KEY, "records", levels)
-    events = leveled.groupBy(*group, *EVENT_KEY).agg(*exprs("sum(records) AS records"))
-    return total_counters(tally_users(events, *group), *group)
+    by_sender = over(EVENT_KEY, "sender")
+    marked = in_small_partitions(finest, *EVENT_KEY).selectExpr(
+        "*",
+        f"row_number() {by_sender} = 1 AS for_all",
+        f"row_number() {by_sender} = rank() {by_sender} AS for_sender",
+        f"row_number() {over((*EVENT_KEY, 'day'), 'sender')} = 1 AS for_day",
+    )
+    counts = (f"count_if({mark} AND event_time IS NOT NULL) AS {mark}" for mark in ("for_sender", "for_day", "for_all"))
+    users = marked.groupBy("sender", "day", "user_id").agg(
+        *exprs("sum(records) AS records", "count(event_time) AS for_both", *counts)
+    )
+    levels = """inline(array(
+        struct('producer_day' AS level, sender AS producer, day AS received_date, for_both AS event_count),
+        struct('producer' AS level, sender AS producer, date(NULL) AS received_date, for_sender AS event_count),
+        struct('day' AS level, string(NULL) AS producer, day AS received_date, for_day AS event_count),
+        struct('all' AS level, string(NULL) AS producer, date(NULL) AS received_date, for_all AS event_count)))"""
+    # A user has one row per producer and day. With those in one task, the four levels are never shuffled.
+    leveled = in_small_partitions(users, "user_id").selectExpr("user_id", "records", levels)
+    totals = exprs("sum(records) AS records", "sum(event_count) AS event_count")
+    return total_counters(leveled.groupBy(*group, "user_id").agg(*totals), *group)
 
 
 def profile_keys(records: DataFrame) -> DataFrame:
