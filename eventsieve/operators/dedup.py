@@ -5,9 +5,10 @@ Everything here starts with an aggregation, so a flood of copies is folded befor
 
 from pyspark.sql import DataFrame
 
-from eventsieve.functions.clock import MICROS
+from eventsieve.functions.clock import MICROS, micros_between
 from eventsieve.functions.sql import exprs
-from eventsieve.operators.ordered import SLICE_SECONDS, TIME_SLICE, with_run_number
+from eventsieve.operators.ordered import BEFORE_THIS_ROW, SLICE_SECONDS, TIME_SLICE, over
+from eventsieve.operators.partitioning import in_small_partitions
 from eventsieve.schema import EVENT_KEY
 from eventsieve.sources.scratch import materialize
 
@@ -57,15 +58,28 @@ def collapse_bursts(events: DataFrame, gap_seconds: float = 1) -> DataFrame:
     Runs are found inside time slices. Only those near a slice's border are then linked across slices.
     """
     series = ("user_id", "event_type")
+    width, gap = SLICE_SECONDS * MICROS, round(gap_seconds * MICROS)
 
     def merged(spans: DataFrame, *keys: str) -> DataFrame:
-        numbered = with_run_number(spans, keys, "event_time", "last_time", gap_seconds, "run_no")
-        totals = exprs("min(event_time) AS event_time", "max(last_time) AS last_time", "sum(fired) AS fired")
-        return numbered.groupBy(*keys, "run_no").agg(*totals).drop("run_no")
+        """Spans never overlap, so a run is read off its first and last one, and no table of runs is held."""
+        in_order = over(keys, "event_time")
+        marked = spans.selectExpr(
+            "*",
+            f"coalesce({micros_between(f'lag(last_time) {in_order}', 'event_time')} > {gap}, true) AS opens",
+            f"coalesce({micros_between('last_time', f'lead(event_time) {in_order}')} > {gap}, true) AS closes",
+            f"coalesce(sum(fired) {over(keys, 'event_time', BEFORE_THIS_ROW)}, 0) AS fired_before",
+        )
+        ends = marked.where("opens OR closes").selectExpr(
+            "*",
+            f"IF(opens, event_time, lag(event_time) {in_order}) AS run_start",
+            f"IF(opens, fired_before, lag(fired_before) {in_order}) AS before_run",
+        )
+        return ends.where("closes").selectExpr(
+            *keys, "run_start AS event_time", "last_time", "fired_before + fired - before_run AS fired"
+        )
 
-    singles = events.selectExpr(*EVENT_KEY, "event_time AS last_time", "1 AS fired", f"{TIME_SLICE} AS slice")
-    runs = materialize(merged(singles, *series, "slice"))
-    width, gap = SLICE_SECONDS * MICROS, round(gap_seconds * MICROS)
+    sliced = in_small_partitions(events.selectExpr(*EVENT_KEY, f"{TIME_SLICE} AS slice"), *series, "slice")
+    runs = materialize(merged(sliced.selectExpr("*", "event_time AS last_time", "1 AS fired"), *series, "slice"))
     at_border = f"""(unix_micros(event_time) - {gap} < slice * {width}
         OR unix_micros(last_time) + {gap} >= (slice + 1) * {width})"""
     return runs.where(f"NOT {at_border}").drop("slice").unionByName(merged(runs.where(at_border), *series))

@@ -2,8 +2,9 @@
 
 import re
 
-from eventsieve.operators import partitioning
-from eventsieve.plans import feed_quality
+from eventsieve.operators import dedup, partitioning
+from eventsieve.plans import events, feed_quality
+from eventsieve.sources.scratch import materialize
 from tests.support import assert_same_rows, at, record, write_tables
 
 
@@ -40,3 +41,18 @@ def test_rollup_takes_more_tasks_for_more_lines_and_counts_a_resent_event_once(s
         ("all", None, None, 5, 4, 1, 3, 1),
     ]
     assert_same_rows(rollup, expected)
+
+
+def test_bursts_take_more_tasks_for_more_events_and_hold_no_table_of_runs(spark, tmp_path, monkeypatch, capsys):
+    seconds = [5, 20, 20, 21, 21.5, 22.500001, 598, 599, 600, 600.5, 1199.5, 1200.6]
+    log = [(number, 7, at(seconds=second), "view", at()) for number, second in enumerate(seconds)]
+    data_dir = write_tables(tmp_path, event_log=log)
+    tasks = call_for_many_tasks(spark, monkeypatch, tmp_path / "event_log.parquet")
+    monkeypatch.setattr(dedup, "materialize", lambda frame: frame.explain() or materialize(frame))
+    runs = events.collapse_near_duplicates(spark, data_dir)
+    plan = capsys.readouterr().out
+    assert min(partitions_by(plan, "slice"), default=0) >= tasks
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*slice", plan)
+    spans = [(5, 5, 1), (20, 21.5, 3), (22.500001, 22.500001, 1), (598, 600.5, 4)]
+    spans += [(1199.5, 1199.5, 1), (1200.6, 1200.6, 1)]
+    assert_same_rows(runs, [(7, "view", at(seconds=first), at(seconds=last), fired) for first, last, fired in spans])
