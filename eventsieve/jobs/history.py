@@ -21,13 +21,16 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", f"{utc_date('event_time')} AS event_date")
 
 
-def with_is_new(events: DataFrame, store: Store, table: Table, few: bool = False) -> DataFrame:
+def with_is_new(
+    events: DataFrame, store: Store, table: Table, few: bool = False, users: DataFrame | None = None
+) -> DataFrame:
     """Add ``event_date``, and ``is_new``, which is false for the events that ``table`` holds.
 
     Only the dates that occur in ``events`` are read from the table, however long its history.
     Finding them takes a pass over ``events``, which should therefore be cheap to compute.
     With ``few``, the table is first narrowed to the events themselves. If they are small enough to
     broadcast, which Spark decides by their size, the table is then scanned but never shuffled.
+    ``users``, the ``user_id`` of all the events, narrows it likewise, and is small enough far more often.
     """
     dated = with_event_date(events)
     if not store.has_table(table):
@@ -37,6 +40,8 @@ def with_is_new(events: DataFrame, store: Store, table: Table, few: bool = False
     on_those_days = f"unix_date(event_date) IN ({', '.join(listed) or 'NULL'})"
     stored = store.read(table).where(on_those_days if len(listed) <= MAX_LISTED_DATES else "true")
     stored = stored.selectExpr(*EVENT_KEY, "true AS stored")
+    if users is not None:
+        stored = stored.join(users, "user_id", "left_semi")
     if few:
         stored = stored.join(events, list(EVENT_KEY), "left_semi")
     return dated.join(stored, list(EVENT_KEY), "left").selectExpr(*dated.columns, "stored IS NULL AS is_new")

@@ -14,7 +14,7 @@ from eventsieve.operators.sessions import extend_sessions
 from eventsieve.operators.validation import check_records, skipped_records, valid_events, without_valid_text
 from eventsieve.sources.scratch import cached
 from eventsieve.sources.store import Store, Table
-from eventsieve.sources.watched import arrived_records, warn_of_hidden_files, watch_files
+from eventsieve.sources.watched import arrived_records, in_few_tasks, warn_of_hidden_files, watch_files
 from eventsieve.streaming.base import UNTIL_CAUGHT_UP, StreamJob, Trigger, start_committing
 
 _LINE = ("line_id", "record_no", "producer", "received_at")
@@ -33,14 +33,23 @@ def start_file_sessions(
     spark: SparkSession, folder: str, root: str, trigger: Trigger = UNTIL_CAUGHT_UP, files_per_batch: int | None = None
 ) -> StreamJob:
     """Watch ``folder`` for event files, and keep ``SESSIONS``, ``EVENTS`` and ``FILE_QUARANTINE`` current."""
+    newly_listed = True
 
-    def apply_batch(files: DataFrame, store: Store) -> None:
-        warn_of_hidden_files(spark, folder)
-        with cached(files), cached(without_valid_text(check_records(arrived_records(files)))) as checked:
+    def apply_batch(batch: DataFrame, store: Store) -> None:
+        nonlocal newly_listed
+        if newly_listed:
+            warn_of_hidden_files(spark, folder)
+        # All batches of a backlog come from one listing of the folder.
+        newly_listed = not trigger.get("availableNow")
+        with (
+            cached(in_few_tasks(batch)) as files,
+            cached(without_valid_text(check_records(arrived_records(files)))) as checked,
+            cached(valid_events(checked).select("user_id").distinct()) as users,
+        ):
             skipped = skipped_records(checked, "file_path", "record_no")
-            events = with_is_new(valid_events(checked).distinct(), store, EVENTS, few=True)
+            events = with_is_new(valid_events(checked).distinct(), store, EVENTS, users=users)
             with cached(events.where("is_new")) as new_events:
-                sessions = extend_sessions(store.read(SESSIONS).join(new_events, "user_id", "left_semi"), new_events)
+                sessions = extend_sessions(store.read(SESSIONS).join(users, "user_id", "left_semi"), new_events)
                 store.commit(add={EVENTS: new_events, SESSIONS: sessions, FILE_QUARANTINE: skipped})
 
     return StreamJob(start_committing(watch_files(spark, folder, files_per_batch), root, apply_batch, trigger))

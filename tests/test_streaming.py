@@ -262,3 +262,22 @@ def test_sessions_from_a_watched_folder(spark, odd_dir, tmp_path, monkeypatch, l
     assert_same_rows(
         store.read(ingest.FILE_QUARANTINE).drop("file_path"), [(r.record_no, *r.evidence) for r in skipped(records)]
     )
+
+
+def test_a_backlog_of_small_files_takes_few_tasks_and_one_search_for_hidden_ones(spark, tmp_path, monkeypatch):
+    (folder := tmp_path / "in").mkdir()
+    cores, root = spark.sparkContext.defaultParallelism, str(tmp_path / "out")
+    for number in range(80 * cores):
+        (folder / f"{number}.json").write_text(record(str(number % 3 + 1)) + record(kind=f'"type {number}"'))
+    searches, partitions = [], []
+
+    def counted_records(files):
+        partitions.append(files.rdd.getNumPartitions())
+        return watched.arrived_records(files)
+
+    monkeypatch.setattr(watched, "hidden_files", lambda _, path: searches.append(path))
+    monkeypatch.setattr(ingest, "arrived_records", counted_records)
+    ingest.start_file_sessions(spark, str(folder), root, files_per_batch=40 * cores).wait()
+    assert partitions == [cores, cores] and searches == [str(folder)]
+    sessions = Store(spark, root).read(ingest.SESSIONS).select("user_id", "event_count")
+    assert_same_rows(sessions, [(1, 1), (2, 1), (3, 1), (7, 80 * cores)])
